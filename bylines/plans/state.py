@@ -1,0 +1,135 @@
+"""What the incremental and streaming jobs remember between batches.
+
+A batch passes through up to three tables. The ledger turns changes into listings gained and lost, the
+tallies add those up per writer, and the profiles are laid out from the tallies. Each step reads the state
+*before* its batch and writes only the keys that change, so after a stop it can be repeated or, if it had
+finished, skipped. Batches are numbered upwards from 1; 0 is the starting collection.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bylines.operators.listings import digests, per_listing
+from bylines.operators.profile import as_profiles
+from bylines.operators.scoring import trust_score, with_threshold
+from bylines.operators.tallies import Facets, merge, spread, summarize, tally
+from bylines.sources.tables import KeyedTable, match_keys
+from bylines.workspace import Workspace
+
+# Taking a sentiment beyond this size (or NaN) out of a floating-point sum would not restore the sum.
+_REVERSIBLE_SENTIMENT = 1e4
+
+
+class ArticleLedger:
+    """The digest of every article's current version, with the id of the change that made it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, ["_id"])
+
+    def start(self, articles: DataFrame) -> None:
+        """Record the collection that the changes will apply to."""
+        rows = digests(articles)
+        unchanged = {"change_id": F.lit(None).cast("bigint"), "replaced": F.lit(None).cast(rows.schema)}
+        self._table.replace_all(0, rows.withColumns(unchanged))
+
+    def apply(self, batch: int, latest: DataFrame) -> DataFrame:
+        """Record those of the ``latest_changes`` that are newer than the stored version.
+
+        Returns the listings that this adds (``weight`` 1) and takes back (``weight`` -1). Repeated and
+        outdated changes yield none.
+        """
+        fields = [name for name in latest.columns if name != "change_id"]
+        version = f"struct({', '.join(fields)})"
+        stored = self._table.read(batch - 1, keys=latest)
+        stored = stored.selectExpr("_id", "change_id AS stored_change", f"{version} AS replaced")
+        newer = latest.join(stored, "_id", "left").where("stored_change IS NULL OR change_id > stored_change")
+        self._table.upsert(batch, newer.drop("stored_change"))
+
+        signed = self._table.written_by(batch).selectExpr(f"stack(2, 1, {version}, -1, replaced) AS (weight, v)")
+        return per_listing(signed.select("v.*", "weight"))
+
+    def listings(self, as_of: int) -> DataFrame:
+        """The listings of all articles as they stand after a batch."""
+        return per_listing(self._table.read(as_of))
+
+
+class TallyStore:
+    """Every writer's tallies. A batch has two steps in the table: its sums, then any recounts."""
+
+    def __init__(self, spark: SparkSession, path: str, facets: Facets):
+        self.facets = facets
+        self._table = KeyedTable(spark, path, ["author"])
+        self._workspace = Workspace(spark, "tallies")
+
+    def start(self, listings: DataFrame) -> DataFrame:
+        """Tally the starting collection, and return the summaries of all its writers."""
+        self._table.replace_all(0, tally(listings, self.facets))
+        return summarize(self._table.read(0))
+
+    def apply(self, batch: int, listings: DataFrame, ledger: ArticleLedger | None = None) -> DataFrame:
+        """Add weighted listings to their writers' tallies, and return the new summaries of those writers.
+
+        The work follows the size of the batch, not that of the writers' earlier output. A writer left
+        without listings has 0 ``articles``. Taking listings back needs the ``ledger`` that they came from.
+        """
+        step = 2 * batch
+        rows = spread(listings, self.facets, "weight")
+        if min(self._table.batches, default=step) < step:
+            before = self._table.read(step - 1, keys=listings.select("author").distinct())
+            rows = rows.unionByName(before.where("listings > 0").drop("place"))
+        self._table.upsert(step, merge(rows, self.facets))
+
+        if ledger and step + 1 not in self._table.batches:
+            unsure = self._unsure_writers(before, self._table.written_by(step), listings)
+            unsure, found = self._workspace.keep_measured(unsure, writers=F.count("*"))
+            if found["writers"]:
+                theirs = match_keys(ledger.listings(batch), unsure, ["author"])
+                self._table.upsert(step + 1, tally(theirs, self.facets))
+            self._workspace.discard(unsure)
+        return summarize(self._table.written_by(step, step + 1))
+
+    def _unsure_writers(self, before: DataFrame, after: DataFrame, listings: DataFrame) -> DataFrame:
+        """The writers whose tallies cannot be put right by subtraction and have to be counted again.
+
+        Only a writer's newest entries are stored. If the list was full and has now lost more of them than
+        it gained, an older article moves up that only the ledger knows.
+        """
+        oldest_kept = f"place > 0 AND place = {self.facets.last_n}"
+        now = after.where(oldest_kept).selectExpr("author AS writer", "entry AS new_entry")
+        covered = F.expr("author <=> writer AND new_entry >= entry")
+        short = before.where(oldest_kept).join(now, covered, "left_anti")
+        distorted = listings.where(f"weight < 0 AND abs(sentimens) > {_REVERSIBLE_SENTIMENT}")
+        return short.select("author").union(distorted.select("author").distinct())
+
+
+class ProfileStore:
+    """The stored profiles. The null name has a hidden row, because its count shapes the threshold."""
+
+    def __init__(self, spark: SparkSession, path: str, last_n: int):
+        self.last_n = last_n
+        self._table = KeyedTable(spark, path, ["_id"])
+
+    @property
+    def last_batch(self) -> int:
+        """The newest finished batch; -1 if there is none."""
+        return max(self._table.batches, default=-1)
+
+    def start(self, summaries: DataFrame) -> None:
+        """Write the first profiles from the summaries of all writers."""
+        self._table.replace_all(0, as_profiles(with_threshold(summaries, summaries), last_n=self.last_n))
+
+    def apply(self, batch: int, summaries: DataFrame) -> None:
+        """Upsert or remove the summarised writers, and rescore everybody whom the threshold has passed."""
+        unscored = summaries.withColumn("threshold", F.lit(None).cast("double"))
+        profiles = as_profiles(unscored, last_n=self.last_n).withColumn("score", F.lit(None).cast("double"))
+        if min(self._table.batches, default=batch) < batch:
+            untouched = match_keys(self._table.read(batch - 1), profiles, ["_id"], "left_anti")
+            profiles = profiles.unionByName(untouched)
+
+        score = trust_score("avgAmountOfSources")
+        changed = with_threshold(profiles, profiles).where(~score.eqNullSafe(F.col("score")))
+        self._table.upsert(batch, changed.withColumn("score", score).drop("threshold"), F.expr("articles = 0"))
+
+    def read(self) -> DataFrame:
+        """The current profiles."""
+        return self._table.read().where("_id IS NOT NULL")
