@@ -1,6 +1,6 @@
 """The profile: one document per writer with nine metrics and the trust score."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,18 +80,25 @@ def as_profiles(
         "articles": as_count("articles"),
         "averageWords": F.col("avg_words"),
         "score": trust_score(),
-        "daysPublished": F.transform("weekdays", lambda row: F.struct(_day(row), _count(row))),
-        "perWebsite": F.map_from_entries("sites"),
-        "perDepartment": F.transform("departments", lambda row: F.struct(_department(row), _count(row))),
+        "daysPublished": _pairs("weekdays", _day, _count),
+        "perWebsite": F.expr(
+            """map_from_entries(transform(filter(sites, site -> site.label IS NOT NULL AND site.listings > 0),
+                                          site -> (site.label, double(site.listings))))"""
+        ),
+        "perDepartment": _pairs("departments", _department, _count),
         "avgAmountOfSources": F.col("avg_sources"),
         "lastTexts": _last_texts(max(last_n, 0)),
-        "sentimentPerDepartment": F.transform("departments", lambda row: F.struct(_department(row), _tone(row))),
-        "sentimentPerDay": F.transform("weekdays", lambda row: F.struct(_day(row), _tone(row))),
+        "sentimentPerDepartment": _pairs("departments", _department, _tone),
+        "sentimentPerDay": _pairs("weekdays", _day, _tone),
     }
     chosen = [fields[name].alias(name) for name in METRICS if name in metrics]
     return summaries.select(F.col("author").alias("_id"), *chosen)
 
 
+def _pairs(tallies: str, label: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
+    return F.transform(tallies, lambda row: F.struct(label(row), value(row)))
+
+
 def _day(row: Column) -> Column:
     return weekday_name(row["label"].cast("int")).alias("day")
 
@@ -105,7 +112,7 @@ def _count(row: Column) -> Column:
 
 
 def _tone(row: Column) -> Column:
-    return row["sentiment"].alias("sentiment")
+    return F.try_divide(row["sentiment"], row["rated"]).alias("sentiment")
 
 
 def _last_texts(last_n: int) -> Column:

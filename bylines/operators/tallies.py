@@ -5,14 +5,14 @@ and, to find the last texts, the article itself. So a whole profile costs one sc
 join. Tallies of separate batches of articles add up to the tallies of all of them, which is what the
 streaming and incremental jobs store.
 
-A tally row has the ``KEY`` columns, the ``SUMS`` and a ``place``. Rows of the ``RECENT`` facet have an
-``entry`` (time, id, words) and the place 1 for a writer's newest; all others have a ``label`` and the
-place 0. Every listing has exactly one site, so the ``SITE`` rows also give the writer's totals.
+A tally row has the ``KEY`` columns and the ``SUMS``. Rows of the ``RECENT`` facet have an ``entry`` (time,
+id, words); all others have a ``label``. Every listing has exactly one site, so the ``SITE`` rows also give
+the writer's totals.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import iso_weekday
@@ -20,6 +20,7 @@ from bylines.operators.metrics import DEFAULT_LAST_TEXTS
 from bylines.operators.ranking import top_rows
 
 SITE, WEEKDAY, RECENT, DEPARTMENT = range(4)
+_LISTS = {"sites": SITE, "weekdays": WEEKDAY, "recent": RECENT, "departments": DEPARTMENT}
 
 KEY = ("author", "facet", "label", "entry")
 
@@ -34,8 +35,7 @@ SUMS = {
 }
 
 
-@dataclass(frozen=True)
-class Facets:
+class Facets(NamedTuple):
     """What to tally beyond a writer's totals."""
 
     sites: bool = True
@@ -82,15 +82,16 @@ def merge(rows: DataFrame, facets: Facets) -> DataFrame:
     then sends only its newest few entries per writer into the second shuffle, which is keyed by writer.
     """
     sums = rows.groupBy(*KEY).agg(*(F.expr(f"sum({name}) AS {name}") for name in SUMS))
-    # Emptied site rows stay, to show that a writer is gone and to fill the first place in the ranking.
+    # Emptied site rows stay, to show that a writer is gone.
     live = sums.where(f"listings > 0 OR facet = {SITE}")
+    # The rows of all other facets share the first place.
+    newest_first = F.desc_nulls_first(F.expr(f"if(facet = {RECENT}, entry, NULL)"))
     places = max(facets.last_n, 0) + 1
-    ranked = top_rows(live, ["author"], [F.desc_nulls_first("entry")], places, "entry", share_places=True)
-    return ranked.withColumn("place", F.expr("place - 1"))
+    return top_rows(live, ["author"], [newest_first], places, spread_by="entry", share_places=True).drop("place")
 
 
-def summarize(tallies: DataFrame) -> DataFrame:
-    """One row per writer with totals, means and one sorted list per facet.
+def summarize(tallies: DataFrame, *extra: Column) -> DataFrame:
+    """One row per writer with their totals and means, one sorted list per facet, and ``extra`` aggregates.
 
     A list has one element per site, weekday, department or kept entry, never one per article.
     """
@@ -98,19 +99,18 @@ def summarize(tallies: DataFrame) -> DataFrame:
     def total(name: str) -> str:
         return f"sum(if(facet = {SITE}, {name}, NULL))"
 
-    def listed(facet: int, element: str, condition: str = "true") -> str:
-        return f"sort_array(collect_list(if(facet = {facet} AND {condition}, struct({element}), NULL)))"
-
-    toned = "label, listings, try_divide(sentiment, rated) AS sentiment"
+    element = f"struct({', '.join([*KEY[1:], *SUMS])})"
     columns = {
         "articles": total("listings"),
         "avg_words": f"try_divide({total('words')}, {total('texts')})",
         "avg_sources": f"try_divide({total('sources')}, {total('listings')})",
         "avg_sentiment": f"try_divide({total('sentiment')}, {total('rated')})",
-        "last_time": "max(entry.time)",
-        "sites": listed(SITE, "label, double(listings)", "label IS NOT NULL AND listings > 0"),
-        "weekdays": listed(WEEKDAY, toned),
-        "departments": listed(DEPARTMENT, toned),
-        "recent": listed(RECENT, "entry, listings"),
+        "last_time": f"max(if(facet = {RECENT}, entry.time, NULL))",
+        **{name: f"sort_array(collect_list(if(facet = {facet}, {element}, NULL)))" for name, facet in _LISTS.items()},
     }
-    return tallies.groupBy("author").agg(*(F.expr(f"{value} AS {name}") for name, value in columns.items()))
+    return tallies.groupBy("author").agg(*(F.expr(f"{value} AS {name}") for name, value in columns.items()), *extra)
+
+
+def unpack(summaries: DataFrame) -> DataFrame:
+    """The tally rows that some summaries were made from, without the emptied ones."""
+    return summaries.selectExpr("author", f"inline(concat({', '.join(_LISTS)}))").where("listings > 0")

@@ -8,14 +8,15 @@ from bylines.operators.ranking import top_rows
 from bylines.sources.schema import BYLINE
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The digest and ``change_id`` of each article's newest change.
+def latest_changes(changes: DataFrame, *groups: str) -> DataFrame:
+    """The digest and ``change_id`` of each article's newest change, overall or within ``groups``.
 
     A deleted article gets a null byline. It then counts for nobody, but can still be stored to hold off an
     older change that arrives late.
     """
     signed = changes.withColumn(BYLINE, F.when(F.col("op") != "delete", F.col(BYLINE)))
-    return top_rows(digests(signed, "change_id"), ["_id"], [F.desc("change_id")], 1).drop("place")
+    versions = digests(signed, "change_id", *groups)
+    return top_rows(versions, ["_id", *groups], [F.desc("change_id")], 1).drop("place")
 
 
 def latest_crawls(articles: DataFrame) -> DataFrame:

@@ -43,8 +43,7 @@ def backfill_months(
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
 
     # The write replaces only months that have rows; one that has lost all its articles is emptied here.
-    stored = {name.removeprefix("month=") for name in folders.entries(spark, target) if name.startswith("month=")}
-    for month in stored - set(written.get["months"]):
+    for month in set(folders.partitions(spark, target, "month")) - set(written.get["months"]):
         if _in_range(month, start, end):
             metrics.drop("month").limit(0).write.mode("overwrite").parquet(f"{target}/month={month}")
     return spark.read.schema(metrics.schema).parquet(target).select(*metrics.columns)

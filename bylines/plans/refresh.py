@@ -14,46 +14,43 @@ from bylines.workspace import Workspace
 
 
 class ProfileRefresh:
-    """Profiles, and the state behind them, in one folder. They always equal those of a full run.
+    """Profiles, and the state behind them, in one folder. After every day they equal those of a full run.
 
     Every method can be called again after a stop: finished work is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, last_n: int = DEFAULT_LAST_TEXTS):
         self._ledger = ArticleLedger(spark, f"{folder}/ledger")
-        self._tallies = TallyStore(spark, f"{folder}/tallies", Facets(last_n=last_n))
-        self._profiles = ProfileStore(spark, f"{folder}/profiles", last_n)
-        self._workspace = Workspace(spark, "refresh")
+        self._tallies = TallyStore(spark, f"{folder}/tallies", Facets(last_n=last_n), self._ledger)
+        self._profiles = ProfileStore(spark, f"{folder}/profiles")
 
     def start(self, articles: DataFrame) -> None:
         """Write the first profiles. This is the only time that the collection itself is read."""
         if self._profiles.last_batch < 0:
             self._ledger.start(articles)
-            self._profiles.start(self._tallies.start(self._ledger.listings(0)))
-
-    def apply_day(self, day: date, changes: DataFrame) -> None:
-        """Apply the changes received on one UTC day, unless that day or a later one is finished."""
-        batch = day.toordinal()
-        if batch <= self._profiles.last_batch:
-            return
-        received = F.col("received_at")
-        that_day = (received >= utc_instant(day)) & (received < utc_instant(day + timedelta(days=1)))
-        latest = self._workspace.keep(latest_changes(changes.where(that_day)))
-        listings = self._ledger.apply(batch, latest)
-        self._profiles.apply(batch, self._tallies.apply(batch, listings, self._ledger))
-        self._workspace.discard(latest)
-
-    def catch_up(self, changes: DataFrame, through: date = date.max) -> list[date]:
-        """Apply all unfinished days in order and return them.
+            self._tallies.start(self._ledger.listings(0))
+            self._profiles.update(0, self._tallies)
+
+    def catch_up(self, changes: DataFrame, through: date | None = None) -> list[date]:
+        """Apply the changes of every UTC day of ``received_at`` after the last finished one; return the days.
 
         A day is applied once, so on a live feed pass the last day that is complete as ``through``.
         """
-        # One row per calendar day, however many changes there are.
-        received = changes.select(utc_date("received_at")).distinct().collect()
-        days = sorted(day for (day,) in received if self._profiles.last_batch < day.toordinal() and day <= through)
-        for day in days:
-            self.apply_day(day, changes)
-        return days
+        if self._profiles.last_batch > 0:
+            resume = date.fromordinal(self._profiles.last_batch + 1)
+            changes = changes.where(F.col("received_at") >= utc_instant(resume))
+        if through:
+            changes = changes.where(F.col("received_at") < utc_instant(through + timedelta(days=1)))
+
+        workspace = Workspace(changes.sparkSession, "refresh")
+        dated = changes.withColumn("day", utc_date("received_at"))
+        days = workspace.keep_divided(latest_changes(dated, "day"), "day")
+        for day, latest in sorted(days.items()):
+            batch = date.fromisoformat(day).toordinal()
+            self._tallies.apply(batch, self._ledger.apply(batch, latest))
+            self._profiles.update(batch, self._tallies)
+            workspace.discard(latest)
+        return sorted(map(date.fromisoformat, days))
 
     def profiles(self) -> DataFrame:
         """The profiles after the last finished day."""

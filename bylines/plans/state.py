@@ -3,21 +3,27 @@
 A batch passes through up to three tables. The ledger turns changes into listings gained and lost, the
 tallies add those up per writer, and the profiles are laid out from the tallies. Each step reads the state
 *before* its batch and writes only the keys that change, so after a stop it can be repeated or, if it had
-finished, skipped. Batches are numbered upwards from 1; 0 is the starting collection.
+finished, skipped. Batch numbers rise; 0 is the starting collection.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.operators.listings import digests, per_listing
 from bylines.operators.profile import as_profiles
-from bylines.operators.scoring import trust_score, with_threshold
-from bylines.operators.tallies import Facets, merge, spread, summarize, tally
+from bylines.operators.scoring import volume_thresholds
+from bylines.operators.tallies import Facets, merge, spread, summarize, unpack
 from bylines.sources.tables import KeyedTable, match_keys
 from bylines.workspace import Workspace
 
+# How many entries are stored beyond those shown, to move up when a writer's newest articles are deleted.
+SPARE_ENTRIES = 5
 # Taking a sentiment beyond this size (or NaN) out of a floating-point sum would not restore the sum.
 _REVERSIBLE_SENTIMENT = 1e4
+# Not a real facet: its one row carries a writer's floor through the merge.
+_FLOOR = -1
 
 
 class ArticleLedger:
@@ -38,9 +44,8 @@ class ArticleLedger:
         Returns the listings that this adds (``weight`` 1) and takes back (``weight`` -1). Repeated and
         outdated changes yield none.
         """
-        fields = [name for name in latest.columns if name != "change_id"]
-        version = f"struct({', '.join(fields)})"
-        stored = self._table.read(batch - 1, keys=latest)
+        version = f"struct({', '.join(name for name in latest.columns if name != 'change_id')})"
+        stored = self._table.look_up(latest, batch - 1)
         stored = stored.selectExpr("_id", "change_id AS stored_change", f"{version} AS replaced")
         newer = latest.join(stored, "_id", "left").where("stored_change IS NULL OR change_id > stored_change")
         self._table.upsert(batch, newer.drop("stored_change"))
@@ -54,82 +59,115 @@ class ArticleLedger:
 
 
 class TallyStore:
-    """Every writer's tallies. A batch has two steps in the table: its sums, then any recounts."""
+    """Every writer's summarised tallies. Listings can be taken back only if there is a ``ledger``.
 
-    def __init__(self, spark: SparkSession, path: str, facets: Facets):
-        self.facets = facets
-        self._table = KeyedTable(spark, path, ["author"])
-        self._workspace = Workspace(spark, "tallies")
+    Sums can be corrected by subtraction, but a list of newest entries cannot. So some spare entries are
+    stored, with a ``floor`` from which on the list is known to be complete (null: it holds everything). A
+    writer who runs out of spares is counted again from the ledger, in a second step of the batch.
+    """
 
-    def start(self, listings: DataFrame) -> DataFrame:
-        """Tally the starting collection, and return the summaries of all its writers."""
-        self._table.replace_all(0, tally(listings, self.facets))
-        return summarize(self._table.read(0))
+    def __init__(self, spark: SparkSession, path: str, facets: Facets, ledger: ArticleLedger | None = None):
+        self.last_n = facets.last_n
+        self._facets = facets._replace(last_n=facets.last_n + SPARE_ENTRIES) if ledger else facets
+        self._ledger = ledger
+        self._table = KeyedTable(spark, path, ["author"])
 
-    def apply(self, batch: int, listings: DataFrame, ledger: ArticleLedger | None = None) -> DataFrame:
-        """Add weighted listings to their writers' tallies, and return the new summaries of those writers.
+    def start(self, listings: DataFrame) -> None:
+        """Tally the starting collection."""
+        self._table.replace_all(0, self._summarize(spread(listings, self._facets)))
 
-        The work follows the size of the batch, not that of the writers' earlier output. A writer left
-        without listings has 0 ``articles``. Taking listings back needs the ``ledger`` that they came from.
-        """
+    def apply(self, batch: int, listings: DataFrame) -> None:
+        """Add listings with a ``weight`` to their writers' tallies, without reading their earlier articles."""
         step = 2 * batch
-        rows = spread(listings, self.facets, "weight")
+        rows = spread(listings, self._facets, "weight")
         if min(self._table.batches, default=step) < step:
-            before = self._table.read(step - 1, keys=listings.select("author").distinct())
-            rows = rows.unionByName(before.where("listings > 0").drop("place"))
-        self._table.upsert(step, merge(rows, self.facets))
-
-        if ledger and step + 1 not in self._table.batches:
-            unsure = self._unsure_writers(before, self._table.written_by(step), listings)
-            unsure, found = self._workspace.keep_measured(unsure, writers=F.count("*"))
-            if found["writers"]:
-                theirs = match_keys(ledger.listings(batch), unsure, ["author"])
-                self._table.upsert(step + 1, tally(theirs, self.facets))
-            self._workspace.discard(unsure)
-        return summarize(self._table.written_by(step, step + 1))
-
-    def _unsure_writers(self, before: DataFrame, after: DataFrame, listings: DataFrame) -> DataFrame:
-        """The writers whose tallies cannot be put right by subtraction and have to be counted again.
-
-        Only a writer's newest entries are stored. If the list was full and has now lost more of them than
-        it gained, an older article moves up that only the ledger knows.
-        """
-        oldest_kept = f"place > 0 AND place = {self.facets.last_n}"
-        now = after.where(oldest_kept).selectExpr("author AS writer", "entry AS new_entry")
-        covered = F.expr("author <=> writer AND new_entry >= entry")
-        short = before.where(oldest_kept).join(now, covered, "left_anti")
+            before = self._table.look_up(listings.select("author").distinct(), step - 1)
+            rows = rows.unionByName(unpack(self._with_floor_entry(before)))
+        self._table.upsert(step, self._summarize(rows))
+        if self._ledger:
+            self._recount(batch, listings)
+
+    def read(self, batch: int) -> DataFrame:
+        """The summaries of all writers after a batch. One who has no listings left has 0 ``articles``."""
+        return self._table.read(2 * batch + 1)
+
+    def changed_by(self, batch: int) -> DataFrame:
+        """Like ``read``, but only the writers whom the batch touched."""
+        return self._table.written_by(2 * batch, 2 * batch + 1)
+
+    def _summarize(self, rows: DataFrame) -> DataFrame:
+        floor = F.expr(f"max(if(facet = {_FLOOR}, entry, NULL)) AS floor")
+        return (
+            summarize(merge(rows, self._facets), floor)
+            .withColumn("recent", F.expr("filter(recent, row -> floor IS NULL OR row.entry >= floor)"))
+            .withColumn("floor", F.expr(f"if(size(recent) = {self._facets.last_n}, get(recent, 0).entry, floor)"))
+            .withColumn("short", F.expr(f"floor IS NOT NULL AND size(recent) < {self.last_n}"))
+        )
+
+    @staticmethod
+    def _with_floor_entry(summaries: DataFrame) -> DataFrame:
+        marker = F.get("recent", 0).withField("facet", F.lit(_FLOOR)).withField("entry", F.col("floor"))
+        return summaries.withColumn("recent", F.array_append("recent", marker))
+
+    def _recount(self, batch: int, listings: DataFrame) -> None:
+        short = self._table.written_by(2 * batch).where("short")
         distorted = listings.where(f"weight < 0 AND abs(sentimens) > {_REVERSIBLE_SENTIMENT}")
-        return short.select("author").union(distorted.select("author").distinct())
+        unsure = short.select("author").union(distorted.select("author"))
+        if not unsure.isEmpty():
+            workspace = Workspace(unsure.sparkSession, "recount")
+            writers = workspace.keep(unsure.distinct())
+            theirs = match_keys(self._ledger.listings(batch), writers, ["author"])
+            self._table.upsert(2 * batch + 1, self._summarize(spread(theirs, self._facets)))
+            workspace.discard(writers)
 
 
 class ProfileStore:
-    """The stored profiles. The null name has a hidden row, because its count shapes the threshold."""
+    """The stored profiles."""
 
-    def __init__(self, spark: SparkSession, path: str, last_n: int):
-        self.last_n = last_n
+    def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["_id"])
+        self._thresholds: dict[int, float | None] = {}
 
     @property
     def last_batch(self) -> int:
         """The newest finished batch; -1 if there is none."""
         return max(self._table.batches, default=-1)
 
-    def start(self, summaries: DataFrame) -> None:
-        """Write the first profiles from the summaries of all writers."""
-        self._table.replace_all(0, as_profiles(with_threshold(summaries, summaries), last_n=self.last_n))
-
-    def apply(self, batch: int, summaries: DataFrame) -> None:
-        """Upsert or remove the summarised writers, and rescore everybody whom the threshold has passed."""
-        unscored = summaries.withColumn("threshold", F.lit(None).cast("double"))
-        profiles = as_profiles(unscored, last_n=self.last_n).withColumn("score", F.lit(None).cast("double"))
-        if min(self._table.batches, default=batch) < batch:
-            untouched = match_keys(self._table.read(batch - 1), profiles, ["_id"], "left_anti")
-            profiles = profiles.unionByName(untouched)
-
-        score = trust_score("avgAmountOfSources")
-        changed = with_threshold(profiles, profiles).where(~score.eqNullSafe(F.col("score")))
-        self._table.upsert(batch, changed.withColumn("score", score).drop("threshold"), F.expr("articles = 0"))
+    def update(self, batch: int, tallies: TallyStore) -> None:
+        """Upsert or remove the writers whom a batch touched, and rescore those whom the threshold passed."""
+        previous = self.last_batch
+        if batch <= previous:
+            return
+        threshold = self._threshold(batch, tallies)
+
+        def profiles(summaries: DataFrame) -> DataFrame:
+            rated = summaries.where("author IS NOT NULL").withColumn("threshold", F.lit(threshold).cast("double"))
+            return as_profiles(rated, last_n=tallies.last_n)
+
+        if previous < 0:
+            return self._table.replace_all(batch, profiles(tallies.read(batch).where("articles > 0")))
+        summaries = tallies.changed_by(batch)
+        low, high = _counts_passed(self._threshold(previous, tallies), threshold)
+        if low <= high:
+            passed = tallies.read(previous).where(F.col("articles").between(low, high))
+            summaries = summaries.unionByName(match_keys(passed, summaries, ["author"], "left_anti"))
+        self._table.upsert(batch, profiles(summaries), remove=F.expr("articles = 0"))
+        del self._thresholds[previous]
 
     def read(self) -> DataFrame:
         """The current profiles."""
-        return self._table.read().where("_id IS NOT NULL")
+        return self._table.read()
+
+    def _threshold(self, batch: int, tallies: TallyStore) -> float | None:
+        if batch not in self._thresholds:
+            self._thresholds[batch] = volume_thresholds(tallies.read(batch)).first().threshold
+        return self._thresholds[batch]
+
+
+def _counts_passed(before: float | None, after: float | None) -> tuple[int, int]:
+    """The range of article counts that compare differently with two thresholds; it is mostly empty."""
+    if before == after:
+        return 1, 0
+    if before is None or after is None:
+        return 1, 2**63 - 1
+    return math.ceil(min(before, after)), math.floor(max(before, after))

@@ -21,3 +21,8 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def partitions(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values in the names of a table's ``column=value`` folders."""
+    return [name.removeprefix(f"{column}=") for name in entries(spark, table) if name.startswith(f"{column}=")]

@@ -25,9 +25,9 @@ class BatchTable:
         self.path = path
         self._schemas: dict[int, StructType] = {}
         self._finished = {
-            int(name.removeprefix(f"{_BATCH}="))
-            for name in folders.entries(spark, path)
-            if name.startswith(f"{_BATCH}=") and folders.exists(spark, f"{path}/{name}/_SUCCESS")
+            batch
+            for batch in map(int, folders.partitions(spark, path, _BATCH))
+            if folders.exists(spark, f"{self._folder(batch)}/_SUCCESS")
         }
 
     @property
@@ -89,21 +89,26 @@ class KeyedTable:
         if len(self._parts(batch)[1]) >= self.snapshot_every:
             self.replace_all(batch, self.read(batch))
 
-    def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table after batch ``as_of`` (default: the newest); only the given ``keys``, if any."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else match_keys(rows, keys, self.key)
-
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table after batch ``as_of``, by default the newest. The snapshot is not sorted or grouped."""
         snapshot, updates = self._parts(max(self.batches, default=0) if as_of is None else as_of)
         if not updates:
-            return wanted(self._snapshots.read(snapshot))
-        updated = self._updates.read(updates, numbered=True)
-        newest = self._newest(wanted(updated))
+            return self._snapshots.read(snapshot)
         if not snapshot:
-            return newest
-        untouched = match_keys(wanted(self._snapshots.read(snapshot)), updated, self.key, "left_anti")
-        return untouched.unionByName(newest)
+            return self.written_by(*updates)
+        untouched = match_keys(self._snapshots.read(snapshot), self._updates.read(updates), self.key, "left_anti")
+        return untouched.unionByName(self.written_by(*updates))
+
+    def look_up(self, keys: DataFrame, as_of: int) -> DataFrame:
+        """The rows of some keys after batch ``as_of``. Only those rows are compared by age."""
+        snapshot, updates = self._parts(as_of)
+        if not updates:
+            return match_keys(self._snapshots.read(snapshot), keys, self.key)
+        history = self._updates.read(updates, numbered=True)
+        if snapshot:
+            base = self._snapshots.read(snapshot).selectExpr("*", f"false AS {_REMOVED}", f"-1 AS {_BATCH}")
+            history = history.unionByName(base)
+        return self._newest(match_keys(history, keys, self.key))
 
     def written_by(self, *batches: int) -> DataFrame:
         """The rows that some upserts wrote, the later one winning where they share a key."""

@@ -25,11 +25,12 @@ def start_profiles(
     spark = articles.sparkSession
     workspace = Workspace(spark, "profile-stream")
     tallies = TallyStore(spark, f"{folder}/tallies", Facets(last_n=last_n))
-    profiles = ProfileStore(spark, f"{folder}/profiles", last_n)
+    profiles = ProfileStore(spark, f"{folder}/profiles")
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         arrived = workspace.keep(rows)
-        profiles.apply(batch, tallies.apply(batch, arrived))
+        tallies.apply(batch, arrived)
+        profiles.update(batch, tallies)
         workspace.discard(arrived)
 
     return start(listings(articles, F.lit(1).alias("weight")), folder, write_batch, every)
@@ -37,7 +38,7 @@ def start_profiles(
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The profiles that ``start_profiles`` keeps in a folder."""
-    return ProfileStore(spark, f"{folder}/profiles", DEFAULT_LAST_TEXTS).read()
+    return ProfileStore(spark, f"{folder}/profiles").read()
 
 
 def start_change_metrics(
@@ -52,16 +53,17 @@ def start_change_metrics(
     workspace = Workspace(spark, "change-stream")
     ledger = ArticleLedger(spark, f"{folder}/ledger")
     totals_only = Facets(sites=False, weekdays=False, departments=False, last_n=1)
-    tallies = TallyStore(spark, f"{folder}/tallies", totals_only)
+    tallies = TallyStore(spark, f"{folder}/tallies", totals_only, ledger)
     metrics = _metrics_table(spark, folder)
     if not metrics.batches:
         ledger.start(articles)
-        metrics.replace_all(0, _as_metrics(tallies.start(ledger.listings(0))))
+        tallies.start(ledger.listings(0))
+        metrics.replace_all(0, _as_metrics(tallies.read(0)))
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         latest = workspace.keep(latest_changes(rows))
-        summaries = tallies.apply(batch, ledger.apply(batch, latest), ledger)
-        metrics.upsert(batch, _as_metrics(summaries), remove=F.expr("articles = 0"))
+        tallies.apply(batch, ledger.apply(batch, latest))
+        metrics.upsert(batch, _as_metrics(tallies.changed_by(batch)), remove=F.expr("articles = 0"))
         workspace.discard(latest)
 
     return start(changes, folder, write_batch, every)

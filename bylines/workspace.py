@@ -46,9 +46,7 @@ class Workspace:
         """Compute ``rows`` now and return them as a table that is read back from the workspace."""
         path = self.path(uuid.uuid4().hex)
         rows.write.parquet(path)
-        table = self.spark.read.schema(rows.schema).parquet(path)
-        self._kept[table] = path
-        return table
+        return self._read_back(path, rows)
 
     def keep_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and evaluate some aggregates over the rows in the same pass."""
@@ -56,9 +54,23 @@ class Workspace:
         table = self.keep(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
         return table, observation.get
 
+    def keep_divided(self, rows: DataFrame, column: str) -> dict[str, DataFrame]:
+        """Like ``keep``, but as one table for each value of a column with few values, which are given as text."""
+        path = self.path(uuid.uuid4().hex)
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        return {
+            value: self._read_back(f"{path}/{column}={value}", rows.drop(column))
+            for value in folders.partitions(self.spark, path, column)
+        }
+
     def discard(self, *tables: DataFrame | None) -> None:
         """Delete tables that ``keep`` of this workspace wrote. Anything else is left alone."""
         for table in tables:
             if table in self._kept:
                 file_system, path = folders.resolve(self.spark, self._kept.pop(table))
                 file_system.delete(path, True)
+
+    def _read_back(self, path: str, rows: DataFrame) -> DataFrame:
+        table = self.spark.read.schema(rows.schema).parquet(path)
+        self._kept[table] = path
+        return table
