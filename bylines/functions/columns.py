@@ -1,10 +1,13 @@
 """Conventions shared by all column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A session setting. If it is "true", the published counts have 64 bits instead of 32.
+WIDE_COUNTS = "spark.bylines.wideCounts"
+
 _MAX_INT = 2**31 - 1
 
 
@@ -14,11 +17,13 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def as_count(count: ColumnOrName) -> Column:
-    """Narrow a count to the 32-bit integer of the published layouts.
+    """Narrow a count to the 32-bit integer of the published layouts, unless ``WIDE_COUNTS`` is set.
 
     All arithmetic is done on 64 bits before this. A count that does not fit fails the job instead of
     wrapping around, whatever the session's ANSI setting.
     """
     count = as_column(count)
-    overflow = F.raise_error("a count does not fit the 32-bit column of the output layout")
+    if SparkSession.active().conf.get(WIDE_COUNTS, "false").lower() == "true":
+        return count.cast("bigint")
+    overflow = F.raise_error(f"a count does not fit 32 bits; set {WIDE_COUNTS}=true")
     return F.when(count > _MAX_INT, overflow).otherwise(count.cast("int"))

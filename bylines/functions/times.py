@@ -44,4 +44,4 @@ def iso_weekday(time: ColumnOrName) -> Column:
 
 def weekday_name(day_number: Column) -> Column:
     """The full English name of an ISO weekday number."""
-    return F.elt(day_number, *map(F.lit, WEEKDAYS))
+    return F.element_at(F.expr(f"array{WEEKDAYS}"), day_number)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bylines.functions import ColumnOrName, as_count, distinct_values, fold_name
 from bylines.operators.listings import listings
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
-from bylines.operators.profile import METRICS, as_profiles, facets_for
+from bylines.operators.profile import METRICS, facets_for, profile_fields
 from bylines.operators.ranking import top_rows
 from bylines.operators.scoring import score_writers, with_threshold
 from bylines.operators.skew import hot_keys, keep_counts, salted_join
@@ -87,8 +87,9 @@ def unite_profiles(
     apart = tally(listings(articles), facets).withColumnRenamed("author", "spelling")
     renamed = apart.join(identities.select("spelling", "author"), "spelling", "left")
     united = merge(renamed.withColumn("author", F.coalesce("author", "spelling")), facets)
-    profiles = Workspace(articles.sparkSession, "united").keep(summarize(united))
-    return as_profiles(with_threshold(profiles, profiles).where("author IS NOT NULL"), metrics, last_n)
+    summaries = Workspace(articles.sparkSession, "united").keep(summarize(united))
+    named = with_threshold(summaries.where("author IS NOT NULL"), summaries)
+    return named.select(*profile_fields(metrics, last_n))
 
 
 def _plain_name(folded: ColumnOrName) -> Column:

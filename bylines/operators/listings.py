@@ -20,6 +20,8 @@ from bylines.functions import (
 )
 from bylines.sources.schema import BYLINE
 
+DIGEST_COLUMNS = ("_id", BYLINE, "time", "news_site", "words", "sources", "department", "sentimens")
+
 
 def digests(articles: DataFrame, *extra: ColumnOrName) -> DataFrame:
     """One narrow row per article, with the text and the links reduced to their counts.

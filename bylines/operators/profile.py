@@ -9,7 +9,7 @@ from bylines.functions import as_count, utc_date, weekday_name
 from bylines.operators.listings import listings
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
 from bylines.operators.scoring import trust_score, with_threshold, writer_totals
-from bylines.operators.tallies import Facets, summarize, tally
+from bylines.operators.tallies import DEPARTMENT, RECENT, SITE, WEEKDAY, Facets, rows_of, summarize, tally
 
 # The fields of a profile after its _id, in stored order.
 METRICS = (
@@ -45,7 +45,7 @@ def build_profiles(
 ) -> DataFrame:
     """One profile per named writer, with the chosen ``metrics`` and ``last_n`` last texts.
 
-    Metrics that are not chosen cost nothing: their facets are not tallied and their columns not read.
+    Sites, weekdays, departments and last texts are tallied only if a chosen metric needs them.
     """
     return profiles_of_listings(listings(articles), metrics, last_n)
 
@@ -54,9 +54,14 @@ def profiles_of_listings(
     listed: DataFrame, metrics: Collection[str] = METRICS, last_n: int = DEFAULT_LAST_TEXTS
 ) -> DataFrame:
     """``build_profiles`` for callers who hold listings instead of articles."""
-    summaries = summarize(tally(listed.where(F.isnotnull("author")), facets_for(metrics, last_n)))
+    facets = facets_for(metrics, last_n)
+    named = listed.where("author IS NOT NULL")
+    if "averageWords" not in metrics and "lastTexts" not in metrics:
+        # The texts are most of a collection's bytes; this keeps them from being read.
+        named = named.withColumn("words", F.lit(0))
     # The threshold counts the null name too. It comes from a second scan that reads the byline column alone.
-    return as_profiles(with_threshold(summaries, writer_totals(listed)), metrics, last_n)
+    summaries = with_threshold(summarize(tally(named, facets)), writer_totals(listed))
+    return summaries.select(*profile_fields(metrics, last_n))
 
 
 def facets_for(metrics: Collection[str], last_n: int) -> Facets:
@@ -72,31 +77,25 @@ def facets_for(metrics: Collection[str], last_n: int) -> Facets:
     )
 
 
-def as_profiles(
-    summaries: DataFrame, metrics: Collection[str] = METRICS, last_n: int = DEFAULT_LAST_TEXTS
-) -> DataFrame:
-    """Lay out summarised tallies as profiles. The score needs a ``threshold`` column."""
+def profile_fields(metrics: Collection[str] = METRICS, last_n: int = DEFAULT_LAST_TEXTS) -> list[Column]:
+    """The columns that lay out summarised tallies as profiles. The score needs a ``threshold`` column."""
     fields = {
         "articles": as_count("articles"),
         "averageWords": F.col("avg_words"),
         "score": trust_score(),
-        "daysPublished": _pairs("weekdays", _day, _count),
-        "perWebsite": F.expr(
-            """map_from_entries(transform(filter(sites, site -> site.label IS NOT NULL AND site.listings > 0),
-                                          site -> (site.label, double(site.listings))))"""
-        ),
-        "perDepartment": _pairs("departments", _department, _count),
+        "daysPublished": _pairs(WEEKDAY, _day, _count),
+        "perWebsite": _site_counts(),
+        "perDepartment": _pairs(DEPARTMENT, _department, _count),
         "avgAmountOfSources": F.col("avg_sources"),
         "lastTexts": _last_texts(max(last_n, 0)),
-        "sentimentPerDepartment": _pairs("departments", _department, _tone),
-        "sentimentPerDay": _pairs("weekdays", _day, _tone),
+        "sentimentPerDepartment": _pairs(DEPARTMENT, _department, _tone),
+        "sentimentPerDay": _pairs(WEEKDAY, _day, _tone),
     }
-    chosen = [fields[name].alias(name) for name in METRICS if name in metrics]
-    return summaries.select(F.col("author").alias("_id"), *chosen)
+    return [F.col("author").alias("_id"), *(fields[name].alias(name) for name in METRICS if name in metrics)]
 
 
-def _pairs(tallies: str, label: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
-    return F.transform(tallies, lambda row: F.struct(label(row), value(row)))
+def _pairs(facet: int, label: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
+    return F.transform(F.expr(rows_of(facet)), lambda row: F.struct(label(row), value(row)))
 
 
 def _day(row: Column) -> Column:
@@ -115,12 +114,19 @@ def _tone(row: Column) -> Column:
     return F.try_divide(row["sentiment"], row["rated"]).alias("sentiment")
 
 
+def _site_counts() -> Column:
+    """A map cannot have a null key, so listings without a site are left out."""
+    named = f"filter({rows_of(SITE)}, site -> site.label IS NOT NULL)"
+    return F.expr(f"map_from_entries(transform({named}, site -> (site.label, double(site.listings))))")
+
+
 def _last_texts(last_n: int) -> Column:
     """An article that lists a writer twice takes two of the places."""
 
     def repeated(row: Column) -> Column:
-        entry = row["entry"]
-        text = F.struct(utc_date(entry["time"]).cast("string").alias("date"), entry["words"].alias("words"))
-        return F.array_repeat(text, F.least(row["listings"], F.lit(last_n)).cast("int"))
+        date = utc_date(row["time"]).cast("string").alias("date")
+        words = F.try_divide(row["words"], row["texts"]).cast("int").alias("words")
+        return F.array_repeat(F.struct(date, words), row["listings"].cast("int"))
 
-    return F.reverse(F.slice(F.reverse(F.flatten(F.transform("recent", repeated))), 1, last_n))
+    texts = F.flatten(F.transform(F.expr(rows_of(RECENT)), repeated))
+    return F.reverse(F.slice(F.reverse(texts), 1, last_n))

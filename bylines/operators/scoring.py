@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions import ColumnOrName, as_column
 from bylines.operators.metrics import mean_sources
-from bylines.operators.skew import hot_keys, salted_join
+from bylines.operators.skew import join_on
 
 # The score's range; a writer starts at the top.
 MIN_SCORE = 0.0
@@ -50,14 +50,19 @@ def volume_thresholds(counts: DataFrame, *groups: str) -> DataFrame:
     """The ``threshold`` of the volume rule for each group, from one ``articles`` count per writer.
 
     It is the mean count of the regular writers: neither occasional ones nor those tied at the maximum,
-    which is usually an agency. It is null if nobody is left. A histogram of the counts lets one aggregate
-    find the maximum and take it out again.
+    which is usually an agency. It is null if nobody is left.
+    """
+    return histogram_thresholds(counts.groupBy(*groups, "articles").agg(F.count("*").alias("writers")), *groups)
+
+
+def histogram_thresholds(histogram: DataFrame, *groups: str) -> DataFrame:
+    """``volume_thresholds`` from the number of ``writers`` that have each ``articles`` count.
+
+    In this form, one aggregate can find the maximum and take its writers out again.
     """
-    regular = counts.where(f"articles > {OCCASIONAL_ARTICLES}")
-    histogram = regular.groupBy(*groups, "articles").agg(F.count("*").alias("writers"))
     threshold = """try_divide(sum(articles * writers) - max(articles) * max_by(writers, articles),
-                              sum(writers) - max_by(writers, articles))"""
-    return histogram.groupBy(*groups).agg(F.expr(f"{threshold} AS threshold"))
+                              sum(writers) - max_by(writers, articles)) AS threshold"""
+    return histogram.where(f"articles > {OCCASIONAL_ARTICLES}").groupBy(*groups).agg(F.expr(threshold))
 
 
 def with_threshold(rows: DataFrame, counts: DataFrame) -> DataFrame:
@@ -103,5 +108,4 @@ def adjust_by_volume(scores: DataFrame, counts: DataFrame) -> DataFrame:
 def _pair_up(scores: DataFrame, metric: DataFrame) -> DataFrame:
     """Each distinct pair with its writer's metric; names that only one side has are dropped."""
     pairs = scores.select("author", F.col("score").alias("start_score")).distinct()
-    hot = hot_keys(pairs.groupBy("author").count(), "author")
-    return salted_join(pairs, metric, "author", hot, spread_by="start_score")
+    return join_on(pairs, metric, "author")

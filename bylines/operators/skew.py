@@ -1,7 +1,7 @@
 """Joins in which a few keys, such as an agency or a much-cited page, hold much of one side.
 
-Spark splits a skewed join by itself only if both sides come straight from a shuffle, which is not so when
-one of them is an aggregate on the join key. Those joins are salted here.
+``salted_join`` splits such keys up front. It serves the joins that carry a row per article or link, and those
+that a loop repeats. Tables that are aggregated already use ``join_on``, which has Spark split them at run time.
 """
 
 from pyspark.sql import DataFrame
@@ -9,46 +9,63 @@ from pyspark.sql import functions as F
 
 from bylines.workspace import Workspace
 
-ROWS_PER_SHARD = 250_000
+ROWS_PER_SHARD = 50_000
 # Bounds the broadcast. A key that does not make the list holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 50_000
 
 
+def join_on(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on columns of the same name, keeping those of ``facts``; null matches null.
+
+    Comparing null-safely makes Spark shuffle both sides right before the join, even one that is an aggregate
+    on the keys. Only in that shape can adaptive execution split a hot key among several tasks.
+    """
+    renamed = {key: f"_other_{key}" for key in keys}
+    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    return facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
 def hot_keys(counts: DataFrame, key: str, rows: str = "count") -> DataFrame:
-    """The keys that are too large for one task, with the number of shards that each needs.
+    """The hashes of the keys that are too large for one task, with the number of shards that each needs.
 
     ``counts`` has one row per ``key``, with the number of its ``rows``.
     """
-    largest = counts.where(F.col(rows) > ROWS_PER_SHARD).orderBy(F.desc(rows), key).limit(MAX_HOT_KEYS)
-    return largest.selectExpr(f"`{key}` AS _hot", f"ceil(`{rows}` / {ROWS_PER_SHARD}) AS _shards")
+    large = counts.where(f"`{rows}` > {ROWS_PER_SHARD}").selectExpr(
+        f"xxhash64(`{key}`) AS _hot", f"ceil(`{rows}` / {ROWS_PER_SHARD}) AS _shards"
+    )
+    largest = large.orderBy(F.desc("_shards"), "_hot").limit(MAX_HOT_KEYS)
+    return largest.groupBy("_hot").agg(F.max("_shards").alias("_shards"))
+
+
+def hot_keys_among(facts: DataFrame, key: str, size: int) -> DataFrame | None:
+    """The ``hot_keys`` of a table of ``size`` rows; None, without counting, if it is too small to have any."""
+    return hot_keys(facts.groupBy(key).count(), key) if size > ROWS_PER_SHARD else None
 
 
 def keep_counts(
     workspace: Workspace, counts: DataFrame, key: str, rows: str = "count"
 ) -> tuple[DataFrame, DataFrame | None]:
     """Keep ``counts`` in a workspace, and return them with their ``hot_keys``: None if there are none."""
-    counts, found = workspace.keep_measured(counts, hot=F.count_if(F.col(rows) > ROWS_PER_SHARD))
+    counts, found = workspace.keep_measured(counts, hot=F.expr(f"count_if(`{rows}` > {ROWS_PER_SHARD})"))
     return counts, workspace.keep(hot_keys(counts, key, rows)) if found["hot"] else None
 
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` with one row per key; null matches null.
+    """Like ``join_on``, for an inner or left join to a ``lookup`` with few rows per key.
 
     The facts of a ``hot`` key are spread over its shards by a hash of the column ``spread_by``, and its
-    lookup row is copied to each. All other keys use one shard, so the lookup hardly grows. The hash sends
+    lookup rows are copied to each. All other keys use one shard, so the lookup hardly grows. The hash sends
     a retried task's rows to the same shards again. ``hot`` decides only the layout, never the result.
     """
-    lookup = lookup.withColumnRenamed(key, "_key")
-    condition = f"`{key}` <=> _key"
-    if hot is not None:
-        facts = _with_salt(facts, key, hot, f"pmod(xxhash64(`{spread_by}`), coalesce(_shards, 1)) AS _salt")
-        lookup = _with_salt(lookup, "_key", hot, "explode(sequence(0L, coalesce(_shards, 1) - 1)) AS _copy")
-        condition += " AND _salt = _copy"
-    return facts.join(lookup, F.expr(condition), how).drop("_key", "_salt", "_copy")
+    if hot is None:
+        return join_on(facts, lookup, key, how=how)
+    facts = _with_salt(facts, key, hot, f"pmod(xxhash64(`{spread_by}`), coalesce(_shards, 1))")
+    lookup = _with_salt(lookup, key, hot, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
+    return join_on(facts, lookup, key, "_salt", how=how).drop("_salt")
 
 
 def _with_salt(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
-    marked = rows.join(F.broadcast(hot), F.expr(f"`{key}` <=> _hot"), "left")
-    return marked.selectExpr("*", salt).drop("_hot", "_shards")
+    marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64(`{key}`) = _hot"), "left")
+    return marked.selectExpr("* EXCEPT (_hot, _shards)", f"{salt} AS _salt")

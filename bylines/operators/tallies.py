@@ -5,14 +5,19 @@ and, to find the last texts, the article itself. So a whole profile costs one sc
 join. Tallies of separate batches of articles add up to the tallies of all of them, which is what the
 streaming and incremental jobs store.
 
-A tally row has the ``KEY`` columns and the ``SUMS``. Rows of the ``RECENT`` facet have an ``entry`` (time,
-id, words); all others have a ``label``. Every listing has exactly one site, so the ``SITE`` rows also give
-the writer's totals.
+    author  facet       label   time        _id   listings  words  ...
+    Ada     SITE        herald                    2         310
+    Ada     WEEKDAY     1                         2         310
+    Ada     RECENT              2024-03-04  a17   1         120
+    Ada     RECENT              2024-03-11  a52   1         190
+    Ada     DEPARTMENT  Town                      1         120
+
+Every listing has exactly one site, which may be null, so the ``SITE`` rows also give the writer's totals.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import iso_weekday
@@ -20,9 +25,8 @@ from bylines.operators.metrics import DEFAULT_LAST_TEXTS
 from bylines.operators.ranking import top_rows
 
 SITE, WEEKDAY, RECENT, DEPARTMENT = range(4)
-_LISTS = {"sites": SITE, "weekdays": WEEKDAY, "recent": RECENT, "departments": DEPARTMENT}
 
-KEY = ("author", "facet", "label", "entry")
+KEY = ("author", "facet", "label", "time", "_id")
 
 # Each sum, and what one listing adds to it.
 SUMS = {
@@ -51,49 +55,48 @@ def tally(listings: DataFrame, facets: Facets) -> DataFrame:
 
 def spread(listings: DataFrame, facets: Facets, weight: str = "1") -> DataFrame:
     """One unmerged tally row per listing and facet. A ``weight`` of -1 takes a listing back."""
-    nothing = F.lit(None).cast("string")
-    # A label's position in this list is its facet; all positions from DEPARTMENT on are departments.
-    labels = F.array(
-        "news_site" if facets.sites else nothing,
-        iso_weekday("time").cast("string") if facets.weekdays else nothing,
-        nothing,
-    )
-    if facets.departments:
-        labels = F.concat(labels, "department")
-    wanted = f"""CASE slot WHEN {WEEKDAY} THEN label IS NOT NULL
-                           WHEN {RECENT} THEN {facets.last_n} > 0 AND time IS NOT NULL ELSE true END"""
+    # A label's slot in this list is its facet; all slots from DEPARTMENT on are departments.
+    site = "news_site" if facets.sites else "NULL"
+    weekday = "string(day_number)" if facets.weekdays else "NULL"
+    departments = "department" if facets.departments else "array()"
+    labels = f"concat(array({site}, {weekday}, string(NULL)), {departments})"
+    is_recent = f"slot = {RECENT}" if facets.last_n > 0 else "false"
     return (
-        listings.select("*", F.posexplode(labels).alias("slot", "label"))
-        .where(wanted)
+        listings.withColumn("day_number", iso_weekday("time"))
+        .selectExpr("*", f"posexplode({labels}) AS (slot, label)")
         .selectExpr(
             "author",
             f"least(slot, {DEPARTMENT}) AS facet",
             "label",
-            f"if({facets.last_n} > 0 AND slot = {RECENT}, struct(time, _id, words), NULL) AS entry",
+            f"if({is_recent}, time, NULL) AS time",
+            f"if({is_recent}, _id, NULL) AS _id",
             *(f"{weight} * {value} AS {name}" for name, value in SUMS.items()),
         )
+        .where(f"NOT (facet = {WEEKDAY} AND label IS NULL OR facet = {RECENT} AND time IS NULL)")
     )
 
 
 def merge(rows: DataFrame, facets: Facets) -> DataFrame:
-    """Add up tally rows, and keep only each writer's newest entries.
+    """Add up tally rows, and keep only the newest of each writer's ``RECENT`` ones.
 
-    The first shuffle is keyed by facet and entry, so a huge writer is spread over all tasks. Each task
-    then sends only its newest few entries per writer into the second shuffle, which is keyed by writer.
+    The first shuffle has the article in its key, so a huge writer is spread over all tasks. Each task then
+    sends only its newest few articles per writer into the second shuffle, which is keyed by writer.
     """
     sums = rows.groupBy(*KEY).agg(*(F.expr(f"sum({name}) AS {name}") for name in SUMS))
-    # Emptied site rows stay, to show that a writer is gone.
+    # Site rows stay even when all their listings are taken back, to show that a writer is gone.
     live = sums.where(f"listings > 0 OR facet = {SITE}")
-    # The rows of all other facets share the first place.
-    newest_first = F.desc_nulls_first(F.expr(f"if(facet = {RECENT}, entry, NULL)"))
-    places = max(facets.last_n, 0) + 1
-    return top_rows(live, ["author"], [newest_first], places, spread_by="entry", share_places=True).drop("place")
+    if facets.last_n <= 0:
+        return live
+    # The rows of all other facets share the first place, so the cut leaves them alone.
+    newest_first = [F.expr(f"if(facet = {RECENT}, {name}, NULL)").desc_nulls_first() for name in ("time", "_id")]
+    places = facets.last_n + 1
+    return top_rows(live, ["author"], newest_first, places, spread_by="_id", share_places=True).drop("place")
 
 
-def summarize(tallies: DataFrame, *extra: Column) -> DataFrame:
-    """One row per writer with their totals and means, one sorted list per facet, and ``extra`` aggregates.
+def summarize(tallies: DataFrame, **extra: str) -> DataFrame:
+    """One row per writer with their totals and means, their sorted ``tallies``, and ``extra`` SQL aggregates.
 
-    A list has one element per site, weekday, department or kept entry, never one per article.
+    The list has one element per site, weekday, department and kept article, never one per listing.
     """
 
     def total(name: str) -> str:
@@ -105,12 +108,13 @@ def summarize(tallies: DataFrame, *extra: Column) -> DataFrame:
         "avg_words": f"try_divide({total('words')}, {total('texts')})",
         "avg_sources": f"try_divide({total('sources')}, {total('listings')})",
         "avg_sentiment": f"try_divide({total('sentiment')}, {total('rated')})",
-        "last_time": f"max(if(facet = {RECENT}, entry.time, NULL))",
-        **{name: f"sort_array(collect_list(if(facet = {facet}, {element}, NULL)))" for name, facet in _LISTS.items()},
+        "last_time": f"max(if(facet = {RECENT}, time, NULL))",
+        "tallies": f"sort_array(collect_list(if(listings > 0, {element}, NULL)))",
+        **extra,
     }
-    return tallies.groupBy("author").agg(*(F.expr(f"{value} AS {name}") for name, value in columns.items()), *extra)
+    return tallies.groupBy("author").agg(*(F.expr(f"{value} AS {name}") for name, value in columns.items()))
 
 
-def unpack(summaries: DataFrame) -> DataFrame:
-    """The tally rows that some summaries were made from, without the emptied ones."""
-    return summaries.selectExpr("author", f"inline(concat({', '.join(_LISTS)}))").where("listings > 0")
+def rows_of(facet: int) -> str:
+    """SQL for the elements of a summary's ``tallies`` that belong to one facet."""
+    return f"filter(tallies, tally -> tally.facet = {facet})"

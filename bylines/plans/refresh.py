@@ -1,15 +1,13 @@
 """Keeping stored profiles current from a change feed, one day at a time."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bylines.functions import utc_date, utc_instant
+from bylines.functions import utc_date
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
-from bylines.operators.tallies import Facets
-from bylines.operators.versions import latest_changes
-from bylines.plans.state import ArticleLedger, ProfileStore, TallyStore
+from bylines.state.ledger import ArticleLedger
+from bylines.state.stores import ProfileStore
 from bylines.workspace import Workspace
 
 
@@ -21,37 +19,31 @@ class ProfileRefresh:
 
     def __init__(self, spark: SparkSession, folder: str, last_n: int = DEFAULT_LAST_TEXTS):
         self._ledger = ArticleLedger(spark, f"{folder}/ledger")
-        self._tallies = TallyStore(spark, f"{folder}/tallies", Facets(last_n=last_n), self._ledger)
-        self._profiles = ProfileStore(spark, f"{folder}/profiles")
+        self._profiles = ProfileStore(spark, folder, last_n)
 
     def start(self, articles: DataFrame) -> None:
         """Write the first profiles. This is the only time that the collection itself is read."""
-        if self._profiles.last_batch < 0:
-            self._ledger.start(articles)
-            self._tallies.start(self._ledger.listings(0))
-            self._profiles.update(0, self._tallies)
+        self._ledger.start(articles)
+        self._finish_batch()
 
-    def catch_up(self, changes: DataFrame, through: date | None = None) -> list[date]:
-        """Apply the changes of every UTC day of ``received_at`` after the last finished one; return the days.
+    def catch_up(self, changes: DataFrame) -> list[date]:
+        """Apply changes in one batch per UTC day of ``received_at``, and return the days that had an effect.
 
-        A day is applied once, so on a live feed pass the last day that is complete as ``through``.
+        Changes that were applied before have none, so the feed may overlap that of earlier calls.
         """
-        if self._profiles.last_batch > 0:
-            resume = date.fromordinal(self._profiles.last_batch + 1)
-            changes = changes.where(F.col("received_at") >= utc_instant(resume))
-        if through:
-            changes = changes.where(F.col("received_at") < utc_instant(through + timedelta(days=1)))
-
+        self._finish_batch()
         workspace = Workspace(changes.sparkSession, "refresh")
-        dated = changes.withColumn("day", utc_date("received_at"))
-        days = workspace.keep_divided(latest_changes(dated, "day"), "day")
-        for day, latest in sorted(days.items()):
-            batch = date.fromisoformat(day).toordinal()
-            self._tallies.apply(batch, self._ledger.apply(batch, latest))
-            self._profiles.update(batch, self._tallies)
-            workspace.discard(latest)
+        days = workspace.keep_divided(self._ledger.revisions(changes, utc_date("received_at")), "period")
+        for day in sorted(days):
+            self._ledger.record(self._ledger.last_batch + 1, days[day])
+            self._finish_batch()
+        workspace.discard_all()
         return sorted(map(date.fromisoformat, days))
 
     def profiles(self) -> DataFrame:
-        """The profiles after the last finished day."""
+        """The profiles after the last finished batch."""
         return self._profiles.read()
+
+    def _finish_batch(self) -> None:
+        """Carry the ledger's newest batch over to the profiles, unless they have it already."""
+        self._profiles.apply(self._ledger.last_batch, self._ledger.last_movements(), self._ledger)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bylines.errors import SchemaError
 
 BYLINE = "authors"
+TIMES = ("published_time", "crawl_time")
 
 # The columns that the metrics need, with their types. "sentimens" is spelt so in stored collections.
 REQUIRED_COLUMNS = {

@@ -7,10 +7,11 @@ One job writes to a table at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bylines.operators.skew import join_on
 from bylines.sources import folders
 
 _BATCH = "batch"
@@ -23,7 +24,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schemas: dict[int, StructType] = {}
+        self._schema: StructType | None = None
         self._finished = {
             batch
             for batch in map(int, folders.partitions(spark, path, _BATCH))
@@ -36,32 +37,30 @@ class BatchTable:
         return sorted(self._finished)
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Write a batch unless it is finished already. The remains of a broken attempt are replaced."""
+        """Write a batch unless it is finished already. The remains of a broken attempt are overwritten."""
         if batch not in self._finished:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.mode("overwrite").parquet(self._folder(batch))
-            self._schemas[batch] = rows.schema
+            self._schema = rows.schema
             self._finished.add(batch)
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
-        """The rows of some or all finished batches; with a ``batch`` column if ``numbered``."""
-        batches = self.batches if batches is None else batches
-        if not batches:
+        """Some or all finished batches, in the newest one's layout; with a ``batch`` column if ``numbered``."""
+        if not self._finished:
             raise FileNotFoundError(f"no finished batch in {self.path}")
-        newest = max(batches)
-        if newest not in self._schemas:
-            self._schemas[newest] = self.spark.read.parquet(self._folder(newest)).schema
-        reader = self.spark.read.schema(self._schemas[newest])
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(self._folder(max(self._finished))).schema
+        reader = self.spark.read.schema(self._schema)
         if numbered:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*map(self._folder, self.batches if batches is None else batches))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_BATCH}={batch}"
 
 
 class KeyedTable:
-    """A table in which each batch replaces the rows of some keys. Null is a key like any other.
+    """A table with one row per key, in which each batch replaces some rows. Null is a key like any other.
 
     A batch writes only the keys that it changes. Reading lays these updates over the latest snapshot, and
     after ``snapshot_every`` updates a new snapshot is written. Anything older than the snapshot before
@@ -75,61 +74,52 @@ class KeyedTable:
         self._updates = BatchTable(spark, f"{path}/updates")
 
     @property
-    def batches(self) -> list[int]:
-        """The finished batches, oldest first."""
-        return sorted({*self._snapshots.batches, *self._updates.batches})
-
-    def replace_all(self, batch: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._snapshots.append(batch, rows)
-
-    def upsert(self, batch: int, rows: DataFrame, remove: Column | None = None) -> None:
-        """Replace or add the keys in ``rows``, and remove the keys of the rows that satisfy ``remove``."""
-        self._updates.append(batch, rows.withColumn(_REMOVED, F.lit(False) if remove is None else remove))
-        if len(self._parts(batch)[1]) >= self.snapshot_every:
-            self.replace_all(batch, self.read(batch))
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table after batch ``as_of``, by default the newest. The snapshot is not sorted or grouped."""
-        snapshot, updates = self._parts(max(self.batches, default=0) if as_of is None else as_of)
-        if not updates:
-            return self._snapshots.read(snapshot)
-        if not snapshot:
-            return self.written_by(*updates)
-        untouched = match_keys(self._snapshots.read(snapshot), self._updates.read(updates), self.key, "left_anti")
-        return untouched.unionByName(self.written_by(*updates))
-
-    def look_up(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The rows of some keys after batch ``as_of``. Only those rows are compared by age."""
-        snapshot, updates = self._parts(as_of)
-        if not updates:
-            return match_keys(self._snapshots.read(snapshot), keys, self.key)
-        history = self._updates.read(updates, numbered=True)
-        if snapshot:
-            base = self._snapshots.read(snapshot).selectExpr("*", f"false AS {_REMOVED}", f"-1 AS {_BATCH}")
-            history = history.unionByName(base)
-        return self._newest(match_keys(history, keys, self.key))
-
-    def written_by(self, *batches: int) -> DataFrame:
-        """The rows that some upserts wrote, the later one winning where they share a key."""
-        finished = [batch for batch in batches if batch in self._updates.batches]
-        if len(finished) == 1:
-            return self._updates.read(finished).where(f"NOT {_REMOVED}").drop(_REMOVED)
-        return self._newest(self._updates.read(finished, numbered=True))
-
-    def _parts(self, as_of: int) -> tuple[list[int], list[int]]:
-        """The latest snapshot up to a batch, if there is one, and the updates since."""
-        snapshot = [batch for batch in self._snapshots.batches if batch <= as_of][-1:]
-        since = snapshot[0] if snapshot else -1
-        return snapshot, [batch for batch in self._updates.batches if since < batch <= as_of]
-
-    def _newest(self, updates: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
-        newest = updates.withColumn("_age", age).where(f"_age = 1 AND NOT {_REMOVED}")
+    def last_batch(self) -> int:
+        """The newest finished batch; -1 if there is none."""
+        return max([*self._snapshots.batches, *self._updates.batches], default=-1)
+
+    def upsert(self, batch: int, rows: DataFrame, remove: str = "false") -> None:
+        """Replace or add the keys in ``rows``, but remove those whose row satisfies the condition ``remove``."""
+        if batch <= self.last_batch:
+            return
+        if self.last_batch < 0:
+            self._snapshots.append(batch, rows.where(f"NOT ({remove})"))
+            return
+        self._updates.append(batch, rows.selectExpr("*", f"{remove} AS {_REMOVED}"))
+        if len(self._recent_updates()) >= self.snapshot_every:
+            self._snapshots.append(batch, self.read())
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the updates are compared by age; the snapshot is just filtered."""
+        if not self._recent_updates():
+            return self._snapshot()
+        updates = self._updates.read(self._recent_updates(), numbered=True)
+        untouched = join_on(self._snapshot(), updates.select(*self.key), *self.key, how="left_anti")
+        return untouched.unionByName(self._newest(updates))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys, which may repeat."""
+        wanted = keys.select(*self.key).distinct()
+        if not self._recent_updates():
+            return join_on(self._snapshot(), wanted, *self.key, how="left_semi")
+        oldest = self._snapshot().selectExpr("*", f"false AS {_REMOVED}", f"-1 AS {_BATCH}")
+        history = oldest.unionByName(self._updates.read(self._recent_updates(), numbered=True))
+        return self._newest(join_on(history, wanted, *self.key, how="left_semi"))
+
+    def last_written(self) -> DataFrame:
+        """The rows that the newest batch added or replaced."""
+        if self.last_batch not in self._updates.batches:
+            return self._snapshot()
+        return self._updates.read([self.last_batch]).where(f"NOT {_REMOVED}").drop(_REMOVED)
+
+    def _snapshot(self) -> DataFrame:
+        return self._snapshots.read(self._snapshots.batches[-1:])
+
+    def _recent_updates(self) -> list[int]:
+        snapshot = max(self._snapshots.batches, default=-1)
+        return [batch for batch in self._updates.batches if batch > snapshot]
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
+        newest = history.withColumn("_age", age).where(f"_age = 1 AND NOT {_REMOVED}")
         return newest.drop("_age", _BATCH, _REMOVED)
-
-
-def match_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
-    """The rows whose key occurs in ``keys`` (or does not, with ``left_anti``); null matches null."""
-    other = keys.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
-    return rows.join(other, F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)), how)

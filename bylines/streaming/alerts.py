@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bylines.operators.listings import per_signature
-from bylines.operators.skew import hot_keys, salted_join
+from bylines.operators.skew import hot_keys_among, salted_join
 from bylines.sources.schema import BYLINE
 from bylines.sources.tables import BatchTable
 from bylines.streaming.runner import start
@@ -13,6 +13,9 @@ from bylines.workspace import Workspace
 
 LOW_TRUST = 75.0
 
+# The columns of the change feed that the job reads.
+CHANGE_COLUMNS = ("change_id", "op", "_id", BYLINE)
+
 
 def raised_alerts(spark: SparkSession, folder: str) -> BatchTable:
     """The table that ``start_alerts`` appends to."""
@@ -33,8 +36,10 @@ def start_alerts(
     fixed.append(0, scores.select("author", "score"))
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        names, ids = workspace.keep_measured(rows.distinct(), first=F.min("change_id"), last=F.max("change_id"))
-        hot = hot_keys(names.groupBy("author").count(), "author")
+        names, ids = workspace.keep_measured(
+            rows.distinct(), count=F.count("*"), first=F.min("change_id"), last=F.max("change_id")
+        )
+        hot = hot_keys_among(names, "author", ids["count"])
         scored = salted_join(names, fixed.read(), "author", hot, spread_by="change_id", how="left")
         due = scored.where(F.isnull("score") | (F.col("score") <= limit))
         if alerts.batches:

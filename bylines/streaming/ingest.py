@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bylines.sources.dump import bad_lines, good_lines, parse_lines
 from bylines.sources.tables import BatchTable
-from bylines.streaming.runner import start
+from bylines.streaming.runner import cached, start
 
 
 def ingested_articles(spark: SparkSession, folder: str) -> BatchTable:
@@ -25,12 +25,9 @@ def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> Str
     articles, quarantine = ingested_articles(spark, folder), quarantined_lines(spark, folder)
 
     def write_batch(parsed: DataFrame, batch: int) -> None:
-        parsed.persist()
-        try:
+        with cached(parsed):
             articles.append(batch, good_lines(parsed))
             quarantine.append(batch, bad_lines(parsed))
-        finally:
-            parsed.unpersist()
 
     return start(parse_lines(lines), folder, write_batch, every)
 
@@ -39,7 +36,8 @@ def account_for_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: its good and bad lines, its distinct documents and its latest crawl time."""
     good = ingested_articles(spark, folder).read().select("file_name", "_id", "crawl_time")
     bad = quarantined_lines(spark, folder).read().select("file_name")
-    return good.unionByName(bad, allowMissingColumns=True).groupBy("file_name").agg(
+    lines = good.unionByName(bad, allowMissingColumns=True)
+    return lines.groupBy("file_name").agg(
         F.count("_id").alias("good_lines"),
         F.count_if(F.isnull("_id")).alias("bad_lines"),
         F.count_distinct("_id").alias("documents"),

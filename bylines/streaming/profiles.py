@@ -1,84 +1,47 @@
 """Profiles and writer metrics that follow a stream of articles or of changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bylines.functions import as_count
 from bylines.operators.listings import listings
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
-from bylines.operators.tallies import Facets
-from bylines.operators.versions import latest_changes
-from bylines.plans.state import ArticleLedger, ProfileStore, TallyStore
-from bylines.sources.tables import KeyedTable
-from bylines.streaming.runner import start
-from bylines.workspace import Workspace
+from bylines.state.ledger import ArticleLedger
+from bylines.state.stores import MetricStore, ProfileStore
+from bylines.streaming.runner import cached, start
 
 
 def start_profiles(
     articles: DataFrame, folder: str, last_n: int = DEFAULT_LAST_TEXTS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep full profiles current as articles arrive, in any order; they equal those of the batch job.
+    """Keep a ``ProfileStore`` current as articles arrive, in any order; it equals the batch job's result.
 
     A batch is added to the stored tallies of its writers. Earlier articles are never read again.
     """
-    spark = articles.sparkSession
-    workspace = Workspace(spark, "profile-stream")
-    tallies = TallyStore(spark, f"{folder}/tallies", Facets(last_n=last_n))
-    profiles = ProfileStore(spark, f"{folder}/profiles")
+    profiles = ProfileStore(articles.sparkSession, folder, last_n)
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        arrived = workspace.keep(rows)
-        tallies.apply(batch, arrived)
-        profiles.update(batch, tallies)
-        workspace.discard(arrived)
+        with cached(rows):
+            profiles.apply(batch, rows)
 
     return start(listings(articles, F.lit(1).alias("weight")), folder, write_batch, every)
 
 
-def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The profiles that ``start_profiles`` keeps in a folder."""
-    return ProfileStore(spark, f"{folder}/profiles").read()
-
-
 def start_change_metrics(
     changes: DataFrame, articles: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep writer metrics current from the change feed of a collection that began as ``articles``.
+    """Keep a ``MetricStore`` current from the change feed of a collection that began as ``articles``.
 
     What an edited or deleted article had contributed is taken back. Per article the highest ``change_id``
     wins, so repeats and late arrivals do no harm.
     """
-    spark = changes.sparkSession
-    workspace = Workspace(spark, "change-stream")
-    ledger = ArticleLedger(spark, f"{folder}/ledger")
-    totals_only = Facets(sites=False, weekdays=False, departments=False, last_n=1)
-    tallies = TallyStore(spark, f"{folder}/tallies", totals_only, ledger)
-    metrics = _metrics_table(spark, folder)
-    if not metrics.batches:
-        ledger.start(articles)
-        tallies.start(ledger.listings(0))
-        metrics.replace_all(0, _as_metrics(tallies.read(0)))
+    ledger = ArticleLedger(changes.sparkSession, f"{folder}/ledger")
+    metrics = MetricStore(changes.sparkSession, folder)
+    ledger.start(articles)
+    metrics.apply(ledger.last_batch, ledger.last_movements(), ledger)
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        latest = workspace.keep(latest_changes(rows))
-        tallies.apply(batch, ledger.apply(batch, latest))
-        metrics.upsert(batch, _as_metrics(tallies.changed_by(batch)), remove=F.expr("articles = 0"))
-        workspace.discard(latest)
+        ledger.record(batch, ledger.revisions(rows, period=F.lit(0)))
+        metrics.apply(batch, ledger.last_movements(), ledger)
 
     return start(changes, folder, write_batch, every)
-
-
-def read_change_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics that ``start_change_metrics`` keeps in a folder."""
-    return _metrics_table(spark, folder).read()
-
-
-def _metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/metrics", ["author"])
-
-
-def _as_metrics(summaries: DataFrame) -> DataFrame:
-    return summaries.where("author IS NOT NULL").select(
-        "author", as_count("articles").alias("articles"), "avg_words", "avg_sources", "avg_sentiment", "last_time"
-    )

@@ -1,11 +1,14 @@
 """The streaming jobs, run to their end over a replay of the tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bylines.operators.listings import listings
 from bylines.operators.scoring import score_writers, writer_totals
 from bylines.sources.readers import load_articles, table_path
 from bylines.sources.schema import ARTICLE_SCHEMA, CHANGE_SCHEMA, DUMP_SCHEMA
+from bylines.state.stores import MetricStore, ProfileStore
 from bylines.streaming import alerts, ingest, profiles, windows
 from bylines.streaming.runner import replay
 from bylines.workspace import Workspace
@@ -13,24 +16,26 @@ from bylines.workspace import Workspace
 _SCHEMAS = {"articles": ARTICLE_SCHEMA, "article_changes": CHANGE_SCHEMA, "article_dump": DUMP_SCHEMA}
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, *unused: str) -> tuple[DataFrame, str]:
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)
+) -> tuple[DataFrame, str]:
     """A table as a stream, and a new folder for the job that reads it."""
-    workspace = Workspace(spark, "stream")
-    return replay(workspace, table_path(data_dir, table), _SCHEMAS[table], unused), workspace.path("job")
+    stream = replay(spark, table_path(data_dir, table), _SCHEMAS[table], columns)
+    return stream, Workspace(spark, "stream").path("job")
 
 
 def stream_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full profiles, upserted batch by batch as the articles arrive."""
     articles, folder = _replay(spark, data_dir, "articles")
     profiles.start_profiles(articles, folder).awaitTermination()
-    return profiles.read_profiles(spark, folder)
+    return ProfileStore(spark, folder).read()
 
 
 def stream_change_feed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writer metrics that follow the change feed, with edits and deletes taken back."""
     changes, folder = _replay(spark, data_dir, "article_changes")
     profiles.start_change_metrics(changes, load_articles(spark, data_dir), folder).awaitTermination()
-    return profiles.read_change_metrics(spark, folder)
+    return MetricStore(spark, folder).read()
 
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,29 +46,29 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_department_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily volume and tone of each department."""
-    articles, folder = _replay(spark, data_dir, "articles", "text", "links")
+    """Daily volume and tone of each department, corrected by late articles."""
+    articles, folder = _replay(spark, data_dir, "articles", windows.DEPARTMENT_COLUMNS)
     windows.start_department_days(articles, folder).awaitTermination()
     return windows.department_days(spark, folder).read()
 
 
 def stream_sliding_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each writer's output and sourcing over four-week periods that advance weekly."""
-    articles, folder = _replay(spark, data_dir, "articles", "text")
+    articles, folder = _replay(spark, data_dir, "articles", windows.ACTIVITY_COLUMNS)
     windows.start_activity_periods(articles, folder).awaitTermination()
     return windows.activity_periods(spark, folder).read()
 
 
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of articles under one name with at most an hour between them."""
-    articles, folder = _replay(spark, data_dir, "articles", "text", "links")
+    """Runs of articles under one name with at most an hour between them, typical of automated feeds."""
+    articles, folder = _replay(spark, data_dir, "articles", windows.BURST_COLUMNS)
     windows.start_bursts(articles, folder).awaitTermination()
     return windows.read_bursts(spark, folder)
 
 
 def stream_low_trust_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each low-scoring or unknown name on a newly inserted article."""
-    changes, folder = _replay(spark, data_dir, "article_changes", "text", "links")
+    changes, folder = _replay(spark, data_dir, "article_changes", alerts.CHANGE_COLUMNS)
     scores = score_writers(writer_totals(listings(load_articles(spark, data_dir))))
     alerts.start_alerts(changes, scores, folder).awaitTermination()
     return alerts.raised_alerts(spark, folder).read()

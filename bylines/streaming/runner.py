@@ -1,10 +1,12 @@
 """Opening streams and writing their batches exactly once."""
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from bylines.sources.tables import KeyedTable
 from bylines.workspace import Workspace
@@ -12,26 +14,25 @@ from bylines.workspace import Workspace
 REPLAY_BATCHES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(
-    workspace: Workspace, path: str, schema: str, unused: Collection[str] = (), batches: int = REPLAY_BATCHES
+    spark: SparkSession, path: str, schema: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored Parquet table as a stream of several batches, to fill a streaming job's tables from history.
+    """Some ``columns`` of a stored Parquet table as a stream, to fill a streaming job's tables from history.
 
-    A file is the smallest thing that can arrive. A table with enough files is read in place; one with too
-    few is first cut into more, in the workspace and without its ``unused`` columns.
+    A file is the smallest thing that can arrive. A table with enough files for the ``batches`` is read in
+    place; one with too few is first cut into more, in a workspace.
     """
-    spark = workspace.spark
-    table = spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path).select(*columns)
     if len(table.inputFiles()) < batches:
-        path = workspace.path("inbox")
-        table.drop(*unused).write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+        path = Workspace(spark, "replay").path("files")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    return watch_folder(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def start(
@@ -56,9 +57,20 @@ def start_upserts(aggregate: DataFrame, folder: str, table: KeyedTable, every: s
     """Keep a table equal to a streaming aggregate, writing only the groups that each batch changes."""
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        if batch in table.batches:
+        if batch > table.last_batch:
+            table.upsert(batch, rows)
+        else:
             # The rows are stored already, but Spark saves the aggregate's state only if they are computed.
             rows.write.format("noop").mode("append").save()
-        table.upsert(batch, rows)
 
     return start(aggregate, folder, write_batch, every, output_mode="update")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute a batch once, though the block reads it several times. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -1,17 +1,28 @@
-"""Figures over event time, kept by Spark's stateful aggregation and corrected by late articles."""
+"""Figures over event time, kept by Spark's stateful aggregation and corrected by late articles.
+
+The state has one row per group, so a large deployment should use the RocksDB state store, as the command
+line does.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bylines.functions import utc_date
-from bylines.operators.listings import digests, listings, signatures
+from bylines.functions import article_time, list_size, utc_date
+from bylines.operators.listings import per_listing, per_signature
 from bylines.operators.metrics import mean_sentiment, mean_sources
 from bylines.operators.scoring import source_penalty
+from bylines.sources.schema import BYLINE, TIMES
 from bylines.sources.tables import KeyedTable
 from bylines.streaming.runner import start_upserts
 
+# The article columns that each job reads.
+DEPARTMENT_COLUMNS = (*TIMES, "department", "sentimens")
+ACTIVITY_COLUMNS = (*TIMES, BYLINE, "links")
+BURST_COLUMNS = (*TIMES, BYLINE)
+
 BURST_GAP_MINUTES = 60
+_MICROS_PER_MINUTE = 60_000_000
 
 
 def department_days(spark: SparkSession, folder: str) -> KeyedTable:
@@ -20,11 +31,10 @@ def department_days(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_department_days(articles: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each department's volume and mean sentiment per UTC day. The state has one row for each."""
-    filed = digests(articles).where("time IS NOT NULL").withColumn("department", F.explode("department"))
-    days = filed.groupBy(utc_date("time").alias("day"), "department").agg(
-        F.count("*").alias("articles"), mean_sentiment()
-    )
+    """Keep each department's volume and mean sentiment per UTC day."""
+    dated = articles.withColumn("day", utc_date(article_time())).where("day IS NOT NULL")
+    filed = dated.withColumn("department", F.explode("department"))
+    days = filed.groupBy("day", "department").agg(F.count("*").alias("articles"), mean_sentiment())
     return start_upserts(days, folder, department_days(articles.sparkSession, folder), every)
 
 
@@ -34,20 +44,16 @@ def activity_periods(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_activity_periods(articles: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each writer's output and sourcing over four-week periods that start every Monday, UTC.
-
-    The state grows with writers and weeks, so a large deployment should use the RocksDB state store.
-    """
+    """Keep each writer's output and sourcing over four-week periods that start every Monday, UTC."""
     # Windows count from 1970-01-01, a Thursday, so Mondays lie four days on.
     period = F.window("time", "28 days", "7 days", startTime="4 days")
-    named = listings(articles).where("author IS NOT NULL")
-    figures = named.groupBy("author", period).agg(F.count("*").alias("articles"), mean_sources())
-    periods = figures.select(
-        "author",
-        F.col("window.start").alias("period_start"),
-        "articles",
-        "avg_sources",
-        source_penalty("avg_sources").alias("penalty"),
+    listed = per_listing(articles.withColumns({"time": article_time(), "sources": list_size("links")}))
+    periods = (
+        listed.where("author IS NOT NULL")
+        .groupBy("author", period)
+        .agg(F.count("*").alias("articles"), mean_sources())
+        .selectExpr("author", "window.start AS period_start", "articles", "avg_sources")
+        .withColumn("penalty", source_penalty("avg_sources"))
     )
     return start_upserts(periods, folder, activity_periods(articles.sparkSession, folder), every)
 
@@ -59,11 +65,12 @@ def start_bursts(articles: DataFrame, folder: str, every: str | None = None) ->
     one burst and three numbers describe them. Unlike a session window, this is aggregated before the
     shuffle and needs no watermark, so a late article can still unite two bursts.
     """
-    slot = F.window("time", f"{BURST_GAP_MINUTES} minutes")
-    figures = signatures(articles).groupBy("author", slot).agg(
-        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count("*").alias("articles")
+    slots = (
+        per_signature(articles.withColumn("time", article_time()))
+        .groupBy("author", F.window("time", f"{BURST_GAP_MINUTES} minutes"))
+        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count("*").alias("articles"))
+        .selectExpr("author", "window.start AS slot", "first_time", "last_time", "articles")
     )
-    slots = figures.withColumn("slot", F.col("window.start")).drop("window")
     return start_upserts(slots, folder, _slots(articles.sparkSession, folder), every)
 
 
@@ -74,7 +81,7 @@ def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """
     in_order = Window.partitionBy("author").orderBy("slot")
     gap = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_order))
-    slots = _slots(spark, folder).read().withColumn("opens", gap > BURST_GAP_MINUTES * 60 * 1_000_000)
+    slots = _slots(spark, folder).read().withColumn("opens", gap > BURST_GAP_MINUTES * _MICROS_PER_MINUTE)
     numbered = slots.withColumn("burst", F.count_if("opens").over(in_order))
     bursts = numbered.groupBy("author", "burst").agg(
         F.min("first_time").alias("first_time"),

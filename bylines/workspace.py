@@ -46,20 +46,23 @@ class Workspace:
         """Compute ``rows`` now and return them as a table that is read back from the workspace."""
         path = self.path(uuid.uuid4().hex)
         rows.write.parquet(path)
-        return self._read_back(path, rows)
+        table = self.spark.read.schema(rows.schema).parquet(path)
+        self._kept[table] = path
+        return table
 
     def keep_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and evaluate some aggregates over the rows in the same pass."""
         observation = Observation()
-        table = self.keep(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-        return table, observation.get
+        aggregates = [value.alias(name) for name, value in measures.items()]
+        return self.keep(rows.observe(observation, *aggregates)), observation.get
 
     def keep_divided(self, rows: DataFrame, column: str) -> dict[str, DataFrame]:
-        """Like ``keep``, but as one table for each value of a column with few values, which are given as text."""
+        """Like ``keep``, but as one table for each of the few values of a column, which are given as text."""
         path = self.path(uuid.uuid4().hex)
         rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        schema = rows.drop(column).schema
         return {
-            value: self._read_back(f"{path}/{column}={value}", rows.drop(column))
+            value: self.spark.read.schema(schema).parquet(f"{path}/{column}={value}")
             for value in folders.partitions(self.spark, path, column)
         }
 
@@ -67,10 +70,13 @@ class Workspace:
         """Delete tables that ``keep`` of this workspace wrote. Anything else is left alone."""
         for table in tables:
             if table in self._kept:
-                file_system, path = folders.resolve(self.spark, self._kept.pop(table))
-                file_system.delete(path, True)
+                self._delete(self._kept.pop(table))
 
-    def _read_back(self, path: str, rows: DataFrame) -> DataFrame:
-        table = self.spark.read.schema(rows.schema).parquet(path)
-        self._kept[table] = path
-        return table
+    def discard_all(self) -> None:
+        """Delete the folder that this workspace made, once nothing reads from it any more."""
+        self._kept.clear()
+        self._delete(self._folder)
+
+    def _delete(self, own_path: str) -> None:
+        file_system, path = folders.resolve(self.spark, own_path)
+        file_system.delete(path, True)
