@@ -43,5 +43,5 @@ def iso_weekday(time: ColumnOrName) -> Column:
 
 
 def weekday_name(day_number: Column) -> Column:
-    """The full English name of an ISO weekday number."""
-    return F.element_at(F.expr(f"array{WEEKDAYS}"), day_number)
+    """The full English name of an ISO weekday number; null for null."""
+    return F.elt(day_number, *map(F.lit, WEEKDAYS))
