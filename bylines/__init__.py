@@ -1 +1,30 @@
 """Writer profiles and trust scores for news article collections, on PySpark."""
+
+from bylines.errors import EmptySourceError, SchemaError, SourceError
+from bylines.operators.profile import DOCUMENTED_OUTPUT, METRICS, build_profiles
+from bylines.operators.scoring import trust_scores
+from bylines.plans.profile_job import run_profile_job
+from bylines.plans.refresh import ProfileRefresh
+from bylines.sources.locations import Location, mongodb_collection
+from bylines.sources.readers import read_articles
+from bylines.sources.schema import DOCUMENTED_INPUT, as_articles
+from bylines.sources.sinks import DocumentCollection, save_profiles
+
+__all__ = [
+    "DOCUMENTED_INPUT",
+    "DOCUMENTED_OUTPUT",
+    "METRICS",
+    "DocumentCollection",
+    "EmptySourceError",
+    "Location",
+    "ProfileRefresh",
+    "SchemaError",
+    "SourceError",
+    "as_articles",
+    "build_profiles",
+    "mongodb_collection",
+    "read_articles",
+    "run_profile_job",
+    "save_profiles",
+    "trust_scores",
+]

@@ -1,4 +1,4 @@
-"""Column expressions. All are built-in Spark functions and ignore the session's time zone and locale."""
+"""Column expressions. All are built-in Spark functions and ignore the session's time zone."""
 
 from bylines.functions.columns import ColumnOrName, as_column, as_count
 from bylines.functions.lists import distinct_values, list_size, or_empty

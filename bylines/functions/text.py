@@ -42,5 +42,8 @@ def fold_name(name: ColumnOrName) -> Column:
 
 
 def words_of(text: ColumnOrName) -> Column:
-    """The lower-cased runs of letters and digits in a text, in order; empty for a null text."""
-    return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The lower-cased runs of letters in a text, in order; empty for a null text.
+
+    A model needs only the same lower case throughout, so this takes the plain and much faster one.
+    """
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{IsAlphabetic}+"), 0)

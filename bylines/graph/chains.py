@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.functions import distinct_values, is_web_address
-from bylines.operators.skew import hot_keys, keep_counts, salted_join
+from bylines.graph.pages import citation_graph
+from bylines.operators.skew import Lookup, hot_keys_among, salted_join
 from bylines.workspace import Workspace
 
 
@@ -17,38 +17,31 @@ def source_depths(articles: DataFrame) -> DataFrame:
     source. The depth is null if no chain of any length leads outside.
     """
     workspace = Workspace(articles.sparkSession, "chains")
-    links = articles.select("_id", F.col("long_url").alias("page"), F.explode(distinct_values("links")).alias("cited"))
-    mentions = links.selectExpr("cited", "false AS stored").union(articles.selectExpr("long_url", "true"))
-    addresses = mentions.groupBy("cited").agg(F.expr("count_if(NOT stored) AS count"), F.max("stored").alias("stored"))
-    cited_pages, hot = keep_counts(workspace, addresses.where("stored AND count > 0"), "cited")
+    graph = citation_graph(articles, workspace)
+    # Most articles are settled at once, and their citations never enter the search.
+    settled = graph.where("outside OR size(cites) = 0").selectExpr("_id", "if(outside, 0, NULL) AS depth")
+    citations = graph.where("NOT outside").select("_id", "page", F.explode("cites").alias("cited"))
 
-    # A route leads from an article to a cited page in one step or, if that is null, outside in none.
-    classed = salted_join(links, cited_pages, "cited", hot, spread_by="_id", how="left")
-    routes = workspace.keep(
-        classed.where(F.isnotnull("stored") | is_web_address("cited")).selectExpr(
-            "_id", "page", "if(stored, cited, NULL) AS cited", "if(stored, 1L, 0L) AS steps"
-        )
-    )
+    # A route leads from a page to a cited page in one step or, if that is null, outside in none.
+    exits = graph.where("outside").selectExpr("page", "NULL AS cited", "0L AS steps")
+    routes = citations.selectExpr("page", "cited", "1L AS steps").union(exits).where("page IS NOT NULL")
+    distances = _distances_to_outside(routes, workspace)
 
-    page_depths = _distances_to_outside(routes.where("page IS NOT NULL").drop("_id"), workspace)
-    inside = salted_join(routes.where("cited IS NOT NULL"), page_depths.toDF("cited", "rest"), "cited", hot, "_id")
-    ways = (
-        inside.selectExpr("_id", "steps + rest AS steps")
-        .union(routes.where("cited IS NULL").select("_id", "steps"))
-        .union(articles.selectExpr("_id", "NULL"))
-    )
-    return ways.groupBy("_id").agg(F.min("steps").cast("int").alias("depth"))
+    mentions = distances.unionByName(citations.selectExpr("cited AS page"), allowMissingColumns=True)
+    pages = mentions.groupBy("page").agg(F.min("steps").alias("steps"), F.count("*").alias("count"))
+    reached = Lookup(workspace, pages, "page").attach(citations.drop("page"), "steps", on="cited", spread_by="_id")
+    return reached.groupBy("_id").agg(F.expr("int(min(steps) + 1) AS depth")).union(settled)
 
 
 def _distances_to_outside(routes: DataFrame, workspace: Workspace) -> DataFrame:
-    """The fewest ``steps`` from each ``page`` to the outside, over routes (``page``, ``cited``, ``steps``).
+    """Ways from a ``page`` to the outside with their ``steps``, among them each page's shortest.
 
     In each pass, a page learns the best known way out of the pages that it has routes to. A route to a page
     with no onward route is then used up. A route to a page with just one is extended by it, which doubles
     the stride along plain chains, so a chain of n follow-up articles takes about log n passes.
     """
     routes = routes.withColumn("known", F.lit(False))
-    finished = []
+    ways_out = []
     while True:
         shortest = routes.groupBy("page", "cited").agg(
             F.min("steps").alias("steps"), F.expr("min(if(known, steps, NULL)) AS before")
@@ -58,13 +51,13 @@ def _distances_to_outside(routes: DataFrame, workspace: Workspace) -> DataFrame:
             improved=F.expr("count_if(cited IS NULL AND NOT steps <=> before)"),
             open=F.count("cited"),
         )
-        finished.append(routes.where("cited IS NULL"))
+        ways_out.append(routes.where("cited IS NULL").select("page", "steps"))
         if not found["improved"] or not found["open"]:
-            return reduce(DataFrame.union, finished).groupBy("page").agg(F.min("steps").alias("steps"))
-        routes = _follow(routes)
+            return reduce(DataFrame.union, ways_out)
+        routes = _follow(routes, found["open"])
 
 
-def _follow(routes: DataFrame) -> DataFrame:
+def _follow(routes: DataFrame, open_count: int) -> DataFrame:
     """The routes of the next pass. A page with no open route to or from it is left out from now on."""
     pages = routes.groupBy("page").agg(
         F.expr("min(if(cited IS NULL, steps, NULL)) AS way_out"),
@@ -73,13 +66,13 @@ def _follow(routes: DataFrame) -> DataFrame:
         F.expr("max(if(cited IS NULL, NULL, steps)) AS next_steps"),
     )
     open_routes = routes.where("cited IS NOT NULL")
-    hot = hot_keys(open_routes.groupBy("cited").count(), "cited")
+    hot = hot_keys_among(open_routes, "cited", open_count)
     reached = salted_join(open_routes, pages.withColumnRenamed("page", "cited"), "cited", hot, spread_by="page")
     followed = reached.selectExpr(
-        """stack(4, page,  string(NULL), steps + way_out,                          false,
+        """stack(4, page,  bigint(NULL), steps + way_out,                          false,
                     page,  next_page,    if(onward = 1, steps + next_steps, NULL), false,
                     page,  cited,        if(onward > 1, steps, NULL),              true,
-                    cited, string(NULL), way_out,                                  true
+                    cited, bigint(NULL), way_out,                                  true
            ) AS (page, cited, steps, known)"""
     )
     carried = pages.where("onward > 0").selectExpr("page", "NULL", "way_out", "true")

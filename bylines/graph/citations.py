@@ -1,19 +1,21 @@
-"""Writers ranked by the PageRank of their pages. A *page* is an address that some article was stored under."""
+"""Writers ranked by the PageRank of their pages."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.functions import list_size
+from bylines.graph.pages import citation_graph
 from bylines.operators.listings import per_signature
-from bylines.operators.skew import hot_keys, keep_counts, salted_join
+from bylines.operators.skew import Lookup, salted_join
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
 DAMPING = 0.85
-_STEPS_PER_PASS = 6
 # Rewriting the citations pays off only if it can save at least this many rows.
-_PRUNE_ABOVE = 200_000
+PRUNE_ABOVE = 200_000
+_STEPS_PER_PASS = 6
 
 
 def citation_ranks(articles: DataFrame, tolerance: float = 5e-4) -> DataFrame:
@@ -22,27 +24,31 @@ def citation_ranks(articles: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     Influence is the sum of the pages' ranks, to a relative error of ``tolerance``. The mean rank is 1.
     """
     workspace = Workspace(articles.sparkSession, "citations")
-    stored = articles.where("long_url IS NOT NULL").withColumnRenamed("long_url", "page")
-    links = workspace.keep(
-        stored.select("page", F.explode("links").alias("cited")).where("cited <> page").distinct()
-    )
-    mentions = stored.selectExpr("page", "true AS stored").union(links.selectExpr("cited", "false"))
-    addresses = mentions.groupBy("page").agg(F.expr("count_if(NOT stored) AS citations"), F.max("stored").alias("stored"))
-    pages, much_cited = keep_counts(workspace, addresses.where("stored").drop("stored"), "page", "citations")
-    citations = salted_join(links, pages.selectExpr("page AS cited"), "cited", much_cited, spread_by="page")
+    stored = citation_graph(articles.where("long_url IS NOT NULL"), workspace)
+    links = stored.select("page", F.explode("cites").alias("cited")).where("cited <> page")
+    citations = workspace.keep(links.distinct())
 
-    inflows = _inflows(citations, workspace, tolerance)
-    weights = pages.selectExpr("page", "citations", "1D AS weight").unionByName(inflows, allowMissingColumns=True)
+    facts = (
+        stored.select("page", list_size(BYLINE).alias("names"))
+        .unionByName(citations.selectExpr("cited AS page", "true AS citation"), allowMissingColumns=True)
+        .unionByName(_inflows(citations, workspace, tolerance), allowMissingColumns=True)
+    )
+    totals = facts.groupBy("page").agg(
+        F.sum("names").alias("names"),
+        F.count("citation").alias("citations"),
+        F.expr("1 + coalesce(sum(weight), 0) AS weight"),
+    )
+    pages = Lookup(workspace, totals, "page", matches="names")
     # What pages without citations spread over all pages only scales every rank alike, so it is left to here.
-    scale = weights.agg(F.expr("try_divide(count(citations), sum(weight))")).scalar()
-    ranks = weights.groupBy("page").agg(F.sum("citations").alias("citations"), F.sum("weight").alias("weight"))
+    mean_weight = pages.rows.agg(F.avg("weight")).scalar()
 
     signed = per_signature(stored.select("page", BYLINE)).distinct()
-    much_signed = hot_keys(signed.groupBy("page").count(), "page")
-    totals = salted_join(signed, ranks, "page", much_signed, spread_by="author").groupBy("author").agg(
-        F.count("*").alias("pages"), F.sum("citations").alias("citations"), F.sum("weight").alias("influence")
+    return (
+        pages.attach(signed, "citations", "weight", spread_by="author")
+        .groupBy("author")
+        .agg(F.count("*").alias("pages"), F.sum("citations").alias("citations"), F.sum("weight").alias("influence"))
+        .withColumn("influence", F.col("influence") / mean_weight)
     )
-    return totals.withColumn("influence", F.col("influence") * scale)
 
 
 def _inflows(citations: DataFrame, workspace: Workspace, tolerance: float) -> DataFrame:
@@ -52,31 +58,33 @@ def _inflows(citations: DataFrame, workspace: Workspace, tolerance: float) -> Da
     moving is joined, and it dies out at pages that cite nothing, so the steps get smaller quickly. Once no
     page holds more than ``tolerance`` of it, no rank can grow by more than that share.
     """
-    citations = workspace.keep(citations)
-    outgoing, hot = keep_counts(workspace, citations.groupBy("page").count(), "page")
-    shares = outgoing.selectExpr("page", f"{DAMPING}D / count AS share")
-    routes, size = workspace.keep_measured(salted_join(citations, shares, "page", hot, "cited"), rows=F.count("*"))
+    outgoing = Lookup(workspace, citations.groupBy("page").count(), "page")
+    shares = outgoing.attach(citations, f"{DAMPING}D / count AS share", spread_by="cited")
+    routes, size = workspace.keep_measured(shares, rows=F.count("*"))
 
-    moving = outgoing.selectExpr("page", "1D AS moving")
+    moving = outgoing.rows.selectExpr("page", "1D AS moving")
     passes = []
     while True:
-        arrivals = []
-        for _ in range(_STEPS_PER_PASS):
-            sent = salted_join(routes, moving, "page", hot, spread_by="cited")
-            moving = sent.groupBy(F.col("cited").alias("page")).agg(F.expr("sum(moving * share) AS moving"))
-            arrivals.append(moving)
-        passed = [step.selectExpr("page", "moving AS weight", "0D AS moving") for step in arrivals[:-1]]
-        steps = reduce(DataFrame.union, passed, moving.selectExpr("page", "moving AS weight", "moving"))
-        arrived, left = workspace.keep_measured(
-            steps.groupBy("page").agg(F.sum("weight").alias("weight"), F.sum("moving").alias("moving")),
-            most=F.max("moving"),
-        )
+        arrived, left = workspace.keep_measured(_travel(routes, moving, outgoing.hot), most=F.max("moving"))
         passes.append(arrived.drop("moving"))
         if (left["most"] or 0) <= tolerance:
+            workspace.discard(routes)
             return reduce(DataFrame.union, passes)
 
         moving = arrived.where("moving > 0").drop("weight")
-        if size["rows"] > _PRUNE_ABOVE:
+        if size["rows"] > PRUNE_ABOVE:
             # A page that one step does not reach is reached by no later step either.
-            live = salted_join(routes, moving.select("page"), "page", hot, spread_by="cited")
-            routes, size = workspace.keep_measured(live, rows=F.count("*"))
+            live = salted_join(routes, moving.select("page"), "page", outgoing.hot, spread_by="cited")
+            unpruned, (routes, size) = routes, workspace.keep_measured(live, rows=F.count("*"))
+            workspace.discard(unpruned)
+
+
+def _travel(routes: DataFrame, moving: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """One pass: the ``weight`` that reaches each page in all its steps, and what is ``moving`` after the last."""
+    arrivals = []
+    for step in range(1, _STEPS_PER_PASS + 1):
+        sent = salted_join(routes, moving, "page", hot, spread_by="cited").where("cited IS NOT NULL")
+        moving = sent.groupBy(F.col("cited").alias("page")).agg(F.expr("sum(moving * share) AS moving"))
+        arrivals.append(moving.withColumn("last", F.lit(step == _STEPS_PER_PASS)))
+    arrived = reduce(DataFrame.union, arrivals).groupBy("page")
+    return arrived.agg(F.expr("sum(moving) AS weight"), F.expr("sum(if(last, moving, 0)) AS moving"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions import distinct_values
 from bylines.graph.teams import name_groups
-from bylines.operators.skew import keep_counts, salted_join
+from bylines.operators.skew import Lookup, salted_join
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
@@ -48,13 +48,13 @@ def _closeness(articles: DataFrame, workspace: Workspace) -> tuple[DataFrame, Da
     both_ways = links.selectExpr("stack(2, lead, other, other, lead) AS (author, partner)", "weight")
     ties = workspace.keep(both_ways.groupBy("author", "partner").agg(F.sum("weight").alias("weight")))
 
-    sizes = ties.groupBy("author").agg(F.expr("greatest(sum(least(weight, 1)), 1) AS circle"), F.count("*").alias("count"))
-    circles, hot = keep_counts(workspace, sizes, "author")
+    circle = F.expr("greatest(sum(least(weight, 1)), 1) AS circle")
+    circles = Lookup(workspace, ties.groupBy("author").agg(circle, F.count("*").alias("count")), "author")
     for end, far_end in (("author", "partner"), ("partner", "author")):
-        ties = salted_join(ties, circles.selectExpr(f"author AS {end}", f"circle AS {end}_circle"), end, hot, far_end)
+        ties = circles.attach(ties, f"circle AS {end}_circle", on=end, spread_by=far_end)
     close = ties.selectExpr("author", "partner", "weight / greatest(author_circle, partner_circle) AS closeness")
-    own = circles.select("author", F.col("author").alias("partner"), F.lit(INERTIA).alias("closeness"))
-    return workspace.keep(close.unionByName(own)), hot
+    own = circles.rows.select("author", F.col("author").alias("partner"), F.lit(INERTIA).alias("closeness"))
+    return workspace.keep(close.unionByName(own)), circles.hot
 
 
 def _move(ties: DataFrame, labels: DataFrame, hot: DataFrame | None, downwards: bool) -> DataFrame:

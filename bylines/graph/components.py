@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.graph.teams import name_groups, shared_articles
-from bylines.operators.skew import keep_counts, salted_join
+from bylines.operators.skew import Lookup, salted_join
 from bylines.workspace import Workspace
 
 
@@ -13,7 +13,8 @@ def coauthor_networks(articles: DataFrame) -> DataFrame:
     workspace = Workspace(articles.sparkSession, "networks")
     # Linking each name of a byline to its first connects the same writers as linking all pairs would.
     links = shared_articles(articles).selectExpr("names[0] AS one", "explode(names) AS other")
-    return name_groups(articles, connected_components(links, workspace).toDF("author", "label"), "network", workspace)
+    labels = connected_components(links, workspace).toDF("author", "label")
+    return name_groups(articles, labels, "network", workspace)
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
@@ -25,24 +26,25 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     """
     passes = []
     while True:
-        crossing = links.where("one <> other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-        links, found = workspace.keep_measured(crossing.distinct(), links=F.count("*"))
+        ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+        links, found = workspace.keep_measured(ordered.where("one <> other").distinct(), links=F.count("*"))
         if not found["links"]:
             break
-        neighbours = links.selectExpr("stack(2, one, other, other, one) AS (node, near)")
-        lowest = "least(min(struct(xxhash64(near), near AS name)), struct(xxhash64(node), node AS name)).name"
-        merges, hot = keep_counts(
-            workspace, neighbours.groupBy("node").agg(F.expr(f"{lowest} AS label"), F.count("*").alias("count")), "node"
-        )
-        passes.append((merges.drop("count"), hot))
+        merges = Lookup(workspace, _lowest_neighbours(links), "node")
+        passes.append(merges)
         for end, far_end in (("one", "other"), ("other", "one")):
-            renamed = merges.selectExpr(f"node AS {end}", f"label AS new_{end}")
-            links = salted_join(links, renamed, end, hot, spread_by=far_end)
+            links = merges.attach(links, f"label AS new_{end}", on=end, spread_by=far_end)
         links = links.selectExpr("new_one AS one", "new_other AS other")
 
     # Going back from the last and smallest pass, each node takes the final label of the node it merged into.
-    labels = links.selectExpr("one AS node", "other AS label")
-    for merges, hot in reversed(passes):
-        traced = salted_join(merges, labels.toDF("label", "final"), "label", hot, spread_by="node", how="left")
+    labels = links.toDF("node", "label")
+    for merges in reversed(passes):
+        traced = salted_join(merges.rows, labels.toDF("label", "final"), "label", merges.hot, "node", how="left")
         labels = traced.selectExpr("node", "coalesce(final, label) AS label")
     return labels
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    neighbours = links.selectExpr("stack(2, one, other, other, one) AS (node, near)")
+    lowest = "least(min(struct(xxhash64(near), near AS name)), struct(xxhash64(node), node AS name)).name"
+    return neighbours.groupBy("node").agg(F.expr(f"{lowest} AS label"), F.count("*").alias("count"))

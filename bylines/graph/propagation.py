@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.graph.teams import partnerships, shared_articles
-from bylines.operators.listings import listings
-from bylines.operators.scoring import FEW_SOURCES_PENALTY, VOLUME_STEP, score_writers, writer_totals
-from bylines.operators.skew import keep_counts, salted_join
+from bylines.operators.scoring import FEW_SOURCES_PENALTY, VOLUME_STEP, trust_scores
+from bylines.operators.skew import Lookup, salted_join
 from bylines.workspace import Workspace
 
 OWN_SHARE = 0.5
@@ -23,29 +22,32 @@ def network_scores(articles: DataFrame, tolerance: float = 0.005) -> DataFrame:
     everybody within ``tolerance`` points of the solution is known beforehand.
     """
     workspace = Workspace(articles.sparkSession, "propagation")
-    scored = score_writers(writer_totals(listings(articles))).where("author IS NOT NULL")
-    scores, hot = keep_counts(workspace, scored.select("author", "score", "articles"), "author", "articles")
-    teams = shared_articles(articles).groupBy("names").agg(F.count("*").alias("shared"))
-    seats = workspace.keep(
-        teams.selectExpr(
-            "unhex(sha2(to_json(names), 224)) AS team", "explode(names) AS author", "shared", "size(names) - 1 AS others"
-        )
-    )
+    scored = trust_scores(articles).where("author IS NOT NULL")
+    writers = Lookup(workspace, scored.select("author", "score", "articles"), "author", matches="articles")
+    seats = workspace.keep(_seats(articles))
 
     first_error = (1 - OWN_SHARE) * (FEW_SOURCES_PENALTY + VOLUME_STEP)
-    values = scores.selectExpr("author", "score", "score AS value")
+    values = writers.rows.selectExpr("author", "score", "score AS value")
     for step in range(math.ceil(math.log(tolerance / first_error, 1 - OWN_SHARE))):
         if step and step % _STEPS_PER_PASS == 0:
             values = workspace.keep(values)
-        values = _blend(seats, values, hot)
+        values = _blend(seats, values, writers.hot)
 
     ends = partnerships(articles).selectExpr("explode(array(author_a, author_b)) AS author")
-    blended = scores.join(values.drop("score"), "author", "left").join(ends.groupBy("author").count(), "author", "left")
-    return blended.selectExpr(
-        "author", "score", "coalesce(count, 0) AS partners", "coalesce(value, score) AS network_score"
+    return (
+        writers.rows.join(values.drop("score"), "author", "left")
+        .join(ends.groupBy("author").count(), "author", "left")
+        .selectExpr("author", "score", "coalesce(count, 0) AS partners", "coalesce(value, score) AS network_score")
     )
 
 
+def _seats(articles: DataFrame) -> DataFrame:
+    """One row per ``team`` and member, with the articles that it ``shared`` and the number of ``others`` in it."""
+    teams = shared_articles(articles).groupBy("names").agg(F.count("*").alias("shared"))
+    identified = teams.selectExpr("*", "unhex(sha2(to_json(names), 224)) AS team", "size(names) - 1 AS others")
+    return identified.withColumn("author", F.explode("names")).drop("names")
+
+
 def _blend(seats: DataFrame, values: DataFrame, hot: DataFrame | None) -> DataFrame:
     """One step. A member's partners add up to the team's sum less the member, so no pairs are formed."""
     seated = salted_join(seats, values, "author", hot, spread_by="team")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from bylines.functions import article_time, distinct_values
 from bylines.operators.listings import signatures
-from bylines.operators.skew import hot_keys, salted_join
+from bylines.operators.skew import Lookup
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
 # How many members of a long byline one task pairs up with the rest.
-_PAIR_BLOCK = 64
+PAIR_BLOCK = 64
 
 
 def shared_articles(articles: DataFrame) -> DataFrame:
@@ -26,9 +26,10 @@ def partnerships(articles: DataFrame) -> DataFrame:
     Pairs come from within single bylines, never from a self-join. Equal bylines are merged first, so a
     team is paired once however much it wrote, and a very long byline is split among tasks.
     """
-    blocks = shared_articles(articles).selectExpr("*", f"explode(sequence(1, size(names) - 1, {_PAIR_BLOCK})) AS start")
+    starts = F.expr(f"explode(sequence(1, size(names) - 1, {PAIR_BLOCK}))")
+    blocks = shared_articles(articles).withColumn("start", starts)
     teams = blocks.groupBy("names", "start").agg(F.count("*").alias("shared"), F.max("time").alias("last_time"))
-    firsts = teams.selectExpr("*", f"posexplode(slice(names, start, {_PAIR_BLOCK})) AS (offset, author_a)")
+    firsts = teams.selectExpr("*", f"posexplode(slice(names, start, {PAIR_BLOCK})) AS (offset, author_a)")
     pairs = firsts.selectExpr("*", "explode(slice(names, start + offset + 1, size(names))) AS author_b")
     return pairs.groupBy("author_a", "author_b").agg(
         F.sum("shared").alias("shared"), F.max("last_time").alias("last_time")
@@ -37,12 +38,11 @@ def partnerships(articles: DataFrame) -> DataFrame:
 
 def pair_overlaps(articles: DataFrame) -> DataFrame:
     """The partnerships, with the share of the two writers' articles that they have in common."""
-    output = signatures(articles).groupBy("author").count()
-    hot = hot_keys(output, "author")
+    counts = signatures(articles).groupBy("author").count()
+    writers = Lookup(Workspace(articles.sparkSession, "pairs"), counts, "author")
     pairs = partnerships(articles)
     for own, other in (("a", "b"), ("b", "a")):
-        totals = output.toDF(f"author_{own}", f"total_{own}")
-        pairs = salted_join(pairs, totals, f"author_{own}", hot, spread_by=f"author_{other}")
+        pairs = writers.attach(pairs, f"count AS total_{own}", on=f"author_{own}", spread_by=f"author_{other}")
     return pairs.selectExpr(
         "author_a", "author_b", "shared", "shared / (total_a + total_b - shared) AS overlap", "last_time"
     )
@@ -55,6 +55,6 @@ def name_groups(articles: DataFrame, labels: DataFrame, name: str, workspace: Wo
     """
     labels = workspace.keep(labels.select("author", "label"))
     groups = labels.groupBy("label").agg(F.min("author").alias(name), F.count("*").alias("members"))
-    grouped = salted_join(labels, groups, "label", hot_keys(groups, "label", "members"), spread_by="author")
+    grouped = Lookup(workspace, groups, "label", "members").attach(labels, name, "members", spread_by="author")
     alone = signatures(articles).select("author").distinct().join(labels, "author", "left_anti")
     return grouped.drop("label").unionByName(alone.selectExpr("author", f"author AS {name}", "1L AS members"))

@@ -9,7 +9,7 @@ other labels score their bias, and the best of those stands in for them, so the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.operators.skew import hot_keys, keep_counts, salted_join
+from bylines.operators.skew import Lookup
 from bylines.workspace import Workspace
 
 # A term tells of a label if it is used this much more than expected (as a log-likelihood ratio) ...
@@ -17,8 +17,6 @@ MIN_SURPRISE = 8.0
 # ... and if at least this share of the articles with the term have the label.
 MIN_PRECISION = 0.002
 
-BROADCAST_BYTES = 64 * 2**20
-
 
 class TermClassifier:
     """Learns from rows with a non-null ``label`` and a list of non-null ``terms``."""
@@ -30,35 +28,39 @@ class TermClassifier:
             examples=F.expr("sum(if(term IS NULL, uses, 0))"),
         )
         self._examples = seen["examples"] or 0
-        sizes = usage.groupBy("label").agg(F.max("uses").alias("size"), F.count("*").alias("count"))
-        labels, wordy = keep_counts(workspace, sizes, "label")
+        telling = workspace.keep(self._telling_terms(usage, workspace))
 
-        telling = workspace.keep(self._telling_terms(usage, labels.drop("count"), wordy))
-        priors = labels.selectExpr("label", "ln(size) AS bias")
-        biases = priors.union(telling.select("label", "if_absent")).groupBy("label").agg(F.sum("bias").alias("bias"))
-        fallback = biases.orderBy(F.desc("bias"), "label").limit(1)
-        model = salted_join(telling.drop("if_absent"), biases, "label", wordy, spread_by="term").unionByName(
-            fallback.selectExpr("*", "string(NULL) AS term", "1D AS usual", "0D AS weight")
+        priors = usage.where("term IS NULL").selectExpr("label", "ln(uses) AS bias")
+        parts = priors.union(telling.select("label", "if_absent")).groupBy("label")
+        biases = Lookup(workspace, parts.agg(F.sum("bias").alias("bias"), F.count("*").alias("count")), "label")
+        fallback = (
+            biases.rows.orderBy(F.desc("bias"), "label")
+            .limit(1)
+            .selectExpr("label", "bias", "string(NULL) AS term", f"{self._examples}L AS all_uses", "0D AS weight")
         )
-        row_bytes = F.octet_length(F.concat_ws("", "term", "label")) + 64
-        self._model, size = workspace.keep_measured(model, total=F.sum(row_bytes))
-        self._is_small = (size["total"] or 0) <= BROADCAST_BYTES
+        model = biases.attach(telling.drop("if_absent"), "bias", spread_by="term").unionByName(fallback)
+        self._model = Lookup(workspace, model, "term", matches="all_uses")
+        workspace.discard(usage, telling)
 
-    def _telling_terms(self, usage: DataFrame, labels: DataFrame, wordy: DataFrame | None) -> DataFrame:
+    def _telling_terms(self, usage: DataFrame, workspace: Workspace) -> DataFrame:
         """Per telling term and label: what its absence says, and what its presence says beyond that."""
-        terms = usage.groupBy("term").agg(F.sum("uses").alias("all_uses"), F.count("*").alias("count"))
+        rows = F.count("*").alias("count")
+        terms = usage.groupBy("term").agg(F.sum("uses").alias("all_uses"), rows).where("all_uses > 1")
+        labels = usage.groupBy("label").agg(F.max("uses").alias("size"), rows)
+
         repeated = usage.where("term IS NOT NULL AND uses > 1")
-        frequent = salted_join(repeated, terms, "term", hot_keys(terms, "term"), spread_by="label")
-        precise = frequent.where(f"uses >= {MIN_PRECISION} * all_uses")
+        counted = Lookup(workspace, terms, "term").attach(repeated, "all_uses", spread_by="label")
+        precise = counted.where(f"uses >= {MIN_PRECISION} * all_uses")
         return (
-            salted_join(precise, labels, "label", wordy, spread_by="term")
+            Lookup(workspace, labels, "label")
+            .attach(precise, "size", spread_by="term")
             .withColumn("usual", F.col("all_uses") / (self._examples + 1))
             .withColumn("expected", F.expr("size * usual"))
             .where(f"uses > expected AND uses * ln(uses / expected) - uses + expected >= {MIN_SURPRISE}")
             # The term was picked for its high count, so one use is put down to luck.
             .withColumn("own", F.expr("(uses - 1 + usual) / size"))
             .withColumn("if_absent", F.expr("ln((1 - own) / (1 - usual))"))
-            .selectExpr("term", "label", "usual", "if_absent", "ln(own / usual) - if_absent AS weight")
+            .selectExpr("term", "label", "all_uses", "if_absent", "ln(own / usual) - if_absent AS weight")
         )
 
     def predict(self, articles: DataFrame) -> DataFrame:
@@ -67,13 +69,9 @@ class TermClassifier:
         ``articles`` needs a unique ``_id``. Its other columns are carried along.
         """
         carried = [name for name in articles.columns if name != "terms"]
-        model, hot = self._model.withColumnRenamed("label", "predicted"), None
-        if self._is_small:
-            model = F.broadcast(model)
-        else:
-            matches = model.groupBy("term").agg((F.sum("usual") * articles.count()).alias("count"))
-            hot = hot_keys(matches, "term")
-        matched = salted_join(_per_term(articles), model, "term", hot, "_id", "inner" if self._examples else "left")
+        if not self._examples:
+            return articles.select(*carried, F.lit(None).cast("string").alias("predicted"))
+        matched = self._model.attach(_per_term(articles), "label AS predicted", "weight", "bias", spread_by="_id")
         # Nine decimals keep the order of a floating-point sum from deciding a tie.
         scores = matched.groupBy(*carried, "predicted").agg(F.expr("round(sum(weight) + max(bias), 9) AS score"))
         return scores.groupBy(*carried).agg(F.expr("min(struct(-score, predicted)).predicted AS predicted"))

@@ -15,8 +15,8 @@ from bylines.operators.listings import listings
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
 from bylines.operators.profile import METRICS, facets_for, profile_fields
 from bylines.operators.ranking import top_rows
-from bylines.operators.scoring import score_writers, with_threshold
-from bylines.operators.skew import hot_keys, keep_counts, salted_join
+from bylines.operators.scoring import trust_score, with_threshold
+from bylines.operators.skew import Lookup, hot_keys, salted_join
 from bylines.operators.tallies import merge, summarize, tally
 from bylines.reports.spellings import spelling_counts
 from bylines.sources.schema import BYLINE
@@ -51,9 +51,9 @@ def resolve_identities(articles: DataFrame) -> DataFrame:
 
     candidates = workspace.keep(_initials(names).unionByName(_typos(names)))
     links = _best_readings(_weigh(candidates, workspace.keep(_surroundings(articles))))
-    meant = names.select("name").join(links, "name", "left").selectExpr("name", "coalesce(target, name) AS target", "rule")
-    called = meant.join(names.selectExpr("name AS target", "author"), "target")
-    resolved = salted_join(spellings, called, "name", hot_keys(names, "name"), spread_by="spelling")
+    meant = names.select("name", "count").join(links, "name", "left").withColumn("target", F.coalesce("target", "name"))
+    called = meant.join(names.selectExpr("name AS target", "author"), "target").drop("target")
+    resolved = Lookup(workspace, called, "name").attach(spellings, "author", "rule", spread_by="spelling")
     matched_by = "CASE WHEN spelling = author THEN 'same' ELSE coalesce(rule, 'form') END AS matched_by"
     return workspace.keep(resolved.selectExpr("spelling", "listings", "author", matched_by))
 
@@ -68,9 +68,9 @@ def united_scores(articles: DataFrame, identities: DataFrame) -> DataFrame:
         F.expr("sum(sources) / sum(articles) AS avg_sources"),
         F.count("*").alias("count"),
     )
-    totals, hot = keep_counts(Workspace(articles.sparkSession, "united"), united, "author")
-    scores = score_writers(totals).select("author", as_count("articles").alias("articles"), "avg_sources", "score")
-    return salted_join(identities, scores, "author", hot, spread_by="spelling")
+    writers = Lookup(Workspace(articles.sparkSession, "united"), united, "author")
+    rated = with_threshold(writers.attach(identities, "articles", "avg_sources", spread_by="spelling"), writers.rows)
+    return rated.withColumns({"score": trust_score(), "articles": as_count("articles")}).drop("threshold")
 
 
 def unite_profiles(

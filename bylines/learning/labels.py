@@ -9,7 +9,7 @@ from bylines.functions import distinct_values
 from bylines.learning.classifier import TermClassifier
 from bylines.learning.features import crawled_before, on_all_cores, wording
 from bylines.operators.scoring import OCCASIONAL_ARTICLES
-from bylines.operators.skew import keep_counts, salted_join
+from bylines.operators.skew import Lookup
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
@@ -49,12 +49,11 @@ def attribute_bylines(articles: DataFrame, cutoff: date) -> DataFrame:
             F.concat(site, departments).alias("setting"),
         )
 
-    output = described(articles).groupBy("actual").agg(
-        F.count("*").alias("count"), F.count_if("training").alias("examples")
-    )
+    counts = (F.count("*").alias("count"), F.count_if("training").alias("examples"))
+    output = described(articles).groupBy("actual").agg(*counts)
     relevant = output.where(f"actual IS NULL OR examples > {OCCASIONAL_ARTICLES}")
-    relevant, hot = keep_counts(Workspace(articles.sparkSession, "attribution"), relevant, "actual")
-    rows = salted_join(described(on_all_cores(articles)), relevant.select("actual"), "actual", hot, spread_by="_id")
+    writers = Lookup(Workspace(articles.sparkSession, "attribution"), relevant, "actual")
+    rows = writers.attach(described(on_all_cores(articles)), spread_by="_id")
     rows = rows.withColumn("terms", F.concat(wording("text", "title", "lemmatizer"), "setting"))
 
     classifier = TermClassifier(rows.where("training").selectExpr("actual AS label", "terms"))

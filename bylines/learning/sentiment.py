@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.learning.features import crawled_before, on_all_cores, wording
+from bylines.operators.skew import Lookup, is_hot
 from bylines.workspace import Workspace
 
-# A word enters the lexicon if its articles' mean sentiment is this many standard errors from the usual.
+# A word has a polarity if its articles' mean sentiment is this many standard errors from the usual.
 MIN_SIGNIFICANCE = 3.5
-# The size of the model, and so of its broadcast.
-LEXICON_WORDS = 100_000
 # Neutral articles added to each word's, and neutral words added to each article's, to damp thin evidence.
 _NEUTRAL_ARTICLES = 5
 _NEUTRAL_WORDS = 20
@@ -25,30 +24,34 @@ def predict_sentiment(articles: DataFrame, cutoff: date) -> DataFrame:
     """
     workspace = Workspace(articles.sparkSession, "sentiment")
     training = crawled_before(cutoff) & F.isnotnull("sentimens")
-    marked = articles.withColumns(
-        {"training": training, "target": F.when(training & (F.abs("sentimens") < float("inf")), F.col("sentimens"))}
-    )
-    usual, spread = marked.agg(F.avg("target"), F.stddev_pop("target")).first()
-    rows = on_all_cores(marked).select(
-        "_id", "sentimens", "training", "target", wording("text", "title", "lemmatizer").alias("words")
-    )
-    lexicon = workspace.keep(_lexicon(rows.where("target IS NOT NULL"), usual or 0.0, spread or 0.0))
+    target = F.when(training & (F.abs("sentimens") < float("inf")), F.col("sentimens"))
+    marked = articles.withColumns({"training": training, "target": target})
+    usual, spread = (value or 0.0 for value in marked.agg(F.avg("target"), F.stddev_pop("target")).first())
+
+    described = ("_id", "sentimens", "training", "target")
+    rows = on_all_cores(marked).select(*described, wording("text", "title", "lemmatizer").alias("words"))
+    lexicon = Lookup(workspace, _lexicon(rows.where("target IS NOT NULL"), usual, spread), "word", "articles")
 
-    words = rows.withColumn("word", F.explode_outer("words")).join(F.broadcast(lexicon), "word", "left")
+    words = lexicon.attach(rows.withColumn("word", F.explode_outer("words")), "polarity", spread_by="_id", how="left")
     signal = F.expr(f"coalesce(sum(polarity), 0) / (count(word) + {_NEUTRAL_WORDS}) AS signal")
     signals, line = workspace.keep_measured(
-        words.groupBy("_id", "sentimens", "training", "target").agg(signal),
+        words.groupBy(*described).agg(signal),
         slope=F.regr_slope("target", "signal"),
         centre=F.regr_avgx("target", "signal"),
     )
-    predicted = (F.col("signal") - (line["centre"] or 0.0)) * (line["slope"] or 0.0) + (usual or 0.0)
+    predicted = (F.col("signal") - (line["centre"] or 0.0)) * (line["slope"] or 0.0) + usual
     return signals.where("NOT training").select("_id", "sentimens", predicted.alias("predicted"))
 
 
 def _lexicon(rated: DataFrame, usual: float, spread: float) -> DataFrame:
-    """The words that most clearly go with a higher or lower sentiment, and their ``polarity``."""
-    uses = rated.select(F.explode(F.array_distinct("words")).alias("word"), (F.col("target") - usual).alias("lean"))
-    words = uses.groupBy("word").agg(F.sum("lean").alias("lean"), (F.count("*") + _NEUTRAL_ARTICLES).alias("articles"))
-    evidence = F.abs("lean") / F.sqrt("articles")
-    clearest = words.where(evidence > MIN_SIGNIFICANCE * spread).orderBy(evidence.desc(), "word")
-    return clearest.limit(LEXICON_WORDS).selectExpr("word", "lean / articles AS polarity")
+    """The words that clearly go with a higher or lower sentiment, and their ``polarity``.
+
+    Very common neutral words are listed too, without one, so that the join splits them.
+    """
+    uses = rated.select(F.explode_outer(F.array_distinct("words")).alias("word"), "target")
+    words = uses.groupBy("word").agg(
+        F.sum(F.col("target") - usual).alias("lean"), (F.count("*") + _NEUTRAL_ARTICLES).alias("articles")
+    )
+    clear = F.abs("lean") / F.sqrt("articles") > MIN_SIGNIFICANCE * spread
+    polarity = F.when(clear, F.col("lean") / F.col("articles"))
+    return words.where(clear | is_hot("articles")).select("word", "articles", polarity.alias("polarity"))

@@ -17,8 +17,8 @@ VOCABULARY_WORDS = 20_000
 # A word says nothing about topics if it is in fewer articles than the first, or a larger share than the second.
 _MIN_ARTICLES = 3
 _MAX_SHARE = 0.1
-# Online training updates the model from mini-batches of about this many articles.
-_BATCH_ARTICLES = 2_500
+# The updates share the collection among them. A small one is gone through repeatedly, to give each this many.
+_MIN_UPDATE_ARTICLES = 2_500
 _KEYWORDS = 8
 
 _RESULT = "author string, topic int, keywords array<string>, share double"
@@ -47,7 +47,7 @@ def topic_mix(
     model = LDA(
         k=topics,
         maxIter=updates,
-        subsamplingRate=min(1.0, _BATCH_ARTICLES / corpus.count()),
+        subsamplingRate=min(1.0, max(1 / updates, _MIN_UPDATE_ARTICLES / corpus.count())),
         learningOffset=1.0,
         seed=seed,
     ).fit(corpus)

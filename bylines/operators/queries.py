@@ -70,8 +70,7 @@ def last_texts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trust_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each writer's trust score, with its inputs and the stage after each rule."""
-    scored = scoring.score_writers(scoring.writer_totals(_listings(spark, data_dir)))
-    return scored.withColumn("articles", as_count("articles"))
+    return scoring.trust_scores(load_articles(spark, data_dir)).withColumn("articles", as_count("articles"))
 
 
 def adjust_scores_by_sources(spark: SparkSession, data_dir: str) -> DataFrame:

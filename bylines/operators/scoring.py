@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import ColumnOrName, as_column
+from bylines.operators.listings import digests, per_listing
 from bylines.operators.metrics import mean_sources
 from bylines.operators.skew import join_on
 
@@ -47,27 +48,29 @@ def trust_score(avg_sources: str = "avg_sources") -> Column:
 
 
 def volume_thresholds(counts: DataFrame, *groups: str) -> DataFrame:
-    """The ``threshold`` of the volume rule for each group, from one ``articles`` count per writer.
+    """Each group's number of ``writers`` and its ``threshold``, from one ``articles`` count per writer.
 
-    It is the mean count of the regular writers: neither occasional ones nor those tied at the maximum,
-    which is usually an agency. It is null if nobody is left.
+    The threshold of the volume rule is the mean count of the regular writers: neither occasional ones nor
+    those tied at the maximum, which is usually an agency. It is null if nobody is left.
     """
-    return histogram_thresholds(counts.groupBy(*groups, "articles").agg(F.count("*").alias("writers")), *groups)
+    histogram = counts.groupBy(*groups, "articles").agg(F.count("*").alias("writers"))
+    return histogram.groupBy(*groups).agg(histogram_threshold(), F.sum("writers").alias("writers"))
 
 
-def histogram_thresholds(histogram: DataFrame, *groups: str) -> DataFrame:
-    """``volume_thresholds`` from the number of ``writers`` that have each ``articles`` count.
+def histogram_threshold() -> Column:
+    """The aggregate ``threshold``, over rows that give the number of ``writers`` with each ``articles`` count.
 
     In this form, one aggregate can find the maximum and take its writers out again.
     """
-    threshold = """try_divide(sum(articles * writers) - max(articles) * max_by(writers, articles),
-                              sum(writers) - max_by(writers, articles)) AS threshold"""
-    return histogram.where(f"articles > {OCCASIONAL_ARTICLES}").groupBy(*groups).agg(F.expr(threshold))
+    regulars = f"if(articles > {OCCASIONAL_ARTICLES}, writers, 0)"
+    at_maximum = f"max_by({regulars}, articles)"
+    total = f"sum(articles * {regulars}) - max(articles) * {at_maximum}"
+    return F.expr(f"try_divide({total}, sum({regulars}) - {at_maximum}) AS threshold")
 
 
 def with_threshold(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the ``threshold`` of all writers' ``counts`` to every row, as a scalar subquery."""
-    return rows.withColumn("threshold", volume_thresholds(counts).scalar())
+    return rows.withColumn("threshold", volume_thresholds(counts).select("threshold").scalar())
 
 
 def writer_totals(listings: DataFrame, *groups: str) -> DataFrame:
@@ -81,6 +84,11 @@ def score_writers(totals: DataFrame) -> DataFrame:
     return with_threshold(sourced, totals).withColumn("score", trust_score())
 
 
+def trust_scores(articles: DataFrame) -> DataFrame:
+    """Every writer's score with its inputs and stages. Only the bylines and the links are read."""
+    return score_writers(writer_totals(per_listing(digests(articles))))
+
+
 def default_scores(writers: DataFrame) -> DataFrame:
     """The starting score for every row's ``author``."""
     return writers.select("author", F.lit(MAX_SCORE).alias("score"))

@@ -1,18 +1,59 @@
 """Joins in which a few keys, such as an agency or a much-cited page, hold much of one side.
 
-``salted_join`` splits such keys up front. It serves the joins that carry a row per article or link, and those
-that a loop repeats. Tables that are aggregated already use ``join_on``, which has Spark split them at run time.
+A ``Lookup`` measures the other side, and then either broadcasts it or splits the hot keys. Loops, whose other
+side changes with every step, split them with ``salted_join``. Tables that are aggregated already use
+``join_on``, which leaves it to Spark at run time.
 """
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.workspace import Workspace
 
+# A lookup is broadcast only if its rows were measured to take no more than this, uncompressed.
+BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SHARD = 50_000
-# Bounds the broadcast. A key that does not make the list holds under 1 / MAX_HOT_KEYS of the rows.
+# Bounds the broadcast of hot keys. A key that does not make the list holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 50_000
 
+_BYTES_PER_FIELD = 16
+
+
+class Lookup:
+    """A flat table with one or few rows per ``key``, computed once, to be joined to tables that have many.
+
+    Its column ``matches`` tells about how many that will be for each key.
+    """
+
+    def __init__(self, workspace: Workspace, rows: DataFrame, key: str, matches: str = "count"):
+        self.rows, found = workspace.keep_measured(rows, size=F.sum(_row_bytes(rows)), hot=F.max(is_hot(matches)))
+        self._workspace, self._key, self._matches = workspace, key, matches
+        self._is_small = (found["size"] or 0) <= BROADCAST_BYTES
+        self._is_skewed = bool(found["hot"])
+
+    @cached_property
+    def hot(self) -> DataFrame | None:
+        """The ``hot_keys``; None if there are none."""
+        return self._workspace.keep(hot_keys(self.rows, self._key, self._matches)) if self._is_skewed else None
+
+    def attach(
+        self, facts: DataFrame, *columns: str, spread_by: str, on: str | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """Add ``columns``, given as SQL over the lookup, to ``facts`` by an inner or left join; null matches null.
+
+        ``on`` is the facts' name for the key, if it differs. ``spread_by`` is as in ``salted_join``.
+        """
+        on = on or self._key
+        rows = self.rows.selectExpr(f"`{self._key}` AS `{on}`", *columns)
+        if self._is_small:
+            return join_on(facts, F.broadcast(rows), on, how=how)
+        if self.hot is None:
+            return join_on(facts, rows, on, how=how)
+        facts, rows = _salted(facts, rows, on, self.hot, spread_by)
+        return join_on(facts, rows, on, "_salt", how=how).drop("_salt")
+
 
 def join_on(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join on columns of the same name, keeping those of ``facts``; null matches null.
@@ -25,16 +66,31 @@ def join_on(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner")
     return facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def hot_keys(counts: DataFrame, key: str, rows: str = "count") -> DataFrame:
-    """The hashes of the keys that are too large for one task, with the number of shards that each needs.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join, on a key that is never null, to a ``lookup`` with few rows per key.
 
-    ``counts`` has one row per ``key``, with the number of its ``rows``.
+    The facts of a ``hot`` key are spread over its shards by a hash of the column ``spread_by``, and its
+    lookup rows are copied to each. All other keys use one shard, so the lookup hardly grows. The hash sends
+    a retried task's rows to the same shards again. ``hot`` decides only the layout, never the result.
     """
-    large = counts.where(f"`{rows}` > {ROWS_PER_SHARD}").selectExpr(
-        f"xxhash64(`{key}`) AS _hot", f"ceil(`{rows}` / {ROWS_PER_SHARD}) AS _shards"
-    )
-    largest = large.orderBy(F.desc("_shards"), "_hot").limit(MAX_HOT_KEYS)
-    return largest.groupBy("_hot").agg(F.max("_shards").alias("_shards"))
+    if hot is None:
+        return facts.join(lookup, key, how)
+    facts, lookup = _salted(facts, lookup, key, hot, spread_by)
+    return facts.join(lookup, [key, "_salt"], how).drop("_salt")
+
+
+def is_hot(rows: str) -> Column:
+    """Whether a key with this number of ``rows`` is too large for one task."""
+    return F.col(rows) > ROWS_PER_SHARD
+
+
+def hot_keys(counts: DataFrame, key: str, rows: str = "count") -> DataFrame:
+    """The hashes of the hot keys with the number of shards that each needs, from each key's number of ``rows``."""
+    large = counts.where(is_hot(rows)).groupBy(F.xxhash64(key).alias("_hot"))
+    shards = large.agg(F.ceil(F.max(rows) / ROWS_PER_SHARD).alias("_shards"))
+    return shards.orderBy(F.desc("_shards"), "_hot").limit(MAX_HOT_KEYS)
 
 
 def hot_keys_among(facts: DataFrame, key: str, size: int) -> DataFrame | None:
@@ -42,30 +98,19 @@ def hot_keys_among(facts: DataFrame, key: str, size: int) -> DataFrame | None:
     return hot_keys(facts.groupBy(key).count(), key) if size > ROWS_PER_SHARD else None
 
 
-def keep_counts(
-    workspace: Workspace, counts: DataFrame, key: str, rows: str = "count"
-) -> tuple[DataFrame, DataFrame | None]:
-    """Keep ``counts`` in a workspace, and return them with their ``hot_keys``: None if there are none."""
-    counts, found = workspace.keep_measured(counts, hot=F.expr(f"count_if(`{rows}` > {ROWS_PER_SHARD})"))
-    return counts, workspace.keep(hot_keys(counts, key, rows)) if found["hot"] else None
-
-
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Like ``join_on``, for an inner or left join to a ``lookup`` with few rows per key.
+def _salted(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64(`{key}`) = _hot"), "left")
+        return marked.selectExpr("* EXCEPT (_hot, _shards)", f"{salt} AS _salt")
 
-    The facts of a ``hot`` key are spread over its shards by a hash of the column ``spread_by``, and its
-    lookup rows are copied to each. All other keys use one shard, so the lookup hardly grows. The hash sends
-    a retried task's rows to the same shards again. ``hot`` decides only the layout, never the result.
-    """
-    if hot is None:
-        return join_on(facts, lookup, key, how=how)
-    facts = _with_salt(facts, key, hot, f"pmod(xxhash64(`{spread_by}`), coalesce(_shards, 1))")
-    lookup = _with_salt(lookup, key, hot, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
-    return join_on(facts, lookup, key, "_salt", how=how).drop("_salt")
+    return (
+        with_salt(facts, f"pmod(xxhash64(`{spread_by}`), coalesce(_shards, 1))"),
+        with_salt(lookup, "explode(sequence(0L, coalesce(_shards, 1) - 1))"),
+    )
 
 
-def _with_salt(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
-    marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64(`{key}`) = _hot"), "left")
-    return marked.selectExpr("* EXCEPT (_hot, _shards)", f"{salt} AS _salt")
+def _row_bytes(rows: DataFrame) -> Column:
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts]))

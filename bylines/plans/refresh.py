@@ -21,6 +21,11 @@ class ProfileRefresh:
         self._ledger = ArticleLedger(spark, f"{folder}/ledger")
         self._profiles = ProfileStore(spark, folder, last_n)
 
+    @property
+    def is_started(self) -> bool:
+        """Whether the collection has been read, so that ``catch_up`` can go on without it."""
+        return self._ledger.last_batch >= 0
+
     def start(self, articles: DataFrame) -> None:
         """Write the first profiles. This is the only time that the collection itself is read."""
         self._ledger.start(articles)

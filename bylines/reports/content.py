@@ -8,7 +8,7 @@ from bylines.operators.listings import per_signature, signatures
 from bylines.operators.quantiles import with_median
 from bylines.operators.ranking import top_rows
 from bylines.operators.scoring import OCCASIONAL_ARTICLES
-from bylines.operators.skew import hot_keys, salted_join
+from bylines.operators.skew import Lookup
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
@@ -19,8 +19,8 @@ def unusual_lengths(articles: DataFrame, spreads: float = 5) -> DataFrame:
     The ``spread`` is the median distance from that median, so the outliers themselves do not widen it.
     Both medians are exact, and come from a histogram with one row per writer and different length.
     """
-    measured = signatures(articles.where("text IS NOT NULL")).select("author", "_id", "words")
-    lengths = Workspace(articles.sparkSession, "lengths").keep(measured)
+    workspace = Workspace(articles.sparkSession, "lengths")
+    lengths = workspace.keep(signatures(articles.where("text IS NOT NULL")).select("author", "_id", "words"))
 
     centred = with_median(lengths.groupBy("author", "words").count(), "author", "words", "median_words")
     distances = centred.withColumn("distance", F.expr("abs(words - median_words)"))
@@ -30,24 +30,22 @@ def unusual_lengths(articles: DataFrame, spreads: float = 5) -> DataFrame:
         .agg(F.sum("count").alias("articles"))
         .where(f"articles > {OCCASIONAL_ARTICLES}")
     )
-    compared = salted_join(lengths, norms, "author", hot_keys(lengths.groupBy("author").count(), "author"), "_id")
-    return compared.where(f"abs(words - median_words) > {spreads} * spread").drop("articles")
+    writers = Lookup(workspace, norms, "author", matches="articles")
+    compared = writers.attach(lengths, "median_words", "spread", spread_by="_id")
+    return compared.where(f"abs(words - median_words) > {spreads} * spread")
 
 
 def signature_keywords(articles: DataFrame, places: int = 5) -> DataFrame:
     """The keywords that best set each writer apart: those they use often and few others use at all."""
     terms = lower_case_values(F.concat(or_empty("keywords"), or_empty("keywords_extracted")))
     tagged = per_signature(articles.select(BYLINE, F.explode(terms).alias("term")))
-    usage = Workspace(articles.sparkSession, "keywords").keep(
-        tagged.groupBy("author", "term").agg(F.count("*").alias("articles"))
-    )
+    workspace = Workspace(articles.sparkSession, "keywords")
+    usage = workspace.keep(tagged.groupBy("author", "term").agg(F.count("*").alias("articles")))
 
-    users = usage.groupBy("term").count()
     writers = usage.agg(F.count_distinct("author")).scalar()
-    rarity = users.select("term", F.log(writers / F.col("count")).alias("rarity"))
-    weighted = salted_join(usage, rarity, "term", hot_keys(users, "term"), spread_by="author").selectExpr(
-        "author", "term", "articles", "articles * rarity AS weight"
-    )
+    rarities = usage.groupBy("term").count().withColumn("rarity", F.log(writers / F.col("count")))
+    rated = Lookup(workspace, rarities, "term").attach(usage, "rarity", spread_by="author")
+    weighted = rated.selectExpr("author", "term", "articles", "articles * rarity AS weight")
     # Nine decimals let weights that are equal but for floating-point error tie, so that the term decides.
     best = top_rows(weighted, ["author"], [F.round("weight", 9).desc(), F.asc("term")], places, spread_by="term")
     return best.select("author", "place", "term", "articles", "weight")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions import fold_name
 from bylines.operators.listings import listings
-from bylines.operators.skew import hot_keys, salted_join
+from bylines.operators.skew import Lookup
 from bylines.workspace import Workspace
 
 
@@ -18,11 +18,12 @@ def spelling_counts(articles: DataFrame) -> DataFrame:
 
 def spelling_variants(articles: DataFrame) -> DataFrame:
     """Group spellings that differ only in case, white space or Unicode form, under the commonest."""
-    spellings = Workspace(articles.sparkSession, "spellings").keep(spelling_counts(articles))
+    workspace = Workspace(articles.sparkSession, "spellings")
+    spellings = workspace.keep(spelling_counts(articles))
     groups = spellings.groupBy("folded").agg(
         F.expr("min(struct(-listings, spelling)).spelling AS canonical"),
         F.sum("listings").alias("group_listings"),
         F.count("*").alias("count"),
     )
-    grouped = salted_join(spellings, groups, "folded", hot_keys(groups, "folded"), spread_by="spelling")
+    grouped = Lookup(workspace, groups, "folded").attach(spellings, "canonical", "group_listings", spread_by="spelling")
     return grouped.select("spelling", "folded", "canonical", "listings", "group_listings")

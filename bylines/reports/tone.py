@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from bylines.functions import distinct_values, lower_case_values
 from bylines.operators.listings import per_signature
-from bylines.operators.skew import hot_keys, salted_join
+from bylines.operators.skew import Lookup
 from bylines.sources.schema import BYLINE
+from bylines.workspace import Workspace
 
 
 def sentiment_bias(articles: DataFrame) -> DataFrame:
@@ -35,12 +36,11 @@ def entity_sentiment(articles: DataFrame, at_least: int = 2) -> DataFrame:
 
 def _own_and_overall(articles: DataFrame, subjects: Column, at_least: int) -> DataFrame:
     """Count and sentiment sum per writer and subject, beside those of all rated articles on the subject."""
-    covered = articles.where("sentimens IS NOT NULL").select(BYLINE, "sentimens", F.explode(subjects).alias("subject"))
-    own = per_signature(covered).groupBy("author", "subject").agg(
-        F.count("*").alias("articles"), F.sum("sentimens").alias("tone")
-    )
-    overall = covered.groupBy("subject").agg(
-        F.count("*").alias("overall_articles"), F.sum("sentimens").alias("overall_tone")
-    )
-    hot = hot_keys(overall, "subject", "overall_articles")
-    return salted_join(own.where(f"articles >= {at_least}"), overall, "subject", hot, spread_by="author")
+    rated = articles.where("sentimens IS NOT NULL")
+    covered = rated.select(BYLINE, "sentimens", F.explode(subjects).alias("subject"))
+    sums = (F.count("*").alias("articles"), F.sum("sentimens").alias("tone"))
+    own = per_signature(covered).groupBy("author", "subject").agg(*sums).where(f"articles >= {at_least}")
+
+    workspace = Workspace(articles.sparkSession, "tone")
+    overall = Lookup(workspace, covered.groupBy("subject").agg(*sums), "subject", matches="articles")
+    return overall.attach(own, "articles AS overall_articles", "tone AS overall_tone", spread_by="author")

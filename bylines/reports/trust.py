@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bylines.functions import as_count, host, utc_month
-from bylines.operators.listings import digests, listings, per_listing, signatures
+from bylines.functions import as_count, distinct_values, host, utc_month
+from bylines.operators.listings import digests, listings, per_listing
 from bylines.operators.quantiles import values_at_ranks
 from bylines.operators.scoring import (
     MAX_SCORE,
-    score_writers,
     source_penalty,
     trust_score,
+    trust_scores,
     volume_rule,
     volume_thresholds,
+    with_threshold,
     writer_totals,
 )
-from bylines.operators.skew import hot_keys, salted_join
+from bylines.operators.skew import Lookup
 from bylines.operators.versions import latest_changes
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
@@ -24,8 +25,9 @@ from bylines.workspace import Workspace
 def scores_per_site(articles: DataFrame) -> DataFrame:
     """Score writers within each news site, as if every site were a collection of its own."""
     totals = writer_totals(listings(articles), "news_site")
-    hot = hot_keys(totals.groupBy("news_site").count(), "news_site")
-    rated = salted_join(totals, volume_thresholds(totals, "news_site"), "news_site", hot, "author", "left")
+    workspace = Workspace(articles.sparkSession, "sites")
+    sites = Lookup(workspace, volume_thresholds(totals, "news_site"), "news_site", matches="writers")
+    rated = sites.attach(totals, "threshold", spread_by="author")
     return rated.withColumns({"score": trust_score(), "articles": as_count("articles")})
 
 
@@ -53,8 +55,8 @@ def score_history(articles: DataFrame) -> DataFrame:
     standing = running.selectExpr(f"explode({months}) AS month", "author", "articles", "avg_sources")
 
     # One row per calendar month.
-    thresholds = F.broadcast(volume_thresholds(standing, "month"))
-    rated = standing.where("author IS NOT NULL").join(thresholds, "month", "left")
+    thresholds = F.broadcast(volume_thresholds(standing, "month").drop("writers"))
+    rated = standing.where("author IS NOT NULL").join(thresholds, "month")
     return rated.withColumns({"score": trust_score(), "articles": as_count("articles")}).drop("avg_sources")
 
 
@@ -78,25 +80,24 @@ def outside_source_scores(articles: DataFrame) -> DataFrame:
 
 def article_scores(articles: DataFrame) -> DataFrame:
     """Every article with the number of its writers and their lowest and mean score."""
-    totals = writer_totals(listings(articles))
-    scores = score_writers(totals).select("author", "score")
-    names = signatures(articles).select("_id", "author")
-    signed = salted_join(names, scores, "author", hot_keys(totals, "author", "articles"), spread_by="_id")
+    scores = trust_scores(articles).select("author", "articles", "score")
+    writers = Lookup(Workspace(articles.sparkSession, "scores"), scores, "author", matches="articles")
+    bylines = articles.select("_id", distinct_values(BYLINE).alias("names"))
+    signed = writers.attach(bylines.select("_id", F.explode("names").alias("author")), "score", spread_by="_id")
     rated = signed.groupBy("_id").agg(
         F.count("*").cast("int").alias("signed_by"),
         F.min("score").alias("min_score"),
         F.avg("score").alias("mean_score"),
     )
-    unsigned = articles.where(f"{BYLINE} IS NULL OR array_max({BYLINE}) IS NULL").selectExpr("_id", "0 AS signed_by")
+    unsigned = bylines.where("size(names) = 0").selectExpr("_id", "0 AS signed_by")
     return rated.unionByName(unsigned, allowMissingColumns=True)
 
 
 def score_distribution_per_site(articles: DataFrame) -> DataFrame:
     """How many writers and listings each site has at each score, and their share of its output."""
-    listed = listings(articles)
-    scores = score_writers(writer_totals(listed)).select("author", "score")
+    scores = trust_scores(articles).select("author", "score")
     # Counting first leaves one row per site for a writer, so the join has no hot key.
-    per_site = listed.groupBy("news_site", "author").count().join(scores, "author")
+    per_site = listings(articles).groupBy("news_site", "author").count().join(scores, "author")
     bands = per_site.groupBy("news_site", "score").agg(
         F.count("*").alias("writers"), F.sum("count").alias("listings")
     )
@@ -124,7 +125,7 @@ def score_changes(articles: DataFrame, changes: DataFrame) -> DataFrame:
     scored = totals
     for run in runs:
         count = F.col(f"{run}_articles")
-        scored = scored.withColumn("threshold", volume_thresholds(totals.select(count.alias("articles"))).scalar())
+        scored = with_threshold(scored, totals.select(count.alias("articles")))
         score = volume_rule(MAX_SCORE - source_penalty(f"{run}_sources"), count, "threshold")
         scored = scored.withColumns({f"{run}_score": F.when(count > 0, score), f"{run}_articles": as_count(count)})
     change = """CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'removed'

@@ -4,19 +4,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Fixed when the session starts.
+_STARTUP = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used unless the cluster or the caller says otherwise.
+_PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
     # Split skewed join partitions even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming aggregates keep a row per group, which need not fit the heap with this store.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("bylines").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("bylines").config(map={**_STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _PREFERRED.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

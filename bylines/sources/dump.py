@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bylines.sources.schema import BYLINE, REQUIRED_COLUMNS
+from bylines.sources.schema import BYLINE, REQUIRED_COLUMNS, TIMES
 
 _TEXTS = ("text", "news_site")
 _LISTS = (BYLINE, "links", "department")
-_TIMES = ("published_time", "crawl_time")
 
 # Spark would read any JSON value into a string column. A variant keeps its type, which can be checked.
 _DOCUMENT = ", ".join(
@@ -15,7 +14,7 @@ _DOCUMENT = ", ".join(
         "_id: struct<`$oid`: variant>",
         "sentimens: double",
         *(f"{name}: variant" for name in (*_TEXTS, *_LISTS)),
-        *(f"{name}: struct<`$date`: variant>" for name in _TIMES),
+        *(f"{name}: struct<`$date`: variant>" for name in TIMES),
     ]
 )
 # Spark ignores whatever follows the first JSON value. Inside an envelope, such a tail breaks the parse.
@@ -34,11 +33,22 @@ _ISO_TIME = rf"\A({_DATE}(?:{_CLOCK}|\z))({_ZONE})?\z"
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Export files as lines. ``line_id`` orders them by file name, then by their place in the file."""
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return spark.read.text(path).select(
-        position.alias("line_id"), "_metadata.file_name", F.col("value").alias("raw_json")
-    )
+    """Export files as ``line_id``, ``file_name`` and ``raw_json``."""
+    return number_lines(locate_lines(spark.read.text(path)))
+
+
+def locate_lines(text: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text source, each with the ``block`` of its file that it was read from."""
+    block = "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS block"
+    return text.selectExpr(block, "_metadata.file_name", "value AS raw_json")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give located lines a ``line_id`` that orders them by file, then by their place in it; keep one they have."""
+    if "line_id" in lines.columns:
+        return lines
+    place = F.struct("block.file", "block.start", F.monotonically_increasing_id().alias("row"))
+    return lines.select(place.alias("line_id"), "file_name", "raw_json")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -61,9 +71,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "sentimens": document["sentimens"],
         **{name: _string(document[name]) for name in _TEXTS},
         **{name: _strings(document[name]) for name in _LISTS},
-        **{name: _instant(_string(document[name]["$date"])) for name in _TIMES},
+        **{name: _instant(_string(document[name]["$date"])) for name in TIMES},
     }
-    unset = {name: f"document.{name} IS NULL" for name in _TIMES}
+    unset = {name: f"document.{name} IS NULL" for name in TIMES}
     unset |= {name: f"document.{name} IS NULL OR is_variant_null(document.{name})" for name in (*_TEXTS, *_LISTS)}
     readable = (f"({name} IS NOT NULL OR {test})" for name, test in unset.items())
     good = F.expr(f"(whole AND _id IS NOT NULL AND {' AND '.join(readable)}) IS TRUE")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bylines.functions import as_count
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
 from bylines.operators.profile import METRICS, profile_fields
-from bylines.operators.scoring import histogram_thresholds, trust_score
+from bylines.operators.scoring import histogram_threshold, trust_score
 from bylines.operators.skew import join_on
 from bylines.operators.tallies import Facets
 from bylines.sources.tables import BatchTable, KeyedTable
@@ -103,7 +103,7 @@ class VolumeHistogram:
             return None
         if self._known[0] != batch:
             histogram = self._versions.read([batch]).coalesce(1)
-            self._known = (batch, histogram_thresholds(histogram).first().threshold)
+            self._known = (batch, histogram.agg(histogram_threshold()).first().threshold)
         return self._known[1]
 
 

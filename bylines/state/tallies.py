@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.operators.skew import join_on, keep_counts, salted_join
+from bylines.operators.skew import Lookup, join_on
 from bylines.operators.tallies import RECENT, Facets, merge, rows_of, spread, summarize
 from bylines.state.ledger import ArticleLedger
 from bylines.workspace import Workspace
@@ -80,8 +80,7 @@ def _summarize(rows: DataFrame, facets: Facets) -> DataFrame:
 
 
 def _recount(unsure: DataFrame, ledger: ArticleLedger, facets: Facets, workspace: Workspace) -> DataFrame:
-    counts = unsure.select("author", "articles", "articles_before")
-    writers, hot = keep_counts(workspace, counts, "author", "articles")
-    theirs = salted_join(ledger.listings(), writers.select("author"), "author", hot, spread_by="_id")
+    writers = Lookup(workspace, unsure.select("author", "articles", "articles_before"), "author", matches="articles")
+    theirs = writers.attach(ledger.listings(), spread_by="_id")
     recounted = _summarize(spread(theirs, facets), facets).drop("articles_before")
-    return join_on(recounted, writers.drop("articles"), "author")
+    return join_on(recounted, writers.rows.drop("articles"), "author")

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bylines.sources.dump import bad_lines, good_lines, parse_lines
+from bylines.sources.dump import bad_lines, good_lines, locate_lines, number_lines, parse_lines
 from bylines.sources.tables import BatchTable
 from bylines.streaming.runner import cached, start
 
 
+def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The lines of the export files that land in a folder, as a stream."""
+    return locate_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+
+
 def ingested_articles(spark: SparkSession, folder: str) -> BatchTable:
     """The good lines, as typed articles with their ``file_name`` and ``line_id``."""
     return BatchTable(spark, f"{folder}/articles")
@@ -24,12 +29,12 @@ def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> Str
     spark = lines.sparkSession
     articles, quarantine = ingested_articles(spark, folder), quarantined_lines(spark, folder)
 
-    def write_batch(parsed: DataFrame, batch: int) -> None:
-        with cached(parsed):
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        with cached(parse_lines(number_lines(rows))) as parsed:
             articles.append(batch, good_lines(parsed))
             quarantine.append(batch, bad_lines(parsed))
 
-    return start(parse_lines(lines), folder, write_batch, every)
+    return start(lines, folder, write_batch, every)
 
 
 def account_for_files(spark: SparkSession, folder: str) -> DataFrame:

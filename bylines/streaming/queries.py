@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.operators.listings import listings
-from bylines.operators.scoring import score_writers, writer_totals
+from bylines.operators.scoring import trust_scores
 from bylines.sources.readers import load_articles, table_path
 from bylines.sources.schema import ARTICLE_SCHEMA, CHANGE_SCHEMA, DUMP_SCHEMA
 from bylines.state.stores import MetricStore, ProfileStore
@@ -69,6 +68,5 @@ def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_low_trust_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each low-scoring or unknown name on a newly inserted article."""
     changes, folder = _replay(spark, data_dir, "article_changes", alerts.CHANGE_COLUMNS)
-    scores = score_writers(writer_totals(listings(load_articles(spark, data_dir))))
-    alerts.start_alerts(changes, scores, folder).awaitTermination()
+    alerts.start_alerts(changes, trust_scores(load_articles(spark, data_dir)), folder).awaitTermination()
     return alerts.raised_alerts(spark, folder).read()

@@ -67,10 +67,9 @@ def start_upserts(aggregate: DataFrame, folder: str, table: KeyedTable, every: s
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once, though the block reads it several times. Lost parts are computed again."""
-    rows.persist()
     try:
-        yield
+        yield rows.persist()
     finally:
         rows.unpersist()

@@ -1,33 +1,78 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from bylines.graph import citations, teams
 from bylines.operators import skew
 from bylines.session import build_session
+from bylines.sources.tables import BatchTable
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # The zone is far from UTC, so anything that follows the session's zone fails.
+def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        # The zone is far from UTC, so anything that follows the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the data folders of all sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> Path:
+    """A crawled collection of a few thousand articles, with its change feed and the other tables."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
 @pytest.fixture
-def tiny_shards(monkeypatch):
-    """Make every key with more than three rows hot, so that small inputs go through the salted joins."""
+def setting(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def set_for_test(name: str, value) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield set_for_test
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, setting):
+    """Send small inputs down the paths meant for large ones: nothing is small, and three rows make a key hot."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 3)
+    monkeypatch.setattr(citations, "PRUNE_ABOVE", 0)
+    monkeypatch.setattr(teams, "PAIR_BLOCK", 4)
+
+
+@pytest.fixture
+def stopped_at_write():
+    """Run a block that is stopped halfway through its n-th table write: the files are there, the marker is not."""
+
+    @contextmanager
+    def stop(number: int):
+        append, writes = BatchTable.append, itertools.count(1)
+
+        def failing_append(table: BatchTable, batch: int, rows) -> None:
+            if batch not in table.batches and next(writes) == number:
+                writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+                writer.mode("append").parquet(f"{table.path}/batch={batch}")
+                raise InterruptedError("stopped by the test")
+            append(table, batch, rows)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(BatchTable, "append", failing_append)
+            yield
+
+    return stop

@@ -1,10 +1,17 @@
 """Building small tables and comparing results. All names, sites and texts in the tests are made up."""
 
+import io
 import itertools
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime, timezone
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bylines.sources.schema import ARTICLE_SCHEMA, BYLINE, CHANGE_SCHEMA
 
@@ -43,12 +50,64 @@ def change(change_id: int, op: str, version: dict, received: str = "2025-01-01 0
     return {"change_id": change_id, "op": op, "changed_at": at(received), "received_at": at(received), **fields}
 
 
+def count_words(text: str | None) -> int | None:
+    """The definition of a text's length, step by step."""
+    if text is None:
+        return None
+    pieces = text.replace(",", "").split(" ")
+    if pieces == [""]:
+        return 1
+    while pieces and not pieces[-1]:
+        pieces.pop()
+    return len(pieces)
+
+
 def articles_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(rows, FULL_SCHEMA)
+    return spark.createDataFrame(_arrow_table(rows, FULL_SCHEMA))
 
 
 def changes_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(rows, CHANGE_SCHEMA)
+    return spark.createDataFrame(_arrow_table(rows, CHANGE_SCHEMA))
+
+
+def names_of(row: dict) -> set[str]:
+    """The distinct non-null names of an article."""
+    return set(row[BYLINE] or []) - {None}
+
+
+def applied(articles: list[dict], changes: list[dict]) -> list[dict]:
+    """A collection after its changes, in the order of the store's log."""
+    current = {row["_id"]: row for row in articles}
+    for entry in sorted(changes, key=lambda entry: entry["change_id"]):
+        current[entry["_id"]] = entry
+    return [row for row in current.values() if row.get("op") != "delete"]
+
+
+def write_file(path: Path, rows: list[dict], schema: str = FULL_SCHEMA) -> str:
+    """Write one Parquet file without running a Spark job."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(rows, schema), path)
+    return str(path)
+
+
+def read_file(path: Path) -> list[dict]:
+    return pq.read_table(path).to_pylist()
+
+
+def table_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(_arrow_table([dict(zip(names, row)) for row in rows], schema))
+
+
+def _arrow_table(rows: list[dict], schema: str) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
 
 
 def records(frame: DataFrame) -> list[dict]:

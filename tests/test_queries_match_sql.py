@@ -8,6 +8,8 @@ import duckdb
 import pytest
 
 from bylines.catalog import QUERIES
+from bylines.errors import EmptySourceError
+from tests.odd_tables import odd_tables, write_folder
 from tests.support import assert_same_rows
 
 
@@ -18,6 +20,12 @@ def sql_of(name: str) -> str | None:
 
 EXACT = [name for name in QUERIES if sql_of(name)]
 
+# These would wipe stored profiles if they went on with an empty source.
+REFUSING_EMPTY_SOURCES = [
+    f"author_profile_{job}"
+    for job in ("job", "selected_metrics", "documented_layout", "upsert", "replace", "from_dump")
+]
+
 
 def run_sql(sql: str, data_dir: Path) -> list[dict]:
     with duckdb.connect() as database:
@@ -26,9 +34,35 @@ def run_sql(sql: str, data_dir: Path) -> list[dict]:
         return database.sql(sql).to_arrow_table().to_pylist(maps_as_pydicts="strict")
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    return write_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_a_crawled_collection(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
+def test_on_a_crawled_collection(spark, data_dir, name):
     expected = run_sql(sql_of(name), data_dir)
     assert expected
     assert_same_rows(QUERIES[name](spark, str(data_dir)), expected)
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_on_odd_rows_with_hot_keys(spark, odd_dir, as_if_large, name):
+    expected = run_sql(sql_of(name), odd_dir)
+    assert expected
+    assert_same_rows(QUERIES[name](spark, str(odd_dir)), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in REFUSING_EMPTY_SOURCES:
+        with pytest.raises(EmptySourceError):
+            QUERIES[name](spark, str(empty_dir))
+    else:
+        expected = run_sql(sql_of(name), empty_dir) if name in EXACT else []
+        assert_same_rows(QUERIES[name](spark, str(empty_dir)), expected)
