@@ -37,8 +37,9 @@ def learn_trust(articles: DataFrame, reviews: DataFrame, cutoff: date) -> DataFr
 
     decided = reviews.where(F.isnotnull("trusted") & (F.col("reviewed_at") < utc_instant(cutoff)))
     verdicts = decided.groupBy("author", F.col("trusted").cast("double").alias("label")).count()
+    vector = array_to_vector(F.array(*features)).alias("features")
     examples, seen = workspace.keep_measured(
-        verdicts.join(writers, "author").select(array_to_vector(F.array(*features)).alias("features"), "label", "count"),
+        verdicts.join(writers, "author").select(vector, "label", "count"),
         reviews=F.expr("coalesce(sum(count), 0)"),
         favourable=F.expr("coalesce(sum(count * label), 0)"),
     )
@@ -55,18 +56,17 @@ def learn_trust(articles: DataFrame, reviews: DataFrame, cutoff: date) -> DataFr
 def segment_writers(articles: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Group the writers who have a sentiment into types, by k-means on volume, sourcing and tone.
 
-    Each of the three is scaled to variance 1 first, so that they weigh the same.
+    Each of the three is scaled to variance 1 first, so that they weigh the same; a constant one is left out.
     """
     axes = {"volume": F.expr(_VOLUME), "sourcing": F.expr(_SOURCING), "tone": F.expr(_TONE)}
-    writers, seen = Workspace(articles.sparkSession, "segments").keep_measured(
+    writers, spreads = Workspace(articles.sparkSession, "segments").keep_measured(
         _writer_metrics(articles).drop("avg_words").where("avg_sentiment IS NOT NULL"),
-        writers=F.count("*"),
         **{name: F.stddev_pop(axis) for name, axis in axes.items()},
     )
-    if not seen["writers"]:
+    scaled = [axis / spreads[name] for name, axis in axes.items() if (spreads[name] or 0) > 1e-12]
+    if not scaled:
         return writers.withColumn("segment", F.lit(0))
 
-    scaled = [axis / seen[name] if seen[name] > 1e-12 else F.lit(0.0) for name, axis in axes.items()]
     points = writers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

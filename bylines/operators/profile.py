@@ -39,6 +39,13 @@ DOCUMENTED_OUTPUT = {
     "lastTexts": "wordCountOfLastTexts",
 }
 
+# The metrics that need each of a listing's values.
+_USED_BY = {
+    "words": {"averageWords", "lastTexts"},
+    "sources": {"avgAmountOfSources", "score"},
+    "sentimens": {"sentimentPerDay", "sentimentPerDepartment"},
+}
+
 
 def build_profiles(
     articles: DataFrame, metrics: Collection[str] = METRICS, last_n: int = DEFAULT_LAST_TEXTS
@@ -55,10 +62,9 @@ def profiles_of_listings(
 ) -> DataFrame:
     """``build_profiles`` for callers who hold listings instead of articles."""
     facets = facets_for(metrics, last_n)
-    named = listed.where("author IS NOT NULL")
-    if "averageWords" not in metrics and "lastTexts" not in metrics:
-        # The texts are most of a collection's bytes; this keeps them from being read.
-        named = named.withColumn("words", F.lit(0))
+    # Spark cannot prune sums inside the collected tallies. A constant keeps their columns from being read.
+    unused = {value: F.lit(0) for value, users in _USED_BY.items() if users.isdisjoint(metrics)}
+    named = listed.where("author IS NOT NULL").withColumns(unused)
     # The threshold counts the null name too. It comes from a second scan that reads the byline column alone.
     summaries = with_threshold(summarize(tally(named, facets)), writer_totals(listed))
     return summaries.select(*profile_fields(metrics, last_n))

@@ -10,6 +10,7 @@ from bylines.operators.listings import digests, per_listing
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
 from bylines.operators.profile import METRICS, build_profiles, profiles_of_listings
 from bylines.operators.ranking import top_rows
+from bylines.sources import folders
 from bylines.sources.dump import bad_lines, good_lines, parse_lines
 from bylines.sources.locations import Location
 from bylines.sources.readers import read_articles
@@ -34,6 +35,9 @@ def run_profile_job(
     An empty or unfit source raises a ``SourceError`` and leaves the target alone. ``columns`` adapts a
     source in another layout. ``output_names`` renames fields and puts them first, in its own order.
     """
+    source, target = Location.of(source), Location.of(target)
+    if mode == "overwrite" and source.path and target.path and folders.contains(spark, target.path, source.path):
+        raise ValueError(f"overwriting {target.path} would delete the source")
     profiles = build_profiles(read_articles(spark, source, columns), metrics, last_n)
     if output_names:
         order = dict.fromkeys(["_id", *(name for name in output_names if name in metrics), *profiles.columns])

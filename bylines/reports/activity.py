@@ -49,7 +49,10 @@ def publishing_cadence(articles: DataFrame) -> DataFrame:
         }
     )
     streaks = marked.groupBy("author", "streak").agg(
-        F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("days"), F.max("pause").alias("pause")
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+        F.count("*").alias("days"),
+        F.max("pause").alias("pause"),
     )
     return streaks.groupBy("author").agg(
         F.min("first").alias("first_day"),

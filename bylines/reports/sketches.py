@@ -9,7 +9,7 @@ from bylines.functions import utc_month
 from bylines.operators.listings import listings, signatures
 from bylines.sources.locations import Location
 
-# 2**13 registers: at most about 4 KiB per summary, with a standard error of 1.2%.
+# 2**13 registers: at most about 8 KiB per summary, with a standard error of 1.2%.
 _SOURCE_SKETCH_BITS = 13
 # A quantile is off by at most 1 / accuracy of the writer's articles.
 _QUANTILE_ACCURACY = 1000

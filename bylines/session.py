@@ -9,6 +9,8 @@ _STARTUP = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # There is only one user. With a class loader per session, every stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Used unless the cluster or the caller says otherwise.

@@ -15,6 +15,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are written."""
+
+    def in_full(name: str) -> str:
+        file_system, hadoop_path = resolve(spark, name)
+        return file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, hadoop_path = resolve(spark, folder)

@@ -23,21 +23,19 @@ def read_articles(
 def accept(collection: DataFrame, columns: ColumnMapping | None = None) -> DataFrame:
     """The checks of ``read_articles``, for a collection that is open already."""
     if collection.isEmpty():
-        raise EmptySourceError("the collection holds no articles")
+        raise EmptySourceError("the collection is empty or does not exist")
     return as_articles(collection, columns)
 
 
 def open_collection(
     spark: SparkSession, source: Location | str, columns: ColumnMapping | None = None
 ) -> DataFrame:
-    """A collection as stored, unchecked. A folder without data files has no rows and no columns."""
+    """A collection as stored, unchecked. A path without data files has no rows and no columns."""
     source = Location.of(source)
-    if source.format == "json":
-        return _read_json(spark, source, columns or {})
     try:
-        return source.read(spark)
+        return _read_json(spark, source, columns or {}) if source.format == "json" else source.read(spark)
     except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
             raise
         return spark.range(0).drop("id")
 

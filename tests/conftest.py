@@ -18,8 +18,11 @@ def spark(tmp_path_factory):
         # The zone is far from UTC, so anything that follows the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # The tests run many tiny jobs, which never repay the optimising compiler or a checksum file per commit.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
