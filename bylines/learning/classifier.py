@@ -71,7 +71,9 @@ class TermClassifier:
         carried = [name for name in articles.columns if name != "terms"]
         if not self._examples:
             return articles.select(*carried, F.lit(None).cast("string").alias("predicted"))
-        matched = self._model.attach(_per_term(articles), "label AS predicted", "weight", "bias", spread_by="_id")
+        # With a broadcast model this is the only shuffle, and an article's terms are smaller than its scores.
+        terms = _per_term(articles.repartition("_id"))
+        matched = self._model.attach(terms, "label AS predicted", "weight", "bias", spread_by="_id")
         # Nine decimals keep the order of a floating-point sum from deciding a tie.
         scores = matched.groupBy(*carried, "predicted").agg(F.expr("round(sum(weight) + max(bias), 9) AS score"))
         return scores.groupBy(*carried).agg(F.expr("min(struct(-score, predicted)).predicted AS predicted"))

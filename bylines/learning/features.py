@@ -5,12 +5,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bylines.functions import utc_instant, words_of
+from bylines.functions import list_size, or_empty, utc_instant, words_of
 
 
-def wording(*columns: str) -> Column:
-    """All words of some text and list columns, repeats included; null values count as empty."""
-    return words_of(F.concat_ws(" ", *columns))
+def content_words(*tags: str) -> Column:
+    """What an article is about: the words of its whole text, its title and some lists of ``tags``, with repeats.
+
+    The text's words are its base forms from ``lemmatizer``, which are fewer and say more. Only a text that
+    the analysis missed is cut into words here.
+    """
+    unanalysed = F.when(list_size("lemmatizer") == 0, F.col("text"))
+    base_forms = F.array_compact(or_empty("lemmatizer"))
+    return F.concat(base_forms, words_of(F.concat_ws(" ", unanalysed, "title", *tags)))
+
+
+def style_words() -> Column:
+    """How an article is written: all its words as they stand, because endings and filler words give a writer away."""
+    return words_of(F.concat_ws(" ", "text", "title", "lemmatizer"))
 
 
 def crawled_before(day: date) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions import distinct_values
 from bylines.learning.classifier import TermClassifier
-from bylines.learning.features import crawled_before, on_all_cores, wording
+from bylines.learning.features import content_words, crawled_before, on_all_cores, style_words
 from bylines.operators.scoring import OCCASIONAL_ARTICLES
 from bylines.operators.skew import Lookup
 from bylines.sources.schema import BYLINE
@@ -19,9 +19,7 @@ def predict_departments(articles: DataFrame, cutoff: date) -> DataFrame:
 
     ``label`` is an article's own main department, if it has one, so that the result shows its accuracy.
     """
-    rows = on_all_cores(articles).withColumns(
-        {"label": F.get("department", 0), "terms": wording("text", "title", "lemmatizer", "keywords")}
-    )
+    rows = on_all_cores(articles).withColumns({"label": F.get("department", 0), "terms": content_words("keywords")})
     training = crawled_before(cutoff) & F.isnotnull("label")
     classifier = TermClassifier(rows.where(training).select("label", "terms"))
     return classifier.predict(rows.where(~training).select("_id", "label", "terms"))
@@ -54,7 +52,7 @@ def attribute_bylines(articles: DataFrame, cutoff: date) -> DataFrame:
     relevant = output.where(f"actual IS NULL OR examples > {OCCASIONAL_ARTICLES}")
     writers = Lookup(Workspace(articles.sparkSession, "attribution"), relevant, "actual")
     rows = writers.attach(described(on_all_cores(articles)), spread_by="_id")
-    rows = rows.withColumn("terms", F.concat(wording("text", "title", "lemmatizer"), "setting"))
+    rows = rows.withColumn("terms", F.concat(style_words(), "setting"))
 
     classifier = TermClassifier(rows.where("training").selectExpr("actual AS label", "terms"))
     return classifier.predict(rows.where("NOT training").select("_id", "actual", "terms"))

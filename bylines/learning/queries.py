@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.learning import identity, labels, sentiment, topics, writers
+from bylines.learning import gaps, identity, labels, sentiment, topics, writers
+from bylines.operators.listings import per_listing
+from bylines.operators.profile import profiles_of_listings
 from bylines.sources.readers import load_articles, load_table
 
 # Models learn from what came before this UTC day; the rest shows how well they do.
@@ -26,6 +28,11 @@ def sentiment_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.predict_sentiment(load_articles(spark, data_dir), TRAINING_CUTOFF)
 
 
+def completed_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full profiles in which unfiled and unrated articles count with their predicted department and sentiment."""
+    return profiles_of_listings(per_listing(gaps.completed_digests(load_articles(spark, data_dir))))
+
+
 def learned_trust_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trust score tuned on the verdicts in ``trust_reviews`` in place of the fixed deductions."""
     reviews = load_table(spark, data_dir, "trust_reviews")

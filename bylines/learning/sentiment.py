@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.learning.features import crawled_before, on_all_cores, wording
+from bylines.learning.features import content_words, crawled_before, on_all_cores
 from bylines.operators.skew import Lookup, is_hot
 from bylines.workspace import Workspace
 
@@ -29,7 +29,7 @@ def predict_sentiment(articles: DataFrame, cutoff: date) -> DataFrame:
     usual, spread = (value or 0.0 for value in marked.agg(F.avg("target"), F.stddev_pop("target")).first())
 
     described = ("_id", "sentimens", "training", "target")
-    rows = on_all_cores(marked).select(*described, wording("text", "title", "lemmatizer").alias("words"))
+    rows = on_all_cores(marked).select(*described, content_words().alias("words"))
     lexicon = Lookup(workspace, _lexicon(rows.where("target IS NOT NULL"), usual, spread), "word", "articles")
 
     words = lexicon.attach(rows.withColumn("word", F.explode_outer("words")), "polarity", spread_by="_id", how="left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions import utc_instant
 from bylines.operators.listings import listings
-from bylines.operators.metrics import article_count, mean_sentiment, mean_sources, mean_words
+from bylines.operators.metrics import key_figures
 from bylines.workspace import Workspace
 
 _VOLUME = "ln(articles)"
@@ -21,8 +21,7 @@ _TONE = "if(abs(avg_sentiment) < double('Infinity'), avg_sentiment, 0)"
 
 
 def _writer_metrics(articles: DataFrame) -> DataFrame:
-    named = listings(articles).where("author IS NOT NULL")
-    return named.groupBy("author").agg(article_count(), mean_words(), mean_sources(), mean_sentiment())
+    return key_figures(listings(articles).where("author IS NOT NULL"))
 
 
 def learn_trust(articles: DataFrame, reviews: DataFrame, cutoff: date) -> DataFrame:

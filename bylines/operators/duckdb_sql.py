@@ -154,5 +154,5 @@ SELECT DISTINCT s.author, s.score AS start_score, articles, threshold,
 FROM start_scores s JOIN scores ON s.author IS NOT DISTINCT FROM scores.author"""
 
 AUTHOR_SCORECARDS = f"""WITH {listings_of()}, {scores_of()}
-SELECT author, articles, avg(words) AS avg_words, avg_sources, score
+SELECT author, articles, avg(words) AS avg_words, avg_sources, avg(sentimens) AS avg_sentiment, score
 FROM scores JOIN listings USING (author) GROUP BY ALL"""

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from bylines.functions import as_count, iso_weekday, utc_date, weekday_name
+from bylines.functions import ColumnOrName, as_count, iso_weekday, utc_date, weekday_name
 from bylines.operators.ranking import top_rows
 
 DEFAULT_LAST_TEXTS = 5
@@ -50,6 +50,11 @@ def average_sources(listings: DataFrame) -> DataFrame:
     return listings.groupBy("author").agg(mean_sources())
 
 
+def key_figures(listings: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    """The count and all three means in one pass, for each writer overall or within ``groups``."""
+    return listings.groupBy(*groups, "author").agg(article_count(), mean_words(), mean_sources(), mean_sentiment())
+
+
 def count_by_weekday(listings: DataFrame) -> DataFrame:
     """Each writer's articles per UTC weekday. Articles without a time are left out."""
     return _per_weekday(listings, article_count())

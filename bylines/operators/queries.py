@@ -7,6 +7,7 @@ from bylines.operators import metrics, scoring
 from bylines.operators.listings import contributions, listings
 from bylines.operators.profile import build_profiles
 from bylines.sources.readers import load_articles, load_table
+from bylines.workspace import Workspace
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,7 @@ def adjust_scores_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A flat table of each named writer's figures and score, put together from the single operators."""
-    listed = _listings(spark, data_dir)
-    counts, sources = metrics.count_articles(listed), metrics.average_sources(listed)
-    scores = scoring.adjust_by_volume(scoring.adjust_by_sources(scoring.default_scores(listed), sources), counts)
-    return metrics.join_metrics(counts, metrics.average_words(listed), sources, scores.select("author", "score"))
+    """Each named writer's count, means and trust score in a flat table, for spreadsheets and dashboards."""
+    figures = Workspace(spark, "scorecards").keep(metrics.key_figures(_listings(spark, data_dir)))
+    sourced = scoring.adjust_by_sources(scoring.default_scores(figures), figures)
+    return metrics.join_metrics(figures, scoring.adjust_by_volume(sourced, figures).select("author", "score"))

@@ -43,16 +43,14 @@ class Lookup:
     ) -> DataFrame:
         """Add ``columns``, given as SQL over the lookup, to ``facts`` by an inner or left join; null matches null.
 
-        ``on`` is the facts' name for the key, if it differs. ``spread_by`` is as in ``salted_join``.
+        ``on`` is the facts' name for the key, which must have the same type. ``spread_by`` is as in ``salted_join``.
         """
         on = on or self._key
         rows = self.rows.selectExpr(f"`{self._key}` AS `{on}`", *columns)
         if self._is_small:
             return join_on(facts, F.broadcast(rows), on, how=how)
-        if self.hot is None:
-            return join_on(facts, rows, on, how=how)
         facts, rows = _salted(facts, rows, on, self.hot, spread_by)
-        return join_on(facts, rows, on, "_salt", how=how).drop("_salt")
+        return join_on(facts, rows, "_salt", on, how=how).drop("_salt")
 
 
 def join_on(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -78,7 +76,7 @@ def salted_join(
     if hot is None:
         return facts.join(lookup, key, how)
     facts, lookup = _salted(facts, lookup, key, hot, spread_by)
-    return facts.join(lookup, [key, "_salt"], how).drop("_salt")
+    return facts.join(lookup, ["_salt", key], how).drop("_salt")
 
 
 def is_hot(rows: str) -> Column:
@@ -101,9 +99,17 @@ def hot_keys_among(facts: DataFrame, key: str, size: int) -> DataFrame | None:
 def _salted(
     facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+    """Give both sides a ``_salt`` that hashes the key with its shard.
+
+    As the first join key, it also sorts much faster than long keys that start alike, such as addresses.
+    """
+    if hot is None:
+        return facts.withColumn("_salt", F.xxhash64(key)), lookup.withColumn("_salt", F.xxhash64(key))
+
+    def with_salt(rows: DataFrame, shard: str) -> DataFrame:
         marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64(`{key}`) = _hot"), "left")
-        return marked.selectExpr("* EXCEPT (_hot, _shards)", f"{salt} AS _salt")
+        sharded = marked.selectExpr("* EXCEPT (_hot, _shards)", f"{shard} AS _shard")
+        return sharded.selectExpr("* EXCEPT (_shard)", f"xxhash64(`{key}`, _shard) AS _salt")
 
     return (
         with_salt(facts, f"pmod(xxhash64(`{spread_by}`), coalesce(_shards, 1))"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions import utc_instant, utc_month
 from bylines.operators.listings import listings
-from bylines.operators.metrics import article_count, mean_sentiment, mean_sources, mean_words
+from bylines.operators.metrics import key_figures
 from bylines.sources import folders
 
 # The folder name that Spark gives to the partition of a null value.
@@ -17,9 +17,7 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 def monthly_metrics(articles: DataFrame) -> DataFrame:
     """Each named writer's output, length, sourcing and tone per UTC month; null without a time."""
     named = listings(articles).where(F.isnotnull("author"))
-    return named.groupBy(utc_month("time").alias("month"), "author").agg(
-        article_count(), mean_words(), mean_sources(), mean_sentiment()
-    )
+    return key_figures(named, utc_month("time").alias("month"))
 
 
 def backfill_months(

@@ -55,6 +55,20 @@ SELECT author,
 FROM earlier FULL JOIN later USING (author)
 WHERE author IS NOT NULL AND earlier.score IS DISTINCT FROM later.score"""
 
+TRUST_SCORE_APPROVAL = f"""WITH {listings_of()}, {scores_of()}
+SELECT score, count(*) AS writers, count(share) AS reviewed, avg(share) AS approval
+FROM (SELECT score, (SELECT avg(trusted::INT) FROM trust_reviews r WHERE r.author = scores.author) AS share
+      FROM scores WHERE author IS NOT NULL)
+GROUP BY ALL"""
+
+AUTHOR_SELF_CITATIONS = f"""WITH {listings_of()},
+counted AS (
+    SELECT author, coalesce(list_distinct(links), []) AS cited, list(long_url) OVER (PARTITION BY author) AS signed
+    FROM signatures)
+SELECT *, own_links / nullif(links, 0) AS own_share
+FROM (SELECT author, sum(len(cited))::BIGINT AS links, sum(len(list_intersect(cited, signed)))::BIGINT AS own_links
+      FROM counted GROUP BY ALL)"""
+
 AUTHOR_METRICS_ACROSS_COLLECTIONS = f"""
 WITH together AS (
     SELECT *, false AS archived FROM articles

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.reports import activity, content, overlaps, sites, sketches, spellings, tone, trust
+from bylines.reports import activity, audits, content, overlaps, sites, sketches, spellings, tone, trust
 from bylines.sources.readers import load_articles, load_table
 from bylines.sources.schema import DOCUMENTED_INPUT, as_articles
 from bylines.workspace import Workspace
@@ -43,6 +43,16 @@ def score_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust.score_changes(load_articles(spark, data_dir), load_table(spark, data_dir, "article_changes"))
 
 
+def trust_score_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How favourable the verdicts in ``trust_reviews`` are for the writers at each trust score."""
+    return audits.approval_by_score(load_articles(spark, data_dir), load_table(spark, data_dir, "trust_reviews"))
+
+
+def author_self_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each writer's sourcing is their own work."""
+    return audits.self_citations(load_articles(spark, data_dir))
+
+
 def author_metrics_across_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writer metrics over ``articles`` and ``archive_articles`` together."""
     archive = as_articles(load_table(spark, data_dir, "archive_articles"), DOCUMENTED_INPUT)

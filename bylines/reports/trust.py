@@ -8,6 +8,7 @@ from bylines.operators.listings import digests, listings, per_listing
 from bylines.operators.quantiles import values_at_ranks
 from bylines.operators.scoring import (
     MAX_SCORE,
+    score_writers,
     source_penalty,
     trust_score,
     trust_scores,
@@ -37,22 +38,24 @@ def score_history(articles: DataFrame) -> DataFrame:
     Listings are summed per writer and month once. Running totals are then carried forward through the
     months in which the writer was silent, so no article is read once per month.
     """
-    crawled = articles.where("crawl_time IS NOT NULL").withColumn("month", utc_month("crawl_time"))
-    calendar = crawled.agg(F.sort_array(F.collect_set("month"))).scalar()
-    monthly = listings(crawled, "month").groupBy("author", "month").agg(
-        F.count("*").alias("listings"), F.sum("sources").alias("sources")
-    )
+    crawled = digests(articles.where("crawl_time IS NOT NULL"), utc_month("crawl_time").alias("month"))
+    monthly = per_listing(crawled).groupBy("author", "month")
+    sums = monthly.agg(F.count("*").alias("listings"), F.sum("sources").alias("sources"))
     so_far = Window.partitionBy("author").orderBy("month")
-    running = monthly.withColumn("calendar", calendar).select(
+    totals = sums.select(
         "author",
+        F.col("month").alias("since"),
+        F.lead("month").over(so_far).alias("until"),
         F.sum("listings").over(so_far).alias("articles"),
         (F.sum("sources").over(so_far) / F.sum("listings").over(so_far)).alias("avg_sources"),
-        "calendar",
-        F.array_position("calendar", F.col("month")).alias("since"),
-        F.array_position("calendar", F.lead("month").over(so_far)).alias("until"),
     )
-    months = "slice(calendar, int(since), int(coalesce(until, size(calendar) + 1) - since))"
-    standing = running.selectExpr(f"explode({months}) AS month", "author", "articles", "avg_sources")
+    running = Workspace(articles.sparkSession, "history").keep(totals)
+
+    calendar = crawled.agg(F.collect_set("month")).scalar()
+    months = "filter(calendar, month -> month >= since AND (until IS NULL OR month < until))"
+    standing = running.withColumn("calendar", calendar).selectExpr(
+        f"explode({months}) AS month", "author", "articles", "avg_sources"
+    )
 
     # One row per calendar month.
     thresholds = F.broadcast(volume_thresholds(standing, "month").drop("writers"))
@@ -95,12 +98,15 @@ def article_scores(articles: DataFrame) -> DataFrame:
 
 def score_distribution_per_site(articles: DataFrame) -> DataFrame:
     """How many writers and listings each site has at each score, and their share of its output."""
-    scores = trust_scores(articles).select("author", "score")
-    # Counting first leaves one row per site for a writer, so the join has no hot key.
-    per_site = listings(articles).groupBy("news_site", "author").count().join(scores, "author")
-    bands = per_site.groupBy("news_site", "score").agg(
-        F.count("*").alias("writers"), F.sum("count").alias("listings")
+    counts = listings(articles).groupBy("news_site", "author")
+    sums = counts.agg(F.count("*").alias("listings"), F.sum("sources").alias("sources"))
+    per_site = Workspace(articles.sparkSession, "bands").keep(sums)
+    totals = per_site.groupBy("author").agg(
+        F.sum("listings").alias("articles"), F.expr("sum(sources) / sum(listings) AS avg_sources")
     )
+    # Counting first leaves one row per site for a writer, so the join has no hot key.
+    scored = per_site.join(score_writers(totals), "author")
+    bands = scored.groupBy("news_site", "score").agg(F.count("*").alias("writers"), F.sum("listings").alias("listings"))
     return bands.withColumn("share", F.col("listings") / F.sum("listings").over(Window.partitionBy("news_site")))
 
 

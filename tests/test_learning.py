@@ -8,8 +8,9 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from bylines.learning import labels, queries, sentiment, topics, writers
+from bylines.learning import gaps, labels, queries, sentiment, topics, writers
 from bylines.learning.queries import TRAINING_CUTOFF
+from bylines.sources.schema import BYLINE
 from tests.odd_tables import SCHEMAS, odd_articles
 from tests.support import article, articles_of, at, by_key, names_of, read_file, records, table_of, tuples
 
@@ -92,6 +93,20 @@ def test_odd_articles_get_a_finite_sentiment(spark, as_if_large):
     assert all(abs(row["predicted"]) < 10 for row in found.values())
 
 
+def test_gaps_are_filled_and_stored_values_stay(spark):
+    def report(names, subject: str, **fields) -> dict:
+        return article(names, text=subject, **fields)
+
+    rows = [report("Ada", "goal", department=["Sport"], sentimens=2.0) for _ in range(60)]
+    rows += [report("Bo", "tax", department=["Money"], sentimens=-2.0) for _ in range(60)]
+    rows += [report("Cy", "goal", department=[None], sentimens=0.0), report([], "tax", department=None, sentimens=None)]
+
+    completed = gaps.completed_digests(articles_of(spark, rows), guess_bylines=True)
+    *stored, filled = tuples(completed, "_id", BYLINE, "department", "sentimens")
+    assert stored == [(row["_id"], row[BYLINE], row["department"], row["sentimens"]) for row in rows[:-1]]
+    assert filled[1:] == (["Bo"], ["Money"], pytest.approx(-2.0, abs=0.1))
+
+
 def test_learnt_trust_ranks_later_verdicts(spark, data_dir, crawled):
     found = by_key(queries.learned_trust_score(spark, str(data_dir)))
     assert set(found) == set().union(*map(names_of, crawled))
