@@ -24,6 +24,7 @@ from bylines.workspace import Workspace
 
 # What sites put before a name, in lower case.
 LEAD_INS = ("von", "by", "text:", "autor:", "autorin:")
+_LEAD_IN = f"^(?:{'|'.join(LEAD_INS)}) "
 # Typos are looked for in names of these lengths. Shorter ones are too alike, longer ones are not names.
 TYPO_LENGTHS = (7, 120)
 # A misspelling that occurs more than once has at most this share of the right name's listings.
@@ -49,7 +50,7 @@ def resolve_identities(articles: DataFrame) -> DataFrame:
         spellings.groupBy("name").agg(F.sum("listings").alias("size"), F.count("*").alias("count"), F.expr(commonest))
     )
 
-    candidates = workspace.keep(_initials(names).unionByName(_typos(names)))
+    candidates = workspace.keep(_initials(names).unionByName(_lead_ins(names)).unionByName(_typos(names)))
     links = _best_readings(_weigh(candidates, workspace.keep(_surroundings(articles))))
     meant = names.select("name", "count").join(links, "name", "left").withColumn("target", F.coalesce("target", "name"))
     called = meant.join(names.selectExpr("name AS target", "author"), "target").drop("target")
@@ -94,7 +95,7 @@ def unite_profiles(
 
 def _plain_name(folded: ColumnOrName) -> Column:
     """Drop a lead-in before two or more words, turn "last, first" back, and spell the sharp s as capitals do."""
-    bare = F.regexp_replace(folded, f"^(?:{'|'.join(LEAD_INS)}) (?=.+ )", "")
+    bare = F.regexp_replace(folded, f"{_LEAD_IN}(?=.+ )", "")
     return F.replace(F.regexp_replace(bare, "^([^,]+), ?([^,]+)$", "$2 $1"), F.lit("ß"), F.lit("ss"))
 
 
@@ -109,6 +110,12 @@ def _initials(names: DataFrame) -> DataFrame:
     return short.join(full, "name").withColumn("rule", F.lit("initial"))
 
 
+def _lead_ins(names: DataFrame) -> DataFrame:
+    """Names like "by wire" with the single word after the lead-in as ``target``; "von berg" may be a surname."""
+    led = names.select("name", F.regexp_extract("name", f"{_LEAD_IN}([^ ]+)$", 1).alias("target")).where("target <> ''")
+    return led.join(names.selectExpr("name AS target", "size AS target_size", "'lead-in' AS rule"), "target")
+
+
 def _typos(names: DataFrame) -> DataFrame:
     """Rare names with a commoner ``target`` that is one lost, added, changed or moved letter away.
 

@@ -1,9 +1,8 @@
 """Topics learnt from the articles' base words, independent of how sites name their departments."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import distinct_values
@@ -12,50 +11,63 @@ from bylines.operators.listings import per_signature
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
-# The model holds one number per topic and word of the vocabulary.
-VOCABULARY_WORDS = 20_000
+# The size of the model, which holds one number per topic and word.
+VOCABULARY_WORDS = 50_000
 # A word says nothing about topics if it is in fewer articles than the first, or a larger share than the second.
-_MIN_ARTICLES = 3
-_MAX_SHARE = 0.1
-# The updates share the collection among them. A small one is gone through repeatedly, to give each this many.
-_MIN_UPDATE_ARTICLES = 2_500
+MIN_ARTICLES = 3
+MAX_SHARE = 0.25
 _KEYWORDS = 8
 
-_RESULT = "author string, topic int, keywords array<string>, share double"
+_RESULT = "author string, topic int, keywords array<string>, articles bigint, share double"
 
 
-def topic_mix(
-    articles: DataFrame, topics: int = 20, updates: int = 20, max_share: float = _MAX_SHARE, seed: int = 7
-) -> DataFrame:
-    """For each writer and topic: the topic's ``keywords`` and its ``share`` of the writer's work.
+def topic_mix(articles: DataFrame, topics: int = 20, max_share: float = MAX_SHARE, seed: int = 7) -> DataFrame:
+    """For each writer and topic that they cover: its ``keywords``, their ``articles`` on it and the ``share``.
 
-    Latent Dirichlet allocation gives every article a mix of topics. A writer's mix is the mean over their
-    articles, so it adds up to 1. Articles without any word of the vocabulary have no mix.
+    A topic is a cluster of articles whose words, weighted by rarity, point the same way; k-means finds them
+    in passes over all articles. A writer's shares add up to 1. Articles without a word of the vocabulary
+    have no topic, and there are no topics unless at least two articles differ.
     """
     spark = articles.sparkSession
-    # Counting a word once per article keeps a very long text from making a topic of its own.
-    words = distinct_values("lemmatizer")
-    uses = articles.select(F.explode(words).alias("word")).groupBy("word").count()
-    useful = uses.where(F.col("count").between(_MIN_ARTICLES, articles.agg(F.count("*") * max_share).scalar()))
-    vocabulary = [row.word for row in useful.orderBy(F.desc("count"), "word").take(VOCABULARY_WORDS)]
-    if not vocabulary:
+    rarities = _vocabulary(articles, max_share)
+    if not rarities:
         return spark.createDataFrame([], _RESULT)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    vectors = counter.transform(on_all_cores(articles).select(BYLINE, words.alias("words"))).drop("words")
-    corpus = Workspace(spark, "topics").keep(vectors)
-    model = LDA(
-        k=topics,
-        maxIter=updates,
-        subsamplingRate=min(1.0, max(1 / updates, _MIN_UPDATE_ARTICLES / corpus.count())),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(corpus)
-
-    mixes = model.transform(corpus).select(
-        BYLINE, F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    vectors, seen = Workspace(spark, "topics").keep_measured(
+        _vectors(articles, rarities), varied=F.min(_word_numbers()) != F.max(_word_numbers())
     )
-    shares = per_signature(mixes.where("share > 0")).groupBy("author", "topic").agg(F.avg("share").alias("share"))
-    strongest = (-model.topicsMatrix().toArray().T).argsort()[:, :_KEYWORDS]
-    keywords = F.lit([[vocabulary[index] for index in topic] for topic in strongest])
-    return shares.select("author", "topic", F.get(keywords, "topic").alias("keywords"), "share")
+    if not seen["varied"]:
+        return spark.createDataFrame([], _RESULT)
+
+    corpus = vectors.where(_word_numbers().isNotNull())
+    model = KMeans(k=topics, distanceMeasure="cosine", tol=1e-3, seed=seed, predictionCol="topic").fit(corpus)
+    words = list(rarities)
+    keywords = [
+        [words[number] for number in (-centre).argsort()[:_KEYWORDS] if centre[number] > 0]
+        for centre in model.clusterCenters()
+    ]
+
+    counts = per_signature(model.transform(corpus)).groupBy("author", "topic").agg(F.count("*").alias("articles"))
+    share = F.expr("articles / sum(articles) OVER (PARTITION BY author) AS share")
+    return counts.select("author", "topic", F.get(F.lit(keywords), "topic").alias("keywords"), "articles", share)
+
+
+def _vocabulary(articles: DataFrame, max_share: float) -> dict[str, float]:
+    """The commonest useful words, each with its inverse document frequency."""
+    uses = articles.select(F.explode(distinct_values("lemmatizer")).alias("word")).groupBy("word").count()
+    shares = uses.withColumn("share", F.col("count") / articles.agg(F.count("*")).scalar())
+    useful = shares.where(f"count >= {MIN_ARTICLES} AND share <= {max_share} AND share < 1")
+    return dict(useful.orderBy(F.desc("count"), "word").select("word", -F.log("share")).take(VOCABULARY_WORDS))
+
+
+def _vectors(articles: DataFrame, rarities: dict[str, float]) -> DataFrame:
+    """Counting a word once per article keeps a very long text from making a topic of its own."""
+    words = on_all_cores(articles).select(BYLINE, distinct_values("lemmatizer").alias("words"))
+    counted = CountVectorizerModel.from_vocabulary(list(rarities), "words", "counts").transform(words)
+    weigh = ElementwiseProduct(scalingVec=list(rarities.values()), inputCol="counts", outputCol="features")
+    return weigh.transform(counted).select(BYLINE, "features")
+
+
+def _word_numbers() -> Column:
+    """The vocabulary words in an article's ``features``; null if there are none."""
+    numbers = F.unwrap_udt("features")["indices"]
+    return F.when(F.size(numbers) > 0, numbers)

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from bylines.graph import citations, teams
-from bylines.operators import skew
 from bylines.session import build_session
 from bylines.sources.tables import BatchTable
+from tests.support import paths_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -19,12 +18,12 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         # The tests run many tiny jobs, which never repay the optimising compiler or a checksum file per commit.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -50,13 +49,9 @@ def setting(spark):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, setting):
-    """Send small inputs down the paths meant for large ones: nothing is small, and three rows make a key hot."""
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 3)
-    monkeypatch.setattr(citations, "PRUNE_ABOVE", 0)
-    monkeypatch.setattr(teams, "PAIR_BLOCK", 4)
+def as_if_large(spark):
+    with paths_for_large_data(spark):
+        yield
 
 
 @pytest.fixture

@@ -3,16 +3,19 @@
 import io
 import itertools
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bylines.graph import citations, teams
+from bylines.operators import skew
 from bylines.sources.schema import ARTICLE_SCHEMA, BYLINE, CHANGE_SCHEMA
 
 FULL_SCHEMA = (
@@ -103,6 +106,21 @@ def _arrow_table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 
 
+@contextmanager
+def paths_for_large_data(spark: SparkSession):
+    """Send small inputs down the paths meant for large ones: nothing is small, and three rows make a key hot."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "BROADCAST_BYTES", -1)
+            patch.setattr(skew, "ROWS_PER_SHARD", 3)
+            patch.setattr(citations, "PRUNE_ABOVE", 0)
+            patch.setattr(teams, "PAIR_BLOCK", 4)
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

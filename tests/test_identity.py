@@ -15,6 +15,8 @@ SPELLINGS = [
     ("Von Ada Bergmann", 1, "herald", "Town", "Ada Bergmann"),
     ("Bergmann, Ada", 1, "herald", "Town", "Ada Bergmann"),
     ("Ada Bregmann", 1, "herald", "Town", "Ada Bergmann"),
+    ("Wire", 8, "herald", "World", "Wire"),
+    ("By Wire", 1, "herald", "World", "Wire"),
     # The initial fits two writers, and the surroundings decide.
     ("Arno Bergmann", 12, "post", "Sport", "Arno Bergmann"),
     ("A. Bergmann", 2, "post", "Sport", "Arno Bergmann"),

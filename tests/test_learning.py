@@ -154,9 +154,19 @@ def test_planted_topics_are_found(spark):
     rows = [article([name, "Wire"], lemmatizer=chance.sample(themes[name], 12)) for name in [*themes] * 60]
     rows += [article("Mute", lemmatizer=words) for words in (None, [], [None], ["unheard"])]
 
-    found = records(topics.topic_mix(articles_of(spark, rows), topics=2, updates=10, max_share=0.9))
-    assert Counter(row["author"] for row in found) == {"Ada": 2, "Bo": 2, "Wire": 2}
-    for name, words in themes.items():
-        main = max((row for row in found if row["author"] == name), key=lambda row: row["share"])
-        assert main["share"] > 0.9 and set(main["keywords"]) <= set(words)
-    assert [row["share"] for row in found if row["author"] == "Wire"] == pytest.approx([0.5, 0.5], abs=0.05)
+    found = topics.topic_mix(articles_of(spark, rows), topics=2, max_share=0.9)
+    mixes = [("Ada", 60, 1.0), ("Bo", 60, 1.0), ("Wire", 60, 0.5), ("Wire", 60, 0.5)]
+    assert tuples(found, "author", "articles", "share") == mixes
+    assert all(set(keywords) <= set(themes[name]) for name, keywords in tuples(found, "author", "keywords")[:2])
+
+
+def test_topics_agree_with_departments_that_they_never_saw(spark, crawled):
+    by_department = [row | {BYLINE: [main_department(row)]} for row in crawled]
+    found = tuples(topics.topic_mix(articles_of(spark, by_department)), "topic", "articles")
+    # The rows are in ascending order, so each topic keeps the count of its commonest department.
+    assert sum(dict(found).values()) > 0.45 * sum(count for _, count in found)
+
+
+def test_equal_articles_have_no_topics(spark):
+    rows = [article("Ada", lemmatizer=words) for words in [["same"], None, [], [None], None] * 3]
+    assert topics.topic_mix(articles_of(spark, rows)).isEmpty()

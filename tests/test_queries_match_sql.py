@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,7 @@ import pytest
 from bylines.catalog import QUERIES
 from bylines.errors import EmptySourceError
 from tests.odd_tables import odd_tables, write_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, paths_for_large_data, records
 
 
 def sql_of(name: str) -> str | None:
@@ -34,6 +35,16 @@ def run_sql(sql: str, data_dir: Path) -> list[dict]:
         return database.sql(sql).to_arrow_table().to_pylist(maps_as_pydicts="strict")
 
 
+def run_selected_queries(request, spark, data_dir: Path) -> dict[str, Future]:
+    """The outcome of each query whose test uses the requesting fixture.
+
+    Small queries spend most of their time being planned on one core, so several are run side by side.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda query: records(query(spark, str(data_dir))), QUERIES[name]) for name in names}
+
+
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory) -> Path:
     return write_folder(tmp_path_factory.mktemp("odd"), odd_tables())
@@ -44,25 +55,40 @@ def empty_dir(spark, tmp_path_factory) -> Path:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def crawled_results(request, spark, data_dir) -> dict[str, Future]:
+    return run_selected_queries(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir) -> dict[str, Future]:
+    with paths_for_large_data(spark):
+        return run_selected_queries(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir) -> dict[str, Future]:
+    return run_selected_queries(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_a_crawled_collection(spark, data_dir, name):
+def test_on_a_crawled_collection(crawled_results, data_dir, name):
     expected = run_sql(sql_of(name), data_dir)
     assert expected
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), expected)
+    assert_same_rows(crawled_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, as_if_large, name):
+def test_on_odd_rows_with_hot_keys(odd_results, odd_dir, name):
     expected = run_sql(sql_of(name), odd_dir)
     assert expected
-    assert_same_rows(QUERIES[name](spark, str(odd_dir)), expected)
+    assert_same_rows(odd_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(empty_results, empty_dir, name):
     if name in REFUSING_EMPTY_SOURCES:
         with pytest.raises(EmptySourceError):
-            QUERIES[name](spark, str(empty_dir))
+            empty_results[name].result()
     else:
-        expected = run_sql(sql_of(name), empty_dir) if name in EXACT else []
-        assert_same_rows(QUERIES[name](spark, str(empty_dir)), expected)
+        assert_same_rows(empty_results[name].result(), run_sql(sql_of(name), empty_dir) if name in EXACT else [])
