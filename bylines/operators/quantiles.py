@@ -1,49 +1,53 @@
 """Exact medians and other order statistics, without gathering a group's values in one place."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bylines.operators.skew import Lookup
 from bylines.workspace import Workspace
 
 # The two middle ranks among ``total`` values; they are the same for an odd number.
 MIDDLE_RANKS = {"below": "(total + 1) DIV 2", "above": "total DIV 2 + 1"}
 
+_SEARCH = ("name", "rank", "total")
+
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], cell_widths: Sequence[float]
+    rows: DataFrame, key: str, value: str, ranks: Mapping[str, str], cell_widths: Sequence[float], spread_by: str
 ) -> DataFrame:
-    """Per group, the non-null values at some ranks of their ascending order, one column for each rank.
+    """Per ``key``, the non-null values at some ranks of their ascending order, one column for each rank.
 
-    ``ranks`` maps column names to SQL expressions over ``total``, the group's number of values; the
-    smallest value has rank 1. Groups without a value get no row.
+    ``ranks`` maps column names to SQL expressions over ``total``, the key's number of values; the smallest
+    value has rank 1. Keys without a value get no row. ``spread_by`` is a column that tells rows apart.
 
     The search counts values in cells of the first width, finds the cell that holds each rank, and repeats
     inside that cell with the next width, and last with single values. Widths are falling powers of two.
-    Only cell counts are shuffled, and the ratio of neighbouring widths bounds what one task sees.
+    Only cell counts meet in one task, and the ratio of neighbouring widths bounds their number.
     """
     workspace = Workspace(rows.sparkSession, "ranks")
-    values = rows.selectExpr(*keys, f"`{value}` AS value").where("value IS NOT NULL")
+    values = rows.select(key, spread_by, F.col(value).alias("value")).where("value IS NOT NULL")
     cells = [*(f"floor(value / {width!r}D)" for width in cell_widths), "value"]
 
-    counts = values.groupBy(*keys, F.expr(cells[0]).alias("cell")).count()
+    counts = values.groupBy(key, F.expr(cells[0]).alias("cell")).count()
     wanted = ", ".join(f"'{name}', bigint({rank})" for name, rank in ranks.items())
-    totals = counts.withColumn("total", F.sum("count").over(Window.partitionBy(*keys)))
-    found = _cell_of_rank(totals.selectExpr("*", f"stack({len(ranks)}, {wanted}) AS (name, rank)"), keys)
+    totals = counts.withColumn("total", F.sum("count").over(Window.partitionBy(key)))
+    found = _cell_of_rank(totals.selectExpr("*", f"stack({len(ranks)}, {wanted}) AS (name, rank)"), key)
 
-    for outer, inner in zip(cells, cells[1:]):
-        searches = workspace.keep(found).withColumnsRenamed({key: f"_{key}" for key in keys})
-        inside = values.join(searches, F.expr(" AND ".join([f"{outer} = cell", *(f"{k} <=> _{k}" for k in keys)])))
-        found = _cell_of_rank(inside.groupBy(*keys, "name", "rank", F.expr(inner).alias("cell")).count(), keys)
-    return found.groupBy(*keys).agg(*(F.expr(f"max(if(name = '{name}', cell, NULL)) AS {name}") for name in ranks))
+    for outer, inner in pairwise(cells):
+        searches = Lookup(workspace, found, key, matches="total")
+        inside = searches.attach(values, *_SEARCH, "cell", spread_by=spread_by).where(f"{outer} = cell")
+        found = _cell_of_rank(inside.groupBy(key, *_SEARCH, F.expr(inner).alias("cell")).count(), key)
+    return found.groupBy(key).agg(*(F.expr(f"max(if(name = '{name}', cell, NULL)) AS {name}") for name in ranks))
 
 
-def _cell_of_rank(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cell_of_rank(counts: DataFrame, key: str) -> DataFrame:
     """For each search, the cell that holds its rank, and the rank within that cell."""
-    before = F.sum("count").over(Window.partitionBy(*keys, "name").orderBy("cell")) - F.col("count")
+    before = F.sum("count").over(Window.partitionBy(key, "name").orderBy("cell")) - F.col("count")
     within = counts.withColumn("rank", F.col("rank") - before)
-    return within.where("rank BETWEEN 1 AND count").select(*keys, "name", "rank", "cell")
+    return within.where("rank BETWEEN 1 AND count").select(key, *_SEARCH, "cell")
 
 
 def with_median(histogram: DataFrame, key: str, value: str, name: str) -> DataFrame:

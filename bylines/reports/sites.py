@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bylines.functions import distinct_values, iso_weekday
 from bylines.operators.listings import digests, per_signature
 from bylines.operators.quantiles import MIDDLE_RANKS, values_at_ranks
+from bylines.operators.skew import join_on
 
 _MICROS_PER_SECOND = 1e6
 # About 51 days, then 2 seconds: no step of the median search sees more than a few million cells.
@@ -22,9 +23,8 @@ def crawl_delays(articles: DataFrame) -> DataFrame:
         F.count_if(iso_weekday("published_time") != iso_weekday("crawl_time")).alias("other_weekday"),
         F.max("delay").alias("longest"),
     )
-    delays = timed.selectExpr("news_site AS site", "delay")
-    middles = values_at_ranks(delays, ["site"], "delay", MIDDLE_RANKS, _DELAY_CELL_MICROS)
-    return counts.join(middles, F.expr("news_site <=> site"), "left").select(
+    middles = values_at_ranks(timed, "news_site", "delay", MIDDLE_RANKS, _DELAY_CELL_MICROS, spread_by="_id")
+    return join_on(counts, middles, "news_site", how="left").select(
         *counts.columns[:-1],
         ((F.col("below") + F.col("above")) / (2 * _MICROS_PER_SECOND)).alias("median_delay"),
         (F.col("longest") / _MICROS_PER_SECOND).alias("max_delay"),

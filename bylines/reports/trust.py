@@ -67,7 +67,8 @@ def relative_source_scores(articles: DataFrame) -> DataFrame:
     """The source rule with the writers' exact lower quartile and median as its two limits."""
     means = Workspace(articles.sparkSession, "limits").keep(writer_totals(listings(articles)).drop("articles"))
     ranks = {"low_limit": "(total + 3) DIV 4", "high_limit": "(total + 1) DIV 2"}
-    limits = values_at_ranks(means, [], "avg_sources", ranks, cell_widths=[2**-12])
+    everybody = means.withColumn("scope", F.lit("all"))
+    limits = values_at_ranks(everybody, "scope", "avg_sources", ranks, cell_widths=[2**-12], spread_by="author")
     rated = means.withColumn("limits", limits.select(F.struct(*ranks)).scalar())
     score = MAX_SCORE - source_penalty("avg_sources", F.col("limits.low_limit"), F.col("limits.high_limit"))
     return rated.select("author", "avg_sources", "limits.*", score.alias("score"))

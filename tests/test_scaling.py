@@ -83,7 +83,7 @@ def test_a_lookup_that_is_too_large_to_broadcast_spreads_a_hot_key(spark, monkey
     assert max(tuples(salted.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")), "rows")) < (4500,)
 
 
-def test_exact_medians_from_cell_counts(spark):
+def test_exact_medians_from_cell_counts(spark, as_if_large):
     chance = random.Random(1)
     groups = {
         "wide": [chance.randint(-(10**6), 10**6) for _ in range(500)],
@@ -91,6 +91,6 @@ def test_exact_medians_from_cell_counts(spark):
         None: [-1],
     }
     rows = [(key, value) for key, values in groups.items() for value in values] + [("wide", None), ("blank", None)]
-    values = table_of(spark, rows, "key string, value bigint")
-    found = tuples(values_at_ranks(values, ["key"], "value", MIDDLE_RANKS, [2**16, 2**8]))
+    values = table_of(spark, [(number, *row) for number, row in enumerate(rows)], "id int, key string, value bigint")
+    found = tuples(values_at_ranks(values, "key", "value", MIDDLE_RANKS, [2**16, 2**8], spread_by="id"))
     assert set(found) == {(key, statistics.median_low(own), statistics.median_high(own)) for key, own in groups.items()}
