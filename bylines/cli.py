@@ -48,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in sorted(QUERIES.items()):
             print(f"{name:36}{query.__doc__}")
         return 0
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("bylines").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)
     except SourceError as error:

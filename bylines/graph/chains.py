@@ -1,5 +1,6 @@
 """How many citations lie between an article and a source outside the collection."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,11 @@ from bylines.graph.pages import citation_graph
 from bylines.operators.skew import Lookup, hot_keys_among, salted_join
 from bylines.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+# The findings of more passes than this are merged into one table, so that a deep search keeps a short plan.
+_MAX_PARTS = 8
+
 
 def source_depths(articles: DataFrame) -> DataFrame:
     """Each article's ``depth``: 0 if it cites an outside source, else the fewest citations to one that does.
@@ -54,6 +60,9 @@ def _distances_to_outside(routes: DataFrame, workspace: Workspace) -> DataFrame:
         ways_out.append(routes.where("cited IS NULL").select("page", "steps"))
         if not found["improved"] or not found["open"]:
             return reduce(DataFrame.union, ways_out)
+        if len(ways_out) > _MAX_PARTS:
+            ways_out = [workspace.keep(reduce(DataFrame.union, ways_out).distinct())]
+        log.info("%d pages found a shorter way out, %d routes are open", found["improved"], found["open"])
         routes = _follow(routes, found["open"])
 
 

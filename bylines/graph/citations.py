@@ -1,5 +1,6 @@
 """Writers ranked by the PageRank of their pages."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from bylines.operators.skew import Lookup, salted_join
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 DAMPING = 0.85
 # Rewriting the citations pays off only if it can save at least this many rows.
 PRUNE_ABOVE = 200_000
@@ -71,6 +74,7 @@ def _inflows(citations: DataFrame, workspace: Workspace, tolerance: float) -> Da
             workspace.discard(routes)
             return reduce(DataFrame.union, passes)
 
+        log.info("a weight of up to %g is still moving after %d passes", left["most"], len(passes))
         moving = arrived.where("moving > 0").drop("weight")
         if size["rows"] > PRUNE_ABOVE:
             # A page that one step does not reach is reached by no later step either.

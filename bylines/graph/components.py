@@ -1,5 +1,7 @@
 """Networks of writers who are connected through shared bylines."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from bylines.graph.teams import name_groups, shared_articles
 from bylines.operators.skew import Lookup, salted_join
 from bylines.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def coauthor_networks(articles: DataFrame) -> DataFrame:
     """Every writer with their ``network``, called by its smallest name, and its number of ``members``."""
@@ -24,10 +28,13 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     links are rewritten between the merged nodes. Hash order is as good as random, so even a long chain
     shrinks by a constant share per pass: there are few passes, and each is smaller than the one before.
     """
-    passes = []
+    passes, kept = [], None
     while True:
         ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
         links, found = workspace.keep_measured(ordered.where("one <> other").distinct(), links=F.count("*"))
+        workspace.discard(kept)
+        kept = links
+        log.info("%d links are left after %d passes", found["links"], len(passes))
         if not found["links"]:
             break
         merges = Lookup(workspace, _lowest_neighbours(links), "node")

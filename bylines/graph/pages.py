@@ -20,19 +20,16 @@ def citation_graph(articles: DataFrame, workspace: Workspace) -> DataFrame:
     mentions = articles.select("_id", BYLINE, F.posexplode(addresses).alias("position", "address")).selectExpr(
         "_id", "address", "position = 0 AS own", f"if(position = 0, {BYLINE}, NULL) AS names"
     )
-    resolved = _number_pages(mentions, workspace).attach(mentions, "page", spread_by="_id", how="left")
-    outside = ~F.col("own") & F.isnull("page") & is_web_address("address")
-    graph = (
-        resolved.withColumn("outside", outside)
-        .groupBy("_id")
-        .agg(
+    with Workspace(articles.sparkSession, "pages") as scratch:
+        resolved = _number_pages(mentions, scratch).attach(mentions, "page", spread_by="_id", how="left")
+        marked = resolved.withColumn("outside", ~F.col("own") & F.isnull("page") & is_web_address("address"))
+        graph = marked.groupBy("_id").agg(
             F.flatten(F.collect_list("names")).alias(BYLINE),
             F.expr("max(if(own, page, NULL)) AS page"),
             F.expr("collect_list(if(own, NULL, page)) AS cites"),
             F.max("outside").alias("outside"),
         )
-    )
-    return workspace.keep(graph)
+        return workspace.keep(graph)
 
 
 def _number_pages(mentions: DataFrame, workspace: Workspace) -> Lookup:

@@ -42,7 +42,11 @@ def resolve_identities(articles: DataFrame) -> DataFrame:
 
     A writer is called by the commonest spelling of their main name. A doubtful name stays on its own.
     """
-    workspace = Workspace(articles.sparkSession, "identities")
+    with Workspace(articles.sparkSession, "candidates") as scratch:
+        return Workspace(articles.sparkSession, "identities").keep(_resolve(articles, scratch))
+
+
+def _resolve(articles: DataFrame, workspace: Workspace) -> DataFrame:
     spellings = workspace.keep(spelling_counts(articles).withColumn("name", _plain_name("folded")))
     # A tie goes to a spelling that needed no repair.
     commonest = "min(struct(-listings, folded <> name, length(spelling), spelling)).spelling AS author"
@@ -56,7 +60,7 @@ def resolve_identities(articles: DataFrame) -> DataFrame:
     called = meant.join(names.selectExpr("name AS target", "author"), "target").drop("target")
     resolved = Lookup(workspace, called, "name").attach(spellings, "author", "rule", spread_by="spelling")
     matched_by = "CASE WHEN spelling = author THEN 'same' ELSE coalesce(rule, 'form') END AS matched_by"
-    return workspace.keep(resolved.selectExpr("spelling", "listings", "author", matched_by))
+    return resolved.selectExpr("spelling", "listings", "author", matched_by)
 
 
 def united_scores(articles: DataFrame, identities: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keeping stored profiles current from a change feed, one day at a time."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from bylines.state.ledger import ArticleLedger
 from bylines.state.stores import ProfileStore
 from bylines.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 class ProfileRefresh:
     """Profiles, and the state behind them, in one folder. After every day they equal those of a full run.
@@ -37,12 +40,12 @@ class ProfileRefresh:
         Changes that were applied before have none, so the feed may overlap that of earlier calls.
         """
         self._finish_batch()
-        workspace = Workspace(changes.sparkSession, "refresh")
-        days = workspace.keep_divided(self._ledger.revisions(changes, utc_date("received_at")), "period")
-        for day in sorted(days):
-            self._ledger.record(self._ledger.last_batch + 1, days[day])
-            self._finish_batch()
-        workspace.discard_all()
+        with Workspace(changes.sparkSession, "refresh") as scratch:
+            days = scratch.keep_divided(self._ledger.revisions(changes, utc_date("received_at")), "period")
+            for day in sorted(days):
+                self._ledger.record(self._ledger.last_batch + 1, days[day])
+                self._finish_batch()
+                log.info("applied the changes of %s as batch %d", day, self._ledger.last_batch)
         return sorted(map(date.fromisoformat, days))
 
     def profiles(self) -> DataFrame:

@@ -6,6 +6,7 @@ known to be complete; it is null while the list holds everything. Only a writer
 counted again from the ledger.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,8 @@ from bylines.operators.tallies import RECENT, Facets, merge, rows_of, spread, su
 from bylines.state.ledger import ArticleLedger
 from bylines.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 SPARE_ARTICLES = 5
 
 # Taking a sentiment beyond this size (or NaN) out of a floating-point sum would not restore the sum.
@@ -34,7 +37,6 @@ def updated_summaries(
     ``stored`` has these writers' ``author``, ``articles``, ``tallies`` and ``floor`` so far. The result also
     has ``articles_before``, and can be read until the block ends. Taking listings back needs a ``ledger``.
     """
-    workspace = Workspace(movements.sparkSession, "tallies")
     kept = facets._replace(last_n=max(facets.last_n, 0) + SPARE_ARTICLES) if ledger else facets
 
     rows = spread(movements, kept, "weight")
@@ -46,12 +48,13 @@ def updated_summaries(
         rows = rows.unionByName(notes, allowMissingColumns=True)
 
     unsure = f"articles > 0 AND (distorted OR floor IS NOT NULL AND size({rows_of(RECENT)}) < {facets.last_n})"
-    summaries, found = workspace.keep_measured(_summarize(rows, kept), unsure=F.count_if(F.expr(unsure)))
-    if found["unsure"]:
-        recounted = _recount(summaries.where(unsure), ledger, kept, workspace)
-        summaries = summaries.where(f"NOT ({unsure})").unionByName(workspace.keep(recounted))
-    yield summaries
-    workspace.discard_all()
+    with Workspace(movements.sparkSession, "tallies") as scratch:
+        summaries, found = scratch.keep_measured(_summarize(rows, kept), unsure=F.count_if(F.expr(unsure)))
+        if found["unsure"]:
+            log.info("counting %d writers again from the ledger", found["unsure"])
+            recounted = _recount(summaries.where(unsure), ledger, kept, scratch)
+            summaries = summaries.where(f"NOT ({unsure})").unionByName(scratch.keep(recounted))
+        yield summaries
 
 
 def _stored_rows(stored: DataFrame) -> DataFrame:

@@ -31,23 +31,22 @@ def start_alerts(
     at any later time, so repeats are checked against the alert table instead of ever-growing stream state.
     """
     spark = changes.sparkSession
-    workspace = Workspace(spark, "alerts")
     alerts, fixed = raised_alerts(spark, folder), BatchTable(spark, f"{folder}/scores")
     fixed.append(0, scores.select("author", "score"))
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        names, ids = workspace.keep_measured(
-            rows.distinct(), count=F.count("*"), first=F.min("change_id"), last=F.max("change_id")
-        )
-        hot = hot_keys_among(names, "author", ids["count"])
-        scored = salted_join(names, fixed.read(), "author", hot, spread_by="change_id", how="left")
-        due = scored.where(F.isnull("score") | (F.col("score") <= limit))
-        if alerts.batches:
-            # Change ids rise over time, so this range lets Parquet skip nearly all of the history.
-            earlier = alerts.read().where(F.col("change_id").between(ids["first"], ids["last"]))
-            due = due.join(earlier, ["change_id", "author"], "left_anti")
-        alerts.append(batch, due.select("change_id", "author", "_id", "score"))
-        workspace.discard(names)
+        with Workspace(spark, "alerts") as scratch:
+            names, ids = scratch.keep_measured(
+                rows.distinct(), count=F.count("*"), first=F.min("change_id"), last=F.max("change_id")
+            )
+            hot = hot_keys_among(names, "author", ids["count"])
+            scored = salted_join(names, fixed.read(), "author", hot, spread_by="change_id", how="left")
+            due = scored.where(F.isnull("score") | (F.col("score") <= limit))
+            if alerts.batches:
+                # Change ids rise over time, so this range lets Parquet skip nearly all of the history.
+                earlier = alerts.read().where(F.col("change_id").between(ids["first"], ids["last"]))
+                due = due.join(earlier, ["change_id", "author"], "left_anti")
+            alerts.append(batch, due.select("change_id", "author", "_id", "score"))
 
     inserts = changes.where("op = 'insert'").select("change_id", "_id", BYLINE)
     return start(per_signature(inserts), folder, write_batch, every)

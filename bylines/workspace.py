@@ -30,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Workspace:
     """A new folder for one run of one job.
 
-    Returned DataFrames may read from it, so it outlives the call. Expire old folders by age.
+    Returned DataFrames may read from it, so it outlives the call; expire old folders by age. Used in a
+    ``with`` block, it is scratch space and deletes itself at the end.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -38,6 +39,12 @@ class Workspace:
         self._folder = f"{shared_folder(spark)}/bylines/{label}-{uuid.uuid4().hex}"
         self._kept: dict[DataFrame, str] = {}
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._delete(self._folder)
+
     def path(self, name: str) -> str:
         """A path inside the workspace."""
         return f"{self._folder}/{name}"
@@ -72,11 +79,6 @@ class Workspace:
             if table in self._kept:
                 self._delete(self._kept.pop(table))
 
-    def discard_all(self) -> None:
-        """Delete the folder that this workspace made, once nothing reads from it any more."""
-        self._kept.clear()
-        self._delete(self._folder)
-
     def _delete(self, own_path: str) -> None:
         file_system, path = folders.resolve(self.spark, own_path)
         file_system.delete(path, True)

@@ -89,7 +89,7 @@ def test_list_describes_every_query(capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["stream alerts in out", "profile in out --start-from x", "profile in out --column x=y", "backfill in out --last 3"],
+    ["stream alerts a b", "profile a b --start-from c", "profile a b --column x=y", "backfill a b --last 3"],
 )
 def test_wrong_arguments(arguments):
     with pytest.raises(SystemExit) as raised:

@@ -1,5 +1,6 @@
 """Stored profiles must equal those of a full run, whatever the changes and wherever the job is stopped."""
 
+import random
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from bylines import ProfileRefresh, build_profiles
 from bylines.state.tallies import SPARE_ARTICLES
 from tests.odd_tables import odd_articles, odd_changes
-from tests.support import applied, article, articles_of, assert_same_rows, change, changes_of, tuples
+from tests.support import applied, article, articles_of, assert_same_rows, change, changes_of, names_of, tuples
 
 
 def started(spark, folder, articles: list[dict]) -> ProfileRefresh:
@@ -31,6 +32,29 @@ def test_all_fields_after_every_day_of_a_feed_that_overlaps_earlier_calls(spark,
     assert refresh.catch_up(changes_of(spark, feed)) == []
 
 
+def test_last_texts_survive_days_on_which_the_newest_articles_keep_changing(spark, tmp_path):
+    chance = random.Random(1)
+
+    def version(name: str, **fields) -> dict:
+        time, text = f"2024-03-{chance.randint(1, 9):02}", "word " * chance.randint(1, 99)
+        return article([name] * chance.choice([1, 1, 1, 2]), time, text=text, sentimens=chance.random(), **fields)
+
+    # Every writer is a trial of its own.
+    names = [f"Writer {number}" for number in range(150)]
+    articles, feed = [version(name) for name in names for _ in range(chance.randint(1, 25))], []
+    refresh = started(spark, tmp_path, articles)
+    for day in ("2025-01-01", "2025-01-02", "2025-01-03"):
+        newest_first = sorted(applied(articles, feed), key=lambda row: row["published_time"], reverse=True)
+        for name in names:
+            for row in [row for row in newest_first if name in names_of(row)][: chance.randint(0, 8)]:
+                op = chance.choice(["delete", "delete", "replace"])
+                feed.append(change(len(feed), op, version(name, _id=row["_id"]), day))
+            for _ in range(chance.randint(0, 2)):
+                feed.append(change(len(feed), "insert", version(name), day))
+        refresh.catch_up(changes_of(spark, feed))
+        assert_like_a_full_run(spark, refresh, articles, feed)
+
+
 @pytest.mark.parametrize("write", [1, 2, 3])
 def test_a_stop_at_any_write_of_a_day_loses_and_repeats_nothing(spark, tmp_path, stopped_at_write, write):
     articles = [article(["Ada"] * 30), article(["Bo"] * 14), article(["Cy"] * 12), article("Di")]

@@ -39,10 +39,12 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
 
 
 def test_a_workspace_deletes_only_what_it_wrote(spark):
-    own, other = Workspace(spark, "own"), Workspace(spark, "other")
-    mine, theirs = own.keep(spark.range(2)), other.keep(spark.range(3))
-    own.discard(mine, theirs, None)
-    assert not list(Path(own.path("").removeprefix("file:")).iterdir())
+    theirs = Workspace(spark, "other").keep(spark.range(3))
+    with Workspace(spark, "own") as own:
+        folder = Path(own.path("").removeprefix("file:"))
+        own.discard(own.keep(spark.range(2)), theirs, None)
+        assert not list(folder.iterdir())
+    assert not folder.exists()
     assert theirs.count() == 3
 
 
