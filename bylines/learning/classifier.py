@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from bylines.operators.skew import Lookup
 from bylines.workspace import Workspace
 
-# A term tells of a label if it is used this much more than expected (as a log-likelihood ratio) ...
+# A term tells of a label if the label uses it this many times as often as expected, ...
+MIN_LIFT = 1.5
+# ... if the excess is not down to chance (as a log-likelihood ratio), ...
 MIN_SURPRISE = 8.0
 # ... and if at least this share of the articles with the term have the label.
 MIN_PRECISION = 0.002
@@ -56,7 +58,8 @@ class TermClassifier:
             .attach(precise, "size", spread_by="term")
             .withColumn("usual", F.col("all_uses") / (self._examples + 1))
             .withColumn("expected", F.expr("size * usual"))
-            .where(f"uses > expected AND uses * ln(uses / expected) - uses + expected >= {MIN_SURPRISE}")
+            .where(f"uses >= {MIN_LIFT} * expected")
+            .where(f"uses * ln(uses / expected) - uses + expected >= {MIN_SURPRISE}")
             # The term was picked for its high count, so one use is put down to luck.
             .withColumn("own", F.expr("(uses - 1 + usual) / size"))
             .withColumn("if_absent", F.expr("ln((1 - own) / (1 - usual))"))

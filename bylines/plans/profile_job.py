@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bylines.errors import EmptySourceError
 from bylines.operators.listings import digests, per_listing
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
-from bylines.operators.profile import METRICS, build_profiles, profiles_of_listings
+from bylines.operators.profile import METRICS, profiles_of_listings
 from bylines.operators.ranking import top_rows
 from bylines.sources import folders
 from bylines.sources.dump import bad_lines, good_lines, parse_lines
@@ -38,7 +38,11 @@ def run_profile_job(
     source, target = Location.of(source), Location.of(target)
     if mode == "overwrite" and source.path and target.path and folders.contains(spark, target.path, source.path):
         raise ValueError(f"overwriting {target.path} would delete the source")
-    profiles = build_profiles(read_articles(spark, source, columns), metrics, last_n)
+    articles = digests(read_articles(spark, source, columns))
+    if "score" in metrics and not source.is_columnar:
+        # The threshold takes a second look at the bylines, which would mean parsing or fetching everything again.
+        articles = Workspace(spark, "digests").keep(articles)
+    profiles = profiles_of_listings(per_listing(articles), metrics, last_n)
     if output_names:
         order = dict.fromkeys(["_id", *(name for name in output_names if name in metrics), *profiles.columns])
         profiles = profiles.select(*(F.col(name).alias(output_names.get(name, name)) for name in order))

@@ -11,6 +11,8 @@ _STARTUP = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # There is only one user. With a class loader per session, every stream would compile its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Loops and streams run the same plans again, and the default of 100 classes is too few to hold them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Used unless the cluster or the caller says otherwise.

@@ -23,6 +23,11 @@ class Location:
         """Accept a location or the path of a Parquet table."""
         return place if isinstance(place, Location) else cls(place)
 
+    @property
+    def is_columnar(self) -> bool:
+        """Whether a few columns can be read without going through all the others."""
+        return self.format in ("parquet", "orc")
+
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """Load the collection, with its own schema unless one is given."""
         return spark.read.load(self.path, self.format, schema, **self.options)

@@ -10,16 +10,16 @@ from tests.support import article, articles_of, assert_same_rows, at, by_key, re
 
 # Writer, time, words, links, departments and sentiment of ten articles on one site.
 NEWSROOM = [
-    ("Ada", "2020-12-08 19:45:14", 6, 2, ["Politics", "Games"], -1.2),
-    ("Ada", "2020-12-08 19:45:14", 7, 0, ["Games"], 0.0),
-    ("Ada", "2020-11-05 12:22:52", 9, 0, ["Trivia"], -2.7),
-    ("Ada", "2020-11-12 12:48:10", 16, 0, ["Trivia"], 0.25),
-    ("Bo", "2020-12-10 12:17:30", 8, 1, ["Science"], 3.2),
-    ("Bo", "2020-12-10 12:14:30", 18, 1, ["Science"], 1.0),
-    ("Cy", "2020-12-03 12:30:00", 11, 3, ["Tech"], 0.0),
-    ("Cy", "2020-12-03 12:30:00", 10, 3, ["Tech"], 1.5),
-    ("Di", "2020-12-07 17:00:42", 5, 1, ["Tech"], -0.7),
-    ("Bo", "2020-11-18 11:10:00", 17, 2, ["Politics", "Advice"], 1.8),
+    ("Ada", "2020-12-08 19:45:14", 6, 2, ["Politik", "Gaming"], -1.2),
+    ("Ada", "2020-12-08 19:45:14", 7, 0, ["Gaming"], 0.0),
+    ("Ada", "2020-11-05 12:22:52", 9, 0, ["Unnützes Wissen"], -2.7),
+    ("Ada", "2020-11-12 12:48:10", 16, 0, ["Unnützes Wissen"], 0.25),
+    ("Bo", "2020-12-10 12:17:30", 8, 1, ["Wissen"], 3.2),
+    ("Bo", "2020-12-10 12:14:30", 18, 1, ["Wissen"], 1.0),
+    ("Cy", "2020-12-03 12:30:00", 11, 3, ["IT"], 0.0),
+    ("Cy", "2020-12-03 12:30:00", 10, 3, ["IT"], 1.5),
+    ("Di", "2020-12-07 17:00:42", 5, 1, ["IT"], -0.7),
+    ("Bo", "2020-11-18 11:10:00", 17, 2, ["Politik", "Nice to know"], 1.8),
 ]
 
 # The values of Ada, Bo, Cy and Di.
@@ -35,10 +35,10 @@ NEWSROOM_METRICS = {
     ],
     "perWebsite": [{"herald": 4.0}, {"herald": 3.0}, {"herald": 2.0}, {"herald": 1.0}],
     "perDepartment": [
-        [("Games", 2), ("Politics", 1), ("Trivia", 2)],
-        [("Advice", 1), ("Politics", 1), ("Science", 2)],
-        [("Tech", 2)],
-        [("Tech", 1)],
+        [("Gaming", 2), ("Politik", 1), ("Unnützes Wissen", 2)],
+        [("Nice to know", 1), ("Politik", 1), ("Wissen", 2)],
+        [("IT", 2)],
+        [("IT", 1)],
     ],
     "avgAmountOfSources": [0.5, 4 / 3, 3.0, 1.0],
     "lastTexts": [
@@ -48,10 +48,10 @@ NEWSROOM_METRICS = {
         [("2020-12-07", 5)],
     ],
     "sentimentPerDepartment": [
-        [("Games", -0.6), ("Politics", -1.2), ("Trivia", -1.225)],
-        [("Advice", 1.8), ("Politics", 1.8), ("Science", 2.1)],
-        [("Tech", 0.75)],
-        [("Tech", -0.7)],
+        [("Gaming", -0.6), ("Politik", -1.2), ("Unnützes Wissen", -1.225)],
+        [("Nice to know", 1.8), ("Politik", 1.8), ("Wissen", 2.1)],
+        [("IT", 0.75)],
+        [("IT", -0.7)],
     ],
     "sentimentPerDay": [
         [("Tuesday", -0.6), ("Thursday", -1.225)],

@@ -11,10 +11,11 @@ from bylines import build_profiles
 from bylines.catalog import QUERIES
 from bylines.operators import skew
 from bylines.operators.quantiles import MIDDLE_RANKS, values_at_ranks
+from bylines.operators.scoring import adjust_by_sources
 from bylines.sources.readers import load_articles
 from bylines.sources.schema import BYLINE, REQUIRED_COLUMNS, TIMES
 from bylines.workspace import Workspace
-from tests.support import plan_of, table_of, tuples
+from tests.support import article, articles_of, plan_of, table_of, tuples
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -83,6 +84,27 @@ def test_a_lookup_that_is_too_large_to_broadcast_spreads_a_hot_key(spark, monkey
     assert max(tuples(salted.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")), "rows")) < (4500,)
 
 
+def test_a_name_with_very_many_start_scores_is_split_at_run_time(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Spark's size limits, scaled down to the size of the test.
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    scores = spark.range(20_000).selectExpr("if(id < 500, string(id), 'Wire') AS author", "double(id) AS score")
+    adjusted = adjust_by_sources(scores, scores.groupBy("author").agg(F.avg("score").alias("avg_sources")))
+    assert len(adjusted.collect()) == 20_000
+    assert "skew=true" in plan_of(adjusted)
+
+
+def test_no_task_of_the_profile_job_gets_all_listings_of_an_agency(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    profiles = build_profiles(articles_of(spark, [article("Wire") for _ in range(3000)]))
+    assert profiles.collect()[0].articles == 3000
+    # The first shuffle is keyed by article. The second, keyed by writer, carries a few rows from each task.
+    stages = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(profiles).split("===== Subqueries")[0])
+    assert float(stages[0]) < 30
+
+
 def test_exact_medians_from_cell_counts(spark, as_if_large):
     chance = random.Random(1)
     groups = {

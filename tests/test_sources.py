@@ -1,6 +1,7 @@
 """Reading, checking and saving collections."""
 
 import json
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -13,6 +14,7 @@ from bylines import (
     Location,
     SchemaError,
     as_articles,
+    build_profiles,
     mongodb_collection,
     read_articles,
     run_profile_job,
@@ -65,6 +67,13 @@ def test_articles_survive_a_round_trip(spark, tmp_path, file_format):
     assert_same_rows(read_articles(spark, location), articles)
 
 
+def test_the_job_gives_the_same_profiles_from_json_lines(spark, tmp_path):
+    rows, source = odd_articles(), tmp_path / "articles.json"
+    source.write_text("\n".join(json.dumps(row, default=datetime.isoformat) for row in rows))
+    written = run_profile_job(spark, Location(str(source), "json"), str(tmp_path / "profiles"))
+    assert_same_rows(written, build_profiles(articles_of(spark, rows)))
+
+
 def test_a_field_that_no_json_line_has_is_missing(spark, tmp_path):
     (tmp_path / "articles.json").write_text(json.dumps({name: None for name in REQUIRED_COLUMNS if name != "links"}))
     with pytest.raises(SchemaError, match="collection: links is missing$"):
