@@ -79,15 +79,16 @@ def _inflows(citations: DataFrame, workspace: Workspace, tolerance: float) -> Da
         if size["rows"] > PRUNE_ABOVE:
             # A page that one step does not reach is reached by no later step either.
             live = salted_join(routes, moving.select("page"), "page", outgoing.hot, spread_by="cited")
-            unpruned, (routes, size) = routes, workspace.keep_measured(live, rows=F.count("*"))
-            workspace.discard(unpruned)
+            routes, size = workspace.keep_measured(live, replacing=routes, rows=F.count("*"))
 
 
 def _travel(routes: DataFrame, moving: DataFrame, hot: DataFrame | None) -> DataFrame:
     """One pass: the ``weight`` that reaches each page in all its steps, and what is ``moving`` after the last."""
+    # Spark would infer this filter for all steps but the last. Stated here, all of them share one shuffle.
+    routes = routes.where("cited IS NOT NULL")
     arrivals = []
     for step in range(1, _STEPS_PER_PASS + 1):
-        sent = salted_join(routes, moving, "page", hot, spread_by="cited").where("cited IS NOT NULL")
+        sent = salted_join(routes, moving, "page", hot, spread_by="cited")
         moving = sent.groupBy(F.col("cited").alias("page")).agg(F.expr("sum(moving * share) AS moving"))
         arrivals.append(moving.withColumn("last", F.lit(step == _STEPS_PER_PASS)))
     arrived = reduce(DataFrame.union, arrivals).groupBy("page")

@@ -27,8 +27,7 @@ def find_desks(articles: DataFrame, max_passes: int = 10) -> DataFrame:
         previous = labels
         for step in range(_STEPS_PER_PASS):
             labels = _move(ties, labels, hot, downwards=step % 2 == 0)
-        labels, found = workspace.keep_measured(labels, restless=F.count_if("restless"))
-        workspace.discard(previous)
+        labels, found = workspace.keep_measured(labels, replacing=previous, restless=F.count_if("restless"))
         if not found["restless"]:
             break
     return name_groups(articles, labels, "community", workspace)

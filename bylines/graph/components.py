@@ -31,26 +31,28 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     passes, kept = [], None
     while True:
         ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-        links, found = workspace.keep_measured(ordered.where("one <> other").distinct(), links=F.count("*"))
-        workspace.discard(kept)
-        kept = links
+        crossing = ordered.where("one <> other").distinct()
+        kept, found = workspace.keep_measured(crossing, replacing=kept, links=F.count("*"))
         log.info("%d links are left after %d passes", found["links"], len(passes))
         if not found["links"]:
             break
-        merges = Lookup(workspace, _lowest_neighbours(links), "node")
-        passes.append(merges)
-        for end, far_end in (("one", "other"), ("other", "one")):
-            links = merges.attach(links, f"label AS new_{end}", on=end, spread_by=far_end)
-        links = links.selectExpr("new_one AS one", "new_other AS other")
+        passes.append(Lookup(workspace, _lowest_neighbours(kept), "node"))
+        links = _relabel(kept, passes[-1])
 
     # Going back from the last and smallest pass, each node takes the final label of the node it merged into.
-    labels = links.toDF("node", "label")
+    labels = kept.toDF("node", "label")
     for merges in reversed(passes):
         traced = salted_join(merges.rows, labels.toDF("label", "final"), "label", merges.hot, "node", how="left")
         labels = traced.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
 
+def _relabel(links: DataFrame, merges: Lookup) -> DataFrame:
+    for end, far_end in (("one", "other"), ("other", "one")):
+        links = merges.attach(links, f"label AS new_{end}", on=end, spread_by=far_end)
+    return links.selectExpr("new_one AS one", "new_other AS other")
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     neighbours = links.selectExpr("stack(2, one, other, other, one) AS (node, near)")
     lowest = "least(min(struct(xxhash64(near), near AS name)), struct(xxhash64(node), node AS name)).name"

@@ -30,9 +30,7 @@ def network_scores(articles: DataFrame, tolerance: float = 0.005) -> DataFrame:
     values, kept = writers.rows.selectExpr("author", "score", "score AS value"), None
     for step in range(math.ceil(math.log(tolerance / first_error, 1 - OWN_SHARE))):
         if step and step % _STEPS_PER_PASS == 0:
-            outdated, kept = kept, workspace.keep(values)
-            workspace.discard(outdated)
-            values = kept
+            values = kept = workspace.keep(values, replacing=kept)
         values = _blend(seats, values, writers.hot)
 
     ends = partnerships(articles).selectExpr("explode(array(author_a, author_b)) AS author")

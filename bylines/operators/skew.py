@@ -97,7 +97,7 @@ def hot_keys_among(facts: DataFrame, key: str, size: int) -> DataFrame | None:
 
 
 def _salted(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, spread_by: str
+    facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``_salt`` that hashes the key with its shard.
 

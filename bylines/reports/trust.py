@@ -57,7 +57,7 @@ def score_history(articles: DataFrame) -> DataFrame:
         f"explode({months}) AS month", "author", "articles", "avg_sources"
     )
 
-    # One row per calendar month.
+    # One row per calendar month, so 120,000 at the very most.
     thresholds = F.broadcast(volume_thresholds(standing, "month").drop("writers"))
     rated = standing.where("author IS NOT NULL").join(thresholds, "month")
     return rated.withColumns({"score": trust_score(), "articles": as_count("articles")}).drop("avg_sources")

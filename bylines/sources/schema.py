@@ -56,8 +56,8 @@ def require_columns(collection: DataFrame) -> None:
 def as_articles(collection: DataFrame, columns: ColumnMapping | None = None) -> DataFrame:
     """Check a collection and bring it into the layout that all operators expect.
 
-    Other columns stay. Timestamps without a zone are taken as UTC. ``_id`` only orders articles of equal
-    time, so a collection without one gets a hash of the text instead.
+    Other columns stay. Timestamps without a zone are taken as UTC. In a profile, ``_id`` only orders articles
+    of equal time, so a collection without one gets a hash of the text. Results per article need a unique one.
     """
     for name, own_name in (columns or {}).items():
         if own_name is None:

@@ -5,7 +5,7 @@ A row holds the published fields and the tallies behind them, so one write moves
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.functions import as_count
@@ -87,24 +87,25 @@ class VolumeHistogram:
 
     def __init__(self, spark: SparkSession, path: str):
         self._versions = BatchTable(spark, path)
-        self._known: tuple[int, float | None] = (-1, None)
+        self._latest: dict[int, float | None] = {}
 
     def apply(self, batch: int, summaries: DataFrame) -> None:
         """Move some writers from their count of ``articles_before`` to that of ``articles``."""
+        if batch in self._versions.batches:
+            return
         moves = summaries.selectExpr("stack(2, articles, 1L, articles_before, -1L) AS (articles, writers)")
         if self._versions.batches:
             moves = moves.unionByName(self._versions.read(self._versions.batches[-1:]))
-        histogram = moves.groupBy("articles").agg(F.sum("writers").alias("writers"))
-        self._versions.append(batch, histogram.where("articles > 0 AND writers > 0"))
+        histogram = moves.where("articles > 0").groupBy("articles").agg(F.sum("writers").alias("writers"))
+        found = Observation()
+        self._versions.append(batch, histogram.where("writers > 0").observe(found, histogram_threshold()))
+        self._latest = {batch: found.get["threshold"]}
 
     def threshold(self, batch: int) -> float | None:
-        """The threshold of the volume rule after a batch."""
-        if batch < 0:
-            return None
-        if self._known[0] != batch:
-            histogram = self._versions.read([batch]).coalesce(1)
-            self._known = (batch, histogram.agg(histogram_threshold()).first().threshold)
-        return self._known[1]
+        """The threshold of the volume rule after a batch. Only after a restart does it have to be read."""
+        if batch < 0 or batch in self._latest:
+            return self._latest.get(batch)
+        return self._versions.read([batch]).agg(histogram_threshold()).first().threshold
 
 
 def _with_threshold(rows: DataFrame, threshold: float | None) -> DataFrame:

@@ -28,11 +28,12 @@ def replay(
     place; one with too few is first cut into more, in a workspace.
     """
     table = spark.read.schema(schema).parquet(path).select(*columns)
-    if len(table.inputFiles()) < batches:
+    files = len(table.inputFiles())
+    if files < batches:
         path = Workspace(spark, "replay").path("files")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    return watch_folder(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return watch_folder(spark, path, table.schema, math.ceil(files / batches))
 
 
 def start(

@@ -49,19 +49,25 @@ class Workspace:
         """A path inside the workspace."""
         return f"{self._folder}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as a table that is read back from the workspace."""
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` now and return them as a table that is read back from the workspace.
+
+        A loop passes the table of its previous pass as ``replacing``, to ``discard`` it afterwards.
+        """
         path = self.path(uuid.uuid4().hex)
         rows.write.parquet(path)
         table = self.spark.read.schema(rows.schema).parquet(path)
         self._kept[table] = path
+        self.discard(replacing)
         return table
 
-    def keep_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def keep_measured(
+        self, rows: DataFrame, /, replacing: DataFrame | None = None, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and evaluate some aggregates over the rows in the same pass."""
         observation = Observation()
         aggregates = [value.alias(name) for name, value in measures.items()]
-        return self.keep(rows.observe(observation, *aggregates)), observation.get
+        return self.keep(rows.observe(observation, *aggregates), replacing), observation.get
 
     def keep_divided(self, rows: DataFrame, column: str) -> dict[str, DataFrame]:
         """Like ``keep``, but as one table for each of the few values of a column, which are given as text."""

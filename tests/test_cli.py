@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -87,6 +89,11 @@ def test_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_catalogue_names_every_query():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text().split("\n## ", 1)[1]
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)
+
+
 @pytest.mark.parametrize(
     "arguments",
     ["stream alerts a b", "profile a b --start-from c", "profile a b --column x=y", "backfill a b --last 3"],
