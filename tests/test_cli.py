@@ -82,6 +82,11 @@ def test_query(spark, tmp_path, source, target):
     assert tuples(spark.read.parquet(target)) == [("Ada", 2), ("Bo", 1)]
 
 
+def test_the_preferred_settings_yield_to_those_of_the_caller(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
