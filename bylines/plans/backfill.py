@@ -38,7 +38,8 @@ def backfill_months(
     months = F.collect_set(F.coalesce(F.col("month").cast("string"), F.lit(_UNDATED))).alias("months")
     # Rebalancing gives a small month one file and still splits a large one among many tasks.
     writer = metrics.hint("rebalance", "month").observe(written, months).write.partitionBy("month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    # In capitals, because Spark converts the value by the JVM's locale, which fails in Turkish.
+    writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(target)
 
     # The write replaces only months that have rows; one that has lost all its articles is emptied here.
     for month in set(folders.partitions(spark, target, "month")) - set(written.get["months"]):
