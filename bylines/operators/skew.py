@@ -22,7 +22,7 @@ _BYTES_PER_FIELD = 16
 
 
 class Lookup:
-    """A flat table with one or few rows per ``key``, computed once, to be joined to tables that have many.
+    """A table with one or few rows per ``key``, computed once, to be joined to tables that have many.
 
     Its column ``matches`` tells about how many that will be for each key.
     """
@@ -118,5 +118,11 @@ def _salted(
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts]))
+    """An upper bound on a row's size. Inside a nested value, eight bytes take at least two characters of JSON."""
+    sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif kind.startswith(("array", "struct", "map")):
+            sizes.append(f"4L * coalesce(octet_length(to_json(`{name}`)), 0)")
+    return F.expr(" + ".join(sizes))

@@ -15,14 +15,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it, however the two are written."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme and without a final slash."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
-    def in_full(name: str) -> str:
-        file_system, hadoop_path = resolve(spark, name)
-        return file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/"
 
-    return in_full(path).startswith(in_full(folder))
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are written."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
