@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 # Vectorised code needs tens of bytes per byte of text, so it never gets one of Spark's batches whole.
 PORTION_BYTES = 2**20
 
+_ROWS_PER_CALL = 1024
 _ROWS_PER_BATCH = 256
 
 
@@ -33,8 +34,8 @@ def map_column(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for portion in portions(batch, max_bytes):
-                yield function(portion)
+            for start in range(0, len(batch), _ROWS_PER_CALL):
+                yield from map(function, portions(batch.slice(start, _ROWS_PER_CALL), max_bytes))
 
     return F.arrow_udf(apply, from_arrow_type(result))(column)
 

@@ -1,6 +1,8 @@
 """The operators with their production settings, on the tables of a data folder."""
 
+import os
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,20 @@ from bylines.llm import warc
 from bylines.llm.chat import format_conversations
 from bylines.llm.exact_dedup import exact_duplicates
 from bylines.llm.mixing import mix_sources
+from bylines.llm.near_dedup import near_duplicates
+from bylines.llm.quality import fit_quality, score_quality
 from bylines.llm.secret_scan import BASE_RULES, find_secrets
+from bylines.llm.supervision import is_held_out
+from bylines.llm.tokens import UnigramTokenizer, encode_documents
+from bylines.llm.top_k import quantised, top_inner_products
+from bylines.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from bylines.sources.readers import load_table
 from bylines.workspace import Workspace
 
 SOURCE_WEIGHTS = (5, 2, 1)
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
+TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +74,51 @@ def rendered_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays of those that equal it but for white space."""
     return exact_duplicates(load_table(spark, sf_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its class of near copies: shingles of five words, and a similarity of 0.8 or more."""
+    return near_duplicates(load_table(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth id, the ten other embeddings with the highest inner product, in units of 1/1024."""
+    vectors = load_table(spark, sf_dir, "embeddings").select("vec_id", quantised(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token ids, and whether they decode to its text."""
+    return encode_documents(load_table(spark, sf_dir, "documents"), default_tokenizer())
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, learnt from the labels outside the held-out fold."""
+    documents = load_table(spark, sf_dir, "documents")
+    model = fit_quality(documents, _training_labels(spark, sf_dir, "quality"))
+    return _with_predictions(score_quality(documents, model), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt from the labels outside the held-out fold."""
+    scores = score_toxicity(load_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    return _with_predictions(scores, TOXIC_FROM, F.size("mentions").alias("n_mentions"))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model of a data folder's labels outside the held-out fold."""
+    return fit_toxicity(load_table(spark, sf_dir, "documents"), _training_labels(spark, sf_dir, "toxic"))
+
+
+def default_tokenizer(folder: str | None = None) -> UnigramTokenizer:
+    """The vocabulary of 32,000 pieces in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return UnigramTokenizer.load(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def _training_labels(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
+    return load_table(spark, sf_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _with_predictions(scores: DataFrame, threshold: float, *more: Column) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), *more)
