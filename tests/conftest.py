@@ -31,21 +31,26 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """A crawled collection of a few thousand articles, with its change feed and the other tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the test tables in sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def set_for_test(name: str, value) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield set_for_test
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
