@@ -54,7 +54,10 @@ class Mention(NamedTuple):
 
 @dataclass
 class Lexicon:
-    """Terms in lower case. From five letters on they tolerate one edit and from nine two, ``harmless`` words aside."""
+    """Terms in lower case, which tolerate one edit from five letters on, and two from nine.
+
+    A word that is ``harmless``, or has fewer than five letters itself, is never taken for a misspelling.
+    """
 
     terms: Sequence[str]
     harmless: frozenset[str] = frozenset()
@@ -69,5 +72,5 @@ class Lexicon:
         found = self._automaton.find(joined)
         rows = np.searchsorted(bounds, found.starts, side="right") - 1
         for row, offset, start, end, term, edits in np.column_stack([rows, bounds[rows], *found]).tolist():
-            if not (edits and joined[start:end].lower() in self.harmless):
+            if not edits or end - start >= 5 and joined[start:end].lower() not in self.harmless:
                 yield Mention(row, term, edits, start - offset, end - offset, self.context.score(joined, start, end))

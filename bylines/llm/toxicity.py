@@ -29,7 +29,7 @@ INSULTS = (
     "asshole", "bastard", "cretin", "dimwit", "dumbass", "halfwit", "idiot", "imbecile", "jackass", "moron", "nitwit",
     "scumbag", "stupid",
 )
-EVERYDAY_WORDS = ("boron", "bustard", "idiom", "maron", "moon", "morn", "mormon", "morton")
+EVERYDAY_WORDS = ("boron", "bustard", "idiom", "mormon", "morton")
 
 # Log odds before any label is seen: of a text without insults, and what a given insult adds.
 _PRIOR_INTERCEPT, _PRIOR_WEIGHT = -3.0, 4.0
