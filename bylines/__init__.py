@@ -1,6 +1,6 @@
 """Writer profiles and trust scores for news article collections, on PySpark."""
 
-from bylines.errors import EmptySourceError, SchemaError, SourceError
+from bylines.errors import ConvergenceError, EmptySourceError, OverlapError, SchemaError, SourceError
 from bylines.operators.profile import DOCUMENTED_OUTPUT, METRICS, build_profiles
 from bylines.operators.scoring import trust_scores
 from bylines.plans.profile_job import run_profile_job
@@ -14,9 +14,11 @@ __all__ = [
     "DOCUMENTED_INPUT",
     "DOCUMENTED_OUTPUT",
     "METRICS",
+    "ConvergenceError",
     "DocumentCollection",
     "EmptySourceError",
     "Location",
+    "OverlapError",
     "ProfileRefresh",
     "SchemaError",
     "SourceError",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bylines.catalog import QUERIES
-from bylines.errors import SourceError
+from bylines.errors import OverlapError, SourceError
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
 from bylines.operators.profile import DOCUMENTED_OUTPUT, METRICS
 from bylines.operators.scoring import trust_scores
@@ -23,12 +23,14 @@ from bylines.plans.refresh import ProfileRefresh
 from bylines.plans.validation import check_sources, split_articles
 from bylines.session import build_session
 from bylines.sources.dump import read_export
+from bylines.sources.guard import require_apart
 from bylines.sources.locations import Location
 from bylines.sources.readers import read_articles
 from bylines.sources.schema import ARTICLE_SCHEMA, CHANGE_SCHEMA, DOCUMENTED_INPUT, REQUIRED_COLUMNS, ColumnMapping
 from bylines.sources.sinks import DOCUMENT_MODES, WRITE_MODES, DocumentCollection
 from bylines.streaming import alerts, ingest, profiles, windows
 from bylines.streaming.runner import watch_folder
+from bylines.workspace import cleaning_up
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -40,6 +42,10 @@ _ARTICLE_STREAMS = {
 }
 _CHANGE_STREAMS = ("metrics", "alerts")
 
+# The arguments that name what a subcommand writes, and what it reads.
+_WRITTEN = ("target", "accepted", "quarantine", "folder", "publish")
+_READ = ("source", "export", "changes", "inbox", "articles", "start_from")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand, in the active session if there is one, and return the exit status."""
@@ -50,11 +56,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bylines").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)
-    except SourceError as error:
+        require_apart(spark, *([getattr(args, name, None) for name in names] for names in (_WRITTEN, _READ)))
+        with cleaning_up():
+            args.run(spark, args)
+    except (SourceError, OverlapError) as error:
         print(f"bylines: {error}", file=sys.stderr)
-        return 1
+        return 1 if isinstance(error, SourceError) else 2
     return 0
 
 
@@ -72,6 +81,7 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
         last_n=args.last_texts,
         columns=_columns(args),
         output_names=DOCUMENTED_OUTPUT if args.documented_output else None,
+        changes=args.changes,
     )
 
 
@@ -179,6 +189,7 @@ def _parser() -> ArgumentParser:
     profile.add_argument("target", help='where the profiles go; "" for a connector without paths')
     profile.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
     profile.add_argument("--start-from", metavar="TABLE", help="documents that a new upsert or replace target holds")
+    profile.add_argument("--changes", metavar="TABLE", help="a change feed to apply to the source first")
     profile.add_argument("--target-format", default="parquet")
     _add_pairs(profile, "--target-option", "an option of the writer")
     profile.add_argument("--metrics", nargs="+", choices=METRICS, default=METRICS)

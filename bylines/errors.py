@@ -1,4 +1,4 @@
-"""Errors that a job raises before it writes anything."""
+"""Errors that a job raises before it writes its result."""
 
 from collections.abc import Mapping, Sequence
 
@@ -22,3 +22,11 @@ class SchemaError(SourceError):
         problems = [f"{name} is missing" for name in self.missing]
         problems += [f"{name} has the wrong type {found}" for name, found in self.mistyped.items()]
         return "not an article collection: " + ", ".join(problems)
+
+
+class OverlapError(ValueError):
+    """Writing a target would delete or spoil something else that the job needs."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative search reached its safety limit before it settled."""

@@ -19,6 +19,12 @@ def latest_changes(changes: DataFrame, *groups: str) -> DataFrame:
     return top_rows(versions, ["_id", *groups], [F.desc("change_id")], 1).drop("place")
 
 
+def with_changes(articles: DataFrame, changes: DataFrame) -> DataFrame:
+    """The digests of a collection after its changes."""
+    unchanged = digests(articles).join(changes.select("_id").distinct(), "_id", "left_anti")
+    return unchanged.unionByName(latest_changes(changes).drop("change_id"))
+
+
 def latest_crawls(articles: DataFrame) -> DataFrame:
     """The digest of each page's latest crawl, ties going to the highest id.
 

@@ -9,6 +9,7 @@ from bylines.functions import utc_instant, utc_month
 from bylines.operators.listings import listings
 from bylines.operators.metrics import key_figures
 from bylines.sources import folders
+from bylines.sources.guard import require_apart
 
 # The folder name that Spark gives to the partition of a null value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -30,6 +31,7 @@ def backfill_months(
     month includes them.
     """
     spark = articles.sparkSession
+    require_apart(spark, [target], [articles])
     start = first and first.replace(day=1)
     end = last and (last.replace(day=1) + timedelta(days=31)).replace(day=1)
     metrics = monthly_metrics(articles.where(_written_between(start, end)))

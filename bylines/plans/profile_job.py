@@ -10,8 +10,9 @@ from bylines.operators.listings import digests, per_listing
 from bylines.operators.metrics import DEFAULT_LAST_TEXTS
 from bylines.operators.profile import METRICS, profiles_of_listings
 from bylines.operators.ranking import top_rows
-from bylines.sources import folders
+from bylines.operators.versions import with_changes
 from bylines.sources.dump import bad_lines, good_lines, parse_lines
+from bylines.sources.guard import require_apart
 from bylines.sources.locations import Location
 from bylines.sources.readers import read_articles
 from bylines.sources.schema import ColumnMapping
@@ -29,18 +30,20 @@ def run_profile_job(
     last_n: int = DEFAULT_LAST_TEXTS,
     columns: ColumnMapping | None = None,
     output_names: Mapping[str, str] | None = None,
+    changes: Location | str | None = None,
 ) -> DataFrame:
     """Read and check ``source``, save one profile per writer to ``target`` and return the target.
 
     An empty or unfit source raises a ``SourceError`` and leaves the target alone. ``columns`` adapts a
     source in another layout. ``output_names`` renames fields and puts them first, in its own order.
+    ``changes`` is a change feed to apply to the source first.
     """
     source, target = Location.of(source), Location.of(target)
-    if mode == "overwrite" and source.path and target.path and folders.contains(spark, target.path, source.path):
-        raise ValueError(f"overwriting {target.path} would delete the source")
-    articles = digests(read_articles(spark, source, columns))
-    if "score" in metrics and not source.is_columnar:
-        # The threshold takes a second look at the bylines, which would mean parsing or fetching everything again.
+    collection = read_articles(spark, source, columns)
+    require_apart(spark, [target], [source, collection, changes])
+    articles = with_changes(collection, Location.of(changes).read(spark)) if changes else digests(collection)
+    if "score" in metrics and (changes or not source.is_columnar):
+        # The threshold takes a second look at the bylines, which would mean parsing or joining everything again.
         articles = Workspace(spark, "digests").keep(articles)
     profiles = profiles_of_listings(per_listing(articles), metrics, last_n)
     if output_names:
@@ -55,6 +58,7 @@ def run_export_job(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     The last good line of each id is the article. Bad lines go unchanged to the Parquet table
     ``quarantine``. If no line is good, ``EmptySourceError`` is raised before either is written.
     """
+    require_apart(lines.sparkSession, [target, quarantine], [lines])
     # Parsing is the costly step, so it is done once and only its narrow result is kept.
     parsed, found = Workspace(lines.sparkSession, "export").keep_measured(
         digests(parse_lines(lines), "line_id", "file_name", "good", "raw_json"), good=F.count_if("good")

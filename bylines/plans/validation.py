@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.errors import SourceError
+from bylines.sources.guard import require_apart
 from bylines.sources.locations import Location
 from bylines.sources.readers import accept, open_collection
 from bylines.sources.schema import BYLINE, OK, column_status, require_columns
@@ -64,6 +65,7 @@ def split_articles(articles: DataFrame, accepted: Location | str, quarantine: Lo
     Both are overwritten, so a rerun adds no repeats. Returns the quarantine as written.
     """
     require_columns(articles)
+    require_apart(articles.sparkSession, [accepted, quarantine], [articles])
     incomplete = F.expr(" OR ".join(f"({test})" for test in QUARANTINE_REASONS.values()))
     reasons = F.array(*(F.when(F.expr(test), reason) for reason, test in QUARANTINE_REASONS.items()))
     rejected = articles.where(incomplete).withColumn("reasons", F.array_compact(reasons))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions import utc_month
 from bylines.operators.listings import listings, signatures
+from bylines.sources.guard import require_apart
 from bylines.sources.locations import Location
 
 # 2**13 registers: at most about 8 KiB per summary, with a standard error of 1.2%.
@@ -17,6 +18,7 @@ _QUANTILE_ACCURACY = 1000
 
 def write_source_summaries(articles: DataFrame, target: Location | str) -> DataFrame:
     """Store a link count and a HyperLogLog sketch per writer and UTC month of crawling; return the table."""
+    require_apart(articles.sparkSession, [target], [articles])
     signed = signatures(articles, utc_month("crawl_time").alias("month"), "links")
     cited = signed.select("author", "month", F.explode_outer("links").alias("link"))
     # The sketch would skip an empty string, so it is given hashes.

@@ -21,9 +21,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it, however the two are written."""
-    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+def uri(spark: SparkSession, path: str) -> str:
+    """A path in full, with special characters escaped."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from bylines.sources import folders
 from bylines.sources.locations import MONGODB, Location
-from bylines.sources.tables import BatchTable
 
 # Spark's own modes, which treat the target as a whole.
 TABLE_MODES = ("overwrite", "append", "error", "ignore")
@@ -33,43 +32,69 @@ def replace_documents(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 class DocumentCollection:
-    """Documents with a unique ``_id``, kept as Parquet.
+    """Documents with a unique ``_id``, in a plain Parquet table that any application can read or may have written.
 
-    The collection may hold fields that exist nowhere else, so a save never rewrites it in place: it adds a
-    whole new version beside the old one. Other applications read the newest finished ``batch=N`` folder.
+    The table may hold fields that exist nowhere else, so it is overwritten only once its next state is complete in
+    the folder ``PATH.pending``. That copy is removed when the save ends. If a stop comes in between, the next save
+    finds it and first finishes the job.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        if any(name.endswith(".parquet") for name in folders.entries(spark, path)):
-            raise ValueError(f"{path} is a plain table; start a document collection from it in a new folder")
-        self._versions = BatchTable(spark, path)
+        self._spark, self._path = spark, folders.qualified(spark, path)
+        self._pending = f"{self._path}.pending"
 
     def start_from(self, documents: DataFrame) -> None:
         """Fill a new collection. Does nothing if it has been started before."""
-        if not self._versions.batches:
-            self._versions.append(0, documents)
+        self.recover()
+        if not self._is_started():
+            self._publish(documents)
 
     def save(self, documents: DataFrame, replace: bool = False) -> None:
         """Insert new documents, and update or ``replace`` those whose ``_id`` is stored."""
-        if not self._versions.batches:
-            return self.start_from(documents)
+        self.recover()
         merge = replace_documents if replace else update_documents
-        self._versions.append(self._versions.batches[-1] + 1, merge(self.read(), documents))
+        self._publish(merge(self.read(), documents) if self._is_started() else documents)
 
     def read(self) -> DataFrame:
-        """The current documents."""
-        return self._versions.read(self._versions.batches[-1:])
+        """The current documents. Unlike a plain read, this also finds them all right after a stop."""
+        return self._spark.read.parquet(self._pending if self._is_interrupted() else self._path, mergeSchema=True)
+
+    def recover(self) -> None:
+        """Finish a save that was stopped after its copy was complete."""
+        if self._is_interrupted():
+            self._copy_over(self.read())
+
+    def _publish(self, documents: DataFrame) -> None:
+        writer = documents.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(self._pending)
+        self._copy_over(self._spark.read.schema(documents.schema).parquet(self._pending))
+        file_system, own_copy = folders.resolve(self._spark, self._pending)
+        file_system.delete(own_copy.suffix("/_SUCCESS"), False)
+        file_system.delete(own_copy, True)
+
+    def _copy_over(self, pending: DataFrame) -> None:
+        pending.write.mode("overwrite").parquet(self._path)
+        folders.mark(self._spark, f"{self._pending}/_PUBLISHED")
+
+    def _is_interrupted(self) -> bool:
+        entries = folders.entries(self._spark, self._pending)
+        return "_SUCCESS" in entries and "_PUBLISHED" not in entries
+
+    def _is_started(self) -> bool:
+        return any(not name.startswith(("_", ".")) for name in folders.entries(self._spark, self._path))
 
 
 def save_profiles(profiles: DataFrame, target: Location | str, mode: str = "overwrite") -> DataFrame:
     """Write profiles in one of ``WRITE_MODES`` and return the target as it is afterwards.
 
-    ``upsert`` and ``replace`` need a MongoDB collection or the folder of a ``DocumentCollection``.
+    ``upsert`` and ``replace`` need a Parquet table or a MongoDB collection. Modes may follow each other freely.
     """
     spark, target = profiles.sparkSession, Location.of(target)
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; choose from {', '.join(WRITE_MODES)}")
     if mode in TABLE_MODES:
+        if target.format == "parquet":
+            DocumentCollection(spark, target.path).recover()
         target.write(profiles, mode)
         return target.read(spark, profiles.schema)
     if target.format == MONGODB:

@@ -4,8 +4,13 @@ Writing a result that is read several times cuts its lineage in a way that survi
 executor. It also tells Spark the result's true size, so a later join broadcasts it only if it is small.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +19,8 @@ from bylines.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -23,21 +30,33 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bylines-"))
+    own_folder = tempfile.mkdtemp(prefix="bylines-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """Delete, when the block ends, every workspace that it opens. Results must be written or collected within it."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
 class Workspace:
     """A new folder for one run of one job.
 
-    Returned DataFrames may read from it, so it outlives the call; expire old folders by age. Used in a
-    ``with`` block, it is scratch space and deletes itself at the end.
+    Returned DataFrames may read from it, so it outlives the call, up to the end of a ``cleaning_up``
+    block. Used in a ``with`` block of its own, it is scratch space and deletes itself at the end.
     """
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self._folder = f"{shared_folder(spark)}/bylines/{label}-{uuid.uuid4().hex}"
         self._kept: dict[DataFrame, str] = {}
+        if cleanups := _cleanups.get():
+            cleanups.enter_context(self)
 
     def __enter__(self) -> "Workspace":
         return self

@@ -12,6 +12,7 @@ from bylines import (
     DocumentCollection,
     EmptySourceError,
     Location,
+    OverlapError,
     SchemaError,
     as_articles,
     build_profiles,
@@ -20,6 +21,10 @@ from bylines import (
     run_profile_job,
     save_profiles,
 )
+from bylines.plans.backfill import backfill_months
+from bylines.plans.profile_job import run_export_job
+from bylines.plans.validation import split_articles
+from bylines.reports.sketches import write_source_summaries
 from bylines.sources.schema import ARTICLE_SCHEMA, REQUIRED_COLUMNS
 from tests.odd_tables import odd_articles
 from tests.support import article, articles_of, assert_same_rows, at, table_of, tuples, write_file
@@ -113,25 +118,63 @@ def test_table_modes(spark, tmp_path):
     assert counts == [1, 2, 2, 1]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         save_profiles(fresh, target, "error")
-    with pytest.raises(ValueError, match="plain table"):
-        save_profiles(fresh, target, "upsert")
     with pytest.raises(ValueError, match="unknown write mode"):
         save_profiles(fresh, target, "merge")
 
 
+def test_modes_follow_each_other_on_one_plain_table(spark, tmp_path):
+    target = str(tmp_path / "profiles")
+    steps = [("overwrite", "Ada"), ("upsert", "Bo"), ("append", "Cy"), ("upsert", "Cy"), ("replace", "Bo")]
+    for articles, (mode, name) in enumerate(steps, 1):
+        save_profiles(table_of(spark, [(name, articles, 70.0)], FRESH), target, mode)
+    assert tuples(spark.read.parquet(target), "_id", "articles") == [("Ada", 1), ("Bo", 5), ("Cy", 4)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["profiles"]
+
+
 @pytest.mark.parametrize(("mode", "bio"), [("upsert", "about Ada"), ("replace", None)])
-def test_saving_documents_twice_or_after_a_stop_gives_the_same_target(spark, tmp_path, stopped_at_write, mode, bio):
+def test_saving_documents_twice_or_after_a_stop_gives_the_same_target(spark, tmp_path, mode, bio):
     target, stored = str(tmp_path / "documents"), [("Ada", 5.0, "about Ada"), ("Cy", 6.0, "about Cy")]
     DocumentCollection(spark, target).start_from(table_of(spark, stored, STORED))
     fresh = table_of(spark, [("Ada", 2, None), ("Bo", 1, 70.0)], FRESH)
+    expected = [("Ada", 2, None, bio), ("Bo", 1, 70.0, None), ("Cy", None, 6.0, "about Cy")]
 
-    with stopped_at_write(1):
+    failing = fresh.repartition(2).where("assert_true(spark_partition_id() < 0, 'stopped while merging') IS NULL")
+    with pytest.raises(Exception, match="stopped while merging"):
+        save_profiles(failing, target, mode)
+    assert tuples(spark.read.parquet(target)) == stored
+
+    def stop_while_copying(_, pending):
+        pending.limit(1).write.mode("overwrite").parquet(target)
+        raise InterruptedError
+
+    with patch.object(DocumentCollection, "_copy_over", stop_while_copying), pytest.raises(InterruptedError):
         save_profiles(fresh, target, mode)
-    assert tuples(DocumentCollection(spark, target).read()) == stored
+    assert tuples(DocumentCollection(spark, target).read()) == expected
 
     for _ in range(2):
-        saved = save_profiles(fresh, target, mode)
-        assert tuples(saved) == [("Ada", 2, None, bio), ("Bo", 1, 70.0, None), ("Cy", None, 6.0, "about Cy")]
+        assert tuples(save_profiles(fresh, target, mode)) == tuples(spark.read.parquet(target)) == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda rows, place, other: split_articles(rows, place, other),
+        lambda rows, place, other: split_articles(rows, other, place),
+        lambda rows, place, other: split_articles(rows, other, f"{other}/quarantine"),
+        lambda rows, place, other: run_export_job(rows, place, other),
+        lambda rows, place, other: run_export_job(rows, other, place),
+        lambda rows, place, other: write_source_summaries(rows, place),
+        lambda rows, place, other: backfill_months(rows, place),
+        lambda rows, place, other: run_profile_job(rows.sparkSession, place, f"{place}/profiles", "upsert"),
+    ],
+)
+def test_no_job_writes_over_its_source_or_its_other_target(spark, tmp_path, job):
+    crawl, link = tmp_path / "the crawl", tmp_path / "link"
+    write_file(crawl / "part.parquet", [article("Ada")])
+    link.symlink_to(crawl)
+    with pytest.raises(OverlapError):
+        job(spark.read.parquet(str(crawl)), str(link), str(tmp_path / "other"))
+    assert [entry.name for entry in crawl.iterdir()] == ["part.parquet"] and not (tmp_path / "other").exists()
 
 
 @pytest.mark.parametrize(("mode", "operation"), [("upsert", "update"), ("replace", "replace")])
