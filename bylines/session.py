@@ -1,6 +1,7 @@
 """The Spark session of the command line. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +23,10 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming aggregates keep a row per group, which need not fit the heap with this store.
+}
+
+# Streaming aggregates keep a row per group, which need not fit the heap with this store.
+STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,7 +38,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("bylines").config(map={**_STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _PREFERRED.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_if_unset(spark, _PREFERRED | STATE_STORE)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give their values to those of the settings that the session leaves unset."""
+    added = _set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

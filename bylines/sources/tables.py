@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from bylines.operators.skew import join_on
 from bylines.sources import folders
+from bylines.sources.key_ranges import files_holding, index_of
 
 _BATCH = "batch"
 _REMOVED = "_removed"
@@ -36,6 +37,15 @@ class BatchTable:
         """The batches that were finished when the table was opened or have been appended since."""
         return sorted(self._finished)
 
+    @property
+    def schema(self) -> StructType:
+        """The layout of the newest batch."""
+        if not self._finished:
+            raise FileNotFoundError(f"no finished batch in {self.path}")
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(self._folder(max(self._finished))).schema
+        return self._schema
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Write a batch unless it is finished already. The remains of a broken attempt are overwritten."""
         if batch not in self._finished:
@@ -46,11 +56,7 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """Some or all finished batches, in the newest one's layout; with a ``batch`` column if ``numbered``."""
-        if not self._finished:
-            raise FileNotFoundError(f"no finished batch in {self.path}")
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(self._folder(max(self._finished))).schema
-        reader = self.spark.read.schema(self._schema)
+        reader = self.spark.read.schema(self.schema)
         if numbered:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*map(self._folder, self.batches if batches is None else batches))
@@ -63,15 +69,23 @@ class KeyedTable:
     """A table with one row per key, in which each batch replaces some rows. Null is a key like any other.
 
     A batch writes only the keys that it changes. Reading lays these updates over the latest snapshot, and
-    after ``snapshot_every`` updates a new snapshot is written. Anything older than the snapshot before
-    that may be expired.
+    after ``snapshot_every`` updates they are merged into a new one.
+
+    An ``indexed`` table sorts its snapshots by key and notes each file's range. A look-up then reads, and a
+    merge rewrites, only the files that hold the keys concerned. Without the index, anything older than the
+    snapshot before the latest may be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 24):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 24, indexed: bool = False
+    ):
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self._path, self._is_indexed = path, indexed
         self._snapshots = BatchTable(spark, f"{path}/snapshots")
         self._updates = BatchTable(spark, f"{path}/updates")
+        self._rewrites = BatchTable(spark, f"{path}/rewrites")
+        self._indexes = BatchTable(spark, f"{path}/indexes")
 
     @property
     def last_batch(self) -> int:
@@ -83,26 +97,22 @@ class KeyedTable:
         if batch <= self.last_batch:
             return
         if self.last_batch < 0:
-            self._snapshots.append(batch, rows.where(f"NOT ({remove})"))
-            return
+            return self._write_snapshot(batch, rows.where(f"NOT ({remove})"))
         self._updates.append(batch, rows.selectExpr("*", f"{remove} AS {_REMOVED}"))
         if len(self._recent_updates()) >= self.snapshot_every:
-            self._snapshots.append(batch, self.read())
+            self._merge_updates(batch)
 
     def read(self) -> DataFrame:
-        """The current rows. Only the updates are compared by age; the snapshot is just filtered."""
-        if not self._recent_updates():
-            return self._snapshot()
-        updates = self._updates.read(self._recent_updates(), numbered=True)
-        untouched = join_on(self._snapshot(), updates.select(*self.key), *self.key, how="left_anti")
-        return untouched.unionByName(self._newest(updates))
+        """The current rows."""
+        return self._updated(self._snapshot())
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys, which may repeat."""
         wanted = keys.select(*self.key).distinct()
+        snapshot = self._snapshot(keys)
         if not self._recent_updates():
-            return join_on(self._snapshot(), wanted, *self.key, how="left_semi")
-        oldest = self._snapshot().selectExpr("*", f"false AS {_REMOVED}", f"-1 AS {_BATCH}")
+            return join_on(snapshot, wanted, *self.key, how="left_semi")
+        oldest = snapshot.selectExpr("*", f"false AS {_REMOVED}", f"-1 AS {_BATCH}")
         history = oldest.unionByName(self._updates.read(self._recent_updates(), numbered=True))
         return self._newest(join_on(history, wanted, *self.key, how="left_semi"))
 
@@ -112,12 +122,54 @@ class KeyedTable:
             return self._snapshot()
         return self._updates.read([self.last_batch]).where(f"NOT {_REMOVED}").drop(_REMOVED)
 
-    def _snapshot(self) -> DataFrame:
-        return self._snapshots.read(self._snapshots.batches[-1:])
+    def _write_snapshot(self, batch: int, rows: DataFrame) -> None:
+        self._snapshots.append(batch, self._sorted(rows) if self._is_indexed else rows)
+        if self._is_indexed and len((written := self._snapshots.read([batch])).inputFiles()) > 1:
+            self._indexes.append(batch, index_of(written, self.key))
+
+    def _merge_updates(self, batch: int) -> None:
+        """Rewritten files count only once the index that names them is finished."""
+        index = self._index()
+        if index is None:
+            return self._write_snapshot(batch, self.read())
+        touched = files_holding(self._updates.read(self._recent_updates()), self.key, index)
+        untouched = index.where(~F.col("file").isin(touched))
+        if untouched.isEmpty():
+            return self._write_snapshot(batch, self.read())
+        self._rewrites.append(batch, self._sorted(self._updated(self._files(touched))))
+        self._indexes.append(batch, untouched.union(index_of(self._rewrites.read([batch]), self.key, index)))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+
+    def _merged_up_to(self) -> int:
+        return max([*self._snapshots.batches, *self._indexes.batches], default=-1)
+
+    def _index(self) -> DataFrame | None:
+        return self._indexes.read([self._merged_up_to()]) if self._merged_up_to() in self._indexes.batches else None
+
+    def _snapshot(self, keys: DataFrame | None = None) -> DataFrame:
+        """The latest snapshot, or enough of it to hold some keys."""
+        index = self._index()
+        if index is None:
+            return self._snapshots.read(self._snapshots.batches[-1:])
+        return self._files(files_holding(index.select("low.*") if keys is None else keys, self.key, index))
+
+    def _files(self, names: Sequence[str]) -> DataFrame:
+        reader = self._snapshots.spark.read.schema(self._snapshots.schema)
+        return reader.parquet(*(f"{self._path}/{name}" for name in names))
+
+    def _updated(self, snapshot: DataFrame) -> DataFrame:
+        """Only the updates are compared by age; the snapshot is just filtered."""
+        if not self._recent_updates():
+            return snapshot
+        updates = self._updates.read(self._recent_updates(), numbered=True)
+        untouched = join_on(snapshot, updates.select(*self.key), *self.key, how="left_anti")
+        return untouched.unionByName(self._newest(updates))
 
     def _recent_updates(self) -> list[int]:
-        snapshot = max(self._snapshots.batches, default=-1)
-        return [batch for batch in self._updates.batches if batch > snapshot]
+        merged = self._merged_up_to()
+        return [batch for batch in self._updates.batches if batch > merged]
 
     def _newest(self, history: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))

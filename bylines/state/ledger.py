@@ -17,7 +17,7 @@ class ArticleLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["_id"])
+        self._table = KeyedTable(spark, path, ["_id"], indexed=True)
 
     @property
     def last_batch(self) -> int:
@@ -34,7 +34,7 @@ class ArticleLedger:
         """The rows to ``record`` if the changes are applied period by period, each with its ``period``.
 
         A change takes effect only if it is newer than the stored version and than all changes of earlier
-        periods, so repeated and outdated ones yield nothing. One scan of the ledger serves all periods, and
+        periods, so repeated and outdated ones yield nothing. One look-up serves all periods, and
         an article brings one row per period into the window, however often it changed.
         """
         stored = self._table.look_up(changes).drop("replaced")

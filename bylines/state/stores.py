@@ -28,7 +28,7 @@ class MetricStore:
     _FIELDS = ("author", "articles", "avg_words", "avg_sources", "avg_sentiment", "last_time")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, f"{folder}/metrics", ["author"])
+        self._table = KeyedTable(spark, f"{folder}/metrics", ["author"], indexed=True)
 
     def apply(self, batch: int, movements: DataFrame, ledger: ArticleLedger | None = None) -> None:
         """Upsert or remove the writers of some listings with a ``weight``; see ``updated_summaries``."""
@@ -48,7 +48,7 @@ class ProfileStore:
     """Full profiles. After every batch they equal those of a full run. Keep ``last_n`` fixed for a folder."""
 
     def __init__(self, spark: SparkSession, folder: str, last_n: int = DEFAULT_LAST_TEXTS):
-        self._table = KeyedTable(spark, f"{folder}/profiles", ["_id"])
+        self._table = KeyedTable(spark, f"{folder}/profiles", ["_id"], indexed=True)
         self._volumes = VolumeHistogram(spark, f"{folder}/volumes")
         self._facets = Facets(last_n=last_n)
         self._fields = profile_fields(last_n=last_n)

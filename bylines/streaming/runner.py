@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from bylines.session import STATE_STORE, preferring
+from bylines.sources import folders
 from bylines.sources.tables import KeyedTable
 from bylines.workspace import Workspace
 
 REPLAY_BATCHES = 3
+# A replayed batch holds at most this much stored data for each core of the cluster, or else a single file.
+REPLAY_BYTES_PER_CORE = 2**28
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -24,16 +28,15 @@ def replay(
 ) -> DataFrame:
     """Some ``columns`` of a stored Parquet table as a stream, to fill a streaming job's tables from history.
 
-    A file is the smallest thing that can arrive. A table with enough files for the ``batches`` is read in
-    place; one with too few is first cut into more, in a workspace.
+    It comes in at least ``batches`` batches, and in more if they would be too large. A file is the smallest thing
+    that can arrive, so a table with too few is first cut into more, in a workspace.
     """
     table = spark.read.schema(schema).parquet(path).select(*columns)
-    files = len(table.inputFiles())
-    if files < batches:
+    if len(table.inputFiles()) < batches:
         path = Workspace(spark, "replay").path("files")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return watch_folder(spark, path, table.schema, math.ceil(files / batches))
+    limit = min(folders.size(spark, path) // batches, REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max(limit, 1)).parquet(path)
 
 
 def start(
@@ -64,7 +67,8 @@ def start_upserts(aggregate: DataFrame, folder: str, table: KeyedTable, every: s
             # The rows are stored already, but Spark saves the aggregate's state only if they are computed.
             rows.write.format("noop").mode("append").save()
 
-    return start(aggregate, folder, write_batch, every, output_mode="update")
+    with preferring(aggregate.sparkSession, STATE_STORE):
+        return start(aggregate, folder, write_batch, every, output_mode="update")
 
 
 @contextmanager

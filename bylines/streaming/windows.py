@@ -1,7 +1,6 @@
 """Figures over event time, kept by Spark's stateful aggregation and corrected by late articles.
 
-The state has one row per group, so a large deployment should use the RocksDB state store, as the command
-line does.
+The state has one row per group, and is kept in RocksDB unless the session names another store.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from bylines.sources.tables import BatchTable, KeyedTable
-from bylines.workspace import Workspace, shared_folder
+from bylines.workspace import Workspace, cleaning_up, shared_folder
 from tests.support import table_of, tuples
 
 PAIRS = "key string, value int"
@@ -38,6 +38,43 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["batch=0", "batch=3"]
 
 
+def test_an_indexed_table_reads_and_rewrites_only_the_files_concerned(spark, tmp_path, setting, stopped_at_write):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.shuffle.partitions", 8)
+
+    def table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=1, indexed=True)
+
+    def upsert(batch: int, rows: dict) -> None:
+        expected.update(rows)
+        table().upsert(batch, table_of(spark, list(rows.items()), PAIRS), remove="value = 0")
+
+    expected = {}
+    upsert(0, {f"k{number:03}": 1 for number in range(400)})
+    first_files = set(table().read().inputFiles())
+    found = table().look_up(table_of(spark, [("k210",), ("k211",)], "key string"))
+    assert len(first_files) == 8 and len(found.inputFiles()) == 1 and tuples(found) == [("k210", 1), ("k211", 1)]
+
+    upsert(1, {None: 2, "k000": 0, "k399": 2, "z": 2})
+    assert len(first_files & set(table().read().inputFiles())) == 6
+    with stopped_at_write(3):
+        upsert(2, {f"k{number:03}": 0 for number in range(90, 210)})
+    setting("spark.sql.shuffle.partitions", 1)
+    upsert(3, {"a": 3, "k150": 3, "k390": 3})
+    current = sorted(((key, value) for key, value in expected.items() if value), key=lambda pair: pair[0] or "")
+    assert tuples(table().read()) == current
+    for keys in ([None, "k100", "k150"], ["k275"], ["k390", "z"]):
+        wanted = table_of(spark, [(key,) for key in keys], "key string")
+        assert tuples(table().look_up(wanted)) == [pair for pair in current if pair[0] in keys]
+
+
+def test_cleaning_up_deletes_the_workspaces_of_its_block(spark):
+    earlier = Workspace(spark, "earlier").keep(spark.range(3))
+    with cleaning_up():
+        (file,) = Workspace(spark, "own").keep(spark.range(0, 1, 1, 1)).inputFiles()
+    assert not Path(file.removeprefix("file://")).parent.parent.exists() and earlier.count() == 3
+
+
 def test_a_workspace_deletes_only_what_it_wrote(spark):
     theirs = Workspace(spark, "other").keep(spark.range(3))
     with Workspace(spark, "own") as own:
