@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from bylines.functions import list_size, or_empty, utc_instant, words_of
 
 
+def base_words() -> Column:
+    """An article's base forms; failing those the words of its text, and failing those the words of its title."""
+    choices = (F.array_compact("lemmatizer"), words_of("text"))
+    return F.coalesce(*(F.when(F.size(words) > 0, words) for words in choices), words_of("title"))
+
+
 def content_words(*tags: str) -> Column:
     """What an article is about: the words of its whole text, its title and some lists of ``tags``, with repeats.
 
@@ -30,6 +36,9 @@ def crawled_before(day: date) -> Column:
 
 
 def on_all_cores(articles: DataFrame) -> DataFrame:
-    """Spread a collection with fewer files than the cluster has cores, ahead of costly work per row."""
+    """Spread a collection with fewer files than the cluster has cores, ahead of costly work per row.
+
+    Only for work whose result is the same for any partitions.
+    """
     cores = articles.sparkSession.sparkContext.defaultParallelism
     return articles.repartition(cores, "_id") if 0 < len(articles.inputFiles()) < cores else articles

@@ -1,73 +1,64 @@
 """Topics learnt from the articles' base words, independent of how sites name their departments."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.functions import distinct_values
-from bylines.learning.features import on_all_cores
+from bylines.learning.clustering import fit_kmeans
+from bylines.learning.features import base_words
 from bylines.operators.listings import per_signature
+from bylines.operators.ranking import top_rows
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
-# The size of the model, which holds one number per topic and word.
-VOCABULARY_WORDS = 50_000
-# A word says nothing about topics if it is in fewer articles than the first, or a larger share than the second.
+# Every word is hashed to one of so many dimensions, which fixes the model's size for any vocabulary.
+DIMENSIONS = 2**16
+# A word says little about topics if it is in fewer articles than the first, or a larger share than the second.
 MIN_ARTICLES = 3
 MAX_SHARE = 0.25
+# Such a word keeps this much of its weight, so it decides only for articles that have no others.
+_FAINT = 0.01
 _KEYWORDS = 8
 
-_RESULT = "author string, topic int, keywords array<string>, articles bigint, share double"
-
 
 def topic_mix(articles: DataFrame, topics: int = 20, max_share: float = MAX_SHARE, seed: int = 7) -> DataFrame:
     """For each writer and topic that they cover: its ``keywords``, their ``articles`` on it and the ``share``.
 
-    A topic is a cluster of articles whose words, weighted by rarity, point the same way; k-means finds them
-    in passes over all articles. A writer's shares add up to 1. Articles without a word of the vocabulary
-    have no topic, and there are no topics unless at least two articles differ.
+    A topic is a cluster of articles whose words, weighted by rarity, point the same way; k-means finds them in passes
+    over all articles. Every article with any word has a topic, and a writer's shares add up to 1. A word counts once
+    per article, which keeps a very long text from making a topic of its own.
     """
     spark = articles.sparkSession
-    rarities = _vocabulary(articles, max_share)
-    if not rarities:
-        return spark.createDataFrame([], _RESULT)
-    vectors, seen = Workspace(spark, "topics").keep_measured(
-        _vectors(articles, rarities), varied=F.min(_word_numbers()) != F.max(_word_numbers())
-    )
-    if not seen["varied"]:
-        return spark.createDataFrame([], _RESULT)
-
-    corpus = vectors.where(_word_numbers().isNotNull())
-    model = KMeans(k=topics, distanceMeasure="cosine", tol=1e-3, seed=seed, predictionCol="topic").fit(corpus)
-    words = list(rarities)
-    keywords = [
-        [words[number] for number in (-centre).argsort()[:_KEYWORDS] if centre[number] > 0]
-        for centre in model.clusterCenters()
-    ]
+    worded = articles.select("_id", BYLINE, F.array_distinct(base_words()).alias("words")).where("size(words) > 0")
+    with Workspace(spark, "topic-search") as scratch:
+        assigned = scratch.keep(_assign(worded, topics, max_share, seed, scratch).select(BYLINE, "words", "topic"))
+        counts = per_signature(assigned).groupBy("author", "topic").agg(F.count("*").alias("articles"))
+        share = F.expr("articles / sum(articles) OVER (PARTITION BY author) AS share")
+        mix = counts.join(F.broadcast(_keywords(assigned)), "topic")
+        return Workspace(spark, "topics").keep(mix.select("author", "topic", "keywords", "articles", share))
 
-    counts = per_signature(model.transform(corpus)).groupBy("author", "topic").agg(F.count("*").alias("articles"))
-    share = F.expr("articles / sum(articles) OVER (PARTITION BY author) AS share")
-    return counts.select("author", "topic", F.get(F.lit(keywords), "topic").alias("keywords"), "articles", share)
-
-
-def _vocabulary(articles: DataFrame, max_share: float) -> dict[str, float]:
-    """The commonest useful words, each with its inverse document frequency."""
-    uses = articles.select(F.explode(distinct_values("lemmatizer")).alias("word")).groupBy("word").count()
-    shares = uses.withColumn("share", F.col("count") / articles.agg(F.count("*")).scalar())
-    useful = shares.where(f"count >= {MIN_ARTICLES} AND share <= {max_share} AND share < 1")
-    return dict(useful.orderBy(F.desc("count"), "word").select("word", -F.log("share")).take(VOCABULARY_WORDS))
 
+def _assign(worded: DataFrame, topics: int, max_share: float, seed: int, workspace: Workspace) -> DataFrame:
+    hashing = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="words", outputCol="present")
+    dimensions = F.unwrap_udt("present")["indices"]
+    hashed, seen = workspace.keep_measured(
+        hashing.transform(worded), rows=F.count("*"), varied=F.min(dimensions) != F.max(dimensions)
+    )
+    if not seen["varied"]:
+        return hashed.withColumn("topic", F.lit(0))
 
-def _vectors(articles: DataFrame, rarities: dict[str, float]) -> DataFrame:
-    """Counting a word once per article keeps a very long text from making a topic of its own."""
-    words = on_all_cores(articles).select(BYLINE, distinct_values("lemmatizer").alias("words"))
-    counted = CountVectorizerModel.from_vocabulary(list(rarities), "words", "counts").transform(words)
-    weigh = ElementwiseProduct(scalingVec=list(rarities.values()), inputCol="counts", outputCol="features")
-    return weigh.transform(counted).select(BYLINE, "features")
+    uses = np.rint((seen["rows"] + 1) * np.exp(-IDF(inputCol="present").fit(hashed).idf.toArray()) - 1)
+    is_telling = (uses >= MIN_ARTICLES) & (uses <= max_share * seen["rows"])
+    weights = np.log((seen["rows"] + 1) / np.maximum(uses, 1)) * np.where(is_telling, 1, _FAINT)
+    points = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features").transform(hashed)
+    settings = {"k": topics, "distanceMeasure": "cosine", "tol": 1e-3, "seed": seed, "predictionCol": "topic"}
+    return fit_kmeans(points, "_id", seen["rows"], **settings).transform(points)
 
 
-def _word_numbers() -> Column:
-    """The vocabulary words in an article's ``features``; null if there are none."""
-    numbers = F.unwrap_udt("features")["indices"]
-    return F.when(F.size(numbers) > 0, numbers)
+def _keywords(assigned: DataFrame) -> DataFrame:
+    """Per topic, the words that are most common in it and most confined to it."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    weighed = uses.withColumn("weight", F.expr("count / sum(count) OVER (PARTITION BY word) * count"))
+    best = top_rows(weighed, ["topic"], [F.desc("weight"), F.col("word")], _KEYWORDS)
+    return best.groupBy("topic").agg(F.expr("sort_array(collect_list(struct(place, word))).word AS keywords"))

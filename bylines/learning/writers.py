@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import utc_instant
+from bylines.learning.clustering import fit_kmeans
 from bylines.operators.listings import listings
 from bylines.operators.metrics import key_figures
 from bylines.workspace import Workspace
@@ -60,6 +60,7 @@ def segment_writers(articles: DataFrame, segments: int = 5, seed: int = 7) -> Da
     axes = {"volume": F.expr(_VOLUME), "sourcing": F.expr(_SOURCING), "tone": F.expr(_TONE)}
     writers, spreads = Workspace(articles.sparkSession, "segments").keep_measured(
         _writer_metrics(articles).drop("avg_words").where("avg_sentiment IS NOT NULL"),
+        rows=F.count("*"),
         **{name: F.stddev_pop(axis) for name, axis in axes.items()},
     )
     scaled = [axis / spreads[name] for name, axis in axes.items() if (spreads[name] or 0) > 1e-12]
@@ -67,5 +68,5 @@ def segment_writers(articles: DataFrame, segments: int = 5, seed: int = 7) -> Da
         return writers.withColumn("segment", F.lit(0))
 
     points = writers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    model = fit_kmeans(points, "author", spreads["rows"], k=segments, seed=seed, tol=0.01, predictionCol="segment")
     return model.transform(points).drop("features")

@@ -8,11 +8,12 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from bylines.learning import gaps, labels, queries, sentiment, topics, writers
+from bylines.errors import ConvergenceError
+from bylines.learning import clustering, gaps, labels, queries, sentiment, topics, writers
 from bylines.learning.queries import TRAINING_CUTOFF
 from bylines.sources.schema import BYLINE
 from tests.odd_tables import SCHEMAS, odd_articles
-from tests.support import article, articles_of, at, by_key, names_of, read_file, records, table_of, tuples
+from tests.support import article, articles_of, at, by_key, names_of, read_file, records, table_of, tuples, write_file
 
 CUTOFF = at(TRAINING_CUTOFF.isoformat())
 LATER = "2024-11-01"
@@ -150,23 +151,65 @@ def test_equal_writers_share_a_segment(spark):
 
 def test_planted_topics_are_found(spark):
     chance = random.Random(1)
-    themes = {name: [f"{name.lower()}{number}" for number in range(20)] for name in ("Ada", "Bo")}
+    themes = {name: [name.lower() + letter for letter in "abcdefghijklmnopqrst"] for name in ("Ada", "Bo")}
     rows = [article([name, "Wire"], lemmatizer=chance.sample(themes[name], 12)) for name in [*themes] * 60]
-    rows += [article("Mute", lemmatizer=words) for words in (None, [], [None], ["unheard"])]
+    rows += [article("Mute", lemmatizer=words, text=None) for words in (None, [], [None])]
+    rows += [article("Cy", text=" ".join(themes["Ada"])), article("Di", lemmatizer=["unheard"])]
 
     found = topics.topic_mix(articles_of(spark, rows), topics=2, max_share=0.9)
-    mixes = [("Ada", 60, 1.0), ("Bo", 60, 1.0), ("Wire", 60, 0.5), ("Wire", 60, 0.5)]
+    mixes = [("Ada", 60, 1.0), ("Bo", 60, 1.0), ("Cy", 1, 1.0), ("Di", 1, 1.0), ("Wire", 60, 0.5), ("Wire", 60, 0.5)]
     assert tuples(found, "author", "articles", "share") == mixes
+    assert len(set(tuples(found.where("author IN ('Ada', 'Cy')"), "topic"))) == 1
     assert all(set(keywords) <= set(themes[name]) for name, keywords in tuples(found, "author", "keywords")[:2])
 
 
-def test_topics_agree_with_departments_that_they_never_saw(spark, crawled):
+def test_topics_agree_with_departments_that_they_never_saw_in_any_layout(spark, crawled, tmp_path):
     by_department = [row | {BYLINE: [main_department(row)]} for row in crawled]
-    found = tuples(topics.topic_mix(articles_of(spark, by_department)), "topic", "articles")
+    mix = topics.topic_mix(spark.read.parquet(write_file(tmp_path / "one.parquet", by_department)))
+    for part in range(6):
+        write_file(tmp_path / "six" / f"{part}.parquet", by_department[part::6])
+    assert tuples(topics.topic_mix(spark.read.parquet(str(tmp_path / "six")))) == tuples(mix)
+
+    found = tuples(mix, "topic", "articles")
     # The rows are in ascending order, so each topic keeps the count of its commonest department.
     assert sum(dict(found).values()) > 0.45 * sum(count for _, count in found)
 
 
-def test_equal_articles_have_no_topics(spark):
-    rows = [article("Ada", lemmatizer=words) for words in [["same"], None, [], [None], None] * 3]
-    assert topics.topic_mix(articles_of(spark, rows)).isEmpty()
+def test_equal_articles_have_one_topic(spark):
+    rows = [article("Ada", lemmatizer=words, text="Same") for words in [["same"], None, [], [None], None] * 3]
+    assert tuples(topics.topic_mix(articles_of(spark, rows))) == [("Ada", 0, ["same"], 15, 1.0)]
+
+
+def test_clustering_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SAFETY_LIMIT", 1)
+    with pytest.raises(ConvergenceError):
+        writers.segment_writers(articles_of(spark, odd_articles()))
+
+
+def two_beats() -> list[dict]:
+    rows = [article("Ada", text="goal", department=["Sport"], sentimens=2.0) for _ in range(60)]
+    return rows + [article("Bo", text="tax", department=["Money"], sentimens=-2.0) for _ in range(60)]
+
+
+def test_completed_profiles_count_the_predicted_values(spark, tmp_path):
+    write_file(tmp_path / "articles.parquet", [*two_beats(), article("Cy", text="tax", department=[], sentimens=None)])
+    profile = by_key(queries.completed_author_profiles(spark, str(tmp_path)), "_id")["Cy"]
+    assert profile["perDepartment"] == [{"department": "Money", "count": 1}]
+    assert profile["sentimentPerDay"] == [{"day": "Monday", "sentiment": pytest.approx(-2.0, abs=0.1)}]
+
+
+@pytest.mark.parametrize("predict", [labels.predict_departments, labels.attribute_bylines, sentiment.predict_sentiment])
+def test_a_prediction_ignores_the_answers_and_the_site_of_its_article(spark, predict):
+    misleading = {"department": ["Sport"], "sentimens": 2.0, "news_site": "post", "links": ["a"]}
+    twins = [article("Bo", LATER, text="tax"), article("Ada", LATER, text="tax", **misleading)]
+    one, other = tuples(predict(articles_of(spark, two_beats() + twins), TRAINING_CUTOFF), "predicted")
+    assert one == other
+
+
+def test_learnt_trust_ignores_later_verdicts(spark):
+    def trust(later: bool) -> list[tuple]:
+        rows = [(1, "Ada", at("2024-01-01"), True), (2, "Bo", at("2024-01-01"), False), (3, "Bo", at(LATER), later)]
+        articles = articles_of(spark, [article("Ada", links=["a"]), article("Bo")])
+        return tuples(writers.learn_trust(articles, table_of(spark, rows, SCHEMAS["trust_reviews"]), TRAINING_CUTOFF))
+
+    assert trust(True) == trust(False)
