@@ -1,70 +1,79 @@
-"""Desks: groups of writers who work closely together, found by weighted label propagation."""
+"""Desks: groups of writers who work closely together, found by raising the network's modularity."""
+
+import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.functions import distinct_values
-from bylines.graph.teams import name_groups
-from bylines.operators.skew import Lookup, salted_join
-from bylines.sources.schema import BYLINE
+from bylines.errors import ConvergenceError
+from bylines.graph.teams import name_groups, partnerships
+from bylines.operators.skew import Lookup, join_on, salted_join
 from bylines.workspace import Workspace
 
-# How much closer another desk must be than a writer's present one before they move.
-INERTIA = 0.05
-_STEPS_PER_PASS = 4
+log = logging.getLogger(__name__)
+
+# Two writers draw each other to a desk only if neither has this many times the other's circle of partners.
+AGENCY_RATIO = 10
+# The search ends after so many steps in a row that raise the modularity by less than the gain.
+PATIENCE, MIN_GAIN = 2, 1e-4
+SAFETY_LIMIT = 500
 
 
-def find_desks(articles: DataFrame, max_passes: int = 10) -> DataFrame:
+def find_desks(articles: DataFrame) -> DataFrame:
     """Every writer with their ``community``, called by its smallest name, and its number of ``members``.
 
-    Everybody starts alone and keeps moving to the desk whose members are closest to them in total. The
-    search ends when nobody wants to move, or after ``max_passes`` if a few keep changing sides.
+    All names of a byline are tied, in whatever order they stand, and each spends one unit of weight on the others
+    together. Everybody starts alone and keeps moving to the desk to which their ties most exceed what chance would
+    give. An agency, which works with everybody, draws nobody. The result is the best grouping met on the way.
     """
     workspace = Workspace(articles.sparkSession, "desks")
-    ties, hot = _closeness(articles, workspace)
-    labels = ties.where("author = partner").selectExpr("author", "author AS label")
-    for _ in range(max_passes):
-        previous = labels
-        for step in range(_STEPS_PER_PASS):
-            labels = _move(ties, labels, hot, downwards=step % 2 == 0)
-        labels, found = workspace.keep_measured(labels, replacing=previous, restless=F.count_if("restless"))
-        if not found["restless"]:
-            break
-    return name_groups(articles, labels, "community", workspace)
-
+    ties, hot = _ties(articles, workspace)
+    alone = ties.where("author = partner").selectExpr("author", "author AS label", "strength")
+    best, found = workspace.keep_measured(alone, total=F.sum("strength"))
+    labels, total, highest, idle_steps = best, found["total"], -math.inf, 0
+    for step in range(SAFETY_LIMIT):
+        if not total or idle_steps >= PATIENCE:
+            return name_groups(articles, best, "community", workspace)
+        moves = _move(ties, labels, hot, total, downwards=step % 2 == 0)
+        moved, found = workspace.keep_measured(moves, modularity=F.round(F.sum("modularity"), 9))
+        log.info("the modularity is %.4f after %d steps", found["modularity"], step)
+        idle_steps = 0 if found["modularity"] > highest + MIN_GAIN else idle_steps + 1
+        earlier = {best, labels}
+        if found["modularity"] > highest:
+            best, highest = labels, found["modularity"]
+        workspace.discard(*(earlier - {best}))
+        labels = moved
+    raise ConvergenceError(f"the desks did not settle in {SAFETY_LIMIT} steps")
 
-def _closeness(articles: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame | None]:
-    """The ties in both directions, plus one of each writer to themselves; and the writers with very many.
-
-    An article has one unit of weight, which is shared among the ties from its first name to the others, so
-    a long list of contributors counts for little. A tie's weight is divided by the wider circle of partners
-    at its two ends. That makes the ties of an agency, which works with everybody, too weak to fuse desks.
-    """
-    teams = articles.select(distinct_values(BYLINE).alias("names")).where("size(names) > 1")
-    links = teams.selectExpr(
-        "names[0] AS lead", "explode(slice(names, 2, size(names))) AS other", "1 / (size(names) - 1) AS weight"
-    )
-    both_ways = links.selectExpr("stack(2, lead, other, other, lead) AS (author, partner)", "weight")
-    ties = workspace.keep(both_ways.groupBy("author", "partner").agg(F.sum("weight").alias("weight")))
 
+def _ties(articles: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame | None]:
+    """The ties both ways, plus one of each writer to themselves with their ``strength``; and who has very many."""
+    both_ways = "stack(2, author_a, author_b, author_b, author_a) AS (author, partner)"
+    ties = workspace.keep(partnerships(articles).selectExpr(both_ways, "weight"))
     circle = F.expr("greatest(sum(least(weight, 1)), 1) AS circle")
     circles = Lookup(workspace, ties.groupBy("author").agg(circle, F.count("*").alias("count")), "author")
     for end, far_end in (("author", "partner"), ("partner", "author")):
         ties = circles.attach(ties, f"circle AS {end}_circle", on=end, spread_by=far_end)
-    close = ties.selectExpr("author", "partner", "weight / greatest(author_circle, partner_circle) AS closeness")
-    own = circles.rows.select("author", F.col("author").alias("partner"), F.lit(INERTIA).alias("closeness"))
-    return workspace.keep(close.unionByName(own)), circles.hot
+    ends = "author_circle, partner_circle"
+    close = ties.where(f"greatest({ends}) < {AGENCY_RATIO} * least({ends})").select("author", "partner", "weight")
+    own = close.groupBy("author").agg(F.sum("weight").alias("strength")).withColumn("partner", F.col("author"))
+    return workspace.keep(close.unionByName(own, allowMissingColumns=True)), circles.hot
+
 
+def _move(ties: DataFrame, labels: DataFrame, hot: DataFrame | None, total: float, downwards: bool) -> DataFrame:
+    """Each writer's next ``label``, and their part of the ``modularity`` before the move.
 
-def _move(ties: DataFrame, labels: DataFrame, hot: DataFrame | None, downwards: bool) -> DataFrame:
-    """One step. Moves go only to lower or only to higher labels, so two partners cannot swap desks."""
+    Moves go only to lower or only to higher labels, so two partners cannot swap desks.
+    """
     heard = salted_join(ties, labels.selectExpr("author AS partner", "label"), "partner", hot, spread_by="author")
+    pulls = heard.groupBy("author", "label").agg(F.expr("coalesce(sum(weight), 0) AS pull"))
+    desks = labels.groupBy("label").agg(F.sum("strength").alias("desk_strength"))
+    options = join_on(join_on(pulls, desks, "label"), labels.withColumnRenamed("label", "present"), "author")
     # Nine decimals keep the order of a floating-point sum from deciding a tie.
-    desks = heard.groupBy("author", "label").agg(
-        F.round(F.sum("closeness"), 9).alias("pull"), F.expr("bool_or(author = partner) AS own")
-    )
-    choices = desks.groupBy("author").agg(
-        F.expr("max(struct(pull, own, label)).label AS best"), F.expr("max(if(own, label, NULL)) AS present")
+    gain = f"round(pull - strength * (desk_strength - if(label = present, strength, 0)) / {total}D, 9)"
+    allowed = options.where(f"label {'<=' if downwards else '>='} present")
+    return allowed.groupBy("author", "strength").agg(
+        F.expr(f"max(struct({gain}, label = present, label)).label AS label"),
+        F.expr(f"sum(if(label = present, pull - strength * desk_strength / {total}D, 0)) / {total}D AS modularity"),
     )
-    label = f"{'least' if downwards else 'greatest'}(best, present) AS label"
-    return choices.selectExpr("author", label, "best <> present AS restless")

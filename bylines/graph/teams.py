@@ -23,6 +23,8 @@ def shared_articles(articles: DataFrame) -> DataFrame:
 def partnerships(articles: DataFrame) -> DataFrame:
     """Each pair of writers with a common article: how many they have ``shared``, and the ``last_time``.
 
+    Towards the pair's ``weight``, an article with n names counts 1 / (n - 1).
+
     Pairs come from within single bylines, never from a self-join. Equal bylines are merged first, so a
     team is paired once however much it wrote, and a very long byline is split among tasks.
     """
@@ -32,7 +34,9 @@ def partnerships(articles: DataFrame) -> DataFrame:
     firsts = teams.selectExpr("*", f"posexplode(slice(names, start, {PAIR_BLOCK})) AS (offset, author_a)")
     pairs = firsts.selectExpr("*", "explode(slice(names, start + offset + 1, size(names))) AS author_b")
     return pairs.groupBy("author_a", "author_b").agg(
-        F.sum("shared").alias("shared"), F.max("last_time").alias("last_time")
+        F.sum("shared").alias("shared"),
+        F.max("last_time").alias("last_time"),
+        F.sum(F.col("shared") / (F.size("names") - 1)).alias("weight"),
     )
 
 

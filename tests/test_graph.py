@@ -108,3 +108,26 @@ def test_desks_are_found_though_an_agency_ties_them_all_together(spark, as_if_la
     assert [{found[name]["community"] for name in desk} for desk in desks] == [{desk[0]} for desk in desks]
     assert found["Alone"] == {"author": "Alone", "community": "Alone", "members": 1}
     assert len(found) == 32
+
+
+@pytest.mark.parametrize(("agency_place", "articles_per_desk"), [(2, 3), (0, 3), (0, 20)])
+def test_an_agency_on_every_byline_fuses_no_desks(spark, agency_place, articles_per_desk):
+    desks = [[f"Desk {desk} A", f"Desk {desk} B"] for desk in range(40)]
+    rows = [article([*desk[:agency_place], "Wire", *desk[agency_place:]]) for desk in desks * articles_per_desk]
+    expected = [(name, desk[0], 2) for desk in desks for name in desk] + [("Wire", "Wire", 1)]
+    assert tuples(find_desks(articles_of(spark, rows))) == sorted(expected)
+
+
+def test_desks_are_modular_and_ignore_the_order_of_bylines(spark, data_dir):
+    rows, chance = read_file(data_dir / "articles.parquet"), random.Random(1)
+    desk_of = dict(tuples(find_desks(articles_of(spark, rows)), "author", "community"))
+    shuffled = [article(chance.sample(sorted(names_of(row)), len(names_of(row)))) for row in rows]
+    assert dict(tuples(find_desks(articles_of(spark, shuffled)), "author", "community")) == desk_of
+
+    inside, strengths = 0, Counter()
+    for names in map(names_of, rows):
+        for one, other in itertools.permutations(names, 2):
+            strengths[desk_of[one]] += 1 / (len(names) - 1)
+            inside += (desk_of[one] == desk_of[other]) / (len(names) - 1)
+    modularity = inside / strengths.total() - sum((part / strengths.total()) ** 2 for part in strengths.values())
+    assert modularity > 0.5
