@@ -1,10 +1,11 @@
 """Deciding which spellings mean the same writer, and uniting their profiles.
 
-Differences in form, a lead-in such as "by" and a turned name leave no doubt; such spellings share a *name*.
-An initial or a typo only makes a name a candidate for a fuller or commoner one. It is accepted if its
+Differences in form, a lead-in such as "by" or "Dr." and "last, first" leave no doubt; such spellings share a *name*.
+An initial, swapped words or a typo only make a name a candidate for a fuller or commoner one. It is accepted if its
 articles appear where the other's do: on the same sites, in the same departments, with the same partners.
 """
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,10 +24,10 @@ from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
 # What sites put before a name, in lower case.
-LEAD_INS = ("von", "by", "text:", "autor:", "autorin:")
-_LEAD_IN = f"^(?:{'|'.join(LEAD_INS)}) "
-# Typos are looked for in names of these lengths. Shorter ones are too alike, longer ones are not names.
-TYPO_LENGTHS = (7, 120)
+LEAD_INS = ("von", "by", "text:", "autor:", "autorin:", "dr.", "dr", "prof.", "prof")
+_LEAD_IN = f"^(?:(?:{'|'.join(map(re.escape, LEAD_INS))}) )+"
+# Short names are alike by chance. At this length a typo has even odds, and each letter moves the log-odds by 1.
+EVEN_ODDS_LENGTH = 5
 # A misspelling that occurs more than once has at most this share of the right name's listings.
 TYPO_SHARE = 1 / 3
 # The log-odds that a candidate is right before its surroundings are looked at.
@@ -54,7 +55,7 @@ def _resolve(articles: DataFrame, workspace: Workspace) -> DataFrame:
         spellings.groupBy("name").agg(F.sum("listings").alias("size"), F.count("*").alias("count"), F.expr(commonest))
     )
 
-    candidates = workspace.keep(_initials(names).unionByName(_lead_ins(names)).unionByName(_typos(names)))
+    candidates = workspace.keep(_initials(names, workspace).unionByName(_rewritten(names)).unionByName(_typos(names)))
     links = _best_readings(_weigh(candidates, workspace.keep(_surroundings(articles))))
     meant = names.select("name", "count").join(links, "name", "left").withColumn("target", F.coalesce("target", "name"))
     called = meant.join(names.selectExpr("name AS target", "author"), "target").drop("target")
@@ -98,12 +99,14 @@ def unite_profiles(
 
 
 def _plain_name(folded: ColumnOrName) -> Column:
-    """Drop a lead-in before two or more words, turn "last, first" back, and spell the sharp s as capitals do."""
-    bare = F.regexp_replace(folded, f"{_LEAD_IN}(?=.+ )", "")
-    return F.replace(F.regexp_replace(bare, "^([^,]+), ?([^,]+)$", "$2 $1"), F.lit("ß"), F.lit("ss"))
+    """Drop lead-ins before two or more words, turn "last, first" back, and write initials and the sharp s one way."""
+    bare = F.regexp_replace(folded, f"{_LEAD_IN}(?=.+[ .].)", "")
+    turned = F.regexp_replace(bare, "^([^,]+), ?([^,]+)$", "$2 $1")
+    dotted = F.regexp_replace(turned, r"(?<![^ .])(\p{L})(?:\. ?| )(?=\p{L})", "$1. ")
+    return F.replace(dotted, F.lit("ß"), F.lit("ss"))
 
 
-def _initials(names: DataFrame) -> DataFrame:
+def _initials(names: DataFrame, workspace: Workspace) -> DataFrame:
     """Names like "a. berg" with each ``target`` that they may stand for. A target has one short form."""
     short = names.where(F.col("name").rlike(r"^\p{L}\. ")).select("name")
     full = names.where(F.col("name").rlike(r"^\p{L}[^ .]+ ")).select(
@@ -111,32 +114,38 @@ def _initials(names: DataFrame) -> DataFrame:
         F.col("name").alias("target"),
         F.col("size").alias("target_size"),
     )
-    return short.join(full, "name").withColumn("rule", F.lit("initial"))
+    used = Lookup(workspace, full.groupBy("name").count().join(short, "name"), "name")
+    return used.attach(full, "'initial' AS rule", spread_by="target")
 
 
-def _lead_ins(names: DataFrame) -> DataFrame:
-    """Names like "by wire" with the single word after the lead-in as ``target``; "von berg" may be a surname."""
-    led = names.select("name", F.regexp_extract("name", f"{_LEAD_IN}([^ ]+)$", 1).alias("target")).where("target <> ''")
-    return led.join(names.selectExpr("name AS target", "size AS target_size", "'lead-in' AS rule"), "target")
+def _rewritten(names: DataFrame) -> DataFrame:
+    """Names that become a commoner ``target`` by a rewrite that may also be wrong: "von berg" can be a surname."""
+    rewrites = {
+        "lead-in": F.regexp_replace("name", f"{_LEAD_IN}(?=[^ ]+$)", ""),
+        "turned": F.regexp_replace("name", "^([^ ]+) (.+)$", "$2 $1"),
+        "middle initial": F.regexp_replace("name", r" \p{L}\.(?= )", ""),
+    }
+    options = F.array(*(F.struct(F.lit(rule).alias("rule"), name.alias("target")) for rule, name in rewrites.items()))
+    targets = names.selectExpr("name AS target", "size AS target_size")
+    paired = names.select("name", "size", F.inline(options)).where("name <> target").join(targets, "target")
+    return paired.where("size < target_size OR size = target_size AND rule = 'lead-in'").drop("size")
 
 
 def _typos(names: DataFrame) -> DataFrame:
-    """Rare names with a commoner ``target`` that is one lost, added, changed or moved letter away.
+    """Rare names of any length with a commoner ``target`` that is one lost, added, changed or moved letter away.
 
     Two such names become equal when at most one letter is deleted from each. All names that share such a
     shortened form are compared with the commonest of them, so no pairs are formed. A form is one letter
-    from each of its names, so the alphabet bounds their number.
+    from each of its names, so the alphabet bounds their number. Forms and names travel as hashes.
     """
-    spelt_out = names.where(F.length("name").between(*TYPO_LENGTHS) & ~F.col("name").rlike(r"^\p{L}\. "))
-    forms = spelt_out.selectExpr("name", "size", "explode(sequence(0, length(name))) AS cut")
-    form = F.expr("concat(left(name, cut), substr(name, cut + 2))")
-    commonest = F.expr("max(struct(size, length(name), name))").over(Window.partitionBy(form))
-    return (
-        forms.withColumn("main", commonest)
-        .where(f"name <> main.name AND size <= greatest(1, main.size * {TYPO_SHARE}D)")
-        .selectExpr("name", "main.name AS target", "main.size AS target_size", "'typo' AS rule")
-        .distinct()
-    )
+    spelt_out = names.where(~F.col("name").rlike(r"^\p{L}\. ")).withColumn("id", F.unhex(F.md5("name")))
+    cuts = spelt_out.selectExpr("*", "length(name) AS letters", "explode(sequence(0, length(name))) AS cut")
+    forms = cuts.selectExpr("id", "size", "letters", "unhex(md5(concat(left(name, cut), substr(name, cut + 2)))) form")
+    commonest = F.expr("max(struct(size, letters, id))").over(Window.partitionBy("form"))
+    is_rare = f"size < main.size AND (size = 1 OR size <= main.size * {TYPO_SHARE}D)"
+    pairs = forms.withColumn("main", commonest).where(is_rare).selectExpr("id", "main.id AS main").distinct()
+    targets = spelt_out.selectExpr("id AS main", "name AS target", "size AS target_size", "'typo' AS rule")
+    return pairs.join(spelt_out.select("id", "name"), "id").join(targets, "main").drop("id", "main")
 
 
 def _surroundings(articles: DataFrame) -> DataFrame:
@@ -162,14 +171,21 @@ def _weigh(candidates: DataFrame, surroundings: DataFrame) -> DataFrame:
     all_listings = surroundings.where("trait LIKE 'site:%'").agg(F.sum("seen")).scalar()
     traits = surroundings.groupBy("trait").agg(F.sum("seen").alias("everywhere"), F.count("*").alias("count"))
     usual = traits.select("trait", (F.col("everywhere") / F.greatest(all_listings, "everywhere")).alias("usual"))
+    rated = salted_join(surroundings, usual, "trait", hot_keys(traits, "trait"), spread_by="name")
 
+    # A trait that the target lacks has the same ratio whatever it is, so only shared traits need a row. They are found
+    # from the target's side, because a target has few candidates, while an initial may stand for very many targets.
     hot = hot_keys(candidates.groupBy("name").count(), "name")
-    own = salted_join(candidates, surroundings, "name", hot, spread_by="target", how="left")
-    both = own.join(surroundings.toDF("target", "trait", "target_seen"), ["target", "trait"], "left")
-    compared = salted_join(both, usual, "trait", hot_keys(traits, "trait"), spread_by="name", how="left")
-    for_target = f"(coalesce(target_seen, 0) + {_SMOOTHING} * usual) / (target_size + {_SMOOTHING})"
-    log_odds = F.expr(f"{PRIOR_LOG_ODDS}D + coalesce(sum(seen * ln({for_target} / usual)), 0) AS log_odds")
-    return compared.groupBy(*candidates.columns).agg(log_odds)
+    offered = candidates.join(surroundings.toDF("target", "trait", "target_seen"), "target")
+    shared = salted_join(offered, rated, "name", hot, spread_by="target", also_on=["trait"])
+    gain = F.expr(f"sum(seen * log1p(target_seen / usual / {_SMOOTHING})) AS gain")
+    gains = shared.groupBy(*candidates.columns).agg(gain)
+    totals = surroundings.groupBy("name").agg(F.sum("seen").alias("seen"))
+    compared = salted_join(candidates.join(gains, candidates.columns, "left"), totals, "name", hot, "target", "left")
+
+    prior = f"least({PRIOR_LOG_ODDS}D, if(rule = 'typo', length(target) - {EVEN_ODDS_LENGTH}, NULL))"
+    unshared = f"coalesce(seen, 0) * ln({_SMOOTHING} / (target_size + {_SMOOTHING}))"
+    return compared.selectExpr(*candidates.columns, f"{prior} + {unshared} + coalesce(gain, 0) AS log_odds")
 
 
 def _best_readings(weighed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ side changes with every step, split them with ``salted_join``. Tables that are a
 ``join_on``, which leaves it to Spark at run time.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -65,18 +66,24 @@ def join_on(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner")
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None, spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: DataFrame | None,
+    spread_by: str,
+    how: str = "inner",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner or left join, on a key that is never null, to a ``lookup`` with few rows per key.
+    """An inner or left join, on a ``key`` and ``also_on`` columns that are never null, to few rows of a ``lookup``.
 
     The facts of a ``hot`` key are spread over its shards by a hash of the column ``spread_by``, and its
     lookup rows are copied to each. All other keys use one shard, so the lookup hardly grows. The hash sends
     a retried task's rows to the same shards again. ``hot`` decides only the layout, never the result.
     """
     if hot is None:
-        return facts.join(lookup, key, how)
+        return facts.join(lookup, [key, *also_on], how)
     facts, lookup = _salted(facts, lookup, key, hot, spread_by)
-    return facts.join(lookup, ["_salt", key], how).drop("_salt")
+    return facts.join(lookup, ["_salt", key, *also_on], how).drop("_salt")
 
 
 def is_hot(rows: str) -> Column:

@@ -1,5 +1,7 @@
 """Uniting the spellings of a writer. The names and their misspellings are made up for the tests."""
 
+import random
+
 import pytest
 
 from bylines import build_profiles
@@ -15,6 +17,12 @@ SPELLINGS = [
     ("Von Ada Bergmann", 1, "herald", "Town", "Ada Bergmann"),
     ("Bergmann, Ada", 1, "herald", "Town", "Ada Bergmann"),
     ("Ada Bregmann", 1, "herald", "Town", "Ada Bergmann"),
+    ("Dr. Ada Bergmann", 1, "herald", "Town", "Ada Bergmann"),
+    ("Ada M. Bergmann", 1, "herald", "Town", "Ada Bergmann"),
+    ("Bergmann Ada", 1, "herald", "Town", "Ada Bergmann"),
+    ("Eva Roth", 12, "herald", "Town", "Eva Roth"),
+    ("E.Roth", 1, "herald", "Town", "Eva Roth"),
+    ("E Roth", 1, "herald", "Town", "Eva Roth"),
     ("Wire", 8, "herald", "World", "Wire"),
     ("By Wire", 1, "herald", "World", "Wire"),
     # The initial fits two writers, and the surroundings decide.
@@ -27,6 +35,15 @@ SPELLINGS = [
     # One letter apart, but too common for a typo, or at home somewhere else.
     ("Ida Bergmann", 10, "herald", "Town", "Ida Bergmann"),
     ("Arne Bergmann", 3, "gazette", "Money", "Arne Bergmann"),
+    # Neither is commoner than the other.
+    ("Jan Maier", 1, "post", "Sport", "Jan Maier"),
+    ("Jan Meier", 1, "post", "Sport", "Jan Meier"),
+    # Any length will do, but a short name needs the same surroundings.
+    ("Li Wei", 12, "gazette", "World", "Li Wei"),
+    ("Li Wie", 1, "gazette", "World", "Li Wei"),
+    ("Li Wen", 1, "post", "Arts", "Li Wen"),
+    ("Our desk " * 30 + "team", 5, "post", "Town", "Our desk " * 30 + "team"),
+    ("Our desk " * 30 + "taem", 1, "post", "Town", "Our desk " * 30 + "team"),
 ]
 
 
@@ -45,6 +62,28 @@ def test_whom_a_spelling_means(resolved, spelling, writer):
     assert resolved[spelling]["author"] == writer
 
 
+def test_precision_and_recall_on_planted_variants(spark):
+    chance = random.Random(1)
+
+    def word() -> str:
+        return "".join(chance.choice("bdgklmnrst") + chance.choice("aeiou") for _ in range(3)).title()
+
+    rows, meant, surnames = [], {}, [word() for _ in range(100)]
+    for first, last in sorted({(word(), chance.choice(surnames)) for _ in range(200)}):
+        name, at = f"{first} {last}", chance.randrange(5)
+        variants = [f"{first[0]}. {last}", f"{last} {first}", f"{first} X. {last}", f"Prof. Dr. {name}"]
+        variants += [f"{first} {last[:at]}{last[at + 1 :]}", f"{last}, {first}"]
+        home = {"news_site": f"site {chance.randrange(10)}", "department": [f"desk {chance.randrange(10)}"]}
+        for spelling in [name] * chance.randint(4, 12) + chance.sample(variants, 2):
+            rows.append(article(spelling, **(home if chance.random() < 0.9 else {})))
+            meant.setdefault(spelling, set()).add(name)
+
+    found = tuples(identity.resolve_identities(articles_of(spark, rows)), "spelling", "author")
+    merged = [author in meant[spelling] for spelling, author in found if spelling != author]
+    assert sum(merged) >= 0.98 * len(merged)
+    assert sum(merged) >= 0.93 * sum(spelling not in names for spelling, names in meant.items())
+
+
 def test_united_profiles_equal_those_of_a_collection_with_corrected_bylines(spark, as_if_large):
     rows = odd_articles()
     articles = articles_of(spark, rows)
