@@ -17,8 +17,6 @@ _DOCUMENT = ", ".join(
         *(f"{name}: struct<`$date`: variant>" for name in TIMES),
     ]
 )
-# Spark ignores whatever follows the first JSON value. Inside an envelope, such a tail breaks the parse.
-_ENVELOPE = f"documents array<struct<{_DOCUMENT}>>, closed boolean, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,7 +25,7 @@ _STRICT_JSON = {
 
 # ISO 8601: a date, then optionally a time of day, then optionally a zone.
 _DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"T\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_CLOCK = r"T\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _ISO_TIME = rf"\A({_DATE}(?:{_CLOCK}|\z))({_ZONE})?\z"
 
@@ -57,13 +55,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A good line is one JSON object with a string id, whose required fields are each absent, null or of the
     declared type. ``line_id`` and ``file_name`` stay; ``raw_json`` stays only on bad lines.
     """
-    wrapped = F.concat(F.lit('{"documents":['), "raw_json", F.lit('],"closed":true}'))
-    parsed = lines.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)).selectExpr(
+    parsed = lines.select(
         "line_id",
         "file_name",
         "raw_json",
-        "envelope.broken IS NULL AND envelope.closed AND array_size(envelope.documents) = 1 AS whole",
-        "get(envelope.documents, 0) AS document",
+        _is_one_object(F.col("raw_json")).alias("whole"),
+        F.from_json("raw_json", f"struct<{_DOCUMENT}, broken: string>", _STRICT_JSON).alias("document"),
     )
     document = F.col("document")
     values = {
@@ -76,7 +73,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     unset = {name: f"document.{name} IS NULL" for name in TIMES}
     unset |= {name: f"document.{name} IS NULL OR is_variant_null(document.{name})" for name in (*_TEXTS, *_LISTS)}
     readable = (f"({name} IS NOT NULL OR {test})" for name, test in unset.items())
-    good = F.expr(f"(whole AND _id IS NOT NULL AND {' AND '.join(readable)}) IS TRUE")
+    good = F.expr(f"(whole AND document.broken IS NULL AND _id IS NOT NULL AND {' AND '.join(readable)}) IS TRUE")
     return (
         parsed.withColumns(values)
         .withColumn("good", good)
@@ -94,6 +91,20 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT good").select("line_id", "file_name", "raw_json")
 
 
+def is_document(line: Column) -> Column:
+    """Whether a line is exactly one valid JSON object, whatever its fields."""
+    return _is_one_object(line) & F.from_json(line, "broken string", _STRICT_JSON)["broken"].isNull()
+
+
+def _is_one_object(line: Column) -> Column:
+    """Spark ignores whatever follows the first JSON value, so the line is counted as the content of a list.
+
+    A line that closes the list early is caught by a second count, which misses the element that is put after it.
+    """
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), line, F.lit(end))) for end in ("]", ",0]"))
+    return line.rlike(r"\A\s*\{") & (alone == 1) & (followed == 2)
+
+
 def _string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
@@ -104,7 +115,9 @@ def _strings(value: Column) -> Column:
 
 
 def _instant(text: Column) -> Column:
-    """An ISO 8601 time, in UTC unless it names a zone; null for anything else."""
-    local, zone = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2))
+    """An ISO 8601 time, with or without separators, in UTC unless it names a zone; null for anything else."""
+    dashed = F.regexp_replace(F.replace(text, F.lit(","), F.lit(".")), r"\A(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
+    extended = F.regexp_replace(dashed, r"(?<=T\d\d|T\d{4})(?=\d\d)", ":")
+    local, zone = (F.regexp_extract(extended, _ISO_TIME, group) for group in (1, 2))
     in_full = local.try_cast("timestamp_ntz").cast("string")
     return F.concat(in_full, F.when(zone == "", "Z").otherwise(zone)).try_cast("timestamp")
