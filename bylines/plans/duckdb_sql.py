@@ -96,3 +96,23 @@ MONTHLY_AUTHOR_METRICS_BACKFILL = f"""WITH {listings_of()}
 SELECT date_trunc('month', utc)::DATE AS month, author, count(*)::INT AS articles, avg(words) AS avg_words,
        avg(sources) AS avg_sources, avg(sentimens) AS avg_sentiment
 FROM listings WHERE author IS NOT NULL GROUP BY ALL"""
+
+AUTHOR_PROFILE_EXISTING_TARGET = f"""
+SELECT _id, articles, avgAmountOfSources, perWebsite, score
+FROM (SELECT *, 1 AS run FROM ({AUTHOR_PROFILES})
+      UNION ALL BY NAME SELECT *, 2 AS run FROM ({AUTHOR_PROFILE_INCREMENTAL_REFRESH}))
+QUALIFY run = max(run) OVER (PARTITION BY _id)"""
+
+AUTHOR_CORRECTION_RECORD = f"""
+WITH steps AS (
+    SELECT _id, op, coalesce({BYLINE}, []) AS names, text, coalesce(links, []) AS links,
+           lag(if(op = 'delete', NULL, {BYLINE})) OVER history AS old_names,
+           lag(text) OVER history AS old_text, lag(links) OVER history AS old_links
+    FROM (FROM articles UNION ALL BY NAME SELECT DISTINCT ON (change_id) * FROM article_changes)
+    WINDOW history AS (PARTITION BY _id ORDER BY change_id NULLS FIRST))
+SELECT author, count(DISTINCT _id) AS changed_articles,
+       count(*) FILTER (op = 'delete') AS withdrawals, count(*) FILTER (op <> 'delete') AS edits,
+       count(*) FILTER (op <> 'delete' AND text IS DISTINCT FROM old_text) AS rewrites,
+       count(*) FILTER (op <> 'delete' AND NOT list_has_all(links, old_links)) AS source_losses,
+       count(*) FILTER (op <> 'delete' AND NOT list_contains(names, author)) AS name_losses
+FROM (SELECT *, unnest(list_distinct(old_names)) AS author FROM steps) GROUP BY author"""

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from bylines.operators.profile import DOCUMENTED_OUTPUT
 from bylines.plans.backfill import backfill_months
+from bylines.plans.history import correction_record, write_history
 from bylines.plans.profile_job import run_export_job, run_profile_job
 from bylines.plans.refresh import ProfileRefresh
 from bylines.plans.validation import check_sources, split_articles
+from bylines.sources.discovery import discover_schema
 from bylines.sources.readers import load_articles, load_table, table_path
 from bylines.sources.schema import DOCUMENTED_INPUT
 from bylines.sources.sinks import DocumentCollection
@@ -59,6 +61,14 @@ def author_profile_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def author_profile_existing_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's plain table, after a second run with ``article_changes`` applied has upserted into it."""
+    source, target = table_path(data_dir, "articles"), _new_target(spark)
+    run_profile_job(spark, source, target)
+    run_profile_job(spark, source, target, "upsert", changes=table_path(data_dir, "article_changes"))
+    return spark.read.parquet(target).select("_id", "articles", "avgAmountOfSources", "perWebsite", "score")
+
+
 def author_profile_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job from a JSON-lines export to profiles in JSON lines, with bad lines set aside."""
     workspace = Workspace(spark, "job")
@@ -92,3 +102,14 @@ def article_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_author_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writer metrics for all months, written as a table divided by month."""
     return backfill_months(load_articles(spark, data_dir), _new_target(spark))
+
+
+def document_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of an export with the kinds of value in each, and the kind that it should be read as."""
+    return discover_schema(load_table(spark, data_dir, "article_dump"))
+
+
+def author_correction_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each writer's articles were rewritten, stripped of sources, disowned or withdrawn."""
+    changes = load_table(spark, data_dir, "article_changes")
+    return correction_record(write_history(load_articles(spark, data_dir), changes, _new_target(spark)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.reports import activity, audits, content, overlaps, sites, sketches, spellings, tone, trust
+from bylines.reports import activity, audits, content, overlaps, similarity, sites, sketches, spellings, tone, trust
 from bylines.sources.readers import load_articles, load_table
 from bylines.sources.schema import DOCUMENTED_INPUT, as_articles
 from bylines.workspace import Workspace
@@ -128,3 +128,8 @@ def approx_word_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_bylines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few names, mostly agencies, that hold half a percent of all listings or more."""
     return sketches.dominant_bylines(load_articles(spark, data_dir))
+
+
+def similar_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each writer, the five others who most nearly cover the same persons, firms and places."""
+    return similarity.similar_writers(load_articles(spark, data_dir))

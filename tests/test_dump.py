@@ -1,16 +1,19 @@
 """Reading exports. The lines here, the deliberately broken ones too, are made up for the tests."""
 
 import json
+from collections import Counter
+from contextlib import suppress
 
 import pytest
 
 from bylines.errors import EmptySourceError
 from bylines.operators.profile import METRICS
 from bylines.plans.profile_job import run_export_job
+from bylines.sources.discovery import discover_schema
 from bylines.sources.dump import bad_lines, good_lines, parse_lines, read_export
 from bylines.sources.schema import DUMP_SCHEMA, REQUIRED_COLUMNS
 from tests.odd_tables import as_document, odd_articles
-from tests.support import article, articles_of, assert_same_rows, at, table_of, tuples
+from tests.support import article, articles_of, assert_same_rows, at, read_file, table_of, tuples
 
 
 def line(fields: str = '"other":1') -> str:
@@ -35,6 +38,9 @@ BAD = [
     line()[:-1],
     line() + " tail",
     line() + line(),
+    line() + '],"x":[',
+    line() + '],"closed":true} junk',
+    line() + ",0] junk",
     f"{line()},{line()}",
     line().replace('"', "'"),
     '{"_id":"a1"}',
@@ -70,8 +76,10 @@ def test_exactly_the_bad_lines_are_set_aside_unchanged(spark):
 
 def test_times_are_read_with_any_offset(spark):
     written = ["2024-03-04T12:00:00Z", "2024-03-04T12:00:00.000Z", "2024-03-04T13:30:00+01:30", "2024-03-04T12:00"]
+    written += ["20240304T120000Z", "20240304T1330+0130", "2024-03-04T12Z", "2024-03-04T12:00:00,5Z"]
     texts = [line(f'"crawl_time":{{"$date":"{time}"}}') for time in written]
-    assert tuples(good_lines(parse_lines(lines_of(spark, texts))), "crawl_time") == [(at("2024-03-04 12:00"),)] * 4
+    expected = [(at("2024-03-04 12:00"),)] * 7 + [(at("2024-03-04 12:00:00.5"),)]
+    assert tuples(good_lines(parse_lines(lines_of(spark, texts))), "crawl_time") == expected
 
 
 def test_exported_articles_come_back_as_they_were(spark):
@@ -98,3 +106,38 @@ def test_nothing_is_written_if_no_line_is_good(spark, tmp_path):
     with pytest.raises(EmptySourceError):
         run_export_job(lines_of(spark, BAD), str(tmp_path / "profiles"), str(tmp_path / "quarantine"))
     assert not list(tmp_path.iterdir())
+
+
+def test_the_schema_of_hand_made_lines(spark):
+    texts = [
+        '{"n": 1, "x": "7", "x": true, "e": null, "": {"$date": 1, "$oid": null}}',
+        '{"n": 1.0, "\\u0078": "true", "": {"$date": "any"}}',
+        '{"n": "many \\" quotes", "broken": [1], "": {"inner": {"$oid": 1}}}',
+        '{"n": -' + "9" * 50 + ', "broken": 1e3}',
+        " {} ",
+        *(None, "[{}]", "{} {}", '{"n": 1', "{'n': 1}", '{"n": NaN}', '{"n": "a\tb"}', '{"n": 1}]'),
+    ]
+    assert tuples(discover_schema(lines_of(spark, texts))) == [
+        ("", "date", 1, 0.2, 1, "date", True),
+        ("", "object", 1, 0.2, 2, "date", False),
+        ("", "objectId", 1, 0.2, 0, "date", False),
+        ("broken", "array", 1, 0.2, 2, "array", True),
+        ("broken", "double", 1, 0.2, 3, "array", False),
+        ("e", "null", 1, 0.2, 0, "null", True),
+        ("n", "double", 1, 0.2, 1, "double", True),
+        ("n", "integer", 2, 0.4, 0, "double", True),
+        ("n", "string", 1, 0.2, 2, "double", False),
+        ("x", "boolean", 1, 0.2, 0, "boolean", True),
+        ("x", "string", 1, 0.2, 1, "boolean", False),
+    ]
+
+
+def test_the_schema_of_an_export_counts_every_field(spark, data_dir):
+    path, expected = data_dir / "article_dump.parquet", Counter()
+    for row in read_file(path):
+        with suppress(ValueError, TypeError, AttributeError):
+            expected.update(json.loads(row["raw_json"]).keys())
+    schema = discover_schema(spark.read.parquet(str(path)))
+    assert dict(tuples(schema.groupBy("field").sum("documents"))) == expected
+    inferred = dict(tuples(schema, "field", "inferred"))
+    assert [inferred[name] for name in ("_id", "crawl_time", "sentimens")] == ["objectId", "date", "double"]

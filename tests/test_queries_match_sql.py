@@ -24,7 +24,7 @@ EXACT = [name for name in QUERIES if sql_of(name)]
 # These would wipe stored profiles if they went on with an empty source.
 REFUSING_EMPTY_SOURCES = [
     f"author_profile_{job}"
-    for job in ("job", "selected_metrics", "documented_layout", "upsert", "replace", "from_dump")
+    for job in ("job", "selected_metrics", "documented_layout", "upsert", "replace", "existing_target", "from_dump")
 ]
 
 
