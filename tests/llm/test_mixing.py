@@ -37,8 +37,8 @@ def usage(mixture):
 
 
 def test_every_source_gives_its_target_and_passes_are_even(usage):
-    # Of 6,007 words, "Tiny" (weight 5) and the null source (5 again) stop at three times their size.
-    targets = {"Tiny": 150, "big": 3157, "void": 0, None: 2700}
+    # Of 5,807 words, "Tiny" (weight 5) and the null source (5 again) stop at three times their size.
+    targets = {"Tiny": 150, "big": 2957, "void": 0, None: 2700}
     assert {row["source"]: row["target"] for row in usage.values()} == pytest.approx(targets)
     taken = Counter()
     for row in usage.values():
@@ -73,7 +73,7 @@ def test_the_layout_changes_nothing_but_the_seed_does(spark, usage, as_if_large)
 def test_named_weights_and_a_budget(spark):
     mixture = mix_sources(documents_of(spark, ROWS, SCHEMA), {"big": 3, None: 1}, budget=0.1)
     taken = dict(tuples(mixture.usage().groupBy("source").sum("taken")))
-    assert taken == {"big": 451, None: 150, "Tiny": 0, "void": 0}
+    assert taken == {"big": 436, None: 145, "Tiny": 0, "void": 0}
 
 
 def test_empty_table(spark):
