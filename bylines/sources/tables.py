@@ -15,6 +15,9 @@ from bylines.operators.skew import join_on
 from bylines.sources import folders
 from bylines.sources.key_ranges import files_holding, index_of
 
+# A smaller snapshot is read whole sooner than its index could be searched.
+INDEX_ABOVE_BYTES = 2**26
+
 _BATCH = "batch"
 _REMOVED = "_removed"
 
@@ -61,6 +64,10 @@ class BatchTable:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*map(self._folder, self.batches if batches is None else batches))
 
+    def size(self, batch: int) -> int:
+        """The stored bytes of a batch."""
+        return folders.size(self.spark, self._folder(batch))
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_BATCH}={batch}"
 
@@ -124,8 +131,8 @@ class KeyedTable:
 
     def _write_snapshot(self, batch: int, rows: DataFrame) -> None:
         self._snapshots.append(batch, self._sorted(rows) if self._is_indexed else rows)
-        if self._is_indexed and len((written := self._snapshots.read([batch])).inputFiles()) > 1:
-            self._indexes.append(batch, index_of(written, self.key))
+        if self._is_indexed and self._snapshots.size(batch) > INDEX_ABOVE_BYTES:
+            self._indexes.append(batch, index_of(self._snapshots.read([batch]), self.key))
 
     def _merge_updates(self, batch: int) -> None:
         """Rewritten files count only once the index that names them is finished."""

@@ -28,15 +28,20 @@ def replay(
 ) -> DataFrame:
     """Some ``columns`` of a stored Parquet table as a stream, to fill a streaming job's tables from history.
 
-    It comes in at least ``batches`` batches, and in more if they would be too large. A file is the smallest thing
+    It comes in about ``batches`` batches, and in more if they would be too large. A file is the smallest thing
     that can arrive, so a table with too few is first cut into more, in a workspace.
     """
     table = spark.read.schema(schema).parquet(path).select(*columns)
-    if len(table.inputFiles()) < batches:
+    files = len(table.inputFiles())
+    if files < batches:
         path = Workspace(spark, "replay").path("files")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-    limit = min(folders.size(spark, path) // batches, REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max(limit, 1)).parquet(path)
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    limit = REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if folders.size(spark, path) <= limit:
+        return watch_folder(spark, path, table.schema, math.ceil(files / batches))
+    limit = min(limit, folders.size(spark, path) // batches)
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def start(

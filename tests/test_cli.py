@@ -9,6 +9,7 @@ from bylines.catalog import QUERIES
 from bylines.cli import main
 from bylines.sources.schema import CHANGE_SCHEMA
 from bylines.streaming.alerts import raised_alerts
+from bylines.workspace import shared_folder
 from tests.odd_tables import SCHEMAS, as_document
 from tests.support import article, change, tuples, write_file
 
@@ -72,6 +73,19 @@ def test_refresh(spark, tmp_path, source, feed, target, capsys):
     assert tuples(spark.read.parquet(target), "_id", "articles") == [("Ada", 2), ("Bo", 1), ("Cy", 1)]
 
 
+@pytest.mark.parametrize("published", ["state", "state/ledger", "feed", "articles.parquet", "."])
+def test_publishing_over_an_input_or_the_state_is_refused(spark, tmp_path, source, feed, published):
+    assert main(["refresh", source, feed, str(tmp_path / "state"), "--publish", str(tmp_path / published)]) == 2
+    assert sorted(file.name for file in tmp_path.rglob("*")) == ["1.parquet", "articles.parquet", "feed"]
+
+
+def test_a_command_leaves_no_workspace_behind(spark, tmp_path, source, target):
+    workspaces = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(workspaces.glob("bylines/*"))
+    assert main(["query", "author_scorecards", str(tmp_path), "--target", target]) == 0
+    assert set(workspaces.glob("bylines/*")) == before and spark.read.parquet(target).count() == 2
+
+
 def test_stream(spark, source, feed, target):
     assert main(["stream", "alerts", feed, target, "--articles", source]) == 0
     assert tuples(raised_alerts(spark, target).read(), "author", "score") == [("Cy", None)]

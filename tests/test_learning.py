@@ -198,9 +198,16 @@ def test_completed_profiles_count_the_predicted_values(spark, tmp_path):
     assert profile["sentimentPerDay"] == [{"day": "Monday", "sentiment": pytest.approx(-2.0, abs=0.1)}]
 
 
-@pytest.mark.parametrize("predict", [labels.predict_departments, labels.attribute_bylines, sentiment.predict_sentiment])
-def test_a_prediction_ignores_the_answers_and_the_site_of_its_article(spark, predict):
-    misleading = {"department": ["Sport"], "sentimens": 2.0, "news_site": "post", "links": ["a"]}
+@pytest.mark.parametrize(
+    ("predict", "misleading"),
+    [
+        (labels.predict_departments, {"department": ["Sport"], "news_site": "post"}),
+        (labels.attribute_bylines, {"keywords": ["goal"] * 9}),
+        (sentiment.predict_sentiment, {"department": ["Sport"], "news_site": "post", "keywords": ["goal"] * 9}),
+    ],
+)
+def test_a_prediction_ignores_the_columns_that_are_not_its_inputs(spark, predict, misleading):
+    misleading = misleading | {"sentimens": 2.0, "links": ["goal"], "entities": ["goal"] * 9}
     twins = [article("Bo", LATER, text="tax"), article("Ada", LATER, text="tax", **misleading)]
     one, other = tuples(predict(articles_of(spark, two_beats() + twins), TRAINING_CUTOFF), "predicted")
     assert one == other

@@ -4,8 +4,10 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from bylines import ProfileRefresh, build_profiles
+from bylines.state.ledger import ArticleLedger
 from bylines.state.tallies import SPARE_ARTICLES
 from tests.odd_tables import odd_articles, odd_changes
 from tests.support import applied, article, articles_of, assert_same_rows, change, changes_of, names_of, tuples
@@ -85,3 +87,17 @@ def test_what_subtraction_cannot_take_back_is_counted_again(spark, tmp_path):
     refresh = started(spark, tmp_path, texts + tones)
     refresh.catch_up(changes_of(spark, feed))
     assert_like_a_full_run(spark, refresh, texts + tones, feed)
+
+
+def test_a_small_batch_reads_a_part_of_a_ledger_with_many_files(spark, tmp_path, setting, monkeypatch):
+    monkeypatch.setattr("bylines.sources.tables.INDEX_ABOVE_BYTES", 0)
+    setting("spark.sql.files.maxRecordsPerFile", 20)
+    articles = [article(f"Writer {number % 90}", sentimens=number / 4) for number in range(200)]
+    feed = [change(1, "delete", articles[50]), change(2, "insert", article(["Writer 7", "New", None]))]
+    refresh = started(spark, tmp_path, articles)
+
+    ledger = ArticleLedger(spark, str(tmp_path / "ledger"))
+    assert len(ledger.listings().inputFiles()) == 10
+    assert len(ledger.revisions(changes_of(spark, feed), F.lit(0)).inputFiles()) == 2
+    refresh.catch_up(changes_of(spark, feed))
+    assert_like_a_full_run(spark, refresh, articles, feed)

@@ -118,3 +118,23 @@ def test_a_replay_brings_all_rows_in_several_batches(spark, tmp_path, folder, fi
     stream = replay(spark, str(tmp_path / "table"), "id bigint", batches=3)
     start(stream, folder, lambda rows, _: batches.append([row.id for row in rows.collect()])).awaitTermination()
     assert (len(batches), sorted(sum(batches, []))) == (3, list(range(60)))
+
+
+def test_a_replay_of_a_large_table_is_bounded_by_bytes(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr("bylines.streaming.runner.REPLAY_BYTES_PER_CORE", 1)
+    spark.range(60, numPartitions=6).write.parquet(str(tmp_path / "table"))
+    sizes = []
+    stream = replay(spark, str(tmp_path / "table"), "id bigint", batches=3)
+    start(stream, folder, lambda rows, _: sizes.append(rows.count())).awaitTermination()
+    assert sizes == [10] * 6
+
+
+def test_aggregates_use_rocksdb_in_a_session_that_names_no_store(spark, tmp_path, folder, setting):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    setting(provider, "")
+    spark.conf.unset(provider)
+    write_file(tmp_path / "arrived" / "1.parquet", [article("Ada")])
+    query = windows.start_department_days(watch_folder(spark, str(tmp_path / "arrived"), ARTICLE_SCHEMA, 1), folder)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get(provider, None) is None

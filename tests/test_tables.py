@@ -38,7 +38,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["batch=0", "batch=3"]
 
 
-def test_an_indexed_table_reads_and_rewrites_only_the_files_concerned(spark, tmp_path, setting, stopped_at_write):
+def test_an_indexed_table_touches_only_the_files_concerned(spark, tmp_path, setting, monkeypatch, stopped_at_write):
+    monkeypatch.setattr("bylines.sources.tables.INDEX_ABOVE_BYTES", 0)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", 8)
 
