@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +49,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def starting_with(spark: SparkSession, prefix: str) -> list[str]:
+    """The paths in one folder that begin with ``prefix``."""
+    file_system, pattern = resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix) + "*")
+    return [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
+
+
 def partitions(spark: SparkSession, table: str, column: str) -> list[str]:
     """The values in the names of a table's ``column=value`` folders."""
     return [name.removeprefix(f"{column}=") for name in entries(spark, table) if name.startswith(f"{column}=")]

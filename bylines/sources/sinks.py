@@ -1,5 +1,7 @@
 """Saving profiles, either as a table of their own or into a collection that others write to as well."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +36,13 @@ def replace_documents(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 class DocumentCollection:
     """Documents with a unique ``_id``, in a plain Parquet table that any application can read or may have written.
 
-    The table may hold fields that exist nowhere else, so it is overwritten only once its next state is complete in
-    the folder ``PATH.pending``. That copy is removed when the save ends. If a stop comes in between, the next save
-    finds it and first finishes the job.
+    The table may hold fields that exist nowhere else, so it is overwritten only once its next state is complete in a
+    new folder ``PATH.pending-ID``. A save removes its own copy when it ends. If a stop comes in between, the next save
+    finds the copy, finishes the job first and marks the copy as published.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, folders.qualified(spark, path)
-        self._pending = f"{self._path}.pending"
 
     def start_from(self, documents: DataFrame) -> None:
         """Fill a new collection. Does nothing if it has been started before."""
@@ -57,28 +58,32 @@ class DocumentCollection:
 
     def read(self) -> DataFrame:
         """The current documents. Unlike a plain read, this also finds them all right after a stop."""
-        return self._spark.read.parquet(self._pending if self._is_interrupted() else self._path, mergeSchema=True)
+        return self._spark.read.parquet(self._unpublished() or self._path, mergeSchema=True)
 
     def recover(self) -> None:
         """Finish a save that was stopped after its copy was complete."""
-        if self._is_interrupted():
+        if pending := self._unpublished():
             self._copy_over(self.read())
+            folders.mark(self._spark, f"{pending}/_PUBLISHED")
 
     def _publish(self, documents: DataFrame) -> None:
-        writer = documents.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._pending)
-        self._copy_over(self._spark.read.schema(documents.schema).parquet(self._pending))
-        file_system, own_copy = folders.resolve(self._spark, self._pending)
+        pending = f"{self._path}.pending-{uuid.uuid4().hex}"
+        documents.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(pending)
+        self._copy_over(self._spark.read.schema(documents.schema).parquet(pending))
+        # The marker goes first, so that a half-deleted copy is never taken for a whole one.
+        file_system, own_copy = folders.resolve(self._spark, pending)
         file_system.delete(own_copy.suffix("/_SUCCESS"), False)
         file_system.delete(own_copy, True)
 
     def _copy_over(self, pending: DataFrame) -> None:
         pending.write.mode("overwrite").parquet(self._path)
-        folders.mark(self._spark, f"{self._pending}/_PUBLISHED")
 
-    def _is_interrupted(self) -> bool:
-        entries = folders.entries(self._spark, self._pending)
-        return "_SUCCESS" in entries and "_PUBLISHED" not in entries
+    def _unpublished(self) -> str | None:
+        for copy in folders.starting_with(self._spark, f"{self._path}.pending-"):
+            whole, published = (folders.exists(self._spark, f"{copy}/{mark}") for mark in ("_SUCCESS", "_PUBLISHED"))
+            if whole and not published:
+                return copy
+        return None
 
     def _is_started(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in folders.entries(self._spark, self._path))
