@@ -15,8 +15,19 @@ MIDDLE_RANKS = {"below": "(total + 1) DIV 2", "above": "total DIV 2 + 1"}
 _SEARCH = ("name", "rank", "total")
 
 
+def cell_of(value: str, width: float) -> str:
+    """SQL for the cell of some width that a value lies in."""
+    return f"floor({value} / {width!r}D)"
+
+
 def values_at_ranks(
-    rows: DataFrame, key: str, value: str, ranks: Mapping[str, str], cell_widths: Sequence[float], spread_by: str
+    rows: DataFrame,
+    key: str,
+    value: str,
+    ranks: Mapping[str, str],
+    cell_widths: Sequence[float],
+    spread_by: str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per ``key``, the non-null values at some ranks of their ascending order, one column for each rank.
 
@@ -26,12 +37,14 @@ def values_at_ranks(
     The search counts values in cells of the first width, finds the cell that holds each rank, and repeats
     inside that cell with the next width, and last with single values. Widths are falling powers of two.
     Only cell counts meet in one task, and the ratio of neighbouring widths bounds their number.
+    A caller who has the first ``counts`` per key and ``cell`` already saves a pass.
     """
     workspace = Workspace(rows.sparkSession, "ranks")
     values = rows.select(key, spread_by, F.col(value).alias("value")).where("value IS NOT NULL")
-    cells = [*(f"floor(value / {width!r}D)" for width in cell_widths), "value"]
+    cells = [*(cell_of("value", width) for width in cell_widths), "value"]
 
-    counts = values.groupBy(key, F.expr(cells[0]).alias("cell")).count()
+    if counts is None:
+        counts = values.groupBy(key, F.expr(cells[0]).alias("cell")).count()
     wanted = ", ".join(f"'{name}', bigint({rank})" for name, rank in ranks.items())
     totals = counts.withColumn("total", F.sum("count").over(Window.partitionBy(key)))
     found = _cell_of_rank(totals.selectExpr("*", f"stack({len(ranks)}, {wanted}) AS (name, rank)"), key)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from bylines.functions import distinct_values, iso_weekday
 from bylines.operators.listings import digests, per_signature
-from bylines.operators.quantiles import MIDDLE_RANKS, values_at_ranks
+from bylines.operators.quantiles import MIDDLE_RANKS, cell_of, values_at_ranks
 from bylines.operators.skew import join_on
+from bylines.workspace import Workspace
 
 _MICROS_PER_SECOND = 1e6
 # About 51 days, then 2 seconds: no step of the median search sees more than a few million cells.
@@ -16,14 +17,18 @@ _DELAY_CELL_MICROS = (2**42, 2**21)
 def crawl_delays(articles: DataFrame) -> DataFrame:
     """Per site: how often crawl time stands in for publication time, and how far apart the two are."""
     timed = articles.withColumn("delay", F.unix_micros("crawl_time") - F.unix_micros("published_time"))
-    counts = timed.groupBy("news_site").agg(
+    cells = timed.groupBy("news_site", F.expr(cell_of("delay", _DELAY_CELL_MICROS[0])).alias("cell")).agg(
         F.count("*").alias("articles"),
         F.expr("count_if(published_time IS NULL AND crawl_time IS NOT NULL) AS fallbacks"),
         F.expr("count_if(published_time IS NULL AND crawl_time IS NULL) AS timeless"),
         F.count_if(iso_weekday("published_time") != iso_weekday("crawl_time")).alias("other_weekday"),
         F.max("delay").alias("longest"),
     )
-    middles = values_at_ranks(timed, "news_site", "delay", MIDDLE_RANKS, _DELAY_CELL_MICROS, spread_by="_id")
+    cells = Workspace(articles.sparkSession, "delays").keep(cells)
+    sums = (F.sum(name).alias(name) for name in ("articles", "fallbacks", "timeless", "other_weekday"))
+    counts = cells.groupBy("news_site").agg(*sums, F.max("longest").alias("longest"))
+    histogram = cells.where("cell IS NOT NULL").selectExpr("news_site", "cell", "articles AS count")
+    middles = values_at_ranks(timed, "news_site", "delay", MIDDLE_RANKS, _DELAY_CELL_MICROS, "_id", histogram)
     return join_on(counts, middles, "news_site", how="left").select(
         *counts.columns[:-1],
         ((F.col("below") + F.col("above")) / (2 * _MICROS_PER_SECOND)).alias("median_delay"),
