@@ -69,11 +69,12 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     ranges = max(math.ceil(held["rows"] / block_rows), spark.sparkContext.defaultParallelism)
     blocks = candidates.repartitionByRange(ranges, *by_length).withColumn("block", F.spark_partition_id())
     blocks = workspace.keep(blocks, replacing=candidates)
-    queries = workspace.keep(_with_floors(queries, blocks, seeds, basis, k), replacing=queries)
+    started = _with_floors(queries, blocks, seeds, basis, k)
+    queries, reached = workspace.keep_measured(started, replacing=queries, last=F.max("reach"))
 
     groups = math.ceil(asked["rows"] / block_rows)
     visits = queries.selectExpr("*", f"int(pmod(hash(vec_id), {groups})) AS group", "explode(sequence(0, reach)) block")
-    offered = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    offered = blocks.where(f"block <= {reached['last']}").selectExpr("*", f"explode(sequence(0, {groups - 1})) group")
 
     def search_tile(visitors: pa.Table, block: pa.Table) -> pa.Table:
         offers = _Vectors.of(block.sort_by([("length", "descending")]), basis)

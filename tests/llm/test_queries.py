@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from bylines.llm import duckdb_sql, queries
+from bylines.llm.__main__ import main
 from tests.support import assert_same_rows, by_key, read_file, records, write_file
 
 
@@ -19,6 +20,13 @@ def test_exact_queries_match_their_sql(spark, data_dir, name):
     assert_same_rows(getattr(queries, name)(spark, str(data_dir)), expected)
 
 
+def test_the_command_line_writes_a_result(spark, data_dir, tmp_path):
+    main(["document_tokens", str(data_dir), str(tmp_path / "tokens")])
+    written = read_file(tmp_path / "tokens")
+    assert len(written) == len(read_file(data_dir / "documents.parquet"))
+    assert all(row["round_trip"] and row["n_tokens"] == len(row["token_ids"]) for row in written)
+
+
 def test_the_mixture_meets_its_targets(spark, data_dir):
     rows, taken = records(queries.source_mixture(spark, str(data_dir))), Counter()
     sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in read_file(data_dir / "documents.parquet")}
