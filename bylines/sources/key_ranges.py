@@ -1,13 +1,16 @@
-"""Finding the files that hold some keys, in a table that is sorted by key.
+"""Finding the files that hold some keys, in a table that is sorted by a key of strings or integers.
 
 An *index* has a row (``low``, ``file``) per range of keys. A key belongs to the range with the greatest ``low`` that is
 not above it, or else to the first. There are about as many ranges as files, which Spark lists for any scan anyway.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from operator import le, lt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def index_of(written: DataFrame, key: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
@@ -15,20 +18,34 @@ def index_of(written: DataFrame, key: Sequence[str], earlier: DataFrame | None =
 
     If they replace only some files of an ``earlier`` index, no new range reaches across one of its ranges.
     """
-    rows = written.select(*key, F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+/[^/]+$", 0).alias("file"))
-    groups = rows.groupBy("file") if earlier is None else _with_range(rows, key, earlier).groupBy("file", "_range")
-    return groups.agg(F.min(F.struct(*key)).alias("low")).select("low", "file")
+    file = F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+/[^/]+$", 0)
+    place = F.lit(0) if earlier is None else _Ranges(earlier).last(le, key)
+    rows = written.select(place.alias("place"), file.alias("file"), F.struct(*key).alias("low"))
+    return rows.groupBy("file", "place").agg(F.min("low").alias("low")).select("low", "file")
 
 
 def files_holding(keys: DataFrame, key: Sequence[str], index: DataFrame) -> list[str]:
-    """The files that hold any of the keys, or would."""
-    return [row.file for row in _with_range(keys, key, index).select("_range.file").distinct().collect()]
+    """The files that hold any of the keys, or would. ``key`` may be just the first columns of the table's key."""
+    ranges, is_whole = _Ranges(index), len(key) == len(index.schema["low"].dataType)
+    places = F.sequence(ranges.last(le if is_whole else lt, key), ranges.last(le, key))
+    return sorted({ranges.files[place] for (place,) in keys.select(F.explode_outer(places)).distinct().collect()})
 
 
-def _with_range(rows: DataFrame, key: Sequence[str], index: DataFrame) -> DataFrame:
-    """A binary search in the sorted index, which every task gets as one value."""
-    ranges = index.agg(F.sort_array(F.collect_list(F.struct("low", "file")))).scalar()
-    strides = f"array{tuple(2**power for power in reversed(range(28)))}"
-    place = f"aggregate({strides}, 0, (at, stride) -> if(get(_ranges, at + stride).low <= _key, at + stride, at))"
-    searching = rows.withColumns({"_ranges": ranges, "_key": F.struct(*key)})
-    return searching.withColumn("_range", F.expr(f"_ranges[{place}]"))
+class _Ranges:
+    """A sorted index as one constant of the plan, so that searching it needs neither a join nor a shuffle."""
+
+    def __init__(self, index: DataFrame):
+        (listed,) = index.agg(F.to_json(F.sort_array(F.collect_list(F.struct("low", "file"))))).first()
+        self.files = [entry["file"] for entry in json.loads(listed)]
+        self._lows = F.from_json(F.lit(listed), ArrayType(index.schema))["low"]
+
+    def last(self, compare: Callable[[Column, Column], Column], key: Sequence[str]) -> Column:
+        """By binary search, the place of the last range whose start compares so with a row's key; else 0."""
+
+        def step(at: Column, stride: Column) -> Column:
+            low = F.get(self._lows, at + stride)
+            start = F.struct(*(low[name].alias(name) for name in key))
+            return F.when(low.isNotNull() & compare(start, F.struct(*key)), at + stride).otherwise(at)
+
+        strides = [2**power for power in reversed(range(len(self.files).bit_length() + 1))]
+        return F.aggregate(F.lit(strides), F.lit(0), step)

@@ -99,6 +99,11 @@ class KeyedTable:
         """The newest finished batch; -1 if there is none."""
         return max([*self._snapshots.batches, *self._updates.batches], default=-1)
 
+    @property
+    def has_index(self) -> bool:
+        """Whether the table is indexed, and large enough to make use of that."""
+        return self._merged_up_to() in self._indexes.batches
+
     def upsert(self, batch: int, rows: DataFrame, remove: str = "false") -> None:
         """Replace or add the keys in ``rows``, but remove those whose row satisfies the condition ``remove``."""
         if batch <= self.last_batch:
@@ -113,21 +118,26 @@ class KeyedTable:
         """The current rows."""
         return self._updated(self._snapshot())
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys, which may repeat."""
-        wanted = keys.select(*self.key).distinct()
-        snapshot = self._snapshot(keys)
+    def look_up(self, keys: DataFrame, columns: int | None = None) -> DataFrame:
+        """The current rows of some keys, which may repeat; or those that match in the key's first ``columns``."""
+        key = self.key[:columns]
+        wanted, snapshot = keys.select(*key).distinct(), self._snapshot(keys.select(*key))
         if not self._recent_updates():
-            return join_on(snapshot, wanted, *self.key, how="left_semi")
+            return join_on(snapshot, wanted, *key, how="left_semi")
         oldest = snapshot.selectExpr("*", f"false AS {_REMOVED}", f"-1 AS {_BATCH}")
         history = oldest.unionByName(self._updates.read(self._recent_updates(), numbered=True))
-        return self._newest(join_on(history, wanted, *self.key, how="left_semi"))
+        return self._newest(join_on(history, wanted, *key, how="left_semi"))
 
     def last_written(self) -> DataFrame:
         """The rows that the newest batch added or replaced."""
         if self.last_batch not in self._updates.batches:
             return self._snapshot()
-        return self._updates.read([self.last_batch]).where(f"NOT {_REMOVED}").drop(_REMOVED)
+        return self.written_after(self.last_batch - 1)
+
+    def written_after(self, batch: int) -> DataFrame:
+        """The rows that later batches added or replaced, a key once for each."""
+        later = [number for number in self._updates.batches if number > batch]
+        return self._updates.read(later).where(f"NOT {_REMOVED}").drop(_REMOVED) if later else self._files([])
 
     def _write_snapshot(self, batch: int, rows: DataFrame) -> None:
         self._snapshots.append(batch, self._sorted(rows) if self._is_indexed else rows)
@@ -153,14 +163,16 @@ class KeyedTable:
         return max([*self._snapshots.batches, *self._indexes.batches], default=-1)
 
     def _index(self) -> DataFrame | None:
-        return self._indexes.read([self._merged_up_to()]) if self._merged_up_to() in self._indexes.batches else None
+        return self._indexes.read([self._merged_up_to()]) if self.has_index else None
 
     def _snapshot(self, keys: DataFrame | None = None) -> DataFrame:
         """The latest snapshot, or enough of it to hold some keys."""
         index = self._index()
         if index is None:
             return self._snapshots.read(self._snapshots.batches[-1:])
-        return self._files(files_holding(index.select("low.*") if keys is None else keys, self.key, index))
+        if keys is None:
+            return self._files([row.file for row in index.select("file").distinct().collect()])
+        return self._files(files_holding(keys, keys.columns, index))
 
     def _files(self, names: Sequence[str]) -> DataFrame:
         reader = self._snapshots.spark.read.schema(self._snapshots.schema)

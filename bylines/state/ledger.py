@@ -7,6 +7,9 @@ from bylines.operators.listings import DIGEST_COLUMNS, digests, per_listing
 from bylines.operators.versions import latest_changes
 from bylines.sources.tables import KeyedTable
 
+# The register is extended after so many batches. Until then, their few articles are read along with any writer's.
+REGISTER_EVERY = 12
+
 _DIGEST = f"struct({', '.join(DIGEST_COLUMNS)})"
 
 
@@ -14,10 +17,12 @@ class ArticleLedger:
     """One row per article: its digest, the ``change_id`` that made it and the digest that it ``replaced``.
 
     A deleted article keeps its row, without a byline, to hold off older changes that arrive late.
+    A large ledger also keeps a register of who has ever signed which article, sorted by writer.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["_id"], indexed=True)
+        self._register = KeyedTable(spark, f"{path}/register", ["author", "_id"], indexed=True)
 
     @property
     def last_batch(self) -> int:
@@ -29,6 +34,7 @@ class ArticleLedger:
         rows = digests(articles)
         unchanged = {"change_id": F.lit(None).cast("bigint"), "replaced": F.lit(None).cast(rows.schema)}
         self._table.upsert(0, rows.withColumns(unchanged))
+        self._extend_register()
 
     def revisions(self, changes: DataFrame, period: Column) -> DataFrame:
         """The rows to ``record`` if the changes are applied period by period, each with its ``period``.
@@ -53,12 +59,27 @@ class ArticleLedger:
     def record(self, batch: int, revisions: DataFrame) -> None:
         """Store the ``revisions`` of one period."""
         self._table.upsert(batch, revisions.select(*DIGEST_COLUMNS, "change_id", "replaced"))
+        self._extend_register()
 
     def last_movements(self) -> DataFrame:
         """The listings that the newest batch added (``weight`` 1) and took back (``weight`` -1)."""
         both = f"stack(2, 1, {_DIGEST}, -1, replaced) AS (weight, digest)"
         return per_listing(self._table.last_written().selectExpr(both).select("digest.*", "weight"))
 
-    def listings(self) -> DataFrame:
-        """The listings of all articles as they stand now."""
-        return per_listing(self._table.read())
+    def listings(self, writers: DataFrame | None = None) -> DataFrame:
+        """The listings of the articles as they stand now: all, or enough to hold those of each ``author`` given."""
+        if writers is None or self._register.last_batch < 0:
+            return per_listing(self._table.read())
+        unregistered = self._table.written_after(self._register.last_batch).select("_id")
+        ids = self._register.look_up(writers, columns=1).select("_id").union(unregistered)
+        return per_listing(self._table.look_up(ids))
+
+    def _extend_register(self) -> None:
+        registered = self._register.last_batch
+        if registered < 0 and self._table.has_index:
+            articles = self._table.read()
+        elif 0 <= registered <= self.last_batch - REGISTER_EVERY:
+            articles = self._table.written_after(registered)
+        else:
+            return
+        self._register.upsert(self.last_batch, per_listing(articles).select("author", "_id").distinct())

@@ -84,6 +84,6 @@ def _summarize(rows: DataFrame, facets: Facets) -> DataFrame:
 
 def _recount(unsure: DataFrame, ledger: ArticleLedger, facets: Facets, workspace: Workspace) -> DataFrame:
     writers = Lookup(workspace, unsure.select("author", "articles", "articles_before"), "author", matches="articles")
-    theirs = writers.attach(ledger.listings(), spread_by="_id")
+    theirs = writers.attach(ledger.listings(writers.rows), spread_by="_id")
     recounted = _summarize(spread(theirs, facets), facets).drop("articles_before")
     return join_on(recounted, writers.rows.drop("articles"), "author")

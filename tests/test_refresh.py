@@ -10,7 +10,17 @@ from bylines import ProfileRefresh, build_profiles
 from bylines.state.ledger import ArticleLedger
 from bylines.state.tallies import SPARE_ARTICLES
 from tests.odd_tables import odd_articles, odd_changes
-from tests.support import applied, article, articles_of, assert_same_rows, change, changes_of, names_of, tuples
+from tests.support import (
+    applied,
+    article,
+    articles_of,
+    assert_same_rows,
+    change,
+    changes_of,
+    names_of,
+    table_of,
+    tuples,
+)
 
 
 def started(spark, folder, articles: list[dict]) -> ProfileRefresh:
@@ -101,3 +111,19 @@ def test_a_small_batch_reads_a_part_of_a_ledger_with_many_files(spark, tmp_path,
     assert len(ledger.revisions(changes_of(spark, feed), F.lit(0)).inputFiles()) == 2
     refresh.catch_up(changes_of(spark, feed))
     assert_like_a_full_run(spark, refresh, articles, feed)
+
+
+def test_counting_a_writer_again_reads_only_their_part_of_the_ledger(spark, tmp_path, setting, monkeypatch):
+    monkeypatch.setattr("bylines.sources.tables.INDEX_ABOVE_BYTES", 0)
+    monkeypatch.setattr("bylines.state.ledger.REGISTER_EVERY", 2)
+    setting("spark.sql.files.maxRecordsPerFile", 10)
+    own = [article("Mia", f"2024-03-{day:02}", text="word " * day) for day in range(1, 31)]
+    articles = own + [article(name) for name in ["Ada", None, "Zoe"] * 30]
+    feed = [change(day, "insert", article("Mia", f"2023-01-0{day}"), f"2025-01-0{day}") for day in (1, 2, 3)]
+    feed += [change(10 + number, "delete", row, "2025-01-03") for number, row in enumerate(own[-SPARE_ARTICLES - 3 :])]
+    refresh = started(spark, tmp_path, articles)
+    refresh.catch_up(changes_of(spark, feed))
+    assert_like_a_full_run(spark, refresh, articles, feed)
+
+    listed = ArticleLedger(spark, str(tmp_path / "ledger")).listings(table_of(spark, [("Mia",)], "author string"))
+    assert sum("/snapshots/" in file for file in listed.inputFiles() if "/register/" not in file) == 4
