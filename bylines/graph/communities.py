@@ -72,8 +72,8 @@ def _move(ties: DataFrame, labels: DataFrame, hot: DataFrame | None, total: floa
     options = join_on(join_on(pulls, desks, "label"), labels.withColumnRenamed("label", "present"), "author")
     # Nine decimals keep the order of a floating-point sum from deciding a tie.
     gain = f"round(pull - strength * (desk_strength - if(label = present, strength, 0)) / {total}D, 9)"
-    allowed = options.where(f"label {'<=' if downwards else '>='} present")
-    return allowed.groupBy("author", "strength").agg(
-        F.expr(f"max(struct({gain}, label = present, label)).label AS label"),
+    best = f"max(struct({gain}, label = present, label)).label"
+    return options.groupBy("author", "strength").agg(
+        F.expr(f"{'least' if downwards else 'greatest'}({best}, max(present)) AS label"),
         F.expr(f"sum(if(label = present, pull - strength * desk_strength / {total}D, 0)) / {total}D AS modularity"),
     )
