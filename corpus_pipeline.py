@@ -1,8 +1,10 @@
 """From crawled documents to training tokens, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. Its result is written as
-Parquet and read again, so a lost executor costs at most a part of one stage. Null, empty and very long texts, repeated
-rows and further columns are treated as the stage's operator describes; an empty table passes through empty.
+Parquet and read again, so a lost executor costs at most a part of one stage.
+
+Every stage works on whole texts of any length and takes a null text as empty. An empty table passes through empty.
+Further columns may have any name; all stages but the last hand them on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +21,44 @@ from bylines.workspace import Workspace
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the data folder's labelled documents rejects."""
+    """Drop what a model of the data folder's labelled documents rejects.
+
+    Each row is judged by its text alone: empty texts stay, and so do null ids and repeats of a clean row.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among texts that differ only in white space."""
+    """Keep the smallest id among texts that differ only in white space.
+
+    One empty text stays, and one of repeated rows. A null id counts as the largest.
+    """
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies."""
+    """Keep the smallest id of each class of near copies.
+
+    All blank texts are one class. Of rows that share an id one stays, and rows without an id all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop and cut documents so that each source has its share of the words. Repeats keep their id."""
+    """Repeat, drop and cut documents so that each source has its share of the words. Repeats keep their id.
+
+    Blank texts have no words to give and go. A null source is a source, a null id is an id, and rows that are equal in
+    id, source and text count once. ``n_chars`` follows the text.
+    """
     passages = mix_sources(docs, SOURCE_WEIGHTS).passages()
     return passages.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else passages
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, and decode it again as a check."""
+    """Encode every text, and decode it again as a check.
+
+    Every row gives one row, with null or repeated ids too. An empty text has no tokens.
+    """
     return encode_documents(docs, default_tokenizer())
 
 
