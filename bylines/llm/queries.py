@@ -33,8 +33,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    def listed(spans: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span[start], span.end)), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return find_secrets(load_table(spark, sf_dir, "documents")).select(
@@ -42,6 +42,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        listed(F.col("spans"), "value_start").alias("value_spans"),
     )
 
 

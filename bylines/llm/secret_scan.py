@@ -24,12 +24,14 @@ from bylines.workspace import Workspace
 # Longer texts are indexed in overlapping windows, which bounds the trigrams that are in memory at once.
 WINDOW_CHARS = 2**16
 
+_SPANS = "array<struct<kind: string, start: int, end: int, value_start: int>>"
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``kind`` of secret. A match of ``pattern`` counts if its group ``value_group`` has ``min_length`` characters.
+    """A ``kind`` of secret. A match of ``pattern`` counts if its value has at least ``min_length`` characters.
 
-    The pattern is in Java's syntax and must not match the empty string.
+    The pattern is in Java's syntax and must not match the empty string. Its ``value_group`` must end the match.
     """
 
     kind: str
@@ -65,9 +67,9 @@ def find_secrets(
 ) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``), by start and then in the order of rules.
 
-    A span is a whole match, in code points with the end excluded. A rule's matches are leftmost and do not overlap;
-    those of different rules may. ``index`` is a stored ``trigram_index`` of the same documents. Without one, the
-    posting lists that these rules read are built on the way.
+    A span is a whole match, in code points with the end excluded; its ``value_start`` is where the secret itself
+    begins. A rule's matches are leftmost and do not overlap; those of different rules may. ``index`` is a stored
+    ``trigram_index`` of the same documents. Without one, the posting lists that these rules read are built on the way.
 
     Texts of any length are searched whole; null and empty ones have no spans. Every row is answered by its own text,
     also if its id is null or repeated. An empty table gives no rows, and further columns are ignored.
@@ -90,8 +92,8 @@ def find_secrets(
 
     found = F.sort_array(F.concat(*(verified(number, name) for number, name in enumerate(queries))))
     kinds = F.lit([rule.kind for rule in rules])
-    spans = F.transform(found, lambda span: F.struct(kinds[span.rule], span.start, span.end))
-    return texts.select("doc_id", spans.cast("array<struct<kind: string, start: int, end: int>>").alias("spans"))
+    spans = F.transform(found, lambda span: F.struct(kinds[span.rule], span.start, span.end, span.value_start))
+    return texts.select("doc_id", spans.cast(_SPANS).alias("spans"))
 
 
 def trigram_index(documents: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
@@ -145,8 +147,8 @@ def _matches(rule: Rule, number: int) -> Column:
         return F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), group), F.length)
 
     def span(match: Column, end: Column) -> Column:
-        place = F.struct((end - match.size).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
-        return F.when(match.value >= rule.min_length, place)
+        fields = {"start": end - match.size, "rule": F.lit(number), "end": end, "value_start": end - match.value}
+        return F.when(match.value >= rule.min_length, F.struct(*(value.alias(name) for name, value in fields.items())))
 
     def spans(matches: Column) -> Column:
         ends = running_sums(F.transform(matches, lambda match: match.gap + match.size))

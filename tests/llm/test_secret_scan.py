@@ -25,7 +25,7 @@ DEFINITIONS = [
 
 def by_full_scan(text: str | None) -> list[dict]:
     spans = [
-        {"kind": kind, "start": match.start(), "end": match.end()}
+        {"kind": kind, "start": match.start(), "end": match.end(), "value_start": match.start(group)}
         for kind, pattern, group, length in DEFINITIONS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -59,9 +59,9 @@ def test_a_stored_index_serves_new_rules_and_decides_the_candidates(spark):
     index = trigram_index(documents_of(spark, rows[:2]))
     rules = [Rule("ticket", r"TICKET-\d+"), Rule("number", r"\d{4}")]
     assert tuples(find_secrets(documents_of(spark, rows), rules, index)) == [
-        (1, [{"kind": "ticket", "start": 4, "end": 14}]),
+        (1, [{"kind": "ticket", "start": 4, "end": 14, "value_start": 4}]),
         (2, []),
-        (100, [{"kind": "number", "start": 11, "end": 15}]),
+        (100, [{"kind": "number", "start": 11, "end": 15, "value_start": 11}]),
     ]
 
 
