@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.errors import ConvergenceError
 from bylines.functions import utc_instant
-from bylines.learning.clustering import fit_kmeans
+from bylines.learning.clustering import SAFETY_LIMIT, fit_kmeans
 from bylines.operators.listings import listings
 from bylines.operators.metrics import key_figures
 from bylines.workspace import Workspace
@@ -47,7 +48,9 @@ def learn_trust(articles: DataFrame, reviews: DataFrame, cutoff: date) -> DataFr
         chance = (seen["favourable"] + 1) / (seen["reviews"] + 2)
         return writers.select("author", "articles", F.lit(100 * chance).alias("trust"))
 
-    model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(examples)
+    model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4, maxIter=SAFETY_LIMIT).fit(examples)
+    if model.summary.totalIterations >= SAFETY_LIMIT:
+        raise ConvergenceError(f"the regression did not settle in {SAFETY_LIMIT} passes")
     log_odds = model.intercept + sum(value * float(weight) for value, weight in zip(features, model.coefficients))
     return writers.select("author", "articles", (100 / (1 + F.exp(-log_odds))).alias("trust"))
 

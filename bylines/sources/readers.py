@@ -3,9 +3,10 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from bylines.errors import EmptySourceError
-from bylines.sources.locations import Location
+from bylines.sources.locations import MONGODB, Location
 from bylines.sources.schema import REQUIRED_COLUMNS, ColumnMapping, as_articles
 
 
@@ -33,7 +34,9 @@ def open_collection(
     """A collection as stored, unchecked. A path without data files has no rows and no columns."""
     source = Location.of(source)
     try:
-        return _read_json(spark, source, columns or {}) if source.format == "json" else source.read(spark)
+        if source.format == "json":
+            return _read_json(spark, source, columns or {})
+        return _read_documents(spark, source, columns or {}) if source.format == MONGODB else source.read(spark)
     except AnalysisException as error:
         if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
             raise
@@ -54,6 +57,16 @@ def _read_json(spark: SparkSession, source: Location, columns: ColumnMapping) ->
     return Location(source.path, "json", {"mode": "FAILFAST", **source.options}).read(spark, schema)
 
 
+def _read_documents(spark: SparkSession, source: Location, columns: ColumnMapping) -> DataFrame:
+    """Read a database's collection with the declared types in place of those that its connector infers.
+
+    A sample may hold only whole sentiments or only empty lists, and would then give the wrong types.
+    """
+    declared = {columns.get(name, name): DataType.fromDDL(kind) for name, kind in REQUIRED_COLUMNS.items()}
+    fields = [StructField(field.name, declared.get(field.name, field.dataType)) for field in source.read(spark).schema]
+    return source.read(spark, StructType(fields))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """The path of a table in a data folder, which holds one ``NAME.parquet`` file or folder per table."""
     return f"{data_dir}/{name}.parquet"

@@ -25,6 +25,7 @@ from bylines.plans.backfill import backfill_months
 from bylines.plans.profile_job import run_export_job
 from bylines.plans.validation import split_articles
 from bylines.reports.sketches import write_source_summaries
+from bylines.sources.readers import open_collection
 from bylines.sources.schema import ARTICLE_SCHEMA, REQUIRED_COLUMNS
 from tests.odd_tables import odd_articles
 from tests.support import article, articles_of, assert_same_rows, at, table_of, tuples, write_file
@@ -184,3 +185,10 @@ def test_document_modes_are_handed_to_the_mongodb_connector(spark, mode, operati
     with patch.object(Location, "write") as write, patch.object(Location, "read"):
         save_profiles(fresh, target, mode)
     write.assert_called_once_with(fresh, "append", operationType=operation, upsertDocument="true")
+
+
+def test_the_declared_types_are_handed_to_the_mongodb_connector(spark):
+    inferred = table_of(spark, [], "_id string, sentiments int, title string")
+    with patch.object(Location, "read", return_value=inferred) as read:
+        open_collection(spark, mongodb_collection("db.example", "news", "articles"), DOCUMENTED_INPUT)
+    assert read.call_args.args[1].simpleString() == "struct<_id:string,sentiments:double,title:string>"
