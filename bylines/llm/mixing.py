@@ -82,7 +82,9 @@ class Mixture:
         """Per slot and document in it, the ``start`` and ``length`` of the words that it takes."""
         width = self.block_length
         spanned = F.explode(F.expr(f"sequence(offset div {width}, (offset + size - 1) div {width})"))
-        placed = self.packed.where("size > 0").withColumn("block", spanned).join(self.slots, ["source_no", "block"])
+        # Spark would take the slots to be as few as the shards that they come from, and broadcast them.
+        slots = self.slots.hint("merge")
+        placed = self.packed.where("size > 0").withColumn("block", spanned).join(slots, ["source_no", "block"])
         start = F.expr(f"greatest(block * {width} - offset, 0)")
         end = F.expr(f"least(block * {width} + length - offset, size)")
         return placed.withColumns({"start": start, "length": end - start}).where("length > 0")
