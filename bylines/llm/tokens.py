@@ -7,6 +7,7 @@ survives the round trip. Nothing is shuffled.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -40,7 +41,9 @@ class UnigramTokenizer:
         known = {surfaces[at]: at for at, piece in enumerate(pieces) if piece.kind in (NORMAL, USER_DEFINED)}
         self._trie = DoubleArrayTrie(known)
         self._prefix = " " if marks_first_word else ""
-        self._spans_words = any(b" " in surface.lstrip(b" ") for surface in known)
+        # Every path passes between two bytes that are neighbours in no piece, so texts are cut into words there.
+        self._is_gap = np.ones(256 * 256, bool)
+        self._is_gap[[first * 256 + second for surface in known for first, second in pairwise(surface)]] = False
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
         # The entry after the last id stands for no piece.
         self._surfaces = pa.array([*surfaces, _UNKNOWN_TEXT.encode()], pa.large_binary())
@@ -60,8 +63,7 @@ class UnigramTokenizer:
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, self._prefix))
         data, bounds = _bytes_of(marked)
         is_start = np.zeros(len(data) + 1, bool)
-        if not self._spans_words:
-            is_start[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_start[1:-1] = self._is_gap[data[:-1] * np.uint16(256) + data[1:]]
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)
         words = _strings(data, starts).dictionary_encode()
