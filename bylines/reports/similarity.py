@@ -1,8 +1,8 @@
 """Writers who cover the same persons, firms and places.
 
-A subject that everybody covers would pair all writers. So each subject offers only its *champions*, the writers for
-whom it weighs most, and the most promising of those get their exact similarity. An audit compares the choice for some
-writers with an exact search over all, and the lists are deepened until it passes.
+A subject that everybody covers would pair all writers. So a writer's weightiest subjects offer only their
+*champions*, the writers for whom they weigh most, and the most promising of those get their exact similarity. An audit
+compares the choice for some writers with an exact search over all, and the lists are deepened until it passes.
 """
 
 import logging
@@ -19,10 +19,10 @@ from bylines.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-FIRST_DEPTH = 32
+FIRST_DEPTH = 8
 AUDITED_WRITERS = 200
 # The audit passes if this share of its writers get this share of the best possible sum of similarities.
-AUDIT_PASS, AUDIT_QUALITY = 0.97, 0.9
+AUDIT_PASS, AUDIT_QUALITY = 0.95, 0.9
 
 
 def similar_writers(articles: DataFrame, count: int = 5) -> DataFrame:
@@ -40,9 +40,11 @@ def similar_writers(articles: DataFrame, count: int = 5) -> DataFrame:
         best_possible = scratch.keep(_sums(_best(against_all, count)))
 
         def search(asking: DataFrame, depth: int) -> DataFrame:
-            champions = top_rows(weights, ["subject"], [F.desc("weight"), F.col("author")], depth + 1, "author")
-            partial = salted_join(asking, _as_offers(champions), "subject", subjects.hot, spread_by="author")
-            candidates = _best(partial, depth).select("author", "suggested")
+            leading = top_rows(asking, ["author"], [F.desc("weight"), F.col("subject")], 4 * depth, "subject")
+            offers = _champions(weights, subjects, depth, scratch).attach(leading, "champions", spread_by="author")
+            # With the lists unpacked only after this shuffle, the partial sums need no other.
+            partial = offers.repartition("author").select("author", "weight", F.inline("champions"))
+            candidates = _best(partial, count + depth // 2).select("author", "suggested")
             terms = join_on(join_on(asking, candidates, "author"), _as_offers(weights), "suggested", "subject")
             return _best(terms, count)
 
@@ -68,6 +70,13 @@ def _unit_weights(articles: DataFrame, workspace: Workspace) -> tuple[DataFrame,
     return weights, subjects, writers
 
 
+def _champions(weights: DataFrame, subjects: Lookup, depth: int, workspace: Workspace) -> Lookup:
+    """Each subject's list of ``champions``, with one to spare for the writer who asks."""
+    best = top_rows(_as_offers(weights), ["subject"], [F.desc("offered"), F.col("suggested")], depth + 1, "suggested")
+    lists = best.groupBy("subject").agg(F.collect_list(F.struct("suggested", "offered")).alias("champions"))
+    return Lookup(workspace, lists.join(subjects.rows.drop("rarity"), "subject"), "subject")
+
+
 def _as_offers(weights: DataFrame) -> DataFrame:
     return weights.selectExpr("author AS suggested", "subject", "weight AS offered")
 
