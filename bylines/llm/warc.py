@@ -63,18 +63,25 @@ def chunk_pages(pages: DataFrame, fetched_at: datetime, chunk_bytes: int = CHUNK
     """
     date = fetched_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for record_id, page_id, url, payload in rows:
-            record = record_id, page_id, "response", url, date, None, None, _HTML_HEAD % len(payload)
-            yield from (record + chunk for chunk in chunks_of(io.BytesIO(payload), len(payload), chunk_bytes))
-
+    def with_digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for record_id, page_id, url, length, chunk_no, data in rows:
+            if chunk_no == 0:
+                record, digest = (record_id, page_id, "response", url, date, None, None, _HTML_HEAD % length), sha1()
+            digest.update(data)
+            end = chunk_no * chunk_bytes + len(data)
+            yield *record, chunk_no, end == length, end, base32(digest), data
+
+    # Spark cuts the payload, so Python only ever gets chunks. Passing it through a list of one encodes it once.
+    cut = f"""transform(array(binary(coalesce(html, ''))), payload -> transform(
+        sequence(1, greatest(length(payload), 1), {chunk_bytes}), start -> substr(payload, start, {chunk_bytes})))[0]"""
     identified = pages.selectExpr(
         "concat('urn:page:', coalesce(string(page_id), ''), ':', hex(xxhash64(isnull(url), url, html))) AS record_id",
         "bigint(page_id)",
         "string(url)",
-        "binary(coalesce(html, '')) AS payload",
+        "coalesce(octet_length(html), 0) AS length",
+        f"posexplode({cut})",
     )
-    return map_rows(identified, cut, CHUNK_SCHEMA)
+    return map_rows(identified, with_digests, CHUNK_SCHEMA)
 
 
 def page_id_of(record_id: str) -> Column:
