@@ -17,7 +17,7 @@ from bylines.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, default_tokenizer, t
 from bylines.llm.tokens import encode_documents
 from bylines.llm.toxicity import drop_toxic
 from bylines.sources.readers import load_table
-from bylines.workspace import Workspace
+from bylines.workspace import Workspace, cleaning_up
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +72,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+    """Apply all stages to the ``documents`` of a data folder. Only the last one's table stays on disk."""
     workspace, docs = Workspace(spark, "corpus"), load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = workspace.keep(stage(spark, docs, sf_dir), replacing=docs)
+        with cleaning_up():
+            docs = workspace.keep(stage(spark, docs, sf_dir), replacing=docs)
     return docs
