@@ -20,6 +20,7 @@ from bylines.llm.arrays import expand, scramble
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(12)])
 _DARTS_BY_HASH = np.searchsorted(_POISSON, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
+_ENTRIES_AT_ONCE = 2**16
 _HALF = np.uint64(32)
 
 
@@ -33,9 +34,10 @@ def signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, se
     # So many hits leave no coordinate empty in about 19 cases of 20. The other sets are tried again with more.
     hits = width * (math.log(width) + 3)
     while len(owners):
-        for entries, darts, ranks in _hits(elements, weights, hits / totals[owners]):
-            coordinates = ((scramble(darts) >> _HALF) * np.uint64(width) >> _HALF).view(np.int64)
-            np.minimum.at(earliest.reshape(-1), owners[entries] * width + coordinates, ranks)
+        for some in (slice(start, start + _ENTRIES_AT_ONCE) for start in range(0, len(owners), _ENTRIES_AT_ONCE)):
+            for entries, darts, ranks in _hits(elements[some], weights[some], hits / totals[owners[some]]):
+                coordinates = ((scramble(darts) >> _HALF) * np.uint64(width) >> _HALF).view(np.int64)
+                np.minimum.at(earliest.reshape(-1), owners[some][entries] * width + coordinates, ranks)
         again = np.isinf(earliest).any(axis=1)[owners]
         owners, elements, weights, hits = owners[again], elements[again], weights[again], 2 * hits
     return earliest

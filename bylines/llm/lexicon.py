@@ -10,6 +10,8 @@ import numpy as np
 from bylines.llm.arrays import offsets_of
 from bylines.llm.levenshtein import LexiconAutomaton
 
+# A very long text is searched in stretches that end between two words, which bounds the automaton's arrays.
+_STRETCH = re.compile(r"(?s).{1,2000000}\S*")
 _OPEN_QUOTE = re.compile(r"""(?<!\w)["'“„«‘‹](?=\S)(?:[^"'“”«»’›]|(?<=\w)['’](?=\w))*\Z""")
 _CLOSING_QUOTE = re.compile(r"""["'“”»’›](?!\w)""")
 
@@ -69,8 +71,11 @@ class Lexicon:
         if self._automaton is None:
             self._automaton = LexiconAutomaton(self.terms, [(len(term) >= 5) + (len(term) >= 9) for term in self.terms])
         joined, bounds = "\n".join(texts), offsets_of([len(text) + 1 for text in texts])
-        found = self._automaton.find(joined)
-        rows = np.searchsorted(bounds, found.starts, side="right") - 1
-        for row, offset, start, end, term, edits in np.column_stack([rows, bounds[rows], *found]).tolist():
-            if not edits or end - start >= 5 and joined[start:end].lower() not in self.harmless:
-                yield Mention(row, term, edits, start - offset, end - offset, self.context.score(joined, start, end))
+        for stretch in _STRETCH.finditer(joined):
+            starts, ends, terms, distances = self._automaton.find(stretch[0])
+            rows = np.searchsorted(bounds, starts + stretch.start(), side="right") - 1
+            shift = stretch.start() - bounds[rows]
+            found = np.column_stack([rows, terms, distances, starts + shift, ends + shift])
+            for row, term, edits, start, end in found.tolist():
+                if not edits or end - start >= 5 and texts[row][start:end].lower() not in self.harmless:
+                    yield Mention(row, term, edits, start, end, self.context.score(texts[row], start, end))

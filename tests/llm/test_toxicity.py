@@ -38,7 +38,7 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(spark, untrained):
 
 
 def test_odd_rows(spark, untrained):
-    long = prose(1, 300_000)
+    long = prose(1, 500_000)
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} idiot"), (None, "kind"), (5, "😀 moron"), (5, "😀 moron")]
     documents = documents_of(spark, rows)
     kept = drop_toxic(documents, untrained)
