@@ -1,8 +1,9 @@
 """Writers who cover the same persons, firms and places.
 
 A subject that everybody covers would pair all writers. So a writer's weightiest subjects offer only their
-*champions*, the writers for whom they weigh most, and the most promising of those get their exact similarity. An audit
-compares the choice for some writers with an exact search over all, and the lists are deepened until it passes.
+*champions*, the writers for whom they weigh most, and the most promising of those get their exact similarity. Writers
+who are alike in many subjects without leading in any meet through MinHash bands, which act as further subjects. An
+audit compares the choice for some writers with an exact search over all, and the lists are deepened until it passes.
 """
 
 import logging
@@ -20,6 +21,8 @@ from bylines.workspace import Workspace
 log = logging.getLogger(__name__)
 
 FIRST_DEPTH = 8
+# Sharing one of a writer's bands is as promising as sharing a subject of this weight.
+BANDS, BAND_WEIGHT = 8, 0.3
 AUDITED_WRITERS = 200
 # The audit passes if this share of its writers get this share of the best possible sum of similarities.
 AUDIT_PASS, AUDIT_QUALITY = 0.95, 0.9
@@ -34,25 +37,26 @@ def similar_writers(articles: DataFrame, count: int = 5) -> DataFrame:
     spark = articles.sparkSession
     with Workspace(spark, "similarity-search") as scratch:
         weights, subjects, writers = _unit_weights(articles, scratch)
+        clues = scratch.keep(_clues(weights))
         audited = writers.rows.orderBy(F.xxhash64("author")).limit(AUDITED_WRITERS)
-        sample = scratch.keep(weights.join(F.broadcast(audited), "author", "left_semi"))
-        against_all = salted_join(_as_offers(weights), sample, "subject", subjects.hot, spread_by="suggested")
+        sample = scratch.keep(clues.join(F.broadcast(audited), "author", "left_semi"))
+        against_all = salted_join(_as_offers(weights), _real(sample), "subject", subjects.hot, spread_by="suggested")
         best_possible = scratch.keep(_sums(_best(against_all, count)))
 
         def search(asking: DataFrame, depth: int) -> DataFrame:
-            leading = top_rows(asking, ["author"], [F.desc("weight"), F.col("subject")], 4 * depth, "subject")
-            offers = _champions(weights, subjects, depth, scratch).attach(leading, "champions", spread_by="author")
+            leading = top_rows(asking, ["author"], [F.desc("weight"), F.col("clue")], 4 * depth, "clue")
+            offers = _champions(clues, depth, scratch).attach(leading, "champions", spread_by="author")
             # With the lists unpacked only after this shuffle, the partial sums need no other.
             partial = offers.repartition("author").select("author", "weight", F.inline("champions"))
             candidates = _best(partial, count + depth // 2).select("author", "suggested")
-            terms = join_on(join_on(asking, candidates, "author"), _as_offers(weights), "suggested", "subject")
+            terms = join_on(join_on(_real(asking), candidates, "author"), _as_offers(weights), "suggested", "subject")
             return _best(terms, count)
 
         depth = max(FIRST_DEPTH, count)
         while (passed := _share_near(_sums(search(sample, depth)), best_possible)) < AUDIT_PASS:
             log.info("%.0f%% of the audited writers pass at depth %d", 100 * passed, depth)
             depth *= 2
-        found = search(weights, depth).select("author", "place", "suggested", "similarity")
+        found = search(clues, depth).select("author", "place", "suggested", "similarity")
         return Workspace(spark, "similarity").keep(found)
 
 
@@ -70,15 +74,32 @@ def _unit_weights(articles: DataFrame, workspace: Workspace) -> tuple[DataFrame,
     return weights, subjects, writers
 
 
-def _champions(weights: DataFrame, subjects: Lookup, depth: int, workspace: Workspace) -> Lookup:
-    """Each subject's list of ``champions``, with one to spare for the writer who asks."""
-    best = top_rows(_as_offers(weights), ["subject"], [F.desc("offered"), F.col("suggested")], depth + 1, "suggested")
-    lists = best.groupBy("subject").agg(F.collect_list(F.struct("suggested", "offered")).alias("champions"))
-    return Lookup(workspace, lists.join(subjects.rows.drop("rarity"), "subject"), "subject")
+def _clues(weights: DataFrame) -> DataFrame:
+    """The weights with their subject's hash as ``clue``, and each writer's bands of two subjects drawn by weight."""
+
+    def drawn(seed: int) -> str:
+        return f"min_by(xxhash64(subject), -ln((pmod(xxhash64({seed}, subject), {2**52}) + 0.5D) / {2**52}) / weight)"
+
+    keys = ", ".join(f"xxhash64({band}, {drawn(2 * band)}, {drawn(2 * band + 1)})" for band in range(BANDS))
+    bands = weights.groupBy("author").agg(F.expr(f"array({keys}) AS clues"))
+    return weights.withColumn("clue", F.xxhash64("subject")).unionByName(
+        bands.selectExpr("author", f"{BAND_WEIGHT}D AS weight", "explode(clues) AS clue"), allowMissingColumns=True
+    )
+
+
+def _real(clues: DataFrame) -> DataFrame:
+    return clues.where("subject IS NOT NULL").drop("clue")
+
+
+def _champions(clues: DataFrame, depth: int, workspace: Workspace) -> Lookup:
+    """Each clue's list of ``champions``, with one to spare for the writer who asks."""
+    best = top_rows(_as_offers(clues), ["clue"], [F.desc("offered"), F.col("suggested")], depth + 1, "suggested")
+    lists = best.groupBy("clue").agg(F.collect_list(F.struct("suggested", "offered")).alias("champions"))
+    return Lookup(workspace, lists.join(clues.groupBy("clue").count().where("count > 1"), "clue"), "clue")
 
 
 def _as_offers(weights: DataFrame) -> DataFrame:
-    return weights.selectExpr("author AS suggested", "subject", "weight AS offered")
+    return weights.withColumnsRenamed({"author": "suggested", "weight": "offered"})
 
 
 def _best(terms: DataFrame, count: int) -> DataFrame:
