@@ -16,6 +16,9 @@ import numpy as np
 # Signs that stand in for letters. Those that are not digits count only between two letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": "*"}
 
+# A term that ends in this mark is a stem, which stands for every longer word that begins with it.
+STEM_MARK = "-"
+
 _UNSEEN, _SEPARATOR, _SIGN, _LETTER = range(4)
 _DEAD, _START = 0, 1
 # A table that has grown beyond either number is started anew.
@@ -35,20 +38,27 @@ class Matches(NamedTuple):
 
 
 class LexiconAutomaton:
-    """Accepts the words within ``edits[i]`` of ``terms[i]``, in any case. The nearest term wins, then the first."""
+    """Accepts the words within ``edits[i]`` of ``terms[i]``, in any case. The nearest term wins, then the first.
+
+    The letters that follow a stem cost no edits.
+    """
 
     def __init__(self, terms: Sequence[str], edits: Sequence[int]):
         self._letters: dict[str, int] = {}
         self._children: list[dict[int, int]] = [{}]
         self._allowance, self._ending = {0: max(edits, default=0)}, {}
+        # From the end of a stem, any letter leads to a node of its own, and from there back to that node.
+        self._tails: dict[int, int] = {}
         for number, (term, allowed) in enumerate(zip(terms, edits)):
-            node = 0
-            for letter in (self._letters.setdefault(_folded(sign), len(self._letters) + 1) for sign in term):
+            node, signs = 0, term.removesuffix(STEM_MARK)
+            for letter in (self._letters.setdefault(_folded(sign), len(self._letters) + 1) for sign in signs):
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
                     self._children.append({})
                 node = self._children[node][letter]
                 self._allowance[node] = max(self._allowance.get(node, 0), allowed)
+            if signs != term:
+                node = self._tail_of(node, allowed)
             self._ending.setdefault(node, (number, allowed))
         self._kind_of, self._letter_of = np.zeros(0x110000, np.uint8), np.zeros(0x110000, np.int32)
         self._forget()
@@ -69,6 +79,14 @@ class LexiconAutomaton:
         distances, terms = self._verdicts[states[accepted]].T
         return Matches(starts[accepted], ends[accepted], terms, distances)
 
+    def _tail_of(self, stem: int, allowed: int) -> int:
+        if stem not in self._tails:
+            tail = len(self._children)
+            self._children.append({})
+            self._tails[stem] = self._tails[tail] = tail
+            self._allowance[tail] = allowed
+        return self._tails[stem]
+
     def _words(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kinds = self._kind_of[codes]
         new = np.flatnonzero(kinds == _UNSEEN)
@@ -108,6 +126,8 @@ class LexiconAutomaton:
                 continue
             if letter in children:
                 moves.append(((children[letter], 0), edits))
+            if node in self._tails:
+                moves.append(((self._tails[node], 0), edits))
             if edits < self._allowance[node]:
                 moves += [((skipped, 0), edits + 1) for skipped in (node, *children.values())]
                 swaps = ((self._children[child].get(letter), first) for first, child in children.items())

@@ -2,13 +2,14 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from bylines.llm.arrays import offsets_of
-from bylines.llm.levenshtein import LexiconAutomaton
+from bylines.llm.levenshtein import STEM_MARK, LexiconAutomaton
 
 # A very long text is searched in stretches that end between two words, which bounds the automaton's arrays.
 _STRETCH = re.compile(r"(?s).{1,2000000}\S*")
@@ -58,18 +59,28 @@ class Mention(NamedTuple):
 class Lexicon:
     """Terms in lower case, which tolerate one edit from five letters on, and two from nine.
 
-    A word that is ``harmless``, or has fewer than five letters itself, is never taken for a misspelling.
+    A stem, such as "idiot-", takes any ending but no edit, and the terms that begin with it count as mentions of it.
+    A word that is ``harmless``, or has fewer than five letters itself, matches only a term that is spelt just so.
     """
 
     terms: Sequence[str]
     harmless: frozenset[str] = frozenset()
     context: ContextRules = ContextRules()
-    _automaton: LexiconAutomaton | None = field(default=None, init=False, repr=False, compare=False)
+
+    @cached_property
+    def heads(self) -> list[int]:
+        """For each term, the number of the one that it counts as: its shortest stem, or else itself."""
+        numbers = {term: number for number, term in enumerate(self.terms)}
+        stems = ([term[:end] + STEM_MARK for end in range(len(term) + 1)] for term in self.terms)
+        return [next((numbers[stem] for stem in own if stem in numbers), number) for number, own in enumerate(stems)]
+
+    @cached_property
+    def _automaton(self) -> LexiconAutomaton:
+        edits = [0 if term.endswith(STEM_MARK) else (len(term) >= 5) + (len(term) >= 9) for term in self.terms]
+        return LexiconAutomaton(self.terms, edits)
 
     def mentions(self, texts: Sequence[str]) -> Iterator[Mention]:
         """All mentions in some texts, in order."""
-        if self._automaton is None:
-            self._automaton = LexiconAutomaton(self.terms, [(len(term) >= 5) + (len(term) >= 9) for term in self.terms])
         joined, bounds = "\n".join(texts), offsets_of([len(text) + 1 for text in texts])
         for stretch in _STRETCH.finditer(joined):
             starts, ends, terms, distances = self._automaton.find(stretch[0])
@@ -77,5 +88,6 @@ class Lexicon:
             shift = stretch.start() - bounds[rows]
             found = np.column_stack([rows, terms, distances, starts + shift, ends + shift])
             for row, term, edits, start, end in found.tolist():
-                if not edits or end - start >= 5 and texts[row][start:end].lower() not in self.harmless:
-                    yield Mention(row, term, edits, start, end, self.context.score(texts[row], start, end))
+                is_listed = not edits and not self.terms[term].endswith(STEM_MARK)
+                if is_listed or end - start >= 5 and texts[row][start:end].lower() not in self.harmless:
+                    yield Mention(row, self.heads[term], edits, start, end, self.context.score(texts[row], start, end))

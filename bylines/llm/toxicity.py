@@ -2,15 +2,19 @@
 
 Levenshtein automata over a lexicon's trie find the terms, and the window around each tells abuse from quotation. A
 term's *evidence* in a text is the sum of its two strongest mentions, so droning one word proves no more than saying it
-twice. The score is a logistic function of the weighted evidence. Scoring shuffles nothing.
+twice. Where clean texts use a term too, a long one is bound to hold it, so only the mentions beyond an *allowance* per
+character count. The score is a logistic function of the weighted evidence. Scoring shuffles nothing.
 
-Labels teach the rest: further terms, in any language; every term's weight, spelt right and wrong; and the harmless
-words that merely resemble a term.
+Labels teach the rest: further terms, in any language; stems, which pool the forms of an inflected word and catch those
+that no label has seen; every term's weight, spelt right and wrong; and the harmless words that merely resemble a term.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from bylines.llm.arrays import map_column
 from bylines.llm.documents import whole_text
+from bylines.llm.levenshtein import STEM_MARK
 from bylines.llm.lexicon import ContextRules, Lexicon, Mention
 from bylines.llm.supervision import Feature, fit_logistic, labelled_sample, logistic
 from bylines.workspace import Workspace
@@ -39,15 +44,20 @@ _MISSPELT_SHARE = 0.7
 _ABUSIVE_WORDS, _CLEAN_USE = 0.005, 0.1
 # The G statistic that a word needs to become a candidate, which chance gives about one word in 100.
 _MIN_SURPRISE = 6.6
-_MAX_TERM_LETTERS = 40
+# A term's allowance is so many times its mean rate in clean texts, as its uses gather in one language or subject.
+_ALLOWANCE_FACTOR = 20
+_MIN_STEM_LETTERS, _MAX_TERM_LETTERS = 3, 40
+
+_TALLIES = pa.list_(pa.struct({"feature": pa.int32(), "total": pa.float64(), "strongest": pa.float64()}))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the ``weights`` of its terms (a column each for right and wrong spellings), and the ``intercept``."""
+    """A lexicon and its terms' ``weights`` and ``allowances``, with a column each for right and wrong spellings."""
 
     lexicon: Lexicon
     weights: np.ndarray
+    allowances: np.ndarray
     intercept: float
 
     def assess(self) -> Column:
@@ -57,9 +67,11 @@ class ToxicityModel:
 
         def assessed(texts: pa.Array) -> pa.Array:
             found = _by_text(self.lexicon, texts)
-            sums = [sum(self.weights.flat[feature] * amount for feature, amount in _evidence(own)) for own in found]
+            uses = _Uses.of(_tallies(found))
+            amounts = uses.evidence(self.allowances.ravel(), pc.utf8_length(texts).to_numpy())
+            sums = np.bincount(uses.rows, self.weights.ravel()[uses.features] * amounts, len(texts))
             named = [[(self.lexicon.terms[one.term], *one[2:]) for one in own] for own in found]
-            scores = logistic(self.intercept + np.array(sums, float))
+            scores = logistic(self.intercept + sums)
             return pa.StructArray.from_arrays([scores, pa.array(named, pa.list_(mention))], type=result)
 
         return map_column(whole_text(), assessed, result)
@@ -78,27 +90,32 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 toxic, 0 clean), on at most ``max_rows`` whole texts.
 
-    The model gains at most ``max_terms`` terms and ``max_harmless`` harmless words. Null and contradictory labels are
-    not used, and copies count once. Without labels, the model knows the given ``insults`` and nothing else.
+    The model gains at most ``max_terms`` words, fewer stems, and ``max_harmless`` harmless words. Null and
+    contradictory labels are not used, and copies count once. Without labels, the model knows the given ``insults``,
+    which may include stems such as "idiot-", and nothing else.
     """
     insults = list(dict.fromkeys(map(str.lower, insults)))
     with Workspace(documents.sparkSession, "toxicity-sample") as scratch:
         sample = labelled_sample(documents, labels, max_rows, scratch)
         words = scratch.keep(_word_counts(sample))
-        terms = list(dict.fromkeys([*insults, *_telling_words(sample, words, max_terms)]))
+        toxic_share = sample.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)").first()[0]
+        terms = list(dict.fromkeys([*insults, *_telling(words.where("toxic > clean"), toxic_share, max_terms)]))
+        terms = list(dict.fromkeys([*terms, *_telling(_stem_counts(words, terms), toxic_share, max_terms)]))
         lexicon = Lexicon(terms, frozenset([*harmless, *_harmless_neighbours(words, terms, max_harmless)]), context)
-        examples = sample.select("example", "label", _evidence_column(lexicon).alias("evidence")).toArrow()
-    intercept, weights = _fit_weights(examples.sort_by("example"), len(terms), len(insults))
-    useful = np.flatnonzero(weights[:, 0])
-    return ToxicityModel(Lexicon([terms[at] for at in useful], lexicon.harmless, context), weights[useful], intercept)
+        tallies = map_column(F.col("text"), lambda texts: _tallies(_by_text(lexicon, texts)), _TALLIES)
+        examples = sample.select("example", "label", F.length("text").alias("length"), tallies.alias("uses")).toArrow()
+    model = _fit_weights(examples.sort_by("example"), lexicon, len(insults))
+    useful = np.flatnonzero(model.weights[lexicon.heads, 0])
+    shortened = Lexicon([terms[at] for at in useful], lexicon.harmless, context)
+    return ToxicityModel(shortened, model.weights[useful], model.allowances[useful], model.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, the ``score`` of its whole text from 0 to 1, and the ``mentions`` behind it.
 
     The score depends on the text alone, so equal texts tie, and null or repeated ids pass through. Null and empty
-    texts score like any other without mentions, and length waters nothing down. An empty table gives no rows, and
-    further columns are ignored.
+    texts score like any other without mentions. Length waters down only the terms that clean texts were seen to use.
+    An empty table gives no rows, and further columns are ignored.
     """
     return documents.select("doc_id", model.assess().alias("verdict")).select("doc_id", "verdict.*")
 
@@ -115,60 +132,91 @@ def _by_text(lexicon: Lexicon, texts: pa.Array) -> list[list[Mention]]:
     return found
 
 
-def _evidence(mentions: list[Mention]) -> list[tuple[int, float]]:
-    """Feature 2n is term n spelt right, and 2n + 1 is that term misspelt."""
-    contexts = defaultdict(list)
-    for mention in mentions:
-        contexts[2 * mention.term + (mention.edits > 0)].append(mention.context)
-    return [(feature, sum(sorted(factors)[-2:])) for feature, factors in contexts.items()]
+def _tallies(found: list[list[Mention]]) -> pa.ListArray:
+    """Per text, its ``_Uses``. Feature 2n is term n spelt right, and 2n + 1 is that term misspelt."""
+
+    def tally(mentions: list[Mention]) -> list[tuple[int, float, float]]:
+        contexts = defaultdict(list)
+        for mention in mentions:
+            contexts[2 * mention.term + (mention.edits > 0)].append(mention.context)
+        return [(feature, sum(factors), sum(sorted(factors)[-2:])) for feature, factors in contexts.items()]
+
+    return pa.array(map(tally, found), _TALLIES)
+
+
+class _Uses(NamedTuple):
+    """Text ``rows[i]`` has ``features[i]``, with mentions that add up to ``totals[i]``, and the two strongest."""
 
+    rows: np.ndarray
+    features: np.ndarray
+    totals: np.ndarray
+    strongest: np.ndarray
 
-def _evidence_column(lexicon: Lexicon) -> Column:
-    result = pa.list_(pa.struct({"feature": pa.int32(), "amount": pa.float32()}))
-    return map_column(F.col("text"), lambda texts: pa.array(map(_evidence, _by_text(lexicon, texts)), result), result)
+    @classmethod
+    def of(cls, tallies: pa.ListArray) -> "_Uses":
+        return cls(*(column.to_numpy() for column in (pc.list_parent_indices(tallies), *tallies.flatten().flatten())))
+
+    def evidence(self, allowances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What counts of each entry, given the features' allowances and the texts' lengths."""
+        return np.clip(self.totals - allowances[self.features] * lengths[self.rows], 0, self.strongest)
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` texts each ``word`` occurs, if in more than one."""
+    """In how many ``toxic`` and ``clean`` texts each ``word`` occurs."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     uses = sample.select("label", F.explode(words).alias("word")).where(F.length("word") <= _MAX_TERM_LETTERS)
-    counts = uses.groupBy("word").agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean"))
-    return counts.where("toxic + clean > 1")
+    return uses.groupBy("word").agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean"))
+
+
+def _stem_counts(words: DataFrame, terms: list[str]) -> DataFrame:
+    """Like ``_word_counts``, for each beginning that two terms share, and whose words are mostly in toxic texts.
+
+    Only the other words that begin so are counted. The terms were picked for leaning, so they would prove nothing.
+    """
+    shared = {commonprefix(pair) for pair in pairwise(sorted(terms))}
+    longer = words.where(F.length("word") > _MIN_STEM_LETTERS).withColumn("is_term", F.col("word").isin(terms))
+    beginnings = F.expr(f"transform(sequence({_MIN_STEM_LETTERS}, length(word) - 1), letters -> left(word, letters))")
+    forms = longer.withColumn("stem", F.explode(beginnings)).where(F.col("stem").isin(shared))
+    stems = forms.groupBy(F.concat("stem", F.lit(STEM_MARK)).alias("word"))
+    of_others = [F.expr(f"sum(if(is_term, 0, {kind})) AS {kind}") for kind in ("toxic", "clean")]
+    return stems.agg(*of_others, F.expr("sum(toxic - clean) AS lead")).where("lead > 0")
 
 
-def _telling_words(sample: DataFrame, words: DataFrame, most: int) -> list[str]:
-    """The words whose texts are mostly toxic, least likely by chance first."""
-    toxic_share = sample.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)").first()[0]
+def _telling(words: DataFrame, toxic_share: float, most: int) -> list[str]:
+    """The words that are in several toxic texts, and in more than their share, least likely by chance first."""
 
     def excess(kind: str, share: float) -> str:
         return f"if({kind} = 0, 0, {kind} * ln({kind} / ((toxic + clean) * {share}d)))"
 
     surprise = F.expr(f"2 * ({excess('toxic', toxic_share)} + {excess('clean', 1 - toxic_share)})")
-    leaning = words.where(f"toxic / (toxic + clean) > greatest(0.5d, {toxic_share}d)").where(surprise >= _MIN_SURPRISE)
-    return [row.word for row in leaning.orderBy(surprise.desc(), "word").take(most)]
+    leaning = words.where(f"toxic > 1 AND toxic / (toxic + clean) > {toxic_share}d")
+    return [row.word for row in leaning.where(surprise >= _MIN_SURPRISE).orderBy(surprise.desc(), "word").take(most)]
 
 
 def _harmless_neighbours(words: DataFrame, terms: list[str], most: int) -> list[str]:
     """The words that resemble a term but belong to clean texts, commonest first."""
     lexicon = Lexicon(terms)
     is_near = map_column(F.col("word"), lambda some: pa.array(map(bool, _by_text(lexicon, some))), pa.bool_())
-    return [row.word for row in words.where("clean > toxic").where(is_near).orderBy(F.desc("clean"), "word").take(most)]
+    neighbours = words.where("clean > greatest(toxic, 1)").where(is_near)
+    return [row.word for row in neighbours.orderBy(F.desc("clean"), "word").take(most)]
 
 
-def _fit_weights(examples: pa.Table, terms: int, given_terms: int) -> tuple[float, np.ndarray]:
+def _fit_weights(examples: pa.Table, lexicon: Lexicon, given_terms: int) -> ToxicityModel:
     """Fit the right spellings first. Their weights then tell what to expect of the wrong ones."""
-    targets, logits = examples["label"].to_numpy(), np.zeros(len(examples))
-    evidence = examples["evidence"].combine_chunks()
-    rows = pc.list_parent_indices(evidence).to_numpy()
-    features, amounts = (column.to_numpy() for column in evidence.flatten().flatten())
-    order = np.argsort(features, kind="stable")
-    columns = np.split(order, np.searchsorted(features[order], np.arange(1, 2 * terms)))
+    terms, logits = len(lexicon.terms), np.zeros(len(examples))
+    targets, lengths = examples["label"].to_numpy(), examples["length"].to_numpy()
+    uses = _Uses.of(examples["uses"].combine_chunks())
+    clean_texts = np.bincount(uses.features[targets[uses.rows] == 0], minlength=2 * terms)
+    allowances = _ALLOWANCE_FACTOR * clean_texts / max(lengths[targets == 0].sum(), 1)
+    rows, amounts = uses.rows, uses.evidence(allowances, lengths)
+    order = np.argsort(uses.features, kind="stable")
+    columns = np.split(order, np.searchsorted(uses.features[order], np.arange(1, 2 * terms)))
 
     def feature(number: int, prior: float, firmness: float, price: float = 0.0) -> Feature:
-        return Feature(rows[columns[number]], amounts[columns[number]].astype(float), prior, firmness, price)
+        return Feature(rows[columns[number]], amounts[columns[number]], prior, firmness, price)
 
     credence = _credence([rows[entries] for entries in columns[: 2 * terms : 2]], targets == 1)
-    credence[:given_terms] = 1
+    credence[lexicon.heads[:given_terms]] = 1
     spelt = [feature(2 * term, _PRIOR_WEIGHT * sure, 0.1, price=1 - sure) for term, sure in enumerate(credence)]
     constant = Feature(slice(None), np.ones(len(examples)), _PRIOR_INTERCEPT, firmness=5.0)
     intercept, *right = fit_logistic([constant, *spelt], targets, logits)
@@ -176,7 +224,7 @@ def _fit_weights(examples: pa.Table, terms: int, given_terms: int) -> tuple[floa
     useful = np.flatnonzero(right)
     misspelt = [feature(2 * term + 1, _MISSPELT_SHARE * right[term], firmness=0.2) for term in useful]
     weights[useful, 1] = fit_logistic(misspelt, targets, logits)
-    return intercept, weights
+    return ToxicityModel(lexicon, weights, allowances.reshape(terms, 2), intercept)
 
 
 def _credence(texts_of_terms: list[np.ndarray], is_toxic: np.ndarray) -> np.ndarray:

@@ -60,6 +60,41 @@ def test_terms_are_learnt_but_not_from_copies_or_lookalikes(spark):
     assert rejected(spark, model, [*abuse, "you zwingle zwingle", "lighthouse keeper " * 2, prose("new")]) == abuse
 
 
+def test_a_stem_is_learnt_from_its_rare_forms(spark):
+    endings = ["ig", "ig", "ig", "ung", "ung", "ung", "heit", "sam", "bar", "haft", "lein", "tum"]
+    toxic = [f"{prose(n)} zwirg{ending} {prose(-n, 9)} zwirg{ending}" for n, ending in enumerate(endings)]
+    toxic += [f"{prose(n + 50)} {word} and {word}" for n, word in enumerate(["quaxolt", "quaxiny"] * 8)]
+    clean = [f"{prose(f'clean {n}')} quax{'e' * n}" for n in range(1, 20)]
+    clean += [prose(f"plain {n}") + " zwirgonaut" * (n < 2) for n in range(200)]
+    labels = table_of(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))], LABELS)
+    model = fit_toxicity(documents_of(spark, list(enumerate(toxic + clean))), labels)
+    abuse = ["zwirgoso, Zwirgesque", "you zvirgung, you zwrigig", "quaxolt quaxiny"]
+    assert rejected(spark, model, [*abuse, "zwirgonaut zwirgonaut", "quaxaurus quaxaurus"]) == abuse
+
+
+def test_a_given_stem_takes_any_ending_but_no_edit(spark):
+    model = fit_toxicity(documents_of(spark, []), table_of(spark, [], LABELS), insults=["idiot", "idiot-"])
+    abuse = ["idiot", "IDIOTICALLY", "1d10ten", "idiotы", "you idoit"]
+    assert rejected(spark, model, [*abuse, "idiomatically", "unidiotic", "idi"]) == abuse
+    mentions = score_toxicity(documents_of(spark, [(1, "an idiot, idiots")]), model).first().mentions
+    assert [(one.term, one.start, one.end) for one in mentions] == [("idiot-", 3, 8), ("idiot-", 10, 16)]
+
+
+def test_a_long_text_may_hold_what_clean_texts_use_now_and_then(spark):
+    toxic = [f"{prose(seed)} zwirgle {prose(-seed, 9)} zwirgle" for seed in range(40)]
+    clean = [prose(f"clean {seed}", 600) + " zwirgle" * (seed < 2) for seed in range(200)]
+    labels = table_of(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))], LABELS)
+    model = fit_toxicity(documents_of(spark, list(enumerate(toxic + clean))), labels)
+    sparse, dense = (f"{prose('new', 20_000 // uses)} zwirgle " * uses for uses in (3, 100))
+    abuse = ["zwirgle zwirgle", dense, f"{sparse} you idiot, you moron"]
+    assert rejected(spark, model, [*abuse, sparse]) == abuse
+
+
+def test_an_empty_lexicon_rejects_nothing(spark):
+    model = fit_toxicity(documents_of(spark, []), table_of(spark, [], LABELS), insults=[])
+    assert rejected(spark, model, ["you idiot", ""]) == []
+
+
 @functools.cache
 def distance(one: str, other: str) -> int:
     if not one or not other:
