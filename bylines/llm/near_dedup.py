@@ -8,11 +8,12 @@
    other classes are set aside, and the rest meet in tiles of two blocks. Nothing is capped.
 5. Classes are the connected components of the links.
 
-No step makes a row per pair, and no task holds more than two blocks.
+No step makes a row per pair, and no task holds more than two blocks. The corpus is read twice: for the signatures, and
+for the texts of the circles, which all later steps read instead.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -105,15 +106,18 @@ class _Search:
         entries = distinct.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
         buckets = self._lookup(entries, "bucket", "count > 1", pivot="min(doc_id)")
         circles = self.workspace.keep(buckets.attach(entries, "pivot", spread_by="doc_id").drop("bucket").distinct())
+        candidates = self.workspace.keep(self._with_texts(circles.select("doc_id").distinct()))
+        return equal.union(replace(self, texts=candidates)._within_circles(circles))
 
+    def _within_circles(self, circles: DataFrame) -> DataFrame:
         large = self._lookup(circles, "pivot", "blocks > 1", blocks=_blocks())
         placed = large.attach(circles, "blocks", spread_by="doc_id", how="left").fillna({"blocks": 1})
         blocks = "if(doc_id = pivot, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
         similar = self._check(placed.selectExpr("doc_id", "pivot AS circle", f"explode({blocks}) AS tile"))
         if large.rows.isEmpty():
-            return equal.union(similar)
+            return similar
         labelled = _with_labels(placed.where("blocks > 1"), connected_components(similar, self.workspace))
-        return equal.union(similar).union(self._between_blocks(self.workspace.keep(labelled)))
+        return similar.union(self._between_blocks(self.workspace.keep(labelled)))
 
     def _between_blocks(self, circles: DataFrame) -> DataFrame:
         """Check each text outside the largest class of its circle, a guest, against all others.
