@@ -4,21 +4,29 @@ A subject that everybody covers would pair all writers. So a writer's weightiest
 *champions*, the writers for whom they weigh most, and the most promising of those get their exact similarity. Writers
 who are alike in many subjects without leading in any meet through MinHash bands, which act as further subjects. An
 audit compares the choice for some writers with an exact search over all, and the lists are deepened until it passes.
+
+The writers are searched in blocks, each with champions of its own, so deeper lists cost time but no disk.
 """
 
 import logging
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import lower_case_values
 from bylines.operators.listings import per_signature
-from bylines.operators.ranking import top_rows
-from bylines.operators.skew import Lookup, join_on, salted_join
+from bylines.operators.skew import Lookup
+from bylines.operators.tiles import Block, Blocks, Index, Scorer, best_matches, highest, ranges
 from bylines.sources.schema import BYLINE
 from bylines.workspace import Workspace
 
 log = logging.getLogger(__name__)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST_DEPTH = 8
 # Sharing one of a writer's bands is as promising as sharing a subject of this weight.
@@ -36,32 +44,27 @@ def similar_writers(articles: DataFrame, count: int = 5) -> DataFrame:
     """
     spark = articles.sparkSession
     with Workspace(spark, "similarity-search") as scratch:
-        weights, subjects, writers = _unit_weights(articles, scratch)
-        clues = scratch.keep(_clues(weights))
+        weights, writers = _unit_weights(articles, scratch)
+        clues = scratch.keep(_clues(weights)).selectExpr("author", "array(struct(clue, weight, subject)) AS entries")
+        everybody = Blocks(scratch, clues)
         audited = writers.rows.orderBy(F.xxhash64("author")).limit(AUDITED_WRITERS)
-        sample = scratch.keep(clues.join(F.broadcast(audited), "author", "left_semi"))
-        against_all = salted_join(_as_offers(weights), _real(sample), "subject", subjects.hot, spread_by="suggested")
-        best_possible = scratch.keep(_sums(_best(against_all, count)))
-
-        def search(asking: DataFrame, depth: int) -> DataFrame:
-            leading = top_rows(asking, ["author"], [F.desc("weight"), F.col("clue")], 4 * depth, "clue")
-            offers = _champions(clues, depth, scratch).attach(leading, "champions", spread_by="author")
-            # With the lists unpacked only after this shuffle, the partial sums need no other.
-            partial = offers.repartition("author").select("author", "weight", F.inline("champions"))
-            candidates = _best(partial, count + depth // 2).select("author", "suggested")
-            terms = join_on(join_on(_real(asking), candidates, "author"), _as_offers(weights), "suggested", "subject")
-            return _best(terms, count)
+        sample = Blocks(scratch, clues.join(F.broadcast(audited), "author", "left_semi"))
+
+        def search(asking: Blocks, scorer: Scorer) -> DataFrame:
+            best = best_matches(asking, everybody, scorer, count)
+            return best.selectExpr("author", "place", "match AS suggested", "score AS similarity")
 
+        best_possible = scratch.keep(_sums(search(sample, _among_all())))
         depth = max(FIRST_DEPTH, count)
-        while (passed := _share_near(_sums(search(sample, depth)), best_possible)) < AUDIT_PASS:
+        while (passed := _share_near(search(sample, _among_champions(depth, count)), best_possible)) < AUDIT_PASS:
             log.info("%.0f%% of the audited writers pass at depth %d", 100 * passed, depth)
             depth *= 2
-        found = search(clues, depth).select("author", "place", "suggested", "similarity")
+        found = search(Blocks(scratch, clues, on_all_cores=True), _among_champions(depth, count))
         return Workspace(spark, "similarity").keep(found)
 
 
-def _unit_weights(articles: DataFrame, workspace: Workspace) -> tuple[DataFrame, Lookup, Lookup]:
-    """Each writer's positive weights, scaled to length 1; and the subjects and the writers with their counts."""
+def _unit_weights(articles: DataFrame, workspace: Workspace) -> tuple[DataFrame, Lookup]:
+    """Each writer's positive weights, scaled to length 1; and the writers with their counts."""
     covered = per_signature(articles.select(BYLINE, F.explode(lower_case_values("entities")).alias("subject")))
     uses = workspace.keep(covered.groupBy("author", "subject").agg(F.count("*").alias("articles")))
     rarity = F.log(uses.agg(F.count_distinct("author")).scalar() / F.col("count"))
@@ -71,7 +74,7 @@ def _unit_weights(articles: DataFrame, workspace: Workspace) -> tuple[DataFrame,
     writers = Lookup(workspace, lengths, "author")
     scaled = writers.attach(raw, "length", spread_by="subject")
     weights = workspace.keep(scaled.selectExpr("author", "subject", "articles * rarity / length AS weight"))
-    return weights, subjects, writers
+    return weights, writers
 
 
 def _clues(weights: DataFrame) -> DataFrame:
@@ -87,25 +90,49 @@ def _clues(weights: DataFrame) -> DataFrame:
     )
 
 
-def _real(clues: DataFrame) -> DataFrame:
-    return clues.where("subject IS NOT NULL").drop("clue")
+def _among_all() -> Scorer:
+    """The similarity of every other writer who shares a subject."""
+
+    def similarities(askers: Block, offers: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        index = Index(offers, "subject")
+        for own, subjects, weights in _profiles(askers, offers, index):
+            others, cosines = index.products(subjects, weights)
+            yield others[others != own], np.minimum(cosines[others != own], 1)
+
+    return similarities
+
 
+def _among_champions(depth: int, count: int) -> Scorer:
+    """The similarity of the most promising champions. Each list has one to spare for the writer who asks."""
 
-def _champions(clues: DataFrame, depth: int, workspace: Workspace) -> Lookup:
-    """Each clue's list of ``champions``, with one to spare for the writer who asks."""
-    best = top_rows(_as_offers(clues), ["clue"], [F.desc("offered"), F.col("suggested")], depth + 1, "suggested")
-    lists = best.groupBy("clue").agg(F.collect_list(F.struct("suggested", "offered")).alias("champions"))
-    return Lookup(workspace, lists.join(clues.groupBy("clue").count().where("count > 1"), "clue"), "clue")
+    def similarities(askers: Block, offers: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        champions, index = Index(offers, "clue", depth + 1), Index(offers, "subject")
+        clues, strengths = (askers.entries.field(name).to_numpy() for name in ("clue", "weight"))
+        codes = champions.codes_of(askers.entries.field("clue"))
+        offered, asked = offers.entries.field("weight").to_numpy(), np.zeros(index.size)
+        for at, (own, subjects, weights) in zip(askers.vectors(), _profiles(askers, offers, index)):
+            leading = at.start + highest(clues[at], strengths[at], 4 * depth)
+            others, promise = champions.products(codes[leading], strengths[leading])
+            others, promise = others[others != own], promise[others != own]
+            candidates = others[highest(others, promise, count + depth // 2)]
 
+            sizes = offers.sizes[candidates]
+            entries = ranges(offers.starts[candidates], sizes)
+            asked[subjects] = weights
+            cosines = np.add.reduceat(asked[index.codes[entries]] * offered[entries], sizes.cumsum() - sizes)
+            asked[subjects] = 0
+            yield candidates, np.minimum(cosines, 1)
 
-def _as_offers(weights: DataFrame) -> DataFrame:
-    return weights.withColumnsRenamed({"author": "suggested", "weight": "offered"})
+    return similarities
 
 
-def _best(terms: DataFrame, count: int) -> DataFrame:
-    pairs = terms.where("author <> suggested").groupBy("author", "suggested")
-    sums = pairs.agg(F.expr("least(sum(weight * offered), 1) AS similarity"))
-    return top_rows(sums, ["author"], [F.desc("similarity"), F.col("suggested")], count, "suggested")
+def _profiles(askers: Block, offers: Block, index: Index) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each writer who asks: their own place among the offers or -1, and their subjects' codes and weights."""
+    places = pc.index_in(askers.keys["author"], offers.keys["author"]).fill_null(-1).to_pylist()
+    subjects, weights = askers.entries.field("subject"), askers.entries.field("weight").to_numpy()
+    codes, real = index.codes_of(subjects), subjects.is_valid().to_numpy(zero_copy_only=False)
+    for own, at in zip(places, askers.vectors()):
+        yield own, codes[at][real[at]], weights[at][real[at]]
 
 
 def _sums(best: DataFrame) -> DataFrame:
@@ -113,5 +140,5 @@ def _sums(best: DataFrame) -> DataFrame:
 
 
 def _share_near(found: DataFrame, best_possible: DataFrame) -> float:
-    compared = best_possible.join(found.withColumnRenamed("total", "found"), "author", "left")
+    compared = best_possible.join(_sums(found).withColumnRenamed("total", "found"), "author", "left")
     return compared.selectExpr(f"coalesce(avg(if(found >= {AUDIT_QUALITY} * total, 1, 0)), 1)").first()[0]

@@ -4,14 +4,16 @@ import random
 import re
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bylines import build_profiles
 from bylines.catalog import QUERIES
-from bylines.operators import skew
+from bylines.operators import skew, tiles
 from bylines.operators.quantiles import MIDDLE_RANKS, values_at_ranks
 from bylines.operators.scoring import adjust_by_sources
+from bylines.reports import similarity
 from bylines.sources.readers import load_articles
 from bylines.sources.schema import BYLINE, REQUIRED_COLUMNS, TIMES
 from bylines.workspace import Workspace
@@ -116,3 +118,53 @@ def test_exact_medians_from_cell_counts(spark, as_if_large):
     values = table_of(spark, [(number, *row) for number, row in enumerate(rows)], "id int, key string, value bigint")
     found = tuples(values_at_ranks(values, "key", "value", MIDDLE_RANKS, [2**16, 2**8], spread_by="id"))
     assert set(found) == {(key, statistics.median_low(own), statistics.median_high(own)) for key, own in groups.items()}
+
+
+@pytest.fixture
+def largest_shuffle(monkeypatch, setting):
+    """The most rows in any shuffle behind a result, those behind its intermediate tables included."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    keep, counts = Workspace.keep, []
+
+    def measure(rows) -> float:
+        rows.collect()
+        counts.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(rows))))
+        return max(counts, default=0)
+
+    def measured_keep(workspace, rows, replacing=None):
+        measure(rows)
+        return keep(workspace, rows, replacing)
+
+    monkeypatch.setattr(Workspace, "keep", measured_keep)
+    return measure
+
+
+def crowded_beat(writers: int, subjects: int) -> list[dict]:
+    """One article each by writers who all choose among the same forty subjects."""
+    chance = random.Random(1)
+    return [article(str(name), entities=list(map(str, chance.sample(range(40), subjects)))) for name in range(writers)]
+
+
+def test_similar_writers_shuffle_their_weights_but_not_their_candidates(spark, largest_shuffle):
+    found = similarity.similar_writers(articles_of(spark, crowded_beat(200, 6)))
+    assert found.count() == 200 * 5
+    assert 0 < largest_shuffle(found) <= 200 * (6 + similarity.BANDS)
+
+
+def test_similar_writers_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ENTRIES_PER_BLOCK", 600)
+    monkeypatch.setattr(tiles, "OFFERED_BLOCKS_PER_TASK", 3)
+    rows = crowded_beat(200, 6)
+    weights = np.array([[str(subject) in row["entities"] for subject in range(40)] for row in rows], float)
+    weights *= np.log(201 / weights.sum(axis=0))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = weights @ weights.T - np.eye(200)
+
+    found = tuples(similarity.similar_writers(articles_of(spark, [*rows, article("Loner", entities=["moss"])])))
+    assert len({(name, suggested) for name, _, suggested, _ in found}) == len(found) == 200 * 5
+    best = np.zeros((200, 5))
+    for name, place, suggested, cosine in found:
+        assert cosine == pytest.approx(cosines[int(name), int(suggested)])
+        best[int(name), place - 1] = cosine
+    assert (np.diff(best) <= 0).all()
+    assert (best.sum(axis=1) >= 0.9 * np.sort(cosines)[:, -5:].sum(axis=1)).mean() >= 0.9
