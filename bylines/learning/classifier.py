@@ -4,14 +4,24 @@ A dense model has a weight for every term and label, and compares every article
 takes a label to use a term like everybody else unless the counts clearly show that it uses it more. Only
 such *telling* terms get a weight, so an article meets only the labels that one of its terms points to. All
 other labels score their bias, and the best of those stands in for them, so the result is exact.
+
+Articles and labels meet in blocks, so the many weights that an article's terms point to are never shuffled.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.operators.skew import Lookup
+from bylines.operators.tiles import Block, Blocks, Index, best_matches
 from bylines.workspace import Workspace
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A term tells of a label if the label uses it this many times as often as expected, ...
 MIN_LIFT = 1.5
 # ... if the excess is not down to chance (as a log-likelihood ratio), ...
@@ -19,6 +29,9 @@ MIN_SURPRISE = 8.0
 # ... and if at least this share of the articles with the term have the label.
 MIN_PRECISION = 0.002
 
+# The distinct terms, and the null term, which every article has.
+_ALL_TERMS = "concat(array_distinct(terms), array(NULL))"
+
 
 class TermClassifier:
     """Learns from rows with a non-null ``label`` and a list of non-null ``terms``."""
@@ -38,10 +51,10 @@ class TermClassifier:
         fallback = (
             biases.rows.orderBy(F.desc("bias"), "label")
             .limit(1)
-            .selectExpr("label", "bias", "string(NULL) AS term", f"{self._examples}L AS all_uses", "0D AS weight")
+            .selectExpr("label", "bias", "string(NULL) AS term", "0D AS weight")
         )
         model = biases.attach(telling.drop("if_absent"), "bias", spread_by="term").unionByName(fallback)
-        self._model = Lookup(workspace, model, "term", matches="all_uses")
+        self._model = Blocks(workspace, model.selectExpr("label", "bias", "array(struct(term, weight)) AS entries"))
         workspace.discard(usage, telling)
 
     def _telling_terms(self, usage: DataFrame, workspace: Workspace) -> DataFrame:
@@ -63,7 +76,7 @@ class TermClassifier:
             # The term was picked for its high count, so one use is put down to luck.
             .withColumn("own", F.expr("(uses - 1 + usual) / size"))
             .withColumn("if_absent", F.expr("ln((1 - own) / (1 - usual))"))
-            .selectExpr("term", "label", "all_uses", "if_absent", "ln(own / usual) - if_absent AS weight")
+            .selectExpr("term", "label", "if_absent", "ln(own / usual) - if_absent AS weight")
         )
 
     def predict(self, articles: DataFrame) -> DataFrame:
@@ -74,14 +87,23 @@ class TermClassifier:
         carried = [name for name in articles.columns if name != "terms"]
         if not self._examples:
             return articles.select(*carried, F.lit(None).cast("string").alias("predicted"))
-        # With a broadcast model this is the only shuffle, and an article's terms are smaller than its scores.
-        terms = _per_term(articles.repartition("_id"))
-        matched = self._model.attach(terms, "label AS predicted", "weight", "bias", spread_by="_id")
+        workspace = Workspace(articles.sparkSession, "prediction")
+        keys = ["_id", *(name for name in carried if name != "_id")]
+        terms = workspace.keep(articles.select(*keys, F.expr(_ALL_TERMS).alias("entries")))
+        asking = Blocks(workspace, terms.where("entries IS NOT NULL"), on_all_cores=True)
+        workspace.discard(terms)
+        return best_matches(asking, self._model, _scores, 1).select(*carried, F.col("match").alias("predicted"))
+
+
+def _scores(articles: Block, labels: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each article, the labels that its terms point to and their scores."""
+    index, biases = Index(labels, "term"), labels.keys["bias"].to_numpy()
+    terms = index.codes_of(articles.entries)
+    for at in articles.vectors():
+        met, sums = index.products(terms[at], np.ones(at.stop - at.start))
         # Nine decimals keep the order of a floating-point sum from deciding a tie.
-        scores = matched.groupBy(*carried, "predicted").agg(F.expr("round(sum(weight) + max(bias), 9) AS score"))
-        return scores.groupBy(*carried).agg(F.expr("min(struct(-score, predicted)).predicted AS predicted"))
+        yield met, (sums + biases[met]).round(9)
 
 
 def _per_term(rows: DataFrame) -> DataFrame:
-    """One row per distinct term, and one for the null term, which every article has."""
-    return rows.withColumn("term", F.expr("explode(concat(array_distinct(terms), array(NULL)))")).drop("terms")
+    return rows.withColumn("term", F.explode(F.expr(_ALL_TERMS))).drop("terms")

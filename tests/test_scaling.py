@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bylines import build_profiles
 from bylines.catalog import QUERIES
+from bylines.learning.classifier import TermClassifier
 from bylines.operators import skew, tiles
 from bylines.operators.quantiles import MIDDLE_RANKS, values_at_ranks
 from bylines.operators.scoring import adjust_by_sources
@@ -168,3 +169,29 @@ def test_similar_writers_are_found_across_blocks(spark, monkeypatch):
         best[int(name), place - 1] = cosine
     assert (np.diff(best) <= 0).all()
     assert (best.sum(axis=1) >= 0.9 * np.sort(cosines)[:, -5:].sum(axis=1)).mean() >= 0.9
+
+
+def styled_articles(spark, copies: int):
+    """Equal articles by each of sixty writers, who use eight of sixty words and share each with seven others."""
+    styles = [(f"{name:02}", [str((name + step) % 60) for step in range(8)]) for name in range(60)]
+    rows = [(number, *style) for number, style in enumerate(styles * copies)]
+    return table_of(spark, rows, "_id int, label string, terms array<string>")
+
+
+def test_a_large_classifier_shuffles_articles_but_not_the_labels_they_meet(spark, monkeypatch, largest_shuffle):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    found = TermClassifier(styled_articles(spark, 12)).predict(styled_articles(spark, 100))
+    assert found.where("predicted = label").count() == 60 * 100
+    assert 0 < largest_shuffle(found) <= 2 * 60 * 100
+
+
+def test_predictions_and_their_ties_do_not_depend_on_the_blocks(spark, monkeypatch):
+    examples = styled_articles(spark, 12)
+    odd = [(-1, None, []), (-2, None, ["unheard"]), (-3, None, ["20", "20"])]
+    odd += [(None, None, ["30"]), (None, None, ["37"])]
+    articles = styled_articles(spark, 1).union(table_of(spark, odd, "_id int, label string, terms array<string>"))
+    expected = [(None, "30"), (-3, "13"), (-2, "00"), (-1, "00"), *((name, f"{name:02}") for name in range(60))]
+    assert tuples(TermClassifier(examples).predict(articles), "_id", "predicted") == expected
+    monkeypatch.setattr(tiles, "ENTRIES_PER_BLOCK", 100)
+    monkeypatch.setattr(tiles, "OFFERED_BLOCKS_PER_TASK", 2)
+    assert tuples(TermClassifier(examples).predict(articles), "_id", "predicted") == expected
